@@ -20,6 +20,11 @@ def strip(text: Column) -> Column:
     return F.btrim(text, F.lit(UNICODE_SPACE))
 
 
+def squeeze(text: Column) -> Column:
+    """Strip the text and make each run of white space inside it one space."""
+    return F.trim(F.regexp_replace(text, f"[{UNICODE_SPACE}]+", " "))
+
+
 def has_text(text: Column) -> Column:
     """Whether the text is neither null nor empty. White space counts as text."""
     return text.isNotNull() & (text != "")
@@ -44,8 +49,7 @@ def fold_header(text: Column) -> Column:
 def fold_name(text: Column) -> Column:
     """A form shared by spellings that differ only in case, Spanish accents or spacing."""
     unmarked = F.regexp_replace(F.upper(text), "[\u0300-\u036f]", "")
-    plain = F.translate(unmarked, "ÁÉÍÓÚÜÑ", "AEIOUUN")
-    return F.trim(F.regexp_replace(plain, f"[{UNICODE_SPACE}]+", " "))
+    return squeeze(F.translate(unmarked, "ÁÉÍÓÚÜÑ", "AEIOUUN"))
 
 
 def first_label(cases: Iterable[tuple[object, Column]], otherwise: object = None) -> Column:

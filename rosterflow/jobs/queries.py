@@ -1,15 +1,19 @@
 """Dry runs of the jobs on a folder of Parquet tables. Each writes to a warehouse of its own."""
 
+from datetime import UTC, datetime
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.jobs import model, register, restatement, staging, upkeep
+from rosterflow.jobs import intake, model, payroll, register, restatement, staging, upkeep
 from rosterflow.jobs.recovery import rehearse_recovery
-from rosterflow.plans.model import HISTORY, POST
+from rosterflow.plans.model import HISTORY, POST, named_details
 from rosterflow.plans.queries import read_placed, read_staging, read_stored
 from rosterflow.plans.screening import screen
+from rosterflow.profile import DEFAULT_PROFILE
+from rosterflow.sources import inbox
+from rosterflow.sources.archive import unpack, unpacked_copy
 from rosterflow.sources.database import URL_SETTING, Database
 from rosterflow.sources.scratch import is_local, scratch_folder, scratch_warehouse
 from rosterflow.sources.tables import ORIGIN, read_table
@@ -33,6 +37,51 @@ def _trial_database(spark: SparkSession) -> Database:
     return Database(f"jdbc:derby:{home.path}/payroll;create=true")
 
 
+def _archived_inbox(spark: SparkSession, folder: str) -> str:
+    return unpacked_copy(read_table(spark, folder, "workbooks"))
+
+
+def scan_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of text cells on the first sheet of each readable roster workbook."""
+    return inbox.scan_workbooks(spark, _archived_inbox(spark, folder), DEFAULT_PROFILE.file_pattern)
+
+
+def extract_rosters(spark: SparkSession, folder: str) -> DataFrame:
+    """Take in the workbooks, and return their pay lines in the eleven roster fields."""
+    warehouse = scratch_warehouse(spark)
+    intake.extract_folder(warehouse, _archived_inbox(spark, folder))
+    return warehouse.read(intake.ROSTER)
+
+
+def workbook_load_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Take in the workbooks, and return what became of each file."""
+    warehouse = scratch_warehouse(spark)
+    intake.extract_folder(warehouse, _archived_inbox(spark, folder))
+    return warehouse.read(intake.FILE_REPORT)
+
+
+def load_payroll_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the whole job on the workbooks, and return each payment with its ids followed."""
+    warehouse, branches = scratch_warehouse(spark), read_table(spark, folder, "branches")
+    payroll.load_payroll(warehouse, _archived_inbox(spark, folder), branches)
+    return named_details(model.read_model(warehouse.snapshot()))
+
+
+def reload_payroll_model(
+    spark: SparkSession, folder: str, first_run: datetime = datetime(2025, 10, 1, tzinfo=UTC)
+) -> DataFrame:
+    """Run the whole job at `first_run` and again once all workbooks are in; return the history."""
+    warehouse, branches = scratch_warehouse(spark), read_table(spark, folder, "branches")
+    archive, arrivals = read_table(spark, folder, "workbooks"), scratch_folder(spark, "inbox")
+    early = F.col("received_at") < F.lit(first_run)
+    runs = []
+    for arrived in (early, ~early):
+        unpack(archive.where(arrived), arrivals)
+        payroll.load_payroll(warehouse, arrivals, branches)
+        runs.append(warehouse.snapshot())
+    return payroll.history_by_run(runs)
+
+
 def screen_roster_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the junk rows, and return every roster row's verdict and amount."""
     roster = read_table(spark, folder, "roster_lines")

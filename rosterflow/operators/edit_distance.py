@@ -59,7 +59,7 @@ def near_pairs(
 def _compare(probes: DataFrame, indexed: DataFrame, block: list[str], limit: int) -> DataFrame:
     distance = F.levenshtein("left_text", "right_text", limit).alias("distance")
     pairs = probes.drop("_rest").join(indexed.drop("_rest"), block)
-    return pairs.select("left_text", "right_text", distance).where(F.col("distance") >= 0)
+    return pairs.select("*", distance).drop("_block").where(F.col("distance") >= 0)
 
 
 def _own_pieces(texts: DataFrame, edits: int) -> DataFrame:

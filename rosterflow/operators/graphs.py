@@ -1,4 +1,4 @@
-"""Connected components and shortest paths over a table of edges."""
+"""Connected components, shortest paths and flows over a table of edges."""
 
 from functools import reduce
 
@@ -92,3 +92,27 @@ def _extend(frontier: DataFrame, extensions: DataFrame, known: DataFrame) -> Dat
         .join(known, ["source", "target"], "left_anti")
         .select("source", "target", "path.*")
     )
+
+
+def propagate(nodes: DataFrame, edges: DataFrame, steps: int) -> DataFrame:
+    """The `amount` at each `node` after each `step`, from 1 to `steps`.
+
+    `nodes` has `node`, the initial `amount` and a constant `inflow`. In a step, each edge carries
+    the share `rate` of the amount at its `source` to its `target`, and what no edge carries is lost.
+    """
+    # A loop on each node brings the inflow and hands on the earlier amounts. Each step is thus
+    # read just once, and the plan grows in a line instead of doubling.
+    loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), "inflow")
+    flows = materialize(edges.unionByName(loops, allowMissingColumns=True), "flows")
+    is_loop = F.col("inflow").isNotNull()
+    amounts = nodes.select(F.col("node").alias("source"), F.col("amount").alias("0"))
+    for step in range(1, steps + 1):
+        earlier = [F.sum(F.when(is_loop, F.col(str(n)))).alias(str(n)) for n in range(1, step)]
+        arriving = F.coalesce("inflow", F.col("rate") * F.col(str(step - 1)))
+        amounts = (
+            amounts.join(flows, "source")
+            .groupBy(F.col("target").alias("source"))
+            .agg(*earlier, F.sum(arriving).alias(str(step)))
+        )
+    by_step = amounts.unpivot("source", None, "step", "amount")
+    return by_step.select(F.col("source").alias("node"), F.col("step").cast("int"), "amount")

@@ -73,13 +73,15 @@ def employees(lines: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame
 
 
 def post_months(lines: DataFrame) -> DataFrame:
-    """For each person, period and post: the `last_line` and the `top_salary`.
+    """For each person, period and post: the `last_line` and the `top_salary`."""
+    single = {"last_line": F.struct(*ORIGIN, "complete"), "top_salary": F.col("sueldo_nominal")}
+    return merge_post_months(lines.withColumns(single))
 
-    Both are maxima, so the results for separate batches of lines can simply be put together.
-    """
-    return lines.groupBy("name", "fecha", "post").agg(
-        F.max(F.struct(*ORIGIN, "complete")).alias("last_line"),
-        F.max("sueldo_nominal").alias("top_salary"),
+
+def merge_post_months(parts: DataFrame) -> DataFrame:
+    """The `post_months` of several batches of lines as those of all the lines together."""
+    return parts.groupBy("name", "fecha", "post").agg(
+        F.max("last_line").alias("last_line"), F.max("top_salary").alias("top_salary")
     )
 
 

@@ -9,20 +9,25 @@ class Folder:
     """A folder on local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._hadoop = spark._jvm.org.apache.hadoop
+        self._scala, self._hadoop = spark._jvm.scala, spark._jvm.org.apache.hadoop
         self._path_type = self._hadoop.fs.Path
         given = self._path_type(path)
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._folder = self._files.makeQualified(given)
         self.path: str = self._folder.toString()
 
+    @property
+    def arrow_uri(self) -> str:
+        """The address under which Arrow's file systems, used inside Python tasks, find the folder."""
+        return self._folder.toUri().toASCIIString().replace("s3a://", "s3://", 1)
+
     def names(self) -> list[str]:
         """The names of everything directly in the folder; none if it does not exist."""
         if not self._files.exists(self._folder):
             return []
         paths = self._hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._folder))
         # One joined string crosses over from the JVM far faster than a call for each file.
-        joined = self._hadoop.thirdparty.com.google.common.base.Joiner.on("\0").join(paths)
+        joined = self._scala.Predef.genericWrapArray(paths).mkString("\0")
         return [path.rpartition("/")[2] for path in joined.split("\0") if path]
 
     def glob_as_regex(self, pattern: str) -> str:
@@ -52,6 +57,12 @@ class Folder:
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(f"{self.path}/{name}")
 
+    def move(self, name: str, destination: "Folder") -> None:
+        """Move a file or subfolder into another folder. Fails if the name is taken there."""
+        final = destination._child(name)
+        if self._files.exists(final) or not self._files.rename(self._child(name), final):
+            raise FileExistsError(f"{destination.path}/{name}")
+
     def make_temporary(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""
         if self._files.exists(self._folder):

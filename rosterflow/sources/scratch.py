@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,7 +53,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Cut the lineage between the steps of a loop. It starts faster than `materialize`."""
-    _shared_root(rows.sparkSession)
-    return rows.checkpoint()
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors during the block; what they lose is computed again.
+
+    This suits a micro-batch, where `materialize` would pile up folders while the stream lives.
+    """
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
