@@ -16,6 +16,11 @@ def _statements() -> dict[str, str]:
     return {file.stem: file.read_text(encoding="utf-8") for file in files}
 
 
+def defined_names() -> set[str]:
+    """The names of all statements. One that defines a query has that query's name."""
+    return set(_statements())
+
+
 def _dependencies(name: str) -> dict[str, list[str]]:
     """For the statement and all that it rests on, the statements that each selects from."""
     sources = re.findall(r"\b(?:FROM|JOIN) (\w+)", _statements()[name])

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from rosterflow.functions.text import ASCII_SPACE, matches, strip
+from rosterflow.functions.text import matches, strip
 
 MONEY = DecimalType(18, 2)
 MONEY_TOTAL = DecimalType(28, 2)
@@ -63,5 +63,4 @@ def to_count(text: Column) -> Column:
 
 def branch_code(text: Column) -> Column:
     """The integer that the text spells, else null: `007` is 7, but `7.0` is nothing."""
-    digits = F.btrim(text, F.lit(ASCII_SPACE))
-    return F.when(matches(digits, "[+-]?[0-9]+"), digits.try_cast("bigint"))
+    return F.when(matches(text, r"\s*[+-]?[0-9]+\s*"), text.try_cast("bigint"))

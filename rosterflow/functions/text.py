@@ -5,11 +5,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ASCII_SPACE = "\t\n\v\f\r "
-
 # Every code point with the Unicode White_Space property.
 UNICODE_SPACE = (
-    ASCII_SPACE + "\x85\xa0\u1680"
+    "\t\n\v\f\r \x85\xa0\u1680"
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
@@ -41,15 +39,22 @@ def nullify(text: Column, words: Iterable[str]) -> Column:
     return F.when(~stripped.isin(*words), stripped)
 
 
+def _swap_letters(text: Column, letters: str, replacements: str) -> Column:
+    """What `translate` does, several times as fast for a few letters."""
+    for letter, replacement in zip(letters, replacements, strict=True):
+        text = F.replace(text, F.lit(letter), F.lit(replacement))
+    return text
+
+
 def fold_header(text: Column) -> Column:
     """Lower-case the text and take the acute accent off its vowels."""
-    return F.translate(F.lower(text), "áéíóú", "aeiou")
+    return _swap_letters(F.lower(text), "áéíóú", "aeiou")
 
 
 def fold_name(text: Column) -> Column:
     """A form shared by spellings that differ only in case, Spanish accents or spacing."""
     unmarked = F.regexp_replace(F.upper(text), "[\u0300-\u036f]", "")
-    return squeeze(F.translate(unmarked, "ÁÉÍÓÚÜÑ", "AEIOUUN"))
+    return squeeze(_swap_letters(unmarked, "ÁÉÍÓÚÜÑ", "AEIOUUN"))
 
 
 def first_label(cases: Iterable[tuple[object, Column]], otherwise: object = None) -> Column:

@@ -17,6 +17,7 @@ from rosterflow.functions.people import full_name, gender_code
 from rosterflow.functions.text import fold_name
 from rosterflow.operators.graphs import connected_components
 from rosterflow.operators.joins import lookup
+from rosterflow.operators.snapshots import summarize
 from rosterflow.plans.staging import distinct_lines
 from rosterflow.sources.scratch import materialize
 from rosterflow.sources.tables import ORIGIN
@@ -33,14 +34,18 @@ _STATEMENT = ("sucursal", "departamento", "posicion", "gender", "fecha_contratac
 def split_namesakes(staging: DataFrame) -> DataFrame:
     """Each line's `career_id`, and how many `careers` its name stands for.
 
-    Together, `name` and `career_id` identify a person.
+    Together, `name` and `career_id` identify a person. The id is 0 where nothing suggests that the
+    name is shared.
     """
     stints = _stints_by_career(staging)
     counts = stints.groupBy("name").agg(F.count_distinct("career_id").alias("careers"))
     labels = lookup(stints.select("name", "stint", "career_id"), counts, ["name"])
     lines = distinct_lines(_with_stint(staging), "name", "fecha", "stint")
-    labelled = lookup(lines, materialize(labels, "labels"), ["name", "stint"])
-    return labelled.select(*ORIGIN, "name", "fecha", "career_id", "careers")
+    return (
+        lookup(lines, materialize(labels, "labels"), ["name", "stint"])
+        .select(*ORIGIN, "name", "fecha", "career_id", "careers")
+        .fillna({"career_id": 0, "careers": 1})
+    )
 
 
 def namesake_careers(staging: DataFrame) -> DataFrame:
@@ -136,8 +141,15 @@ def _are_two_people(stint: Column, other: Column) -> Column:
     )
 
 
+def _with_leader(stints: DataFrame, group: list[str]) -> DataFrame:
+    """Add the `leader`, the best-attested stint of the group, and whether it is a `stranger`."""
+    leaders = summarize(stints, group, F.max("own").alias("leader"))
+    led = lookup(stints, leaders, group).where(F.col("own.stint") != F.col("leader.stint"))
+    return led.withColumn("stranger", _are_two_people(F.col("own"), F.col("leader")))
+
+
 def _stints_by_career(staging: DataFrame) -> DataFrame:
-    stints = materialize(_stints(staging), "stints")
+    """The stints of the names that may stand for several people, each with its `career_id`."""
     length = F.size("periods")
     # Stints compare by these fields in order, so the greatest is the best attested.
     summary = F.struct(
@@ -146,22 +158,21 @@ def _stints_by_career(staging: DataFrame) -> DataFrame:
         length.alias("length"),
         *["stint", "periods", "hire_date", "gender", "branch", "department", "title"],
     )
-    several = stints.groupBy("name").count().where(F.col("count") > 1)
-    traits = (
-        lookup(stints, several, ["name"], "left_semi")
-        .select("name", summary.alias("own"), F.posexplode(_traits()).alias("rank", "trait"))
-        .where(F.col("trait").isNotNull())
-    )
-    leaders = traits.groupBy("name", "trait").agg(F.max("own").alias("leader"))
-    own, leader = F.col("own"), F.col("leader")
+    stints = materialize(_stints(staging), "stints").withColumn("own", summary)
+    firm = stints.where(length >= FIRM_PERIODS)
+    contested = _with_leader(firm, ["name"]).where("stranger").select("name").distinct()
+    stints = lookup(stints, materialize(contested, "contested"), ["name"], "left_semi")
+    stints = materialize(stints, "stints")
+
+    traits = stints.select("name", "own", F.posexplode(_traits()).alias("rank", "trait")).dropna()
     attachments = (
-        lookup(traits, leaders, ["name", "trait"], "inner")
-        .where((own["stint"] != leader["stint"]) & ~_are_two_people(own, leader))
+        _with_leader(traits, ["name", "trait"])
+        .where(~F.col("stranger"))
         .groupBy(F.struct("name", "own.stint").alias("a"))
         .agg(F.min_by(F.struct("name", "leader.stint"), "rank").alias("b"))
     )
     trees = connected_components(attachments).select(
         "node.*", F.col("component.stint").alias("career_id")
     )
-    placed = stints.join(trees, ["name", "stint"], "left")
+    placed = stints.drop("own").join(trees, ["name", "stint"], "left")
     return materialize(placed.withColumn("career_id", F.coalesce("career_id", "stint")), "careers")

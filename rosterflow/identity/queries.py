@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterflow.identity import names, namesakes, titles
 from rosterflow.plans import careers
 from rosterflow.plans.dimensions import place_lines
-from rosterflow.plans.queries import read_staging
+from rosterflow.plans.inputs import read_staging
 from rosterflow.sources.scratch import materialize
 from rosterflow.sources.tables import read_table
 

@@ -6,10 +6,19 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.jobs import intake, model, payroll, register, restatement, staging, upkeep
+from rosterflow.jobs import (
+    intake,
+    model,
+    payroll,
+    publishing,
+    register,
+    restatement,
+    staging,
+    upkeep,
+)
 from rosterflow.jobs.recovery import rehearse_recovery
 from rosterflow.plans.model import HISTORY, POST, named_details
-from rosterflow.plans.queries import read_placed, read_staging, read_stored
+from rosterflow.plans.inputs import read_placed, read_staging, read_stored
 from rosterflow.plans.screening import screen
 from rosterflow.profile import DEFAULT_PROFILE
 from rosterflow.sources import inbox
@@ -98,8 +107,8 @@ def build_staging(spark: SparkSession, folder: str) -> DataFrame:
 def publish_staging_to_database(spark: SparkSession, folder: str) -> DataFrame:
     """Publish staging twice, to show that it replaces, and measure what the database holds."""
     database, lines = _trial_database(spark), read_staging(spark, folder)
-    staging.publish_staging(database, lines)
-    return staging.control_figures(staging.publish_staging(database, lines))
+    publishing.publish_staging(database, lines)
+    return publishing.control_figures(publishing.publish_staging(database, lines))
 
 
 def build_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,8 +134,8 @@ def resume_model_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_model(spark: SparkSession, folder: str) -> DataFrame:
     """Load staging into the stored model, updating stale rows too, and measure its nine tables."""
-    warehouse = _copy_of_stored(spark, folder)
-    upkeep.refresh_model(warehouse, read_placed(spark, folder))
+    warehouse, branches = _copy_of_stored(spark, folder), read_table(spark, folder, "branches")
+    upkeep.refresh_model(warehouse, read_staging(spark, folder), branches)
     return model.model_summary(model.read_model(warehouse.snapshot()))
 
 

@@ -24,7 +24,7 @@ def start_register(warehouse: Warehouse, employees: DataFrame) -> DataFrame:
 def _newcomers(people: DataFrame, register: DataFrame) -> DataFrame:
     admitted = people.where("admitted").withColumnRenamed("active", "status")
     new = absent_rows(admitted, register, ["name"])
-    return with_new_ids(new, register, ["name"]).select(*register.columns)
+    return with_new_ids(new, register).select(*register.columns)
 
 
 def append_employees(

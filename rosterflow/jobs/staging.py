@@ -1,21 +1,15 @@
-"""Writing the staging table, to a warehouse or to a database."""
+"""Writing the staging table, and the quarantine for the rows that do not reach it."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from rosterflow.functions.numbers import total
-from rosterflow.operators.snapshots import distinct_dates
 from rosterflow.plans.backfill import build_master
 from rosterflow.plans.screening import kept_lines, rejected_lines
 from rosterflow.plans.staging import stage
 from rosterflow.profile import DEFAULT_PROFILE, Profile
-from rosterflow.sources.database import Database
-from rosterflow.sources.tables import ORIGIN
 from rosterflow.sources.warehouse import Transaction, Warehouse
 
 STAGING = "staging"
 REJECTED_LINES = "rejected_lines"
-DATABASE_STAGING = "staging_excel"
 
 
 def write_staging(transaction: Transaction, staging: DataFrame) -> DataFrame:
@@ -44,24 +38,3 @@ def quarantine_lines(
     """Replace `REJECTED_LINES` with the roster rows that fail screening."""
     with warehouse.transaction() as transaction:
         transaction.replace(REJECTED_LINES, rejected_lines(roster, profile))
-
-
-def publish_staging(
-    database: Database, staging: DataFrame, table: str = DATABASE_STAGING
-) -> DataFrame:
-    """Replace the database's staging table, and return it as read back, a task for each period."""
-    database.replace(table, staging.drop(*ORIGIN, "received_at"))
-    periods = distinct_dates(staging, "fecha").first()["dates"]
-    column = database.quote(staging.sparkSession, "fecha")
-    slices = [f"{column} = '{period.isoformat()}'" for period in periods]
-    return database.read(staging.sparkSession, table, slices)
-
-
-def control_figures(staging: DataFrame) -> DataFrame:
-    """Per period, figures that change if a copy of staging loses rows, cents, dates or text."""
-    return staging.groupBy("fecha").agg(
-        F.count("*").alias("row_count"),
-        total(F.col("sueldo_nominal")).alias("total_salary"),
-        F.count("fecha_contratacion").alias("with_hire_date"),
-        F.count_distinct("nombres", "apellidos").alias("name_pairs"),
-    )

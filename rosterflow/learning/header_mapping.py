@@ -1,14 +1,14 @@
 """Recognising a roster field by what its cells hold, for headers that the synonyms lack.
 
-The model is naive Bayes over the words and shapes of the cells. It consists of nothing but counts,
-so taking a file's own counts away gives exactly the model that all other files would have taught:
-every file is judged by what the others say, and the cells are read only once.
+The model is naive Bayes over the words and shapes of the cells. Files are dealt into folds, and
+since the model consists of counts, taking a fold's own counts away leaves just what the other
+folds would have taught. So no file is judged by its own columns, yet the cells are read only once.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterflow.functions.text import fold_name
+from rosterflow.functions.text import first_label
 from rosterflow.operators.joins import lookup
 from rosterflow.plans.headers import below_header, header_columns, header_rows
 from rosterflow.profile import DEFAULT_PROFILE, ROSTER_FIELDS, Profile
@@ -16,11 +16,15 @@ from rosterflow.sources.scratch import materialize
 
 MIN_CELLS = 10
 
-# The share of its cells in which a field is assumed to show a clue that it has never shown.
-_UNSEEN_SHARE = 1e-5
+# Clues are hashed to this many, which with the folds bounds the model whatever the sheets hold.
+_CLUES = 2**15
+_FOLDS = 4
 
 # The clue that every cell gives, through which cells are counted along with the other clues.
-_ANY_CELL = ""
+_ANY_CELL = -1
+
+# The share of its cells in which a field is assumed to show a clue that it has never shown.
+_UNSEEN_SHARE = 1e-5
 
 _COLUMN = ["source_file", "column_index"]
 
@@ -32,71 +36,81 @@ def suggest_fields(grid: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataF
     file has one.
     """
     headers = materialize(header_rows(grid, profile), "headers")
-    values = (
+    clues = (
         below_header(grid, headers.select("source_file", "header_row"))
-        .select("source_file", F.posexplode("cells").alias("column_index", "value"))
+        .select("source_file", F.posexplode("cells").alias("column_index", "cell"))
         .dropna()
-        .groupBy(*_COLUMN, "value")
-        .agg(F.count("*").alias("cells"))
+        .select(*_COLUMN, F.explode(_clues(F.upper("cell"))).alias("text"))
+        .groupBy(*_COLUMN, _hashed(F.col("text")).alias("clue"))
+        .count()
     )
-    values = materialize(values, "values")
-    sizes = values.groupBy(*_COLUMN).agg(F.sum("cells").alias("cell_count"))
-    columns = header_columns(headers).join(sizes.where(F.col("cell_count") >= MIN_CELLS), _COLUMN)
-    columns = materialize(columns, "columns")
-
-    labels = columns.select(*_COLUMN, F.when(F.col("used"), F.col("field")).alias("label"))
-    clues = (
-        lookup(values, labels, _COLUMN, "inner")
-        .withColumn("value", fold_name(F.col("value")))
-        .withColumn("clue", F.explode(_clues(F.col("value"))))
-        .groupBy(*_COLUMN, "label", "clue")
-        .agg(F.sum("cells").alias("cells"))
-    )
-    verdicts = _judge_by_other_files(materialize(clues, "clues"))
+    clues = materialize(clues, "clues")
+    sizes = clues.where((F.col("clue") == _ANY_CELL) & (F.col("count") >= MIN_CELLS))
+    columns = header_columns(headers).join(sizes.withColumnRenamed("count", "cell_count"), _COLUMN)
+    columns = materialize(columns.withColumn("label", F.when(F.col("used"), F.col("field"))), "columns")
+
+    dealt = columns.select(*_COLUMN, "cell_count", "label", _fold(columns).alias("fold"))
+    evidence = lookup(clues, dealt, _COLUMN, "inner")
+    verdicts = _verdicts(evidence, _log_shares(evidence))
     return columns.select(*_COLUMN, "header", "field", "cell_count").join(verdicts, _COLUMN)
 
 
 def _clues(text: Column) -> Column:
-    """A folded cell's shape, such as `99/99/9999`, and its words with their endings."""
-    shape = F.regexp_replace(F.translate(text, "012345678", "9" * 9), r"\p{L}+", "A")
-    words = F.regexp_extract_all(text, F.lit(r"\p{L}+|^[0-9]{1,3}$"), 0)
-    endings = F.regexp_extract_all(text, F.lit(r"(?<=\p{L}{3})\p{L}{3}(?!\p{L})"), 0)
-    fixed = F.array(F.lit(_ANY_CELL), F.concat(F.lit("="), shape))
-    return F.array_distinct(F.concat(fixed, words, endings))
-
-
-def _judge_by_other_files(clues: DataFrame) -> DataFrame:
-    """Per column of `clues`, the likeliest field and its share of the likelihood of a mean cell."""
-    cells, is_count = F.col("cells"), F.col("clue") == _ANY_CELL
-    taught = {
-        field: F.sum(F.when(F.col("label") == field, cells).otherwise(0)) for field in ROSTER_FIELDS
-    }
-    everywhere = clues.groupBy("clue").agg(*(count.alias(f) for f, count in taught.items()))
-    in_file = Window.partitionBy("source_file", "clue")
-    own = clues.withColumn("own", F.struct(*(n.over(in_file).alias(f) for f, n in taught.items())))
-    elsewhere = lookup(own, everywhere, ["clue"]).select(
-        *_COLUMN, "clue", cells, *((F.col(f) - F.col(f"own.{f}")).alias(f) for f in ROSTER_FIELDS)
-    )
-    totals = elsewhere.where(is_count).select(
-        *_COLUMN, cells.alias("cell_count"), F.struct(*ROSTER_FIELDS).alias("totals")
+    """A null for the cell itself, its shape such as `99/99/9999`, its ending and all its words."""
+    shape = F.regexp_replace(F.regexp_replace(text, r"\p{L}+", "a"), "[0-9]", "9")
+    ending = F.concat(F.lit("..."), F.substring(text, -3, 3))
+    words = F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0)
+    return F.concat(F.array(F.lit(None), shape, ending), words)
+
+
+def _hashed(clue: Column) -> Column:
+    return F.when(clue.isNull(), _ANY_CELL).otherwise(F.pmod(F.hash(clue), F.lit(_CLUES)))
+
+
+def _fold(columns: DataFrame) -> Column:
+    """A hash of the file name, except that two files with examples are sure to be kept apart."""
+    name = F.col("source_file")
+    first, last = columns.where("used").agg(F.min(name), F.max(name)).first()
+    if first == last:
+        return name.eqNullSafe(first).cast("int")
+    return first_label([(0, name == first), (1, name == last)], F.pmod(F.hash(name), F.lit(_FOLDS)))
+
+
+def _log_shares(evidence: DataFrame) -> DataFrame:
+    """Per fold, clue and field: the log of how often a cell gives the clue in the other folds.
+
+    It is null for a field of which they have no example.
+    """
+    counts = evidence.groupBy(F.col("fold").alias("seen_in"), "clue", "label").sum("count")
+    elsewhere = F.when(F.col("seen_in") != F.col("fold"), F.col("sum(count)"))
+    cells = F.col("clue") == _ANY_CELL
+
+    def log_share(field: str) -> Column:
+        all_cells = F.max(F.when(cells, F.col(field))).over(Window.partitionBy("fold"))
+        return F.log(F.coalesce(field, F.lit(0)) / all_cells + _UNSEEN_SHARE).alias(field)
+
+    return (
+        counts.withColumn("fold", F.explode(F.lit(list(range(_FOLDS)))))
+        .groupBy("fold", "clue")
+        .agg(*(F.sum(F.when(F.col("label") == f, elsewhere)).alias(f) for f in ROSTER_FIELDS))
+        .select("fold", "clue", *map(log_share, ROSTER_FIELDS))
     )
 
-    def score(field: str) -> Column:
-        share = F.try_divide(field, f"totals.{field}") + _UNSEEN_SHARE
-        mean_log = F.sum(F.log(share) * cells / F.col("cell_count"))
-        return F.struct(mean_log.alias("score"), F.lit(field).alias("field"))
 
-    scores = F.filter(F.array(*map(score, ROSTER_FIELDS)), lambda s: s["score"].isNotNull())
-    best = F.col("best")
-    odds = F.aggregate("scores", F.lit(0.0), lambda sum_, s: sum_ + F.exp(s["score"] - best["score"]))
+def _verdicts(evidence: DataFrame, log_shares: DataFrame) -> DataFrame:
+    """Per column, the likeliest field and its part in the likelihood of an average cell."""
+    per_cell = F.col("count") / F.col("cell_count")
+    scores = F.array(*(F.sum(F.col(field) * per_cell) for field in ROSTER_FIELDS))
+    best = F.array_max("scores")
+    place = F.array_position("scores", best).cast("int")
+    odds = F.aggregate(F.array_compact("scores"), F.lit(0.0), lambda odds, s: odds + F.exp(s - best))
     return (
-        lookup(elsewhere, totals, _COLUMN)
+        evidence.join(F.broadcast(log_shares), ["fold", "clue"])
         .groupBy(*_COLUMN)
         .agg(scores.alias("scores"))
-        .withColumn("best", F.array_max("scores"))
         .select(
             *_COLUMN,
-            best["field"].alias("suggested"),
+            F.element_at(F.lit(list(ROSTER_FIELDS)), place).alias("suggested"),
             F.try_divide(F.lit(1.0), odds).alias("confidence"),
         )
     )

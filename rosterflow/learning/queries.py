@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterflow.learning import attrition, forecasts, header_mapping, imputation, pay_grades
-from rosterflow.plans.queries import read_placed, read_staging
+from rosterflow.plans.inputs import read_placed, read_staging
 from rosterflow.sources.tables import read_table
 
 

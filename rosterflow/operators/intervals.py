@@ -17,22 +17,24 @@ def previous(value: Column | str, key: str, date: str) -> Column:
     return F.lag(value).over(Window.partitionBy(key).orderBy(date))
 
 
-def number_runs(rows: DataFrame, key: str, date: str, value: str) -> DataFrame:
-    """Add `run`, which counts from 1 the stretches of equal value, and each run's `start_date`.
+def mark_runs(rows: DataFrame, key: str, date: str, value: str) -> DataFrame:
+    """Add the `start_date` of each row's run, a stretch of equal value. A, B, A makes three runs.
 
-    A, B, A makes three runs. Rows before the first non-null value have run 0 and no start.
+    A null value is replaced by the one before it. Rows before the first value have no start.
     """
-    so_far = Window.partitionBy(key).orderBy(date).rowsBetween(Window.unboundedPreceding, 0)
-    opens = F.when(~F.col(value).eqNullSafe(previous(value, key, date)), F.col(date))
-    numbered = rows.withColumn("_opens", opens).withColumns(
-        {"run": F.count("_opens").over(so_far), "start_date": F.max("_opens").over(so_far)}
+    timeline = Window.partitionBy(key).orderBy(date)
+    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = timeline.rowsBetween(Window.unboundedPreceding, -1)
+    known = F.last(value, ignorenulls=True)
+    opens = F.col(value).isNotNull() & ~F.col(value).eqNullSafe(known.over(before))
+    return rows.withColumn("start_date", F.when(opens, F.col(date))).withColumns(
+        {"start_date": F.max("start_date").over(so_far), value: known.over(so_far)}
     )
-    return numbered.drop("_opens")
 
 
 def collapse_runs(rows: DataFrame, key: str, date: str, value: str, *measures: Column) -> DataFrame:
     """One row per run of equal value, with its `start_date` and the given aggregates."""
-    return number_runs(rows, key, date, value).groupBy(key, "start_date", value).agg(*measures)
+    return mark_runs(rows, key, date, value).groupBy(key, "start_date", value).agg(*measures)
 
 
 def close_intervals(runs: DataFrame, key: str) -> DataFrame:

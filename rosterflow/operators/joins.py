@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,12 +25,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
     `how` is `left`, `inner`, `left_semi` or `left_anti`.
     """
-    if fits_broadcast(table):
+    hot = None if fits_broadcast(table) else _hot_keys(rows, keys)
+    if not hot:
         return rows.join(table, list(keys), how)
-    hot = F.broadcast(_hot_keys(rows, keys))
+    slices = F.broadcast(rows.sparkSession.createDataFrame(hot))
 
     def with_slices(side: DataFrame) -> DataFrame:
-        marked = side.withColumn("_key", F.xxhash64(*keys)).join(hot, "_key", "left")
+        marked = side.withColumn("_key", F.xxhash64(*keys)).join(slices, "_key", "left")
         return marked.withColumn("_slice", F.coalesce("_slices", F.lit(1))).drop("_key", "_slices")
 
     # The partition number parts identical rows too, and a task that is run again repeats it.
@@ -40,13 +42,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return dealt.join(repeated, [*keys, "_slice"], how).drop("_slice")
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> pa.Table:
     """The hashes of the keys that need several slices, and how many.
 
-    Each holds over one `budget`-th of the rows, so there are fewer than `budget` at any scale.
+    Each holds over one `budget`-th of the rows, so there are fewer than `budget` at any scale. They
+    are fetched at once; left in the plan, they would multiply its size with each further lookup.
     """
     budget = _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = rows.groupBy(F.xxhash64(*keys).alias("_key")).count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     slices = counts.select("_key", F.ceil(share * budget).cast("int").alias("_slices"))
-    return slices.where(F.col("_slices") > 1)
+    return slices.where(F.col("_slices") > 1).toArrow()

@@ -14,17 +14,15 @@ def absent_rows(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataF
     return rows.join(stored.select(*key), list(key), "left_anti")
 
 
-def with_new_ids(rows: DataFrame, used: DataFrame, key: Sequence[str]) -> DataFrame:
+def with_new_ids(rows: DataFrame, used: DataFrame) -> DataFrame:
     """Add a unique `id` above every `id` in `used`.
 
-    Each task numbers its own rows, so the ids have gaps but need no shuffle. Sorting by the key
-    makes a task that is run again hand out the same ids. Write the result before linking to it.
+    Each task numbers its own rows, so the ids have gaps but need no shuffle. A task that is run
+    again may number them differently, so write the result before linking to it.
     """
     usable = used.where(F.col("id").between(0, ID_CEILING - 1))
     highest = usable.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    numbered = rows.sortWithinPartitions(*key).withColumn(
-        "id", highest + 1 + F.monotonically_increasing_id()
-    )
+    numbered = rows.withColumn("id", highest + 1 + F.monotonically_increasing_id())
     exhausted = F.raise_error("No unused ids are left")
     return numbered.withColumn(
         "id", F.when(F.col("id") < ID_CEILING, F.col("id")).otherwise(exhausted)

@@ -5,6 +5,7 @@ a histogram says how many rows precede each bucket, and only the buckets that ho
 are sorted, each by itself.
 """
 
+import math
 import operator
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
@@ -15,7 +16,9 @@ from pyspark.sql import functions as F
 
 # A value bucket spans about 1%, which leaves some 5,400 buckets for all of decimal(18,2).
 _BUCKETS_PER_E_FOLD = 128
-_DRAW_BUCKET_BITS = 10
+
+# Lots are cut into this many buckets.
+_LOT_BUCKETS = 2**14
 
 
 def _histogram(rows: DataFrame, keys: Sequence[str], weight: Column) -> DataFrame:
@@ -72,9 +75,10 @@ def stratified_sample(
     A row's lot is a hash of the seed and its `identity`, which must be unique. The draw therefore
     does not depend on row order, partitioning or retried tasks. Strata must be non-null.
     """
-    lots = rows.withColumn("_lot", F.xxhash64(F.lit(seed), *identity)).withColumn(
-        "_bucket", F.shiftright("_lot", 64 - _DRAW_BUCKET_BITS)
-    )
+    lot = F.xxhash64(F.lit(seed), *identity)
+    # Only a small stratum ever needs lots far above its share, so those can all go in one bucket.
+    bucket = F.least(F.pmod(lot, F.lit(_LOT_BUCKETS)), F.lit(math.ceil(2 * share * _LOT_BUCKETS)))
+    lots = rows.withColumns({"_lot": lot, "_bucket": bucket})
     drawn_buckets = (
         _histogram(lots, strata, F.lit(1))
         .withColumn("sample_size", _rank_of(share))

@@ -16,11 +16,40 @@ def similar_sets(members: DataFrame, within: Sequence[str], threshold: Fraction)
     `members` has the columns `set` and `member`; sets are compared only if they agree in the
     non-null columns `within`.
 
-    A set can lack only so many members of one that it resembles, so the two must share one of the
-    rarest few of each (the prefix filter of Chaudhuri et al., 2006). Only those are joined. A
-    member that nearly every set holds is never among them, and so pairs nothing.
+    Equal sets are recognised by a fingerprint and compared through one `original`, so a set that
+    comes in many copies costs no more than the pairs that have to be returned for it.
     """
     members = materialize(members.select(*within, "set", "member").distinct(), "members")
+    sets = _with_originals(members, within)
+    copies = sets.where(F.col("set") != F.col("original")).select(*within, "set")
+    of_originals = lookup(members, copies, [*within, "set"], "left_anti")
+    originals = sets.where(F.col("set") == F.col("original"))
+    pairs = _similar_originals(of_originals, within, threshold).union(
+        originals.select(*within, "set", "set", F.lit(1.0))
+    )
+    for side in ("a", "b"):
+        stood_for = sets.select(*within, "set", "original").toDF(*within, side, f"set_{side}")
+        pairs = lookup(stood_for, pairs, [*within, f"set_{side}"], "inner")
+    return pairs.where((F.col("set_a") != F.col("set_b")) | (F.col("a") < F.col("b"))).select(
+        *within, F.least("a", "b").alias("set_a"), F.greatest("a", "b").alias("set_b"), "similarity"
+    )
+
+
+def _with_originals(members: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Each set with the lowest of those that have the same 128-bit fingerprint."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "member")) for seed in (0, 1)]
+    sets = members.groupBy(*within, "set").agg(F.array(*halves).alias("fingerprint"))
+    originals = sets.groupBy(*within, "fingerprint").agg(F.min("set").alias("original"))
+    return materialize(lookup(sets, originals, [*within, "fingerprint"]), "sets")
+
+
+def _similar_originals(members: DataFrame, within: Sequence[str], threshold: Fraction) -> DataFrame:
+    """The pairs by the prefix filter of Chaudhuri et al. (2006).
+
+    A set can lack only so many members of one that it resembles, so the two must share one of the
+    rarest few of each. Only those are joined. A member that nearly every set holds is never among
+    them, and so pairs nothing.
+    """
     rarest = _rarest_members(members, within, threshold)
 
     def side(suffix: str) -> DataFrame:
@@ -37,15 +66,17 @@ def similar_sets(members: DataFrame, within: Sequence[str], threshold: Fraction)
     )
     candidates = materialize(candidates, "candidates")
 
-    of_a = lookup(members.withColumnRenamed("set", "set_a"), candidates, [*within, "set_a"], "inner")
+    in_a, in_b = (members.withColumnRenamed("set", name) for name in ("set_a", "set_b"))
     shared, union = F.col("count"), F.col("size_a") + F.col("size_b") - F.col("count")
-    return (
-        of_a.join(members.withColumnRenamed("set", "set_b"), [*within, "set_b", "member"])
+    similar = (
+        lookup(in_a, candidates, [*within, "set_a"], "inner")
+        .join(lookup(in_b, candidates, [*within, "set_b"], "inner"), [*candidates.columns, "member"])
         .groupBy(*candidates.columns)
         .count()
         .where(shared * bottom >= union * top)
         .select(*within, "set_a", "set_b", (shared / union).alias("similarity"))
     )
+    return materialize(similar, "similar")
 
 
 def _rarest_members(members: DataFrame, within: Sequence[str], threshold: Fraction) -> DataFrame:
@@ -55,8 +86,8 @@ def _rarest_members(members: DataFrame, within: Sequence[str], threshold: Fracti
     that no other set holds cannot match and are left out.
     """
     holders = members.groupBy(*within, "member").agg(F.count("*").alias("holders"))
-    ranked = lookup(members, holders.where(F.col("holders") > 1), [*within, "member"])
-    ranked = ranked.fillna(1, "holders")
+    common = materialize(holders.where(F.col("holders") > 1), "holders")
+    ranked = lookup(members, common, [*within, "member"]).fillna(1, "holders")
 
     by_rarity = Window.partitionBy(*within, "set").orderBy("holders")
     everything = by_rarity.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -71,6 +102,7 @@ def _rarest_members(members: DataFrame, within: Sequence[str], threshold: Fracti
         .groupBy(*within, "set", "size")
         .agg(F.min("holders").alias("cutoff"))
     )
-    matchable = lookup(ranked.where(F.col("holders") > 1), cutoffs, [*within, "set"], "inner")
-    chosen = matchable.where(F.col("holders") <= F.col("cutoff"))
+    matchable = lookup(members, common, [*within, "member"], "inner")
+    limited = lookup(matchable, materialize(cutoffs, "cutoffs"), [*within, "set"])
+    chosen = limited.where(F.col("holders") <= F.col("cutoff"))
     return materialize(chosen.select(*within, "set", "size", "member"), "rarest")

@@ -11,15 +11,23 @@ def latest(value: Column | str, order: Sequence[str], where: Column | None = Non
 
     Unlike a ranking window it combines before the shuffle, so a hot key sends one row per task.
     """
-    rank = F.struct(*order)
-    return F.max_by(value, rank if where is None else F.when(where, rank))
+    ranked = F.struct(*order, (F.col(value) if isinstance(value, str) else value).alias("_value"))
+    return F.max(ranked if where is None else F.when(where, ranked))["_value"]
+
+
+def summarize(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
+    """`groupBy(keys).agg(measures)` for measures such as `latest`, which Spark computes by sorting.
+
+    Sorts are quick when the first bytes decide. Those of names rarely do, so a hash goes in front.
+    """
+    return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(*measures).drop("_hash")
 
 
 def latest_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
     """For each key, `columns` of its row that is greatest by `order`."""
-    chosen = rows.groupBy(*keys).agg(latest(F.struct(*columns), order).alias("_row"))
+    chosen = summarize(rows, keys, latest(F.struct(*columns), order).alias("_row"))
     return chosen.select(*keys, "_row.*")
 
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from rosterflow.functions.numbers import to_money
 from rosterflow.functions.people import gender_code
 from rosterflow.functions.text import has_text
-from rosterflow.operators.intervals import close_intervals, collapse_runs, number_runs
-from rosterflow.operators.snapshots import latest
+from rosterflow.operators.intervals import close_intervals, collapse_runs, mark_runs
+from rosterflow.operators.snapshots import latest, summarize
 from rosterflow.plans.staging import LINE_ORDER
 from rosterflow.profile import DEFAULT_PROFILE, Profile
 from rosterflow.sources.tables import ORIGIN
@@ -21,8 +21,9 @@ from rosterflow.sources.tables import ORIGIN
 HISTORY_COLUMNS = ("name", "start_date", "post.*", "end_date", "salary")
 
 
-def _career(until: int) -> WindowSpec:
-    return Window.partitionBy("name").orderBy("fecha").rowsBetween(Window.unboundedPreceding, until)
+def _whole_career(date: str) -> WindowSpec:
+    in_order = Window.partitionBy("name").orderBy(date)
+    return in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def latest_non_blank(column: str) -> Column:
@@ -50,8 +51,12 @@ def people(lines: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     `active` if they are on the latest payroll.
     """
     newest = latest(F.struct("fecha", "post", "estatus"), LINE_ORDER).alias("newest")
-    records = lines.groupBy("name").agg(
-        newest, latest_non_blank("estatus").alias("known_category"), *personal_details()
+    records = summarize(
+        lines,
+        ["name"],
+        newest,
+        latest_non_blank("estatus").alias("known_category"),
+        *personal_details(),
     )
     category = F.col("newest.estatus")
     if profile.fall_back_on_category:
@@ -74,83 +79,101 @@ def employees(lines: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame
 
 def post_months(lines: DataFrame) -> DataFrame:
     """For each person, period and post: the `last_line` and the `top_salary`."""
-    single = {"last_line": F.struct(*ORIGIN, "complete"), "top_salary": F.col("sueldo_nominal")}
+    salary = F.col("sueldo_nominal")
+    single = {"last_line": F.struct(*ORIGIN, "complete", salary), "top_salary": salary}
     return merge_post_months(lines.withColumns(single))
 
 
 def merge_post_months(parts: DataFrame) -> DataFrame:
     """The `post_months` of several batches of lines as those of all the lines together."""
-    return parts.groupBy("name", "fecha", "post").agg(
-        F.max("last_line").alias("last_line"), F.max("top_salary").alias("top_salary")
-    )
+    maxima = [F.max(column).alias(column) for column in ("last_line", "top_salary")]
+    return summarize(parts, ["name", "fecha", "post"], *maxima)
 
 
-def post_history(evidence: DataFrame, employees_only: bool = False) -> DataFrame:
-    """Turn `post_months` into one interval per run of the same post.
+def post_runs(evidence: DataFrame) -> DataFrame:
+    """Turn `post_months` into one interval per run of the same `post`.
 
     A month's post is that of its last placed line. Absent months and pay changes do not end a
     run, `salary` is the run's highest, and a person's last interval stays open even if they left.
+    `payments` lists what each month's last line paid, and `complete` is as on the very last. The
+    months before a person's first placed line form a run without a post.
     """
-    placed = F.col("post").isNotNull()
-    months = evidence.groupBy("name", "fecha").agg(
-        F.max(F.when(placed, F.struct("last_line", "top_salary", "post"))).alias("held"),
-        F.max("last_line")["complete"].alias("complete"),
-    )
-    months = months.select("name", "fecha", "complete", "held.post", "held.top_salary")
-    if employees_only:
-        admitted = F.last("complete").over(_career(Window.unboundedFollowing))
-        months = months.withColumn("admitted", admitted).where("admitted")
+    held = F.when(F.col("post").isNotNull(), F.struct("last_line", "top_salary", "post"))
+    months = summarize(
+        evidence, ["name", "fecha"], F.max(held).alias("held"), F.max("last_line").alias("paid")
+    ).select("name", "fecha", "held.post", "held.top_salary", "paid.complete", "paid.sueldo_nominal")
     runs = collapse_runs(
-        months.where(placed), "name", "fecha", "post", F.max("top_salary").alias("salary")
+        months,
+        "name",
+        "fecha",
+        "post",
+        F.max("top_salary").alias("salary"),
+        F.collect_list(F.struct("fecha", "sueldo_nominal")).alias("payments"),
+        F.max_by("complete", "fecha").alias("complete"),
     )
     return close_intervals(runs, "name")
 
 
+def post_history(runs: DataFrame) -> DataFrame:
+    """The intervals among `post_runs`, of employees and others alike."""
+    held = runs.where(F.col("post").isNotNull())
+    return held.select("name", "start_date", "post", "end_date", "salary")
+
+
 def position_history(lines: DataFrame) -> DataFrame:
     """The `post_history` of the employees."""
-    return post_history(post_months(lines), employees_only=True)
+    admitted = F.last("complete").over(_whole_career("start_date"))
+    runs = post_runs(post_months(lines)).withColumn("admitted", admitted)
+    return post_history(runs.where("admitted"))
 
 
 def career_months(lines: DataFrame, *measures: Column) -> DataFrame:
     """One row per person and period with a line, and any further aggregates of those lines.
 
     `salary` is that of the period's last line, placed or not. `post` and `start_date` are those of
-    the history interval in force, null before the first. `admitted`, `gender` and `hire_date` are
-    as in `people`.
+    the history interval in force, null before the first. `admitted` is as in `people`.
     """
-    months = lines.groupBy("name", "fecha").agg(
+    months = summarize(
+        lines,
+        ["name", "fecha"],
         latest(F.struct("sueldo_nominal", "complete"), ORIGIN).alias("last_line"),
         latest("post", ORIGIN, where=F.col("post").isNotNull()).alias("post"),
-        latest_non_blank("genero").alias("gender"),
-        F.min("fecha_contratacion").alias("hire_date"),
         *measures,
     )
-    so_far, whole = _career(Window.currentRow), _career(Window.unboundedFollowing)
-    carried = months.withColumns(
-        {
-            "salary": F.col("last_line.sueldo_nominal"),
-            "post": F.last("post", ignorenulls=True).over(so_far),
-            "admitted": F.last("last_line.complete").over(whole),
-            "gender": F.last("gender", ignorenulls=True).over(whole),
-            "hire_date": F.min("hire_date").over(whole),
-        }
-    ).withColumn("gender", gender_code(F.col("gender")))
-    return number_runs(carried, "name", "fecha", "post").drop("last_line", "run")
+    paid = {
+        "salary": F.col("last_line.sueldo_nominal"),
+        "admitted": F.last("last_line.complete").over(_whole_career("fecha")),
+    }
+    return mark_runs(months.withColumns(paid).drop("last_line"), "name", "fecha", "post")
 
 
 def payroll_facts(lines: DataFrame) -> DataFrame:
     """What each employee was paid on each pay date, in which post, and since when they held it.
 
-    Further lines of a month are dropped, not summed. The rosters state no deductions.
+    Further lines of a month are dropped, not summed. The rosters state no deductions. `gender` and
+    `hire_date` are as in `people`, and cost nothing unless they are used.
     """
-    months = career_months(lines).where(F.col("admitted") & F.col("post").isNotNull())
-    return months.select(
-        F.col("fecha").alias("payroll_date"),
-        "name",
-        "start_date",
-        "post.*",
-        "salary",
-        to_money(F.lit(0)).alias("deductions"),
-        "gender",
-        "hire_date",
+    months = career_months(
+        lines,
+        latest_non_blank("genero").alias("gender"),
+        F.min("fecha_contratacion").alias("hire_date"),
+    )
+    career = _whole_career("fecha")
+    details = {
+        "gender": F.last("gender", ignorenulls=True).over(career),
+        "hire_date": F.min("hire_date").over(career),
+    }
+    return (
+        months.withColumns(details)
+        .where(F.col("admitted") & F.col("post").isNotNull())
+        .select(
+            F.col("fecha").alias("payroll_date"),
+            "name",
+            "start_date",
+            "post.*",
+            "salary",
+            to_money(F.lit(0)).alias("deductions"),
+            gender_code(F.col("gender")).alias("gender"),
+            "hire_date",
+        )
     )

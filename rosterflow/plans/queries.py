@@ -4,47 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.plans import backfill, careers, dimensions, headers, model
-from rosterflow.plans.screening import kept_lines
+from rosterflow.plans.inputs import read_facts, read_kept, read_placed, read_staging, read_stored
 from rosterflow.sources.tables import read_table
 
-# The Parquet table that holds each table of an exported model.
-STORED_TABLES = {
-    "division": "stored_divisions",
-    "type_employee": "stored_employee_types",
-    "department": "stored_departments",
-    "position": "stored_positions",
-    model.POST: "stored_posts",
-    "employee": "stored_employees",
-    model.HISTORY: "stored_history",
-}
-
-
-def read_kept(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's roster lines that pass screening."""
-    return kept_lines(read_table(spark, folder, "roster_lines"))
-
-
-def read_staging(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's staging lines."""
-    return read_table(spark, folder, "staging_lines")
-
-
-def read_placed(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's staging lines with their person and post."""
-    return dimensions.place_lines(read_staging(spark, folder), read_table(spark, folder, "branches"))
-
-
-def read_facts(spark: SparkSession, folder: str) -> DataFrame:
-    """The payroll facts of the folder's staging lines."""
-    return careers.payroll_facts(read_placed(spark, folder))
-
-
-def read_stored(spark: SparkSession, folder: str, *tables: str) -> model.Model:
-    """The named tables of the model exported to the folder, by default all."""
-    return {
-        table: read_table(spark, folder, STORED_TABLES[table]) for table in tables or STORED_TABLES
-    }
-
 
 def detect_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Each sheet's header row, and where a title was mistaken for it."""
@@ -138,8 +100,7 @@ def fact_payroll_detail(spark: SparkSession, folder: str) -> DataFrame:
 
 def resolve_dimension_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Each staging line's ids in the stored model, and the first lookup that fails."""
-    tables = [table for table in STORED_TABLES if table != model.HISTORY]
-    return model.resolve_keys(read_placed(spark, folder), read_stored(spark, folder, *tables))
+    return model.resolve_keys(read_placed(spark, folder), read_stored(spark, folder))
 
 
 def stored_interval_lookup(spark: SparkSession, folder: str) -> DataFrame:

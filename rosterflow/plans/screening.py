@@ -1,6 +1,6 @@
 """Telling pay lines from repeated headers, totals, signatures and other junk."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.functions.numbers import clean_currency, is_amount, to_amount
@@ -11,16 +11,19 @@ from rosterflow.profile import DEFAULT_PROFILE, Profile
 KEPT = "kept"
 
 
+def _is_named() -> Column:
+    return has_text(F.col("nombres")) & has_text(F.col("apellidos"))
+
+
 def screen(roster: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Add the `cleaned` salary text, a `verdict`, and the `amount` of the lines that are kept.
 
     The verdict is `repeated_header`, `bad_salary`, `no_name` or `kept`.
     """
     cleaned = F.col("cleaned")
-    named = has_text(F.col("nombres")) & has_text(F.col("apellidos"))
     verdict = first_label(
         [
-            (F.when(named, KEPT).otherwise("no_name"), is_amount(cleaned)),
+            (F.when(_is_named(), KEPT).otherwise("no_name"), is_amount(cleaned)),
             ("repeated_header", F.lower(cleaned).isin(*profile.salary_headings)),
         ],
         "bad_salary",
@@ -36,9 +39,9 @@ def screen(roster: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
 
 def kept_lines(roster: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """The pay lines, still as text, with the salary cleaned and a missing count set to 1."""
-    kept = screen(roster, profile).where(F.col("verdict") == KEPT)
-    tidied = {"sueldo_nominal": F.col("cleaned"), "cantidad": F.coalesce("cantidad", F.lit("1"))}
-    return kept.withColumns(tidied).select(*roster.columns)
+    cleaned = clean_currency(F.col("sueldo_nominal"), profile.currency_symbols)
+    tidied = {"sueldo_nominal": cleaned, "cantidad": F.coalesce("cantidad", F.lit("1"))}
+    return roster.where(_is_named() & is_amount(cleaned)).withColumns(tidied)
 
 
 def rejected_lines(roster: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:

@@ -4,6 +4,7 @@ Every rule that depends on wording reads it from a `Profile`, so another payroll
 header spelling is a change of settings: `dataclasses.replace(DEFAULT_PROFILE, years=(2027, 2026))`.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -125,5 +126,13 @@ class Profile:
     fall_back_on_category: bool = False
     history_by_branch_name: bool = False
 
+    @classmethod
+    def from_json(cls, text: str) -> "Profile":
+        """A profile from a JSON object that names only the settings it changes."""
+        settings = json.loads(text)
+        for files in settings.keys() & {"gender_files", "hire_date_files"}:
+            settings[files] = TrustedFiles(**settings[files])
+        return cls(**settings)
+
 
 DEFAULT_PROFILE = Profile()

@@ -49,10 +49,6 @@ def fact_reconciliation(lines: DataFrame) -> DataFrame:
     The outcomes are `no_employee`, `no_interval`, `superseded` by a later line, and `loaded`.
     """
     needed = distinct_lines(lines, "name", "fecha", "post", "complete", "sueldo_nominal")
-    # Gender and hire date play no part, so they are kept out of the shuffle.
-    anonymous = needed.withColumns(
-        {"genero": F.lit(None).cast("string"), "fecha_contratacion": F.lit(None).cast("date")}
-    )
     dropped = first_label(
         [("no_employee", ~F.col("admitted")), ("no_interval", F.col("post").isNull())]
     )
@@ -67,7 +63,7 @@ def fact_reconciliation(lines: DataFrame) -> DataFrame:
     last_line = share("loaded", F.lit(1), F.col("salary"))
     others = share("superseded", F.col("line_count") - 1, F.col("total_salary") - F.col("salary"))
     return (
-        career_months(anonymous, *_volume())
+        career_months(needed, *_volume())
         .select("fecha", F.inline(F.array(last_line, others)))
         .where(F.col("lines") > 0)
         .groupBy("fecha", "outcome")

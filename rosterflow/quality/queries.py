@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterflow.plans.model import HISTORY, POST
-from rosterflow.plans.queries import read_placed, read_staging, read_stored
+from rosterflow.plans.inputs import read_placed, read_staging, read_stored
 from rosterflow.quality import integrity, losses, rosters, staging
 from rosterflow.sources.tables import read_table
 

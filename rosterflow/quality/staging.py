@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from rosterflow.functions.numbers import MONEY_TOTAL, total
 from rosterflow.functions.people import full_name
 from rosterflow.functions.text import first_label, strip
+from rosterflow.operators.joins import lookup
 from rosterflow.operators.ranks import stratified_sample
 from rosterflow.operators.set_similarity import similar_sets
 from rosterflow.operators.snapshots import latest
 from rosterflow.plans.staging import WRITTEN_POST, counted_lines, distinct_lines
+from rosterflow.sources.scratch import materialize
 from rosterflow.sources.tables import ORIGIN
 
 TEXT_COLUMNS = (*WRITTEN_POST, "nombres", "apellidos", "estatus", "genero")
@@ -57,27 +59,38 @@ def frequent_keys(staging: DataFrame, share: Fraction = Fraction(1, 100)) -> Dat
 
 def duplicate_payments(staging: DataFrame) -> DataFrame:
     """People with several lines in a period, and the `excess` over the one line that counts."""
-    salary = F.col("sueldo_nominal")
-    post = F.struct(*WRITTEN_POST).alias("post")
-    months = (
-        distinct_lines(staging, full_name(), "fecha", post, salary)
-        .groupBy("name", "fecha")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count_distinct("source_file").alias("file_count"),
-            F.count_distinct("post").alias("post_count"),
-            total(salary).alias("total_salary"),
-            latest(salary, ORIGIN).alias("counted"),
-            (F.min(salary) == F.max(salary)).alias("same_amount"),
-        )
+    month, salary = ["name", "fecha"], F.col("sueldo_nominal")
+    # Counting hashes is cheap and rules out most rows before anything wide is shuffled.
+    rows = staging.withColumn("name", full_name()).withColumn("hash", F.xxhash64(*month))
+    suspects = rows.groupBy("hash").count().where(F.col("count") > 1).select("hash")
+    rows = lookup(rows, materialize(suspects, "suspects"), ["hash"], "left_semi")
+
+    per_file = distinct_lines(rows, *month, salary).groupBy(*month, "source_file")
+    amounts = per_file.agg(
+        F.count("*").alias("lines"),
+        F.sum(salary).alias("paid"),
+        F.min(salary).alias("lowest"),
+        F.max(salary).alias("highest"),
+        F.max_by(salary, "source_row").alias("last"),
+    )
+    paid = total(F.col("paid"))
+    months = amounts.groupBy(*month).agg(
+        F.sum("lines").alias("line_count"),
+        F.count("*").alias("file_count"),
+        paid.alias("total_salary"),
+        (paid - latest("last", ["source_file"])).cast(MONEY_TOTAL).alias("excess"),
+        (F.min("lowest") == F.max("highest")).alias("same_amount"),
     )
+    posts = rows.groupBy(*month).agg(F.count_distinct(F.struct(*WRITTEN_POST)).alias("post_count"))
     kind = first_label(
         [("several_posts", F.col("post_count") > 1), ("same_amount", F.col("same_amount"))],
         "different_amounts",
     )
-    excess = (F.col("total_salary") - F.col("counted")).cast(MONEY_TOTAL)
-    repeated = months.where(F.col("line_count") > 1).withColumns({"excess": excess, "kind": kind})
-    return repeated.drop("counted", "same_amount")
+    return (
+        months.where(F.col("line_count") > 1)
+        .join(posts, month)
+        .select(*month, "line_count", "file_count", "post_count", "total_salary", "excess", kind.alias("kind"))
+    )
 
 
 def salary_outliers(staging: DataFrame, factor: int = 3, min_months: int = 3) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterflow.functions.dates import whole_years
@@ -29,21 +29,27 @@ PERCENTILES = (10, 25, 50, 75, 90, 99)
 
 def cost_rollup(staging: DataFrame) -> DataFrame:
     """Each period's listed cost at `depth` 3 (department), 2 (division), 1 (branch) and 0 (all)."""
-    levels = ["sucursal", "direccion", "departamento"]
-    groups = [["fecha", *levels[:depth]] for depth in range(len(levels) + 1)]
-    measures = {
-        "line_count": F.count("*"),
-        "people": F.count_distinct("name"),
-        "total_salary": total(F.col("sueldo_nominal")),
-    }
+    place = ["fecha", "sucursal", "direccion", "departamento"]
+
+    def rolled_up(rows: DataFrame, *measures: Column) -> DataFrame:
+        groups = [place[: depth + 1] for depth in range(len(place))]
+        depth = len(place) - 1 - F.bit_count(F.grouping_id())
+        return rows.groupingSets(groups, *place).agg(depth.alias("depth"), *measures)
+
+    # Lines and money add up from the departments; only the names must be counted at every depth.
+    departments = (
+        distinct_lines(staging, *place, "sueldo_nominal")
+        .groupBy(*place)
+        .agg(F.count("*").alias("line_count"), F.sum("sueldo_nominal").alias("total_salary"))
+    )
+    lines = F.sum("line_count").alias("line_count")
+    money = total(F.col("total_salary")).alias("total_salary")
+    names = staging.select(*place, full_name())
     return (
-        distinct_lines(staging, "fecha", *levels, full_name(), "sueldo_nominal")
-        .groupingSets(groups, "fecha", *levels)
-        .agg(
-            (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
-            *(measure.alias(name) for name, measure in measures.items()),
-        )
-        .select("fecha", "depth", *levels, *measures)
+        rolled_up(departments, lines, money)
+        .unionByName(rolled_up(names, F.count_distinct("name").alias("people")), True)
+        .groupBy("fecha", "depth", *place[1:])
+        .agg(lines, F.sum("people").alias("people"), money)
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterflow.plans.careers import position_history
 from rosterflow.plans.model import HISTORY, POST
-from rosterflow.plans.queries import read_facts, read_placed, read_staging, read_stored
+from rosterflow.plans.inputs import read_facts, read_placed, read_staging, read_stored
 from rosterflow.reports import cost, movement, workforce
 
 

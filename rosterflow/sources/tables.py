@@ -42,6 +42,11 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(f"{folder}/{table}.parquet")
 
 
+def write_table(rows: DataFrame, folder: str, table: str) -> None:
+    """Write a table where `read_table` finds it. Fails if it is there already."""
+    rows.write.parquet(f"{folder}/{table}.parquet")
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, in a form that lets the optimizer drop the joins against it."""
     return spark.createDataFrame([], schema).where("false")

@@ -56,7 +56,7 @@ def track_post_history(
         arrived = transaction.append(POST_MONTHS, careers.post_months(placed))
         concerned = arrived.select("name").distinct()
         evidence = lookup(transaction.read(POST_MONTHS), concerned, ["name"], "left_semi")
-        history = careers.post_history(careers.merge_post_months(evidence))
+        history = careers.post_runs(careers.merge_post_months(evidence))
         transaction.upsert(POST_HISTORY, history.select(*careers.HISTORY_COLUMNS), ["name"])
 
     return commit_batches(staging, warehouse, POST_HISTORY, write)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterflow.jobs.intake import ROSTER
 from rosterflow.plans import queries as batch
+from rosterflow.plans.inputs import read_staging
 from rosterflow.sources.scratch import scratch_warehouse
 from rosterflow.sources.tables import SCHEMAS, read_table
 from rosterflow.sources.warehouse import Warehouse
@@ -34,14 +35,14 @@ def stream_gender_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_period_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the staging lines, and return the totals per period and branch."""
-    warehouse, staging = scratch_warehouse(spark), batch.read_staging(spark, folder)
+    warehouse, staging = scratch_warehouse(spark), read_staging(spark, folder)
     replay_table(staging, partial(monitors.track_period_totals, warehouse))
     return _final(warehouse, monitors.PERIOD_TOTALS, monitors.period_totals(staging))
 
 
 def stream_arrival_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the staging lines, and return the rolling seven-day counts of their arrival."""
-    warehouse, staging = scratch_warehouse(spark), batch.read_staging(spark, folder)
+    warehouse, staging = scratch_warehouse(spark), read_staging(spark, folder)
     replay_table(staging, partial(monitors.track_arrivals, warehouse))
     windows = monitors.arrival_windows(monitors.daily_arrivals(staging))
     return _final(warehouse, monitors.ARRIVAL_WINDOWS, windows)
@@ -49,7 +50,7 @@ def stream_arrival_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_employee_records(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the staging lines, and return each person's current record."""
-    warehouse, staging = scratch_warehouse(spark), batch.read_staging(spark, folder)
+    warehouse, staging = scratch_warehouse(spark), read_staging(spark, folder)
     replay_table(staging, partial(people.track_people, warehouse))
     return _final(warehouse, people.PERSON_RECORDS, people.person_records(staging))
 
@@ -58,5 +59,5 @@ def stream_position_history(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the staging lines, and return everyone's intervals in their posts."""
     warehouse, branches = scratch_warehouse(spark), read_table(spark, folder, "branches")
     job = partial(people.track_post_history, warehouse, branches=branches)
-    replay_table(batch.read_staging(spark, folder), job)
+    replay_table(read_staging(spark, folder), job)
     return _final(warehouse, people.POST_HISTORY, batch.position_history(spark, folder))
