@@ -11,8 +11,6 @@ from rosterflow.functions.text import matches, strip
 MONEY = DecimalType(18, 2)
 MONEY_TOTAL = DecimalType(28, 2)
 
-_LARGEST_EXACT_DOUBLE = 2.0**53
-
 
 def to_money(amount: Column) -> Column:
     """The amount in cents, halves going up; null if it is no number or too large."""
@@ -54,9 +52,10 @@ def to_number(text: Column) -> Column:
 def to_count(text: Column) -> Column:
     """A number cut toward zero, or 0 if the text is no number or exceeds 64 bits."""
     stripped = strip(text)
-    number = to_number(stripped)
-    count = F.when(F.abs(number) < _LARGEST_EXACT_DOUBLE, number.try_cast("bigint")).when(
-        number.isNotNull(), stripped.try_cast("decimal(38,19)").try_cast("bigint")
+    whole_part = F.substring_index(stripped, ".", 1).try_cast("bigint")
+    with_exponent = stripped.try_cast("decimal(38,19)").try_cast("bigint")
+    count = F.when(matches(stripped, r"[+-]?[0-9]+(?:\.[0-9]*)?"), whole_part).when(
+        F.abs(to_number(stripped)) >= 1, with_exponent
     )
     return F.coalesce(count, F.lit(0))
 

@@ -42,13 +42,13 @@ def period_is_guessed(file_name: Column, profile: Profile = DEFAULT_PROFILE) ->
 
 def is_trusted(file_name: Column, files: TrustedFiles) -> Column:
     """Whether the name marks one of the trusted files."""
-    in_month = reduce(operator.or_, _mentions(file_name, list(files.months)))
+    in_month = reduce(operator.or_, _mentions(file_name, list(files.months)), F.lit(False))
     return in_month if files.year is None else file_name.contains(str(files.year)) & in_month
 
 
 def period_label(period: Column, profile: Profile = DEFAULT_PROFILE) -> Column:
     """A label such as `Pago nomina Enero 2025`, whatever the locale."""
-    month = F.element_at(F.lit(list(profile.month_names)), F.month(period))
+    month = F.get(F.lit(list(profile.month_names)), F.month(period) - 1)
     year = F.lpad(F.year(period).cast("string"), 4, "0")
     return F.concat_ws(" ", F.lit(profile.payroll_label), month, year)
 

@@ -59,8 +59,7 @@ def fold_name(text: Column) -> Column:
 
 def first_label(cases: Iterable[tuple[object, Column]], otherwise: object = None) -> Column:
     """The label of the first `(label, condition)` that holds."""
-    (label, condition), *others = cases
-    chosen = F.when(condition, label)
-    for label, condition in others:
-        chosen = chosen.when(condition, label)
-    return chosen.otherwise(otherwise)
+    chosen = None
+    for label, condition in cases:
+        chosen = F.when(condition, label) if chosen is None else chosen.when(condition, label)
+    return F.lit(otherwise) if chosen is None else chosen.otherwise(otherwise)

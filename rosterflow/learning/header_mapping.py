@@ -110,7 +110,7 @@ def _verdicts(evidence: DataFrame, log_shares: DataFrame) -> DataFrame:
         .agg(scores.alias("scores"))
         .select(
             *_COLUMN,
-            F.element_at(F.lit(list(ROSTER_FIELDS)), place).alias("suggested"),
+            F.get(F.lit(list(ROSTER_FIELDS)), place - 1).alias("suggested"),
             F.try_divide(F.lit(1.0), odds).alias("confidence"),
         )
     )

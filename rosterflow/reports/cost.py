@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterflow.functions.dates import whole_years
-from rosterflow.functions.numbers import total
+from rosterflow.functions.numbers import to_money, total
 from rosterflow.functions.people import full_name
 from rosterflow.functions.text import first_label
 from rosterflow.operators.ranks import exact_quantiles
@@ -26,6 +26,9 @@ TENURE_BANDS = {"under_1": 1, "1_to_4": 5, "5_to_9": 10, "10_to_19": 20, "20_plu
 
 PERCENTILES = (10, 25, 50, 75, 90, 99)
 
+# A sketch of this size misses a rank by under 0.2% of the group, 99 times in 100.
+_SKETCH_SIZE = 2000
+
 
 def cost_rollup(staging: DataFrame) -> DataFrame:
     """Each period's listed cost at `depth` 3 (department), 2 (division), 1 (branch) and 0 (all)."""
@@ -97,22 +100,29 @@ def salary_bands(lines: DataFrame) -> DataFrame:
     )
 
 
-def salary_quantiles(staging: DataFrame, accuracy: int = 1000) -> DataFrame:
+def salary_quantiles(staging: DataFrame) -> DataFrame:
     """Estimated `PERCENTILES` of the positive salaries of each period and branch.
 
-    Each is a salary that occurs, at most `1 / accuracy` of the group away from the true position.
+    Only KLL sketches are shuffled. They hold whole cents, so each estimate is a salary that occurs.
     """
-    shares = [percentile / 100 for percentile in PERCENTILES]
+    cents = (F.col("sueldo_nominal") * 100).cast("bigint")
+    sketch = F.kll_sketch_agg_bigint(cents, _SKETCH_SIZE)
+    shares = F.lit([percentile / 100 for percentile in PERCENTILES])
     return (
         staging.where(F.col("sueldo_nominal") > 0)
         .groupBy("fecha", "sucursal")
         .agg(
             F.count("*").alias("row_count"),
-            F.percentile_approx("sueldo_nominal", shares, accuracy).alias("salaries"),
+            F.kll_sketch_get_quantile_bigint(sketch, shares).alias("estimates"),
+        )
+        .select("*", F.posexplode("estimates").alias("place", "cents"))
+        .select(
+            "fecha",
+            "sucursal",
+            F.get(F.lit(list(PERCENTILES)), "place").alias("percentile"),
+            "row_count",
+            to_money(F.col("cents").cast("decimal(18,0)") / 100).alias("salary"),
         )
-        .select("*", F.posexplode("salaries").alias("place", "salary"))
-        .withColumn("percentile", F.get(F.lit(list(PERCENTILES)), "place"))
-        .select("fecha", "sucursal", "percentile", "row_count", "salary")
     )
 
 

@@ -5,9 +5,10 @@ A workbook cannot be split, so the work is spread by file.
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 
 from rosterflow.sources import xlsx
 from rosterflow.sources.files import Folder
@@ -16,26 +17,32 @@ from rosterflow.sources.tables import ORIGIN
 # The decoder travels with its tasks, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(xlsx)
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
-
-def _named(files: DataFrame) -> DataFrame:
-    return files.select(
-        F.substring_index("path", "/", -1).alias("source_file"),
-        F.col("length").alias("size_bytes"),
-        "content",
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_FILE_OPTIONS = {
+    # Otherwise one subfolder with a name like `year=2024` would hide all files beside it.
+    "recursiveFileLookup": "true",
+    # On a mounted disk, the search for a checksum file fails if a name holds a colon.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
+
+def _load(reader: DataFrameReader | DataStreamReader, folder: str, pattern: str) -> DataFrame:
+    files = reader.load(folder, "binaryFile", _FILE_SCHEMA, pathGlobFilter=pattern, **_FILE_OPTIONS)
+    name, parent = F.substring_index("path", "/", -1), Folder(files.sparkSession, folder).path
+    return files.where(F.col("path") == F.concat(F.lit(f"{parent}/"), name)).select(
+        name.alias("source_file"), F.col("length").alias("size_bytes"), "content"
     )
 
 
 def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """Name, size and content of the files that match. Spark passes over those of zero bytes."""
-    return _named(spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder))
+    return _load(spark.read, folder, pattern)
 
 
 def watch_files(spark: SparkSession, folder: str, pattern: str, files_per_batch: int) -> DataFrame:
     """`read_files` as a stream. Files must be moved into the folder whole."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return _named(reader.load(folder, pathGlobFilter=pattern, maxFilesPerTrigger=files_per_batch))
+    return _load(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder, pattern)
 
 
 def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:

@@ -6,7 +6,7 @@ from decimal import Decimal
 from itertools import product
 
 from rosterflow.profile import ROSTER_FIELDS
-from tests.support import month_end
+from tests.support import line, month_end
 
 LARGEST_AMOUNT = Decimal("9999999999999999.99")
 
@@ -125,10 +125,13 @@ def _staging_lines(chance: random.Random) -> list[dict]:
                     "received_at": datetime.combine(period, time(), UTC) + delay,
                 }
             )
+    for month, surnames in enumerate(["SOTO", "SOT", "SUT", "SUTA"]):
+        mistyped = {"source_row": len(lines), "fecha_contratacion": date(2001, 1, 1)}
+        lines.append(line(f"RAUL {surnames}", 1, fecha=periods[month], **mistyped))
     resent = [
-        {**line, "source_file": f"again {copy} {line['source_file']}"}
-        for copy, line in product(range(2), lines)
-        if line["fecha"] == periods[1]
+        {**row, "source_file": f"again {copy} {row['source_file']}"}
+        for copy, row in product(range(2), lines)
+        if row["fecha"] == periods[1]
     ]
     rows = lines + resent + chance.sample(lines, 30) + lines[:1] * 40
     return chance.sample(rows, len(rows))

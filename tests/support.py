@@ -116,11 +116,13 @@ def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
     """Change settings of the session for the length of a block."""
-    before = {key: spark.conf.get(key) for key in changes}
+    before = {key: spark.conf.get(key, None) for key in changes}
     for key, value in changes.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            spark.conf.unset(key)
+            if value is not None:
+                spark.conf.set(key, value)
