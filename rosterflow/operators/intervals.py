@@ -49,21 +49,31 @@ def covers(day: Column) -> Column:
     return (F.col("start_date") <= day) & (end.isNull() | (end >= day))
 
 
-def in_force(
-    intervals: DataFrame, key: str, dates: Column, date: str, columns: Sequence[str] = ()
-) -> DataFrame:
-    """For each key and each of the array `dates`, the interval that holds then.
+def in_force(intervals: DataFrame, key: str, dates: Column, columns: Sequence[str] = ()) -> DataFrame:
+    """For each key, the map `held` from each of the array `dates` to the interval that holds then.
 
     Intervals may overlap: `covering` counts those that hold, and the one with the greatest
-    `(start_date, id)` gives these two and `columns`. A point-in-time join becomes an equi-join on
-    key and `date`, so the lines and the intervals of a hot key are never paired with each other.
+    `(start_date, id)` gives these two and `columns`. A point-in-time join thus becomes a join on
+    the key alone, and the lines and the intervals of a hot key are never paired with each other.
+    Intervals that hold the same dates are merged first, so the dates bound what a key gathers.
     """
-    held = (
+    spans = (
         intervals.where(F.col(key).isNotNull())
         .withColumn("_dates", dates)
-        .withColumn(date, F.explode(F.filter("_dates", covers)))
+        .withColumn("_dates", F.filter("_dates", covers))
+        .groupBy(key, F.array_min("_dates").alias("first"), F.array_max("_dates").alias("last"))
+        .agg(F.max(F.struct("start_date", "id", *columns)).alias("newest"), F.count("*").alias("n"))
+        .groupBy(key)
+        .agg(F.collect_list(F.struct("newest", "n", "first", "last")).alias("spans"))
     )
-    newest = held.groupBy(key, date).agg(
-        F.count("*").alias("covering"), F.max(F.struct("start_date", "id", *columns)).alias("_row")
-    )
-    return newest.select(key, date, "covering", "_row.*")
+
+    def spans_on(day: Column) -> Column:
+        return F.filter("spans", lambda span: day.between(span["first"], span["last"]))
+
+    def newest(_: Column, held: Column) -> Column:
+        covering = F.aggregate(held["n"], F.lit(0).cast("bigint"), lambda so_far, n: so_far + n)
+        return F.array_max(held["newest"]).withField("covering", covering)
+
+    by_date = F.map_from_arrays("_dates", F.transform("_dates", spans_on))
+    held = F.transform_values(F.map_filter(by_date, lambda _, held: F.size(held) > 0), newest)
+    return spans.withColumn("_dates", dates).select(key, held.alias("held"))

@@ -15,6 +15,7 @@ from rosterflow.operators.joins import lookup
 from rosterflow.operators.keys import id_by_key
 from rosterflow.operators.snapshots import distinct_dates
 from rosterflow.plans.staging import distinct_lines
+from rosterflow.sources.scratch import materialize
 from rosterflow.sources.tables import ORIGIN, SCHEMAS
 
 # The model's tables by name. A function reads only those that it needs.
@@ -23,6 +24,7 @@ Model = Mapping[str, DataFrame]
 POST = "department_position"
 HISTORY = "employee_position_history"
 DETAIL = "payroll_detail"
+HISTORY_LINK = "employee_position_history_id"
 
 
 @dataclass(frozen=True)
@@ -64,11 +66,7 @@ MODEL_TABLES = {
         "payroll_id bigint, employee_id bigint, employee_position_history_id bigint, "
         "salary decimal(18,2), deductions decimal(18,2)",
         ("payroll_id", "employee_id"),
-        {
-            "payroll_id": "payroll",
-            "employee_id": "employee",
-            "employee_position_history_id": HISTORY,
-        },
+        {"payroll_id": "payroll", "employee_id": "employee", HISTORY_LINK: HISTORY},
     ),
 }
 
@@ -111,8 +109,8 @@ def employee_ids(model: Model) -> DataFrame:
 
 
 def payroll_ids(model: Model) -> DataFrame:
-    """`payroll_id` by `fecha`."""
-    return id_by_key(model["payroll"], "payroll_id", fecha="payroll_date")
+    """`payroll_id` by `fecha`. With at most one row per calendar day, it is marked for broadcast."""
+    return F.broadcast(id_by_key(model["payroll"], "payroll_id", fecha="payroll_date"))
 
 
 def with_post_keys(rows: DataFrame, model: Model) -> DataFrame:
@@ -159,11 +157,11 @@ def named_history(model: Model) -> DataFrame:
 
 def named_details(model: Model) -> DataFrame:
     """The payroll details with all their ids followed: one readable row per payment."""
-    intervals = named_history(model).withColumnRenamed("id", "employee_position_history_id")
+    intervals = named_history(model).withColumnRenamed("id", HISTORY_LINK)
     return (
         model[DETAIL]
         .join(model["payroll"].withColumnRenamed("id", "payroll_id"), "payroll_id")
-        .join(intervals.drop("salary"), ["employee_position_history_id", "employee_id"])
+        .join(intervals.drop("salary"), [HISTORY_LINK, "employee_id"])
         .select(
             "payroll_date",
             "name",
@@ -204,12 +202,11 @@ def resolve_keys(lines: DataFrame, model: Model) -> DataFrame:
     post_ids = id_by_key(model[POST], "post_id", **{column: column for column in post_key})
     resolved = lookup(with_post_keys(spelled, model), post_ids, post_key)
     resolved = lookup(resolved, category_ids(model), ["category"])
-    # Copies are dropped only now that a few ids have taken the place of the long texts.
-    once = distinct_lines(resolved, "name", *steps.values())
+    resolved = lookup(resolved, employee_ids(model), ["name"])
     failed_at = first_label((step, F.col(column).isNull()) for step, column in steps.items())
-    return lookup(once, employee_ids(model), ["name"]).select(
-        *ORIGIN, *steps.values(), "employee_id", failed_at.alias("failed_at")
-    )
+    # Copies are dropped only now that a few ids have taken the place of the long texts.
+    once = distinct_lines(resolved, *steps.values(), "employee_id")
+    return once.withColumn("failed_at", failed_at)
 
 
 def intervals_of_lines(staging: DataFrame, model: Model) -> DataFrame:
@@ -217,18 +214,22 @@ def intervals_of_lines(staging: DataFrame, model: Model) -> DataFrame:
 
     `covering` counts the intervals that hold the date; of several, the newest is taken.
     """
-    lines = distinct_lines(staging, full_name(), "fecha", "sueldo_nominal")
+    lines = staging.select(*ORIGIN, full_name(), "fecha", "sueldo_nominal")
     periods = distinct_dates(staging, "fecha").scalar()
-    held = in_force(
-        model[HISTORY], "employee_id", periods, "fecha", ["department_position_id", "salary"]
-    )
-    known = lookup(lines, employee_ids(model), ["name"], "inner")
-    return lookup(known, held, ["employee_id", "fecha"]).select(
-        *ORIGIN,
-        "employee_id",
-        F.coalesce("covering", F.lit(0)).alias("covering"),
-        F.col("id").alias("history_id"),
-        F.col("department_position_id").alias("post_id"),
-        "start_date",
-        (F.col("sueldo_nominal") - F.col("salary")).cast(MONEY_TOTAL).alias("salary_change"),
+    timelines = in_force(model[HISTORY], "employee_id", periods, ["department_position_id", "salary"])
+    staff = materialize(employee_ids(model).join(timelines, "employee_id", "left"), "timelines")
+    change = F.col("sueldo_nominal") - F.col("held.salary")
+    return (
+        lookup(lines, staff, ["name"], "inner")
+        .withColumn("held", F.try_element_at("held", "fecha"))
+        .select(
+            *ORIGIN,
+            "employee_id",
+            F.coalesce("held.covering", F.lit(0)).alias("covering"),
+            F.col("held.id").alias("history_id"),
+            F.col("held.department_position_id").alias("post_id"),
+            "held.start_date",
+            change.cast(MONEY_TOTAL).alias("salary_change"),
+        )
+        .distinct()
     )

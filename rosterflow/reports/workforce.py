@@ -46,9 +46,11 @@ def monthly_headcount(model: Model) -> DataFrame:
     month_ends = F.transform(F.sequence(first, last, F.expr("INTERVAL 1 MONTH")), F.last_day)
     dates = model[HISTORY].agg(month_ends).scalar()
     link = "department_position_id"
-    held = in_force(model[HISTORY], "employee_id", dates, "month_end", [link, "salary"])
-    per_post = held.groupBy("month_end", link).agg(
-        F.count("*").alias("headcount"), F.sum("salary").alias("salary")
+    per_post = (
+        in_force(model[HISTORY], "employee_id", dates, [link, "salary"])
+        .select(F.explode("held").alias("month_end", "row"))
+        .groupBy("month_end", f"row.{link}")
+        .agg(F.count("*").alias("headcount"), F.sum("row.salary").alias("salary"))
     )
     departments = model[POST].select(F.col("id").alias(link), "department_id")
     branches = model["department"].select(F.col("id").alias("department_id"), "branch_id")

@@ -14,8 +14,15 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Workbooks are a few kilobytes each; at the usual 4 MB a task would get only 32 of them.
+    # Rosters compress so well that even a few megabytes are worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
+    # The person records of a stream grow with the staff, so they are kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A model load compiles several hundred classes, which the next batch or load can use again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column doubles the time taken to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -12,11 +12,14 @@ from pyspark.sql.streaming import DataStreamReader
 
 from rosterflow.sources import xlsx
 from rosterflow.sources.files import Folder
-from rosterflow.sources.tables import ORIGIN
+from rosterflow.sources.tables import ORIGIN, estimated_bytes
 
 # The decoder travels with its tasks, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(xlsx)
 
+_BYTES_PER_TASK = 16 * 2**20
+_MAX_TASKS = 2**31 - 1
+
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FILE_OPTIONS = {
     # Otherwise one subfolder with a name like `year=2024` would hide all files beside it.
@@ -48,7 +51,8 @@ def watch_files(spark: SparkSession, folder: str, pattern: str, files_per_batch:
 def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """Name and size of every file, and whether it is `wanted` by the pattern. No file is opened.
 
-    Spark's own scan omits zero-byte and hidden files, so the names come from the file system.
+    Spark's own scan omits zero-byte and hidden files, so the names come from the file system. A
+    subfolder is listed as one entry of no bytes, so that reports show that it was passed over.
     """
     inbox = Folder(spark, folder)
     names = inbox.names()
@@ -74,7 +78,10 @@ def _is_hidden(name: str) -> bool:
 
 def decode_workbooks(files: DataFrame) -> DataFrame:
     """One row per sheet row of each readable file, and one with an `error` for each other file."""
-    contents = files.select("source_file", "content")
+    # Left alone, the scan would start a task for every few dozen small files.
+    slots = files.sparkSession.sparkContext.defaultParallelism
+    tasks = min(max(slots, estimated_bytes(files) // _BYTES_PER_TASK), _MAX_TASKS)
+    contents = files.select("source_file", "content").coalesce(tasks)
     return contents.mapInArrow(xlsx.decode_files, from_arrow_schema(xlsx.DECODED_SCHEMA))
 
 

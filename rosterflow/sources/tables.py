@@ -47,6 +47,11 @@ def write_table(rows: DataFrame, folder: str, table: str) -> None:
     rows.write.parquet(f"{folder}/{table}.parquet")
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of a table's size. No job is run for it."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, in a form that lets the optimizer drop the joins against it."""
     return spark.createDataFrame([], schema).where("false")

@@ -10,37 +10,53 @@ from pyspark.sql.streaming import DataStreamWriter
 from rosterflow.functions.dates import utc_date
 from rosterflow.functions.numbers import total
 from rosterflow.functions.periods import GRACE_DAYS, delay_days
+from rosterflow.session import together
+from rosterflow.sources.scratch import cached
 from rosterflow.sources.tables import ORIGIN
 from rosterflow.sources.warehouse import Transaction, Warehouse
+from rosterflow.streaming.redelivery import SEEN_SCHEMA, seen_lines, unseen_lines
 from rosterflow.streaming.sink import commit_batches
 
 PERIOD_TOTALS = "period_totals"
+TOTALLED_LINES = "totalled_lines"
 ARRIVAL_WINDOWS = "arrival_windows"
 
 
-def period_totals(staging: DataFrame) -> DataFrame:
-    """Lines and pay per period and branch, each line counted once however often it is delivered."""
+def period_totals(lines: DataFrame) -> DataFrame:
+    """Lines and pay per period and branch."""
     salary = F.col("sueldo_nominal")
-    return (
-        staging.select(*ORIGIN, "fecha", "sucursal", salary, "received_at")
-        .dropDuplicates(list(ORIGIN))
-        .groupBy("fecha", "sucursal")
-        .agg(
-            F.count("*").alias("line_count"),
-            total(salary).alias("total_salary"),
-            F.count_if(salary == 0).alias("zero_salaries"),
-            F.max("received_at").alias("last_received"),
-        )
+    return lines.groupBy("fecha", "sucursal").agg(
+        F.count("*").alias("line_count"),
+        total(salary).alias("total_salary"),
+        F.count_if(salary == 0).alias("zero_salaries"),
+        F.max("received_at").alias("last_received"),
     )
 
 
-def track_period_totals(warehouse: Warehouse, staging: DataFrame) -> DataStreamWriter:
-    """Keep `PERIOD_TOTALS` current. A batch rewrites only the totals that it changes."""
+def _added_up(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("fecha", "sucursal").agg(
+        F.sum("line_count").alias("line_count"),
+        total(F.col("total_salary")).alias("total_salary"),
+        F.sum("zero_salaries").alias("zero_salaries"),
+        F.max("last_received").alias("last_received"),
+    )
 
-    def write(transaction: Transaction, changed: DataFrame) -> None:
-        transaction.upsert(PERIOD_TOTALS, changed, ["fecha", "sucursal"])
 
-    return commit_batches(period_totals(staging), warehouse, PERIOD_TOTALS, write, "update")
+def track_period_totals(warehouse: Warehouse, staging: DataFrame) -> DataStreamWriter:
+    """Keep `PERIOD_TOTALS` current, counting each line once however often it is delivered."""
+
+    def write(transaction: Transaction, batch: DataFrame) -> None:
+        with cached(unseen_lines(batch, transaction.read(TOTALLED_LINES, SEEN_SCHEMA))) as lines:
+            added = period_totals(lines)
+            totals = _added_up(transaction.read(PERIOD_TOTALS, added.schema).unionByName(added))
+            together(
+                warehouse.spark,
+                lambda: transaction.replace(PERIOD_TOTALS, totals),
+                lambda: transaction.append(TOTALLED_LINES, seen_lines(lines)),
+            )
+
+    needed = staging.select(*ORIGIN, "fecha", "sucursal", "sueldo_nominal", "received_at")
+    return commit_batches(needed, warehouse, PERIOD_TOTALS, write)
 
 
 def daily_arrivals(staging: DataFrame) -> DataFrame:

@@ -1,0 +1,35 @@
+"""Recognising lines that an earlier batch has delivered, however long ago.
+
+Without a watermark, `dropDuplicates` would keep a state entry for every line for ever, and send all
+copies of a line to one task. Here a table keeps one bit per line, 64 rows of a file to a word.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+SEEN_SCHEMA = "source_file string, word bigint, bits bigint"
+
+
+def _word() -> Column:
+    return F.shiftright("source_row", 6).alias("word")
+
+
+def _bit() -> Column:
+    return F.expr("shiftleft(1L, int(source_row & 63))")
+
+
+def seen_lines(lines: DataFrame) -> DataFrame:
+    """The rows to append to the table of seen lines."""
+    return lines.groupBy("source_file", _word()).agg(F.bit_or(_bit()).alias("bits"))
+
+
+def unseen_lines(lines: DataFrame, seen: DataFrame) -> DataFrame:
+    """One copy of each line whose origin is not in the table of seen lines."""
+    words = seen.groupBy("source_file", "word").agg(F.bit_or("bits").alias("bits"))
+    return (
+        lines.distinct()
+        .select("*", _word())
+        .join(words, ["source_file", "word"], "left")
+        .where(_bit().bitwiseAND(F.coalesce("bits", F.lit(0))) == 0)
+        .select(*lines.columns)
+    )

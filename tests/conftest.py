@@ -24,7 +24,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.buffer.pageSize": "1m",
             "spark.driver.memory": "2g",
-            "spark.driver.extraJavaOptions": f"-XX:TieredStopAtLevel=1 -Dderby.system.home={home}",
+            "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.system.home={home}",
             "spark.ui.showConsoleProgress": "false",
         },
     )

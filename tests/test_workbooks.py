@@ -75,9 +75,10 @@ def test_every_file_is_accounted_for(spark, tmp_path):
     expected = {f"NOMINA-EMPLEADO-FIJO-{e}.xlsx": outcome for e, outcome in zip(files, outcomes)}
     report = warehouse.read(intake.FILE_REPORT).collect()
     found = {row.source_file: (row.status, row.kept_lines) for row in report}
-    assert found == expected | dict.fromkeys(foreign, ("ignored", 0))
+    assert found == expected | dict.fromkeys([*foreign, "year=2024"], ("ignored", 0))
     for row in report:
-        assert row.size_bytes == (tmp_path / "inbox" / row.source_file).stat().st_size
+        file = tmp_path / "inbox" / row.source_file
+        assert row.size_bytes == (file.stat().st_size if file.is_file() else 0)
         assert bool(row.error) == (row.status == "quarantined")
     assert warehouse.read(intake.QUARANTINED_FILES).count() == 5
 
