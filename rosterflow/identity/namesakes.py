@@ -74,7 +74,7 @@ def _with_stint(staging: DataFrame) -> DataFrame:
 
 
 def _stints(staging: DataFrame) -> DataFrame:
-    """Each stint's `periods`, which the calendar bounds, its pay and its post in a tidy spelling."""
+    """Each stint's `periods`, which the calendar bounds, its pay and its tidied post."""
     paid = F.when(F.col("sueldo_nominal") > 0, F.col("sueldo_nominal"))
     branch = F.coalesce(to_number(F.col("sucursal")).cast("string"), F.col("sucursal"))
     return (

@@ -47,7 +47,7 @@ def standardize_job_titles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def standardized_position_history(spark: SparkSession, folder: str) -> DataFrame:
-    """The post history after titles are standardised, free of the intervals that respellings open."""
+    """The post history on standard titles, free of the intervals that respellings open."""
     staging = read_staging(spark, folder)
     catalogue = materialize(titles.title_catalogue(staging), "catalogue")
     standardised = titles.apply_catalogue(staging, catalogue)

@@ -72,11 +72,11 @@ def title_catalogue(staging: DataFrame, rarity: int = 10) -> DataFrame:
 
 def apply_catalogue(staging: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Staging with standard titles and categories. What has no standard form stays as it is."""
-    lines = staging
+    lines, changed = staging, catalogue.where(F.col("standard") != F.col("spelling"))
     for kind, column in CATALOGUED.items():
-        changes = catalogue.where((F.col("kind") == kind) & (F.col("standard") != F.col("spelling")))
-        standard = changes.select(F.col("spelling").alias(column), F.col("standard").alias(kind))
-        lines = lookup(lines, standard, [column]).withColumn(column, F.coalesce(kind, column))
+        standard = changed.where(F.col("kind") == kind).select("spelling", "standard")
+        lines = lookup(lines, standard.toDF(column, kind), [column])
+        lines = lines.withColumn(column, F.coalesce(kind, column))
     return lines.select(*staging.columns)
 
 

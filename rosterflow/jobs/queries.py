@@ -24,7 +24,7 @@ from rosterflow.profile import DEFAULT_PROFILE
 from rosterflow.sources import inbox
 from rosterflow.sources.archive import unpack, unpacked_copy
 from rosterflow.sources.database import URL_SETTING, Database
-from rosterflow.sources.scratch import is_local, scratch_folder, scratch_warehouse
+from rosterflow.sources.scratch import scratch_folder, scratch_warehouse
 from rosterflow.sources.tables import ORIGIN, read_table
 from rosterflow.sources.warehouse import Warehouse
 
@@ -41,7 +41,8 @@ def _trial_database(spark: SparkSession) -> Database:
     if database is not None:
         return database
     home = urlsplit(scratch_folder(spark, "database"))
-    if not is_local(spark) or home.scheme != "file":
+    one_process = spark.sparkContext.master.partition("[")[0] == "local"
+    if not one_process or home.scheme != "file":
         raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach")
     return Database(f"jdbc:derby:{home.path}/payroll;create=true")
 
@@ -69,6 +70,11 @@ def workbook_load_report(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(intake.FILE_REPORT)
 
 
+def load_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many files, pay lines and trusted entries a load of the workbooks would find."""
+    return payroll.examine_folder(spark, _archived_inbox(spark, folder)).counts()
+
+
 def load_payroll_model(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole job on the workbooks, and return each payment with its ids followed."""
     warehouse, branches = scratch_warehouse(spark), read_table(spark, folder, "branches")

@@ -2,7 +2,8 @@ WITH first_new AS (
     SELECT * FROM position_history QUALIFY start_date = min(start_date) OVER (PARTITION BY name)
 ), earlier AS (
     SELECT e.name, h.id, h.start_date, h.salary, f.start_date AS new_start, f.salary AS new_salary,
-        p.post_id IS NOT NULL AND h.start_date = max(h.start_date) OVER (PARTITION BY e.name) AS fuses
+        p.post_id IS NOT NULL
+            AND h.start_date = max(h.start_date) OVER (PARTITION BY e.name) AS fuses
     FROM stored_history h
     JOIN stored_employees e ON e.id = h.employee_id
     JOIN first_new f ON f.name = e.name AND h.start_date < f.start_date

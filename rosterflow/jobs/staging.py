@@ -6,6 +6,7 @@ from rosterflow.plans.backfill import build_master
 from rosterflow.plans.screening import kept_lines, rejected_lines
 from rosterflow.plans.staging import stage
 from rosterflow.profile import DEFAULT_PROFILE, Profile
+from rosterflow.sources.scratch import materialize
 from rosterflow.sources.warehouse import Transaction, Warehouse
 
 STAGING = "staging"
@@ -25,7 +26,7 @@ def build_staging(
     If no line survives, the existing table is left alone.
     """
     kept = kept_lines(roster, profile)
-    staging = stage(kept, build_master(kept, profile=profile), profile)
+    staging = stage(kept, materialize(build_master(kept, profile=profile), "master"), profile)
     if kept.isEmpty():
         return staging.limit(0)
     with warehouse.transaction() as transaction:

@@ -18,7 +18,7 @@ _ENOUGH_PERIODS = 4
 
 
 def _person_periods(staging: DataFrame) -> DataFrame:
-    """Per person and period: what was known by then, and whether they had `departed` by the next."""
+    """Per person and period: what was known by then, and whether they then `departed`."""
     timeline = Window.partitionBy("name").orderBy("period_number")
     number, appearances = F.col("period_number"), F.row_number().over(timeline)
     first_number = F.first(number).over(timeline)

@@ -47,9 +47,10 @@ def suggest_fields(grid: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataF
     clues = materialize(clues, "clues")
     sizes = clues.where((F.col("clue") == _ANY_CELL) & (F.col("count") >= MIN_CELLS))
     columns = header_columns(headers).join(sizes.withColumnRenamed("count", "cell_count"), _COLUMN)
-    columns = materialize(columns.withColumn("label", F.when(F.col("used"), F.col("field"))), "columns")
+    columns = materialize(columns, "columns")
 
-    dealt = columns.select(*_COLUMN, "cell_count", "label", _fold(columns).alias("fold"))
+    label = F.when(F.col("used"), F.col("field")).alias("label")
+    dealt = columns.select(*_COLUMN, "cell_count", label, _fold(columns).alias("fold"))
     evidence = lookup(clues, dealt, _COLUMN, "inner")
     verdicts = _verdicts(evidence, _log_shares(evidence))
     return columns.select(*_COLUMN, "header", "field", "cell_count").join(verdicts, _COLUMN)
@@ -103,7 +104,9 @@ def _verdicts(evidence: DataFrame, log_shares: DataFrame) -> DataFrame:
     scores = F.array(*(F.sum(F.col(field) * per_cell) for field in ROSTER_FIELDS))
     best = F.array_max("scores")
     place = F.array_position("scores", best).cast("int")
-    odds = F.aggregate(F.array_compact("scores"), F.lit(0.0), lambda odds, s: odds + F.exp(s - best))
+    odds = F.aggregate(
+        F.array_compact("scores"), F.lit(0.0), lambda so_far, score: so_far + F.exp(score - best)
+    )
     return (
         evidence.join(F.broadcast(log_shares), ["fold", "clue"])
         .groupBy(*_COLUMN)

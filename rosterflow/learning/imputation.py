@@ -60,7 +60,7 @@ def predict_salary(staging: DataFrame) -> DataFrame:
 
 
 def predict_category(staging: DataFrame) -> DataFrame:
-    """Each current person's `category`, if stated, and the one `predicted` from post, pay and service.
+    """Each current person's `category` beside the one `predicted` from post, pay and service.
 
     This is a multinomial logistic regression. Without earlier categories the prediction is null.
     """

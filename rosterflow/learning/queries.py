@@ -22,6 +22,11 @@ def predict_leavers(spark: SparkSession, folder: str) -> DataFrame:
     return attrition.predict_leavers(read_staging(spark, folder))
 
 
+def leaver_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    """The same risk for the people on the latest payroll, of missing the one still to come."""
+    return attrition.predict_leavers(read_staging(spark, folder), periods_ago=0).drop("departed")
+
+
 def learn_pay_grades(spark: SparkSession, folder: str) -> DataFrame:
     """Five pay grades that group the posts by their typical salary."""
     return pay_grades.pay_grades(read_placed(spark, folder))

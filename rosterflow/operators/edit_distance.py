@@ -29,9 +29,9 @@ def near_pairs(
 ) -> DataFrame:
     """Every `left_text` and `right_text` at most `max_distance` edits apart, with the `distance`.
 
-    Both inputs have the column `text`, and a pair must agree in the non-null columns `within`. An
-    edit inserts, deletes or replaces one code point. Blocks with more than `crowded_block` texts
-    of `right` are split further; the setting affects only the speed.
+    Both inputs have the column `text`. A pair must agree in the non-null columns `within`, which
+    are returned with it. An edit inserts, deletes or replaces one code point. Blocks with more
+    than `crowded_block` texts of `right` are split further; the setting affects only the speed.
     """
     block = [*within, "_block"]
     probes, indexed = (
@@ -58,7 +58,7 @@ def near_pairs(
 
 def _compare(probes: DataFrame, indexed: DataFrame, block: list[str], limit: int) -> DataFrame:
     distance = F.levenshtein("left_text", "right_text", limit).alias("distance")
-    pairs = probes.drop("_rest").join(indexed.drop("_rest"), block)
+    pairs = lookup(probes.drop("_rest"), indexed.drop("_rest"), block, "inner")
     return pairs.select("*", distance).drop("_block").where(F.col("distance") >= 0)
 
 

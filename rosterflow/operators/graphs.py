@@ -98,7 +98,7 @@ def propagate(nodes: DataFrame, edges: DataFrame, steps: int) -> DataFrame:
     """The `amount` at each `node` after each `step`, from 1 to `steps`.
 
     `nodes` has `node`, the initial `amount` and a constant `inflow`. In a step, each edge carries
-    the share `rate` of the amount at its `source` to its `target`, and what no edge carries is lost.
+    the share `rate` of the amount at its `source` to its `target`. The rest is lost.
     """
     # A loop on each node brings the inflow and hands on the earlier amounts. Each step is thus
     # read just once, and the plan grows in a line instead of doubling.

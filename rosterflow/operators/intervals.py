@@ -49,7 +49,9 @@ def covers(day: Column) -> Column:
     return (F.col("start_date") <= day) & (end.isNull() | (end >= day))
 
 
-def in_force(intervals: DataFrame, key: str, dates: Column, columns: Sequence[str] = ()) -> DataFrame:
+def in_force(
+    intervals: DataFrame, key: str, dates: Column, columns: Sequence[str] = ()
+) -> DataFrame:
     """For each key, the map `held` from each of the array `dates` to the interval that holds then.
 
     Intervals may overlap: `covering` counts those that hold, and the one with the greatest

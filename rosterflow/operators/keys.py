@@ -11,7 +11,7 @@ ID_CEILING = 2**62
 
 def absent_rows(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is not stored yet. Appending them a second time adds nothing."""
-    return rows.join(stored.select(*key), list(key), "left_anti")
+    return rows.join(stored.select(*key).distinct(), list(key), "left_anti")
 
 
 def with_new_ids(rows: DataFrame, used: DataFrame) -> DataFrame:

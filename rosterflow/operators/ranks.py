@@ -22,7 +22,7 @@ _LOT_BUCKETS = 2**14
 
 
 def _histogram(rows: DataFrame, keys: Sequence[str], weight: Column) -> DataFrame:
-    """Per group and `_bucket`: the rows `_before` it, those `_through` it, and the `_size` in all."""
+    """Per group and `_bucket`: the rows `_before` and `_through` it, and the group's `_size`."""
     ascending = Window.partitionBy(*keys).orderBy("_bucket")
     through = F.sum("_within").over(ascending.rowsBetween(Window.unboundedPreceding, 0))
     everything = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -66,11 +66,13 @@ def _similar_originals(members: DataFrame, within: Sequence[str], threshold: Fra
     )
     candidates = materialize(candidates, "candidates")
 
-    in_a, in_b = (members.withColumnRenamed("set", name) for name in ("set_a", "set_b"))
+    in_a, in_b = (
+        lookup(members.withColumnRenamed("set", name), candidates, [*within, name], "inner")
+        for name in ("set_a", "set_b")
+    )
     shared, union = F.col("count"), F.col("size_a") + F.col("size_b") - F.col("count")
     similar = (
-        lookup(in_a, candidates, [*within, "set_a"], "inner")
-        .join(lookup(in_b, candidates, [*within, "set_b"], "inner"), [*candidates.columns, "member"])
+        in_a.join(in_b, [*candidates.columns, "member"])
         .groupBy(*candidates.columns)
         .count()
         .where(shared * bottom >= union * top)

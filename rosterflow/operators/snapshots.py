@@ -32,7 +32,7 @@ def latest_rows(
 
 
 def distinct_dates(rows: DataFrame, date: str) -> DataFrame:
-    """One row with the sorted array `dates`. The calendar bounds it, however many rows there are."""
+    """One row with the sorted array `dates`, which the calendar bounds at any scale."""
     return rows.agg(F.sort_array(F.collect_set(date)).alias("dates"))
 
 

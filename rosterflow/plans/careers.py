@@ -18,6 +18,7 @@ from rosterflow.plans.staging import LINE_ORDER
 from rosterflow.profile import DEFAULT_PROFILE, Profile
 from rosterflow.sources.tables import ORIGIN
 
+EMPLOYEE_COLUMNS = ("name", "gender", "category", "post.*", "active", "hire_date")
 HISTORY_COLUMNS = ("name", "start_date", "post.*", "end_date", "salary")
 
 
@@ -101,9 +102,9 @@ def post_runs(evidence: DataFrame) -> DataFrame:
     held = F.when(F.col("post").isNotNull(), F.struct("last_line", "top_salary", "post"))
     months = summarize(
         evidence, ["name", "fecha"], F.max(held).alias("held"), F.max("last_line").alias("paid")
-    ).select("name", "fecha", "held.post", "held.top_salary", "paid.complete", "paid.sueldo_nominal")
+    )
     runs = collapse_runs(
-        months,
+        months.select("name", "fecha", "held.post", "held.top_salary", "paid.*"),
         "name",
         "fecha",
         "post",

@@ -109,7 +109,7 @@ def employee_ids(model: Model) -> DataFrame:
 
 
 def payroll_ids(model: Model) -> DataFrame:
-    """`payroll_id` by `fecha`. With at most one row per calendar day, it is marked for broadcast."""
+    """`payroll_id` by `fecha`. The calendar bounds it, so it is marked for broadcast."""
     return F.broadcast(id_by_key(model["payroll"], "payroll_id", fecha="payroll_date"))
 
 
@@ -216,7 +216,8 @@ def intervals_of_lines(staging: DataFrame, model: Model) -> DataFrame:
     """
     lines = staging.select(*ORIGIN, full_name(), "fecha", "sueldo_nominal")
     periods = distinct_dates(staging, "fecha").scalar()
-    timelines = in_force(model[HISTORY], "employee_id", periods, ["department_position_id", "salary"])
+    needed = ["department_position_id", "salary"]
+    timelines = in_force(model[HISTORY], "employee_id", periods, needed)
     staff = materialize(employee_ids(model).join(timelines, "employee_id", "left"), "timelines")
     change = F.col("sueldo_nominal") - F.col("held.salary")
     return (

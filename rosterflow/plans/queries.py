@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from rosterflow.plans import backfill, careers, dimensions, headers, model
 from rosterflow.plans.inputs import read_facts, read_kept, read_placed, read_staging, read_stored
-from rosterflow.sources.tables import read_table
+from rosterflow.profile import Profile
+from rosterflow.sources.scratch import materialize
+from rosterflow.sources.tables import ORIGIN, read_table
 
 
 def detect_headers(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,16 +45,21 @@ def hire_date_master(spark: SparkSession, folder: str) -> DataFrame:
     return _master_entries(read_kept(spark, folder), backfill.HIRE_DATE, "raw_text")
 
 
+def _backfilled(kept: DataFrame, entry: str, field: str, value_name: str) -> DataFrame:
+    master = materialize(backfill.build_master(kept, [entry]), "master")
+    filled = backfill.backfill(kept, master).select(*ORIGIN, field, f"{field}_origin")
+    return filled.toDF(*ORIGIN, value_name, "origin")
+
+
 def backfill_gender(spark: SparkSession, folder: str) -> DataFrame:
     """Each pay line's gender, its own or else the one from the trusted months."""
-    kept = read_kept(spark, folder)
-    return backfill.backfill_gender(kept, backfill.build_master(kept, [backfill.GENDER]))
+    return _backfilled(read_kept(spark, folder), backfill.GENDER, "genero", "genero")
 
 
 def backfill_hire_date(spark: SparkSession, folder: str) -> DataFrame:
     """Each pay line's hire date, its own or else the one from the trusted months."""
     kept = read_kept(spark, folder)
-    return backfill.backfill_hire_date(kept, backfill.build_master(kept, [backfill.HIRE_DATE]))
+    return _backfilled(kept, backfill.HIRE_DATE, "fecha_contratacion", "hire_date")
 
 
 def name_dimensions(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,8 +84,13 @@ def dim_payroll(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_employee(spark: SparkSession, folder: str) -> DataFrame:
     """One record per employee: current post and category, gender, hire date and active flag."""
-    staff = careers.employees(read_placed(spark, folder))
-    return staff.select("name", "gender", "category", "post.*", "active", "hire_date")
+    return careers.employees(read_placed(spark, folder)).select(*careers.EMPLOYEE_COLUMNS)
+
+
+def dim_employee_by_known_category(spark: SparkSession, folder: str) -> DataFrame:
+    """The same records when a blank latest category falls back on the last one stated."""
+    staff = careers.employees(read_placed(spark, folder), Profile(fall_back_on_category=True))
+    return staff.select(*careers.EMPLOYEE_COLUMNS)
 
 
 def position_history(spark: SparkSession, folder: str) -> DataFrame:

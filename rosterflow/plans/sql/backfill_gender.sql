@@ -1,7 +1,9 @@
 WITH stated AS (
     SELECT *,
         regexp_replace(genero, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g') AS stripped,
-        CASE WHEN stripped NOT IN ('null', 'NULL', 'nan', 'NaN', 'None', '') THEN stripped END AS own
+        CASE WHEN stripped NOT IN ('null', 'NULL', 'nan', 'NaN', 'None', '')
+            THEN stripped
+        END AS own
     FROM screened_rows
     WHERE verdict = 'kept'
 )

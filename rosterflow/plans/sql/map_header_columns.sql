@@ -1,5 +1,6 @@
 WITH header_cells AS (
-    SELECT s.source_file, unnest(range(len(cells)))::INTEGER AS column_index, unnest(cells) AS header
+    SELECT s.source_file, unnest(range(len(cells)))::INTEGER AS column_index,
+        unnest(cells) AS header
     FROM sheet_rows s
     JOIN detect_headers h ON h.source_file = s.source_file AND h.header_row = s.source_row
 ), spelled AS (

@@ -1,10 +1,11 @@
 WITH placed_by_name AS (
     SELECT l.name, fecha, recency, sueldo_nominal,
-        {branch_id: min(b.id), division: direccion, department: departamento, title: posicion} AS post
+        {branch_id: min(b.id), division: direccion, department: departamento, title: posicion}
+            AS post
     FROM named_lines l
     JOIN branches b ON b.name = sucursal
-    JOIN bridge_department_position
-        ON branch_id = b.id AND division = direccion AND department = departamento AND title = posicion
+    JOIN bridge_department_position ON branch_id = b.id AND division = direccion
+        AND department = departamento AND title = posicion
     WHERE l.name IN (SELECT name FROM dim_employee)
     GROUP BY l.name, fecha, recency, sueldo_nominal, direccion, departamento, posicion
 ), months AS (

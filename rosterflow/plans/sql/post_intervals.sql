@@ -1,6 +1,7 @@
 -- The runs of equal posts of everyone who has a placed line, employee or not.
 WITH months AS (
-    SELECT name, fecha, {branch_id: branch_id, division: division, department: department, title: title} AS post,
+    SELECT name, fecha,
+        {branch_id: branch_id, division: division, department: department, title: title} AS post,
         max(sueldo_nominal) OVER (PARTITION BY name, fecha, post) AS salary
     FROM located_lines
     WHERE placed

@@ -1,8 +1,5 @@
 """The staging table: the pay lines of all months, typed and backfilled, duplicates kept."""
 
-from collections.abc import Iterable
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +8,12 @@ from rosterflow.functions.people import full_name
 from rosterflow.functions.periods import file_period
 from rosterflow.functions.text import nullify
 from rosterflow.operators.snapshots import latest_rows
-from rosterflow.plans.backfill import filled_gender, filled_hire_date, with_master
-from rosterflow.profile import DEFAULT_PROFILE, Profile
+from rosterflow.plans.backfill import backfill
+from rosterflow.profile import DEFAULT_PROFILE, ROSTER_FIELDS, Profile
 from rosterflow.sources.tables import ORIGIN
 
+STAGING_COLUMNS = (*ORIGIN, *ROSTER_FIELDS[:-1], "fecha", "fecha_contratacion")
+
 UNKNOWN_BRANCH = "0"
 
 # Branch, division, department and job title as a line spells them.
@@ -31,28 +30,13 @@ def staged_branch(text: Column, profile: Profile = DEFAULT_PROFILE) -> Column:
 
 def stage(kept: DataFrame, master: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Type the lines of `kept_lines`, fill their gaps from the master and stamp their period."""
-    gender, _ = filled_gender(profile)
-    hire_date, _ = filled_hire_date(profile)
-    return with_master(kept, master).select(
-        *ORIGIN,
-        to_count(F.col("cantidad")).alias("cantidad"),
-        staged_branch(F.col("sucursal"), profile).alias("sucursal"),
-        "direccion",
-        "departamento",
-        "nombres",
-        "apellidos",
-        "posicion",
-        to_amount(F.col("sueldo_nominal")).alias("sueldo_nominal"),
-        "estatus",
-        gender.alias("genero"),
-        file_period(F.col("source_file"), profile).alias("fecha"),
-        hire_date.alias("fecha_contratacion"),
-    )
-
-
-def union_snapshots(rosters: Iterable[DataFrame]) -> DataFrame:
-    """Rosters from several sources as one, duplicates kept. A column that one lacks is null."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rosters)
+    typed = {
+        "cantidad": to_count(F.col("cantidad")),
+        "sucursal": staged_branch(F.col("sucursal"), profile),
+        "sueldo_nominal": to_amount(F.col("sueldo_nominal")),
+        "fecha": file_period(F.col("source_file"), profile),
+    }
+    return backfill(kept.withColumns(typed), master, profile).select(*STAGING_COLUMNS)
 
 
 def distinct_lines(staging: DataFrame, *columns: Column | str) -> DataFrame:

@@ -33,6 +33,11 @@ def date_order_check(spark: SparkSession, folder: str) -> DataFrame:
     return rosters.date_order(read_table(spark, folder, "roster_lines"))
 
 
+def swapped_hire_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """The hire dates in such files whose day and month get swapped, with the date that is meant."""
+    return rosters.swapped_hire_dates(read_table(spark, folder, "roster_lines"))
+
+
 def staging_profile(spark: SparkSession, folder: str) -> DataFrame:
     """A profile of each text column in each period."""
     return staging.column_profile(read_staging(spark, folder))
@@ -53,6 +58,11 @@ def salary_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return staging.salary_outliers(read_staging(spark, folder))
 
 
+def payments_before_hire(spark: SparkSession, folder: str) -> DataFrame:
+    """People who were paid for periods that ended before any hire date stated for them."""
+    return staging.payments_before_hire(read_staging(spark, folder))
+
+
 def resent_files(spark: SparkSession, folder: str) -> DataFrame:
     """Files of one period that share at least nine in ten of their people."""
     return staging.resent_files(read_staging(spark, folder))

@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.functions.dates import date_reading, parse_date
+from rosterflow.functions.dates import date_reading, parse_date, text_to_date
 from rosterflow.functions.numbers import MONEY_TOTAL, is_amount, to_amount, total
 from rosterflow.functions.periods import file_period, is_trusted, period_is_guessed
 from rosterflow.functions.text import first_label, strip
+from rosterflow.operators.joins import lookup
 from rosterflow.plans.headers import header_columns, header_rows
 from rosterflow.plans.screening import screen
 from rosterflow.profile import DEFAULT_PROFILE, ROSTER_FIELDS, Profile
+from rosterflow.sources.scratch import materialize
+from rosterflow.sources.tables import ORIGIN
 
 # How a spreadsheet's date cell looks once exported as text.
 DATE_WITH_TIME = {"iso_time": "yyyy-M-d H:m:s"}
@@ -116,3 +119,18 @@ def date_order(roster: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFra
         .withColumn("likely_order", likely)
         .withColumn("suspect_rows", F.when(lead > 0, F.col("ambiguous")).otherwise(0))
     )
+
+
+def swapped_hire_dates(roster: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """The `suspect_rows` of `date_order`, with the date each is `read_as` and the one `meant`."""
+    text = strip(F.col("fecha_contratacion"))
+    read_as, meant = (
+        text_to_date(text, profile.date_forms[form]) for form in ("day_slash", "month_slash")
+    )
+    two_ways = (
+        roster.where(F.col("fecha_contratacion").contains("/"))
+        .select(*ORIGIN, "nombres", "apellidos", read_as.alias("read_as"), meant.alias("meant"))
+        .where(F.col("read_as") != F.col("meant"))
+    )
+    month_first = date_order(roster, profile).where(F.col("suspect_rows") > 0).select("source_file")
+    return lookup(two_ways, materialize(month_first, "files"), ["source_file"], "left_semi")

@@ -1,5 +1,5 @@
 WITH of_history (row_id, rule) AS (
-    SELECT id, 'no_employee' FROM stored_history h ANTI JOIN stored_employees e ON e.id = employee_id
+    SELECT id, 'no_employee' FROM stored_history ANTI JOIN stored_employees e ON e.id = employee_id
     UNION
     SELECT id, 'inverted' FROM stored_history WHERE end_date < start_date
     UNION

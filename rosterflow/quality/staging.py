@@ -11,7 +11,7 @@ from rosterflow.functions.text import first_label, strip
 from rosterflow.operators.joins import lookup
 from rosterflow.operators.ranks import stratified_sample
 from rosterflow.operators.set_similarity import similar_sets
-from rosterflow.operators.snapshots import latest
+from rosterflow.operators.snapshots import latest, summarize
 from rosterflow.plans.staging import WRITTEN_POST, counted_lines, distinct_lines
 from rosterflow.sources.scratch import materialize
 from rosterflow.sources.tables import ORIGIN
@@ -89,7 +89,8 @@ def duplicate_payments(staging: DataFrame) -> DataFrame:
     return (
         months.where(F.col("line_count") > 1)
         .join(posts, month)
-        .select(*month, "line_count", "file_count", "post_count", "total_salary", "excess", kind.alias("kind"))
+        .withColumn("kind", kind)
+        .select(*month, "line_count", "file_count", "post_count", "total_salary", "excess", "kind")
     )
 
 
@@ -122,6 +123,29 @@ def salary_outliers(staging: DataFrame, factor: int = 3, min_months: int = 3) ->
     )
 
 
+def payments_before_hire(staging: DataFrame) -> DataFrame:
+    """People paid for periods that ended before their `hire_date`, the earliest on their lines.
+
+    Either the date is wrong, or the name stands for two people, or the pay was not due.
+    """
+    months = summarize(
+        staging.withColumn("name", full_name()),
+        ["name", "fecha"],
+        latest("sueldo_nominal", ORIGIN).alias("salary"),
+        F.min("fecha_contratacion").alias("hire_date"),
+    )
+    return (
+        months.withColumn("hire_date", F.min("hire_date").over(Window.partitionBy("name")))
+        .where(F.col("fecha") < F.col("hire_date"))
+        .groupBy("name", "hire_date")
+        .agg(
+            F.min("fecha").alias("first_period"),
+            F.count("*").alias("payments"),
+            total(F.col("salary")).alias("total_salary"),
+        )
+    )
+
+
 def resent_files(staging: DataFrame, threshold: Fraction = Fraction(9, 10)) -> DataFrame:
     """Pairs of files for one period that list nearly the same people, whatever they are called."""
     members = staging.select("fecha", "source_file", full_name()).toDF("fecha", "set", "member")

@@ -14,7 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Rosters compress so well that even a few megabytes are worth several tasks.
+    # Rosters compress so well that a few megabytes are worth several tasks, and no broadcast.
+    "spark.sql.sources.fileCompressionFactor": "3",
     "spark.sql.files.openCostInBytes": "256k",
     # The person records of a stream grow with the staff, so they are kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -4,17 +4,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 URL_SETTING = "spark.rosterflow.jdbc.url"
 OPTION_PREFIX = "spark.rosterflow.jdbc.option."
 
-_ROWS_PER_TRIP = "10000"
+_ROWS_PER_TRIP = "1000"
 _WRITE_ATTEMPTS = 3
 
-# Columns within this many bytes are spared the large-object type, which is slow in many databases.
-_SHORT_TEXT = 2000
-
 
 @dataclass(frozen=True)
 class Database:
@@ -67,14 +63,12 @@ class Database:
         Each task commits by itself, so one whose executor is lost just after its commit is run
         again and doubles its rows. The table is therefore counted, and rewritten if it is off.
         """
-        texts = [column for column, kind in rows.dtypes if kind == "string"]
-        lengths = [F.coalesce(F.max(F.octet_length(column)), F.lit(0)) for column in texts]
-        expected, *longest = rows.agg(F.count("*"), *lengths).first()
-        properties = {"batchsize": _ROWS_PER_TRIP, "numPartitions": str(self.connections)}
-        if short := [column for column, size in zip(texts, longest) if size <= _SHORT_TEXT]:
-            types = (f"`{column}` VARCHAR({_SHORT_TEXT})" for column in short)
-            properties["createTableColumnTypes"] = ", ".join(types)
-        properties |= self.options
+        expected = rows.count()
+        properties = {
+            "batchsize": _ROWS_PER_TRIP,
+            "numPartitions": str(self.connections),
+            **self.options,
+        }
         for _ in range(_WRITE_ATTEMPTS):
             rows.write.jdbc(self.url, table, mode="overwrite", properties=properties)
             found = self.count(rows.sparkSession, table)

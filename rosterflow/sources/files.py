@@ -4,6 +4,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# By default, a stream silently skips files dated more than a week before the newest.
+ANY_FILE_AGE = "36500d"
+
 
 class Folder:
     """A folder on local disk, HDFS or an object store."""
@@ -18,7 +21,7 @@ class Folder:
 
     @property
     def arrow_uri(self) -> str:
-        """The address under which Arrow's file systems, used inside Python tasks, find the folder."""
+        """The folder's address for Arrow's file systems, which Python tasks use."""
         return self._folder.toUri().toASCIIString().replace("s3a://", "s3://", 1)
 
     def names(self) -> list[str]:

@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 
 from rosterflow.sources import xlsx
-from rosterflow.sources.files import Folder
+from rosterflow.sources.files import ANY_FILE_AGE, Folder
 from rosterflow.sources.tables import ORIGIN, estimated_bytes
 
 # The decoder travels with its tasks, so executors need no installed copy of this package.
@@ -45,7 +45,8 @@ def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
 
 def watch_files(spark: SparkSession, folder: str, pattern: str, files_per_batch: int) -> DataFrame:
     """`read_files` as a stream. Files must be moved into the folder whole."""
-    return _load(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder, pattern)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+    return _load(reader, folder, pattern)
 
 
 def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:

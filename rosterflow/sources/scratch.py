@@ -13,22 +13,16 @@ from rosterflow.sources.warehouse import Warehouse
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether the whole application runs in one process."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
-
-
 def _shared_root(spark: SparkSession) -> str:
-    """The folder that the cluster names for checkpoints. Only a local session may do without."""
+    """The folder that the cluster names for checkpoints. Only a single machine may do without."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if root is None:
-        if not is_local(spark):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="rosterflow-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(root)
-    return root
+    if root is not None:
+        return root
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="rosterflow-"))
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from rosterflow.sources.archive import unpack
-from rosterflow.sources.files import Folder
+from rosterflow.sources.files import ANY_FILE_AGE, Folder
 from rosterflow.sources.scratch import scratch_folder
 from rosterflow.streaming.sink import catch_up
 
@@ -17,7 +17,8 @@ DELIVERIES = 3
 
 def watch_table(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """The rows of the Parquet files that appear anywhere below a folder, as a stream."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
+    return reader.schema(schema).parquet(folder)
 
 
 def _delivery(deliveries: int) -> Column:

@@ -9,7 +9,7 @@ from rosterflow.functions.periods import file_period
 from rosterflow.jobs.intake import QUARANTINED_FILES, ROSTER
 from rosterflow.operators.joins import lookup
 from rosterflow.operators.keys import absent_rows
-from rosterflow.plans.backfill import GENDER, LOOKUP_KEY, build_master, filled_gender, with_master
+from rosterflow.plans.backfill import GENDER, LOOKUP_KEY, backfill, build_master
 from rosterflow.plans.screening import extract_rosters, kept_lines
 from rosterflow.profile import DEFAULT_PROFILE, Profile
 from rosterflow.session import together
@@ -35,9 +35,10 @@ def watch_inbox(
     def write(transaction: Transaction, batch: DataFrame) -> None:
         empty = inbox.zero_byte_files(inbox.list_files(spark, folder, profile.file_pattern))
         known = transaction.read(QUARANTINED_FILES, empty.schema)
+        newly_empty = absent_rows(empty, known, ["source_file"])
         with cached(inbox.decode_workbooks(batch)) as decoded:
             lines = extract_rosters(inbox.readable_rows(decoded), profile)
-            faults = inbox.unreadable_files(decoded).union(absent_rows(empty, known, ["source_file"]))
+            faults = inbox.unreadable_files(decoded).unionByName(newly_empty)
             together(
                 spark,
                 lambda: transaction.append(ROSTER, lines),
@@ -66,7 +67,6 @@ def track_genders(
     A line is written at once with what `GENDER_MASTER` knows. When a more recent trusted entry
     arrives, those of the person's earlier lines that it changes are written again.
     """
-    gender, origin = filled_gender(profile)
 
     def write(transaction: Transaction, batch: DataFrame) -> None:
         offered = build_master(batch, [GENDER], profile)
@@ -76,8 +76,8 @@ def track_genders(
         )
         news = transaction.upsert(GENDER_MASTER, newer.drop("stored"), LOOKUP_KEY)
 
-        arrived = with_master(batch, transaction.read(GENDER_MASTER)).select(
-            *ORIGIN, *LOOKUP_KEY, gender.alias("genero"), origin.alias("origin")
+        arrived = backfill(batch, transaction.read(GENDER_MASTER), profile).select(
+            *ORIGIN, *LOOKUP_KEY, "genero", F.col("genero_origin").alias("origin")
         )
         written = transaction.read(LINE_GENDERS, arrived.schema)
         transaction.upsert(LINE_GENDERS, _corrections(written, news).unionByName(arrived), ORIGIN)

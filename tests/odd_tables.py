@@ -93,7 +93,7 @@ def _roster_line(chance: random.Random) -> dict:
 
 
 def _staging_lines(chance: random.Random) -> list[dict]:
-    """A placeholder holds a third of the lines, one line has many copies, and months are missing."""
+    """A placeholder holds a third of the lines, one has many copies, and months are missing."""
     periods = [month_end(n) for n in (1, 2, 3, 6, 9, 10, 13, 14)] + [date(2025, 10, 15)]
     people = [*product(_GIVEN_NAMES, _SURNAMES), *[("PLAZA", "VACANTE")] * 27]
     lines = []
@@ -101,7 +101,7 @@ def _staging_lines(chance: random.Random) -> list[dict]:
         title, pay = chance.choice(_TITLES), chance.randrange(10, 40) * 1000
         hired = chance.choice([date(2020, 2, 29), date(2024, 10, 31), None])
         for period in chance.choices(periods, k=chance.choice([1, 4, 12])):
-            delay = timedelta(days=chance.choice([-3, 0, 10, 11, 170]), hours=chance.choice([0, 23]))
+            delay = timedelta(chance.choice([-3, 0, 10, 11, 170]), hours=chance.choice([0, 23]))
             odd_pay = [0, -5, pay * 3, pay * 10, Decimal("0.01"), LARGEST_AMOUNT]
             odd_branches = ["0", "7.0", "SEDE", " +2\t", "\xa02", "4294967297", "9" * 20, "", "3"]
             lines.append(
@@ -146,7 +146,10 @@ def _stored_model(chance: random.Random) -> dict[str, list[dict]]:
     names = sorted({f"{given} {surnames}" for given, surnames in product(_GIVEN_NAMES, _SURNAMES)})
     names = ["PLAZA VACANTE", "ANA PERE", "JOSE PEÑAS", "LONG GONE", *chance.sample(names, 25)]
     days = [month_end(n) for n in (-11, -5, 0, 1, 2, 9)] + [date(2024, 6, 15)]
-    posts = [(*ids, Decimal(chance.choice([0, 15000]))) for ids in product([0, 2, 4, 99], [0, 2, 4])]
+    posts = [
+        (department, position, Decimal(chance.choice([0, 15000])))
+        for department, position in product([0, 2, 4, 99], [0, 2, 4])
+    ]
     employees = [
         (name, chance.choice("MFNx"), 0, chance.randrange(9), chance.random() < 0.5, hired)
         for name, hired in zip(names, chance.choices([date(2022, 1, 1), None], k=len(names)))

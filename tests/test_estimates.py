@@ -26,8 +26,8 @@ def test_estimated_headcounts_are_within_five_percent(spark, folder):
         JOIN staging_lines l ON l.direccion IS NOT DISTINCT FROM g.direccion AND l.fecha <= g.fecha
         GROUP BY ALL
     """
-    pairs = zip(rows_of(approx_headcount(spark, folder)), rows_of(run_sql(folder, exact)), strict=True)
-    for estimate, truth in pairs:
+    estimates = rows_of(approx_headcount(spark, folder))
+    for estimate, truth in zip(estimates, rows_of(run_sql(folder, exact)), strict=True):
         assert estimate[:2] == truth[:2]
         assert estimate[2:] == pytest.approx(truth[2:], rel=0.05, abs=2)
 

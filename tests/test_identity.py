@@ -42,13 +42,17 @@ def test_new_names_match_as_by_brute_force(spark, request, tables):
 @pytest.mark.parametrize("tables", ["odd", "sample"])
 def test_clusters_are_those_of_brute_force(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    seen = f"SELECT fecha_contratacion, list(DISTINCT {NAME}) FROM staging_lines GROUP BY sucursal, 1"
+    seen = f"""
+        SELECT fecha_contratacion, list(DISTINCT {NAME})
+        FROM staging_lines GROUP BY sucursal, fecha_contratacion
+    """
     links = []
     for hired, names in rows_of(run_sql(folder, seen)):
         links += zip(names, names)
         if hired:
             links += [p for p in combinations(names, 2) if brute_force.edit_distance(*p) == 1]
-    expected = [(name, min(all_), len(all_)) for name, all_ in brute_force.components(links).items()]
+    clusters = brute_force.components(links)
+    expected = [(name, min(cluster), len(cluster)) for name, cluster in clusters.items()]
     assert max(size for _, _, size in expected) > 2
     assert_rows(queries.person_identity_clusters(spark, folder), expected)
 
@@ -87,7 +91,8 @@ def test_planted_namesakes_are_parted_and_single_people_are_not(spark):
     for row in labelled:
         people[row.name, row.career_id].add(row.source_file)
         assert row.careers == (1 if row.name == "RAUL LARA" else 2)
-    assert sorted(map(sorted, people.values())) == [[p] for p in sorted({r["source_file"] for r in rows})]
+    planted = sorted({row["source_file"] for row in rows})
+    assert sorted(map(sorted, people.values())) == [[person] for person in planted]
 
 
 def test_namesakes_in_the_sample_are_few_and_distinguishable(spark, sample):

@@ -12,6 +12,7 @@ from rosterflow.definitions import definition
 from rosterflow.learning import attrition, header_mapping, imputation, pay_grades, queries
 from rosterflow.plans.dimensions import place_lines
 from rosterflow.plans.inputs import read_staging
+from rosterflow.sources.tables import write_table
 from tests.support import BRANCHES, assert_rows, frame, line, month_end, rows_of, run_sql
 
 EARLIER_LINES = f"FROM ({definition('counted_lines')}) QUALIFY fecha < max(fecha) OVER ()"
@@ -42,11 +43,19 @@ def test_predicted_categories_beat_the_commonest(spark, sample):
 
 def test_leavers_are_ranked_above_stayers(spark, sample):
     scored = queries.predict_leavers(spark, sample).toPandas()
-    leads = np.subtract.outer(*(scored.risk[scored.departed == d].to_numpy() for d in (True, False)))
+    risk = scored.risk.to_numpy()
+    leads = np.subtract.outer(risk[scored.departed], risk[~scored.departed])
     assert (np.sign(leads).mean() + 1) / 2 >= 0.65
     assert 0.5 <= scored.risk.mean() / scored.departed.mean() <= 2
 
 
+def test_the_outlook_is_what_is_later_held_against_the_departures(spark, odd, tmp_path):
+    staging = read_staging(spark, odd)
+    write_table(staging.where(F.col("fecha") < month_end(14)), str(tmp_path), "staging_lines")
+    in_hindsight = rows_of(attrition.predict_leavers(staging), "name", "risk")
+    assert_rows(queries.leaver_outlook(spark, str(tmp_path)), in_hindsight)
+
+
 @pytest.mark.parametrize(
     ("predict", "column", "answers"),
     [
@@ -124,7 +133,8 @@ def test_no_other_ranges_have_less_error(bins):
 def test_columns_are_recognised_by_their_cells(spark, request, tables, accuracy):
     folder = request.getfixturevalue(tables)
     filled = f"""
-        SELECT source_file, column_index, header, field, count(cells[column_index + 1]) AS cell_count
+        SELECT source_file, column_index, header, field,
+            count(cells[column_index + 1]) AS cell_count
         FROM ({definition("map_header_columns")})
         NATURAL JOIN ({definition("detect_headers")}) NATURAL JOIN sheet_rows
         WHERE source_row > header_row GROUP BY ALL HAVING cell_count >= 10

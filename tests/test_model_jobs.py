@@ -44,7 +44,8 @@ def assert_details_link_the_interval_in_force(tables):
         covering = [
             (row.start_date, row.id)
             for row in tables[HISTORY]
-            if row.employee_id == detail.employee_id and row.start_date <= day <= (row.end_date or day)
+            if row.employee_id == detail.employee_id
+            and row.start_date <= day <= (row.end_date or day)
         ]
         assert detail.employee_position_history_id == max(covering, default=(None, None))[1]
 
@@ -163,7 +164,7 @@ def test_junk_is_quarantined_and_never_replaces_staging(spark, odd):
 
 
 def test_an_earlier_category_admits_a_person_only_if_the_profile_says_so(spark):
-    rows = [line("ANA PEREZ", 1), line("ANA PEREZ", 2, estatus=""), line("ANA PEREZ", 3, estatus=None)]
+    rows = [line("ANA PEREZ", n, estatus=text) for n, text in enumerate(["FIJO", "", None], 1)]
     lines = place_lines(frame(spark, "staging_lines", rows), frame(spark, "branches", BRANCHES))
     assert careers.employees(lines).isEmpty()
     lenient = replace(DEFAULT_PROFILE, fall_back_on_category=True)

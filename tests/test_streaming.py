@@ -1,5 +1,6 @@
 """What the streaming jobs do between batches, and after a failure."""
 
+import os
 from functools import partial
 
 import pytest
@@ -69,6 +70,8 @@ def test_each_workbook_is_taken_in_once(tmp_path, warehouse, fail_once, after_pu
     with pytest.raises(StreamingQueryException, match="storage is away"):
         catch_up(rosters.watch_inbox(warehouse, inbox))
     deliver(tmp_path / "inbox", {"JULIO [1] año": THREE_MONTHS["JULIO-2025"]})
+    long_ago = (10**9, 10**9)
+    os.utime(next((tmp_path / "inbox").glob("*JULIO*")), long_ago)
     catch_up(rosters.watch_inbox(warehouse, inbox))
     assert rows_of(rosters.file_totals(warehouse.read(ROSTER)), "line_count") == [(2,), (3,)]
     assert warehouse.read(QUARANTINED_FILES).count() == 2
@@ -93,8 +96,8 @@ def test_late_months_split_and_fuse_intervals(spark, warehouse, send):
 def test_a_late_file_for_an_old_month_does_not_replace_newer_values(warehouse, send):
     send(people.track_people, [line("ANA PEREZ", 5, 300, posicion=None, estatus="")])
     send(people.track_people, [line("ANA PEREZ", 1, 100, genero="fem.")])
-    records = warehouse.read(people.PERSON_RECORDS)
-    assert rows_of(records, "posicion", "salary", "category", "gender") == [(None, 300, "FIJO", "F")]
+    record = warehouse.read(people.PERSON_RECORDS)
+    assert rows_of(record, "posicion", "salary", "category", "gender") == [(None, 300, "FIJO", "F")]
 
 
 def test_written_lines_follow_the_most_recent_trusted_entry(warehouse, send):

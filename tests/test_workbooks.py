@@ -128,6 +128,15 @@ def test_report_on_the_sample(spark, sample, stages):
     assert_rows(report.drop("status", "error"), rows_of(run_sql(sample, counted, **stages)))
 
 
+def test_counts_of_the_sample(spark, sample, stages):
+    counts = queries.load_counts(spark, sample).first()
+    staged = stages["staging_lines"]
+    loaded_files = counts.files_found - counts.files_quarantined - counts.files_empty
+    assert (loaded_files, counts.lines) == (len(staged["source_file"].unique()), len(staged))
+    assert counts.known_genders == len(run_sql(sample, definition("gender_master"), **stages))
+    assert counts.known_hire_dates == len(run_sql(sample, definition("hire_date_master"), **stages))
+
+
 def test_streamed_intake_of_the_sample(spark, sample, stages):
     totals = """
         SELECT source_file, fecha AS period, count(*) AS line_count,
