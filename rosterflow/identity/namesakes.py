@@ -17,7 +17,6 @@ from rosterflow.functions.people import full_name, gender_code
 from rosterflow.functions.text import fold_name
 from rosterflow.operators.graphs import connected_components
 from rosterflow.operators.joins import lookup
-from rosterflow.operators.snapshots import summarize
 from rosterflow.plans.staging import distinct_lines
 from rosterflow.sources.scratch import materialize
 from rosterflow.sources.tables import ORIGIN
@@ -143,7 +142,7 @@ def _are_two_people(stint: Column, other: Column) -> Column:
 
 def _with_leader(stints: DataFrame, group: list[str]) -> DataFrame:
     """Add the `leader`, the best-attested stint of the group, and whether it is a `stranger`."""
-    leaders = summarize(stints, group, F.max("own").alias("leader"))
+    leaders = stints.groupBy(*group).agg(F.max("own").alias("leader"))
     led = lookup(stints, leaders, group).where(F.col("own.stint") != F.col("leader.stint"))
     return led.withColumn("stranger", _are_two_people(F.col("own"), F.col("leader")))
 

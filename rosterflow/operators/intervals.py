@@ -54,8 +54,8 @@ def in_force(
 ) -> DataFrame:
     """For each key, the map `held` from each of the array `dates` to the interval that holds then.
 
-    Intervals may overlap: `covering` counts those that hold, and the one with the greatest
-    `(start_date, id)` gives these two and `columns`. A point-in-time join thus becomes a join on
+    Intervals may overlap: `covering` counts those that hold, and `row` has `start_date`, `id` and
+    `columns` of the greatest by the first two. A point-in-time join thus becomes a join on
     the key alone, and the lines and the intervals of a hot key are never paired with each other.
     Intervals that hold the same dates are merged first, so the dates bound what a key gathers.
     """
@@ -74,7 +74,7 @@ def in_force(
 
     def newest(_: Column, held: Column) -> Column:
         covering = F.aggregate(held["n"], F.lit(0).cast("bigint"), lambda so_far, n: so_far + n)
-        return F.array_max(held["newest"]).withField("covering", covering)
+        return F.struct(F.array_max(held["newest"]).alias("row"), covering.alias("covering"))
 
     by_date = F.map_from_arrays("_dates", F.transform("_dates", spans_on))
     held = F.transform_values(F.map_filter(by_date, lambda _, held: F.size(held) > 0), newest)

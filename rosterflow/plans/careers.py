@@ -13,7 +13,7 @@ from rosterflow.functions.numbers import to_money
 from rosterflow.functions.people import gender_code
 from rosterflow.functions.text import has_text
 from rosterflow.operators.intervals import close_intervals, collapse_runs, mark_runs
-from rosterflow.operators.snapshots import latest, summarize
+from rosterflow.operators.snapshots import latest
 from rosterflow.plans.staging import LINE_ORDER
 from rosterflow.profile import DEFAULT_PROFILE, Profile
 from rosterflow.sources.tables import ORIGIN
@@ -52,12 +52,8 @@ def people(lines: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     `active` if they are on the latest payroll.
     """
     newest = latest(F.struct("fecha", "post", "estatus"), LINE_ORDER).alias("newest")
-    records = summarize(
-        lines,
-        ["name"],
-        newest,
-        latest_non_blank("estatus").alias("known_category"),
-        *personal_details(),
+    records = lines.groupBy("name").agg(
+        newest, latest_non_blank("estatus").alias("known_category"), *personal_details()
     )
     category = F.col("newest.estatus")
     if profile.fall_back_on_category:
@@ -78,17 +74,33 @@ def employees(lines: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame
     return people(lines, profile).where("admitted").drop("admitted")
 
 
+def _as_last_line() -> Column:
+    return F.struct(*ORIGIN, "complete", "sueldo_nominal")
+
+
 def post_months(lines: DataFrame) -> DataFrame:
     """For each person, period and post: the `last_line` and the `top_salary`."""
-    salary = F.col("sueldo_nominal")
-    single = {"last_line": F.struct(*ORIGIN, "complete", salary), "top_salary": salary}
+    single = {"last_line": _as_last_line(), "top_salary": F.col("sueldo_nominal")}
     return merge_post_months(lines.withColumns(single))
 
 
 def merge_post_months(parts: DataFrame) -> DataFrame:
     """The `post_months` of several batches of lines as those of all the lines together."""
-    maxima = [F.max(column).alias(column) for column in ("last_line", "top_salary")]
-    return summarize(parts, ["name", "fecha", "post"], *maxima)
+    return parts.groupBy("name", "fecha", "post").agg(
+        F.max("last_line").alias("last_line"), F.max("top_salary").alias("top_salary")
+    )
+
+
+def _months(rows: DataFrame, of_placed: list[str], *measures: Column) -> DataFrame:
+    """Per person and period: what its `last_line` says, and `of_placed` of its last placed row."""
+    placed = F.col("post").isNotNull()
+    held = F.max(F.when(placed, F.struct("last_line", *of_placed)))
+    # Lines without a post are rare, so most rows take just one origin through the shuffle.
+    last = F.greatest(held["last_line"], F.max(F.when(~placed, F.col("last_line"))))
+    months = rows.groupBy("name", "fecha").agg(
+        last.alias("last_line"), *(held[column].alias(column) for column in of_placed), *measures
+    )
+    return months.select("*", "last_line.complete", "last_line.sueldo_nominal").drop("last_line")
 
 
 def post_runs(evidence: DataFrame) -> DataFrame:
@@ -99,12 +111,8 @@ def post_runs(evidence: DataFrame) -> DataFrame:
     `payments` lists what each month's last line paid, and `complete` is as on the very last. The
     months before a person's first placed line form a run without a post.
     """
-    held = F.when(F.col("post").isNotNull(), F.struct("last_line", "top_salary", "post"))
-    months = summarize(
-        evidence, ["name", "fecha"], F.max(held).alias("held"), F.max("last_line").alias("paid")
-    )
     runs = collapse_runs(
-        months.select("name", "fecha", "held.post", "held.top_salary", "paid.*"),
+        _months(evidence, ["top_salary", "post"]),
         "name",
         "fecha",
         "post",
@@ -134,18 +142,12 @@ def career_months(lines: DataFrame, *measures: Column) -> DataFrame:
     `salary` is that of the period's last line, placed or not. `post` and `start_date` are those of
     the history interval in force, null before the first. `admitted` is as in `people`.
     """
-    months = summarize(
-        lines,
-        ["name", "fecha"],
-        latest(F.struct("sueldo_nominal", "complete"), ORIGIN).alias("last_line"),
-        latest("post", ORIGIN, where=F.col("post").isNotNull()).alias("post"),
-        *measures,
+    months = (
+        _months(lines.withColumn("last_line", _as_last_line()), ["post"], *measures)
+        .withColumnRenamed("sueldo_nominal", "salary")
+        .withColumn("admitted", F.last("complete").over(_whole_career("fecha")))
     )
-    paid = {
-        "salary": F.col("last_line.sueldo_nominal"),
-        "admitted": F.last("last_line.complete").over(_whole_career("fecha")),
-    }
-    return mark_runs(months.withColumns(paid).drop("last_line"), "name", "fecha", "post")
+    return mark_runs(months, "name", "fecha", "post")
 
 
 def payroll_facts(lines: DataFrame) -> DataFrame:

@@ -217,9 +217,9 @@ def intervals_of_lines(staging: DataFrame, model: Model) -> DataFrame:
     lines = staging.select(*ORIGIN, full_name(), "fecha", "sueldo_nominal")
     periods = distinct_dates(staging, "fecha").scalar()
     needed = ["department_position_id", "salary"]
-    timelines = in_force(model[HISTORY], "employee_id", periods, needed)
+    timelines = in_force(model[HISTORY], "employee_id", periods, needed).hint("merge")
     staff = materialize(employee_ids(model).join(timelines, "employee_id", "left"), "timelines")
-    change = F.col("sueldo_nominal") - F.col("held.salary")
+    change = F.col("sueldo_nominal") - F.col("held.row.salary")
     return (
         lookup(lines, staff, ["name"], "inner")
         .withColumn("held", F.try_element_at("held", "fecha"))
@@ -227,9 +227,9 @@ def intervals_of_lines(staging: DataFrame, model: Model) -> DataFrame:
             *ORIGIN,
             "employee_id",
             F.coalesce("held.covering", F.lit(0)).alias("covering"),
-            F.col("held.id").alias("history_id"),
-            F.col("held.department_position_id").alias("post_id"),
-            "held.start_date",
+            F.col("held.row.id").alias("history_id"),
+            F.col("held.row.department_position_id").alias("post_id"),
+            "held.row.start_date",
             change.cast(MONEY_TOTAL).alias("salary_change"),
         )
         .distinct()

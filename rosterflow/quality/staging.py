@@ -11,7 +11,7 @@ from rosterflow.functions.text import first_label, strip
 from rosterflow.operators.joins import lookup
 from rosterflow.operators.ranks import stratified_sample
 from rosterflow.operators.set_similarity import similar_sets
-from rosterflow.operators.snapshots import latest, summarize
+from rosterflow.operators.snapshots import latest
 from rosterflow.plans.staging import WRITTEN_POST, counted_lines, distinct_lines
 from rosterflow.sources.scratch import materialize
 from rosterflow.sources.tables import ORIGIN
@@ -128,9 +128,7 @@ def payments_before_hire(staging: DataFrame) -> DataFrame:
 
     Either the date is wrong, or the name stands for two people, or the pay was not due.
     """
-    months = summarize(
-        staging.withColumn("name", full_name()),
-        ["name", "fecha"],
+    months = staging.groupBy(full_name(), "fecha").agg(
         latest("sueldo_nominal", ORIGIN).alias("salary"),
         F.min("fecha_contratacion").alias("hire_date"),
     )

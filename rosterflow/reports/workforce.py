@@ -48,9 +48,9 @@ def monthly_headcount(model: Model) -> DataFrame:
     link = "department_position_id"
     per_post = (
         in_force(model[HISTORY], "employee_id", dates, [link, "salary"])
-        .select(F.explode("held").alias("month_end", "row"))
-        .groupBy("month_end", f"row.{link}")
-        .agg(F.count("*").alias("headcount"), F.sum("row.salary").alias("salary"))
+        .select(F.explode("held").alias("month_end", "held"))
+        .groupBy("month_end", f"held.row.{link}")
+        .agg(F.count("*").alias("headcount"), F.sum("held.row.salary").alias("salary"))
     )
     departments = model[POST].select(F.col("id").alias(link), "department_id")
     branches = model["department"].select(F.col("id").alias("department_id"), "branch_id")

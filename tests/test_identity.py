@@ -1,4 +1,4 @@
-"""Matching misspelled names, parting namesakes and cataloguing titles."""
+"""Matching names, parting namesakes and cataloguing titles. People and typos here are made up."""
 
 from collections import defaultdict
 from datetime import date
