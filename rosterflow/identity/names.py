@@ -98,7 +98,7 @@ def identity_clusters(staging: DataFrame) -> DataFrame:
     seen = materialize(staging.select(full_name().alias("text"), *context).distinct(), "names")
     dated = seen.dropna()
     links = near_pairs(dated, dated, 1, within=context).select("left_text", "right_text")
-    members = connected_components(links.toDF("a", "b")).toDF("name", "cluster_name")
+    members = connected_components(links.toDF("a", "b").where("a < b")).toDF("name", "cluster_name")
     sizes = members.groupBy("cluster_name").count()
     return (
         seen.select(F.col("text").alias("name"))

@@ -1,11 +1,12 @@
 """An exact join on edit distance that never compares all pairs.
 
-Cut a text into k + 1 pieces and k edits leave one of them untouched, near its old place (Li et
-al., "Pass-Join", 2011). Texts are therefore compared only within blocks that share a piece.
+Mark k + 1 pieces of a text and k edits leave one of them untouched, near its old place (Li et al.,
+"Pass-Join", 2011). Texts are therefore compared only within blocks that share a piece.
 
 Common pieces, such as a popular given name, make crowded blocks. Within one, the shared piece is
 cut out of every text, which keeps a matching pair within k edits, and the same rule is applied to
-what is left. This repeats until the blocks are small, so no pair is lost and none is capped.
+the stretch in which the remainders differ. This repeats until the blocks are small, so no pair is
+lost and none is capped.
 """
 
 from collections.abc import Sequence
@@ -34,32 +35,62 @@ def near_pairs(
     than `crowded_block` texts of `right` are split further; the setting affects only the speed.
     """
     block = [*within, "_block"]
+    whole = dict.fromkeys(("_block", "_head", "_tail"), F.lit(0))
     probes, indexed = (
-        side.select(*within, F.col("text").alias(name), F.col("text").alias("_rest")).withColumn(
-            "_block", F.lit(0).cast("bigint")
-        )
+        side.select(*within, "text", "text").toDF(*within, name, "_rest").withColumns(whole)
         for side, name in ((left, "left_text"), (right, "right_text"))
     )
     candidates = []
     while True:
         probes, indexed = _probe_pieces(probes, max_distance), _own_pieces(indexed, max_distance)
-        # Texts with no more than `max_distance` left are all that close to each other.
-        sizes = indexed.where(F.length("_rest") > max_distance).groupBy(*block).count()
-        crowded = materialize(sizes.where(F.col("count") > crowded_block).drop("count"), "crowded")
+        crowded = materialize(_crowds(indexed, block, crowded_block, max_distance), "crowded")
         if crowded.isEmpty():
-            candidates.append(_compare(probes, indexed, block, max_distance))
-            return reduce(DataFrame.union, candidates).distinct()
+            candidates.append(_candidates(probes, indexed, block, max_distance))
+            return _verified(candidates, max_distance)
         roomy = lookup(indexed, crowded, block, "left_anti")
-        candidates.append(_compare(probes, roomy, block, max_distance))
-        probes = materialize(lookup(probes, crowded, block, "left_semi"), "probes")
-        probed = probes.select(*block).distinct()
-        indexed = materialize(lookup(indexed, probed, block, "left_semi"), "indexed")
+        candidates.append(_candidates(probes, roomy, block, max_distance))
+        probes = materialize(lookup(probes, crowded, block, "inner").distinct(), "probes")
+        probed = probes.select(*crowded.columns).distinct()
+        indexed = materialize(lookup(indexed, probed, block, "inner"), "indexed")
+
+
+def _crowds(indexed: DataFrame, block: list[str], size: int, edits: int) -> DataFrame:
+    """The blocks to split, with the lengths of the `_head` and `_tail` that their texts share.
+
+    Texts that differ in no more than `edits` places are all near each other, and stay together.
+    """
+    rest = F.col("_rest")
+
+    def shared_start(text: Column) -> Column:
+        alike = F.zip_with(F.split(F.min(text), ""), F.split(F.max(text), ""), lambda a, b: a == b)
+        return F.array_position(F.array_append(alike, False), False).cast("int") - 1
+
+    return (
+        indexed.groupBy(*block)
+        .agg(
+            F.count("*").alias("_size"),
+            F.min(F.length(rest)).alias("_length"),
+            shared_start(rest).alias("_head"),
+            shared_start(F.reverse(rest)).alias("_tail"),
+        )
+        .where(F.col("_size") > size)
+        .where(F.col("_length") - F.col("_head") - F.col("_tail") > edits)
+        .drop("_size", "_length")
+    )
+
+
+def _candidates(probes: DataFrame, indexed: DataFrame, block: list[str], limit: int) -> DataFrame:
+    """The pairs in a block whose remainders are close, which is cheaper to test."""
+    pairs = lookup(probes, indexed.withColumnRenamed("_rest", "_other"), block, "inner")
+    close = pairs.where(F.levenshtein("_rest", "_other", limit) >= 0)
+    return close.drop("_block", "_rest", "_other")
 
 
-def _compare(probes: DataFrame, indexed: DataFrame, block: list[str], limit: int) -> DataFrame:
-    distance = F.levenshtein("left_text", "right_text", limit).alias("distance")
-    pairs = lookup(probes.drop("_rest"), indexed.drop("_rest"), block, "inner")
-    return pairs.select("*", distance).drop("_block").where(F.col("distance") >= 0)
+def _verified(candidates: list[DataFrame], limit: int) -> DataFrame:
+    # Passing through a generator keeps the optimizer from measuring each pair again in the filter.
+    distance = F.explode(F.array(F.levenshtein("left_text", "right_text", limit)))
+    pairs = reduce(DataFrame.unionByName, candidates).distinct()
+    return pairs.withColumn("distance", distance).where(F.col("distance") >= 0)
 
 
 def _own_pieces(texts: DataFrame, edits: int) -> DataFrame:
@@ -84,25 +115,26 @@ def _probe_pieces(texts: DataFrame, edits: int) -> DataFrame:
 def _cut(texts: DataFrame, edits: int, placements: list[tuple[int, int, int]]) -> DataFrame:
     """One row per `(piece, growth, shift)`, with that piece moved from `_rest` into `_block`.
 
-    The piece is measured on a text shorter by `growth`, and taken `shift` places further right.
+    The pieces lie between `_head` and `_tail`. They are measured on a text shorter by `growth`,
+    and taken `shift` places further right.
     """
-    rest, place = F.col("_rest"), F.col("_place")
-    piece, length = place[0], F.length(rest) - place[1]
+    rest, head, place = F.col("_rest"), F.col("_head"), F.col("_place")
+    piece, stretch = place[0], F.length(rest) - place[1] - head - F.col("_tail")
 
     def boundary(number: Column) -> Column:
-        return F.floor(length * number / (edits + 1)).cast("int") + place[2]
+        return head + F.floor(stretch * number / (edits + 1)).cast("int") + place[2]
 
     start, end = F.col("_start"), F.col("_end")
     shared = F.substring(rest, start + 1, end - start)
     return (
         texts.withColumn("_place", F.explode(F.lit([list(place) for place in placements])))
         .withColumns({"_start": boundary(piece), "_end": boundary(piece + 1)})
-        .where((length >= 0) & (start >= 0) & (end <= F.length(rest)))
+        .where((stretch >= 0) & (start >= 0) & (end <= F.length(rest)))
         .withColumns(
             {
-                "_block": F.xxhash64("_block", length, piece, shared),
+                "_block": F.xxhash64("_block", stretch, piece, shared),
                 "_rest": F.overlay(rest, F.lit(""), start + 1, end - start),
             }
         )
-        .select(*texts.columns)
+        .drop("_place", "_start", "_end", "_head", "_tail")
     )

@@ -66,7 +66,9 @@ class Snapshot:
     def _scan(self, table: str, parts: list[dict]) -> DataFrame:
         schema = StructType.fromJson(self._tables[table]["schema"])
         paths = [f"{self._root}/{part['folder']}" for part in parts]
-        return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
+        rows = self.spark.read.schema(schema).parquet(*paths)
+        # A scan puts partition columns last.
+        return rows.select(*schema.names) if self._tables[table]["partition_by"] else rows
 
 
 class Transaction(Snapshot):

@@ -62,6 +62,18 @@ def test_near_pairs_misses_none(spark, limit, crowded):
     assert_rows(near_pairs(*sides, limit, within=["g"], crowded_block=crowded), expected)
 
 
+def test_near_pairs_among_serial_numbers_inside_one_long_text(spark):
+    def framed(number, before="plaza vacante " * 3, after=" por cubrir" * 2):
+        return f"{before}{number}{after}"
+
+    right = [framed(number) for number in range(1000, 1100)]
+    left = [framed(1042), framed(142), framed(1007)[1:], framed(1999)[:-1]]
+    left += [framed(1011, before="plaza vacante plazza vacante plaza vacante ") + "."]
+    distances = [(a, b, brute_force.edit_distance(a, b)) for a, b in product(left, right)]
+    sides = (spark.createDataFrame(side, "string").toDF("text") for side in (left, right))
+    assert_rows(near_pairs(*sides, 2, crowded_block=8), [d for d in distances if d[2] <= 2])
+
+
 def test_connected_components_follow_long_chains_and_large_stars(spark):
     chance = random.Random(3)
     chain = list(pairwise(chance.sample(range(60), 60)))

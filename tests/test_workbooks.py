@@ -3,6 +3,7 @@
 from dataclasses import replace
 from decimal import Decimal
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -43,6 +44,14 @@ def test_every_kind_of_cell():
     ]
 
 
+def test_a_long_sheet_is_read_whole():
+    rows = [f"ANA|PEREZ|{number}" for number in range(3 * xlsx.ROWS_PER_BATCH - 1)]
+    files = pa.record_batch({"source_file": ["long"], "content": [workbook(rows)]})
+    decoded = pa.Table.from_batches(xlsx.decode_files([files]))
+    assert decoded["cells"].to_pylist() == [row.split("|") for row in rows]
+    assert decoded["source_row"].to_pylist() == list(range(len(rows)))
+
+
 @settings(database=None, deadline=None)
 @given(st.floats(allow_nan=False, allow_infinity=False))
 def test_a_number_is_the_shortest_plain_decimal_of_its_double(number):
