@@ -1,4 +1,4 @@
-"""Entry point for `python -m rosterflow` and for `spark-submit`."""
+"""Entry point for `python -m rosterflow`."""
 
 import sys
 

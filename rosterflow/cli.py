@@ -83,10 +83,11 @@ def _query(args: argparse.Namespace) -> str | None:
 
 def _list(_: argparse.Namespace) -> None:
     """List the named queries."""
+    lines = []
     for package in PACKAGES:
-        print(f"{package}:")
-        for name, query in named_queries(package).items():
-            print(f"  {name:<34}{query.__doc__.splitlines()[0]}")
+        queries = named_queries(package).items()
+        lines += [f"{package}:", *(f"  {name:<34}{query.__doc__}" for name, query in queries)]
+    print("\n".join(lines))
 
 
 def _branches(spark: SparkSession, path: str) -> DataFrame:

@@ -6,6 +6,8 @@ itself to the best-attested stint with such a trait, unless the two cannot be on
 resulting tree is a career. With a single attachment per stint, a stray line never ties two people
 together, and the stints of a name are never all compared with each other. A placeholder name
 simply falls apart into the vacancies that it stands for.
+
+Most names are spared all this, because none of their stints is at odds with the best-attested one.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -118,6 +120,13 @@ def _traits() -> Column:
 
 
 def _are_two_people(stint: Column, other: Column) -> Column:
+    """Whether two stints cannot be one person's.
+
+    In one post, they must contradict each other at the same time; one after the other is just a
+    corrected record. In different posts it is enough to contradict, to be paid before the other's
+    hire date, or to run side by side for long, unless branch and hire date point to a second post.
+    """
+
     def same(*fields: str) -> Column:
         return F.struct(*(stint[f] for f in fields)) == F.struct(*(other[f] for f in fields))
 

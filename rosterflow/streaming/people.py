@@ -14,8 +14,12 @@ from rosterflow.sources.warehouse import Transaction, Warehouse
 from rosterflow.streaming.sink import commit_batches
 
 PERSON_RECORDS = "person_records"
-POST_HISTORY = "post_history"
 POST_MONTHS = "post_months"
+POST_HISTORY = "post_history"
+POST_HISTORY_SCHEMA = (
+    "name string, start_date date, branch_id bigint, division string, department string, "
+    "title string, end_date date, salary decimal(18,2)"
+)
 
 
 def person_records(staging: DataFrame) -> DataFrame:

@@ -5,20 +5,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterflow.jobs.intake import ROSTER
-from rosterflow.plans import queries as batch
+from rosterflow.plans.backfill import LOOKUP_KEY
 from rosterflow.plans.inputs import read_staging
 from rosterflow.sources.scratch import scratch_warehouse
 from rosterflow.sources.tables import SCHEMAS, read_table
-from rosterflow.sources.warehouse import Warehouse
 from rosterflow.streaming import monitors, people, rosters
 from rosterflow.streaming.replay import replay_archive, replay_table
 
 
-def _final(warehouse: Warehouse, table: str, like: DataFrame) -> DataFrame:
-    """The table in the columns of `like`, which is not run. It is empty if nothing arrived."""
-    return warehouse.read(table, like.schema).select(*like.columns)
-
-
 def stream_workbook_intake(spark: SparkSession, folder: str) -> DataFrame:
     """Let the workbooks arrive in a watched folder, and total the lines taken from each."""
     warehouse = scratch_warehouse(spark)
@@ -30,14 +24,14 @@ def stream_gender_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the roster lines, and return the gender that each pay line ends up with."""
     warehouse, roster = scratch_warehouse(spark), read_table(spark, folder, "roster_lines")
     replay_table(roster, partial(rosters.track_genders, warehouse))
-    return _final(warehouse, rosters.LINE_GENDERS, batch.backfill_gender(spark, folder))
+    return warehouse.read(rosters.LINE_GENDERS, rosters.LINE_GENDERS_SCHEMA).drop(*LOOKUP_KEY)
 
 
 def stream_period_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the staging lines, and return the totals per period and branch."""
     warehouse, staging = scratch_warehouse(spark), read_staging(spark, folder)
     replay_table(staging, partial(monitors.track_period_totals, warehouse))
-    return _final(warehouse, monitors.PERIOD_TOTALS, monitors.period_totals(staging))
+    return warehouse.read(monitors.PERIOD_TOTALS, monitors.period_totals(staging).schema)
 
 
 def stream_arrival_windows(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,14 +39,14 @@ def stream_arrival_windows(spark: SparkSession, folder: str) -> DataFrame:
     warehouse, staging = scratch_warehouse(spark), read_staging(spark, folder)
     replay_table(staging, partial(monitors.track_arrivals, warehouse))
     windows = monitors.arrival_windows(monitors.daily_arrivals(staging))
-    return _final(warehouse, monitors.ARRIVAL_WINDOWS, windows)
+    return warehouse.read(monitors.ARRIVAL_WINDOWS, windows.schema)
 
 
 def stream_employee_records(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the staging lines, and return each person's current record."""
     warehouse, staging = scratch_warehouse(spark), read_staging(spark, folder)
     replay_table(staging, partial(people.track_people, warehouse))
-    return _final(warehouse, people.PERSON_RECORDS, people.person_records(staging))
+    return warehouse.read(people.PERSON_RECORDS, people.person_records(staging).schema)
 
 
 def stream_position_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,4 +54,4 @@ def stream_position_history(spark: SparkSession, folder: str) -> DataFrame:
     warehouse, branches = scratch_warehouse(spark), read_table(spark, folder, "branches")
     job = partial(people.track_post_history, warehouse, branches=branches)
     replay_table(read_staging(spark, folder), job)
-    return _final(warehouse, people.POST_HISTORY, batch.position_history(spark, folder))
+    return warehouse.read(people.POST_HISTORY, people.POST_HISTORY_SCHEMA)

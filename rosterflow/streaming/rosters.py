@@ -21,6 +21,10 @@ from rosterflow.streaming.sink import commit_batches
 
 GENDER_MASTER = "gender_master"
 LINE_GENDERS = "line_genders"
+LINE_GENDERS_SCHEMA = (
+    "source_file string, source_row bigint, given_names string, surnames string, "
+    "genero string, origin string"
+)
 
 
 def watch_inbox(
@@ -79,7 +83,7 @@ def track_genders(
         arrived = backfill(batch, transaction.read(GENDER_MASTER), profile).select(
             *ORIGIN, *LOOKUP_KEY, "genero", F.col("genero_origin").alias("origin")
         )
-        written = transaction.read(LINE_GENDERS, arrived.schema)
+        written = transaction.read(LINE_GENDERS, LINE_GENDERS_SCHEMA)
         transaction.upsert(LINE_GENDERS, _corrections(written, news).unionByName(arrived), ORIGIN)
 
     return commit_batches(kept_lines(roster, profile), warehouse, LINE_GENDERS, write)
