@@ -13,6 +13,7 @@ SELECT source_file, source_row,
             THEN coalesce(try_cast(trunc(try_cast(count_text AS DOUBLE)) AS BIGINT), 0)
         ELSE 0
     END AS cantidad,
+    -- The words that stand for a missing branch.
     if(branch_text NOT IN ('nan', 'NaN', 'None', ''), branch_text, '0') AS sucursal,
     direccion, departamento, nombres, apellidos, posicion, amount AS sueldo_nominal, estatus,
     g.genero, period AS fecha, hire_date AS fecha_contratacion

@@ -1,6 +1,7 @@
 WITH stated AS (
     SELECT *,
         regexp_replace(genero, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g') AS stripped,
+        -- The words that stand for a missing gender.
         CASE WHEN stripped NOT IN ('null', 'NULL', 'nan', 'NaN', 'None', '')
             THEN stripped
         END AS own

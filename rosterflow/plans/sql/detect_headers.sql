@@ -6,6 +6,7 @@ WITH texts AS (
     FROM sheet_rows
 ), scored AS (
     SELECT *, len(list_filter(
+        -- The words by which a header row is recognised.
         ['cant', 'sucursal', 'cargo', 'ingreso bruto', 'sueldo nominal', 'nombre', 'apellido'],
         lambda keyword: contains(joined, keyword)
     )) AS found

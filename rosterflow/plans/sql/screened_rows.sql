@@ -7,6 +7,7 @@ WITH tidied AS (
 )
 SELECT *,
     CASE
+        -- The headings of salary columns.
         WHEN lower(cleaned) IN ('sueldo nominal', 'ingreso bruto', 'ingreso neto')
             THEN 'repeated_header'
         WHEN cleaned <> '' AND NOT regexp_full_match(cleaned, '[0-9]+(\.[0-9]+)?') THEN 'bad_salary'

@@ -1,6 +1,7 @@
 WITH files AS (
     SELECT source_file, count(*) AS row_count,
         [number FOR number IN range(1, 13) IF contains(upper(source_file), [
+            -- The months in Spanish.
             'ENERO', 'FEBRERO', 'MARZO', 'ABRIL', 'MAYO', 'JUNIO',
             'JULIO', 'AGOSTO', 'SEPTIEMBRE', 'OCTUBRE', 'NOVIEMBRE', 'DICIEMBRE'
         ][number])] AS named_months,

@@ -1,6 +1,7 @@
 WITH files AS (
     SELECT source_file,
         [number FOR number IN range(1, 13) IF contains(upper(source_file), [
+            -- The months in Spanish.
             'ENERO', 'FEBRERO', 'MARZO', 'ABRIL', 'MAYO', 'JUNIO',
             'JULIO', 'AGOSTO', 'SEPTIEMBRE', 'OCTUBRE', 'NOVIEMBRE', 'DICIEMBRE'
         ][number])] AS named_months
@@ -11,6 +12,7 @@ WITH files AS (
             if(contains(source_file, '2026'), 2026, 2025), coalesce(named_months[1], 12), 1
         )) AS period,
         unnest([
+            -- The roster fields.
             'cantidad', 'sucursal', 'direccion', 'departamento', 'nombres', 'apellidos',
             'posicion', 'sueldo_nominal', 'estatus', 'genero', 'fecha_contratacion'
         ]) AS field

@@ -18,6 +18,8 @@ from rosterflow.sources.tables import ORIGIN
 
 TEXT_COLUMNS = (*WRITTEN_POST, "nombres", "apellidos", "estatus", "genero")
 
+_KEY_BUCKETS = 4096
+
 
 def column_profile(staging: DataFrame) -> DataFrame:
     """Per period and text column: its nulls, empty and padded values, variety and longest value."""
@@ -43,18 +45,24 @@ def column_profile(staging: DataFrame) -> DataFrame:
 
 
 def frequent_keys(staging: DataFrame, share: Fraction = Fraction(1, 100)) -> DataFrame:
-    """The names, branches and titles that hold at least `share` of all rows, counted exactly."""
-    keys = staging.select(
+    """The names, branches and titles that hold at least `share` of all rows, counted exactly.
+
+    Keys are first counted by hash bucket. No more than `1 / share` buckets of a kind can be full
+    enough, and only their keys are then shuffled.
+    """
+    columns = staging.select(
         full_name(), F.col("sucursal").alias("branch"), F.col("posicion").alias("title")
     )
+    keys = columns.unpivot([], columns.columns, "kind", "key_value").dropna()
+    keys = keys.withColumn("bucket", F.pmod(F.hash("key_value"), F.lit(_KEY_BUCKETS)))
     all_rows = staging.agg(F.count("*")).scalar()
-    return (
-        keys.unpivot([], keys.columns, "kind", "key_value")
-        .dropna()
-        .groupBy("kind", "key_value")
-        .agg(F.count("*").alias("estimated_rows"))
-        .where(F.col("estimated_rows") * share.denominator >= all_rows * share.numerator)
-    )
+
+    def frequent(rows: DataFrame, column: str) -> DataFrame:
+        counts = rows.groupBy("kind", column).agg(F.count("*").alias("estimated_rows"))
+        return counts.where(counts.estimated_rows * share.denominator >= all_rows * share.numerator)
+
+    full_buckets = F.broadcast(frequent(keys, "bucket"))
+    return frequent(keys.join(full_buckets, ["kind", "bucket"], "left_semi"), "key_value")
 
 
 def duplicate_payments(staging: DataFrame) -> DataFrame:

@@ -110,6 +110,7 @@ def test_gender_codes(spark):
 
 
 def test_header_spellings(spark):
+    # The accepted headers of each field as sheets write them, and some that are not accepted.
     spellings = {
         "cantidad": ["Cant.", "Cantidad"],
         "sucursal": [" SUCURSAL\xa0"],
