@@ -10,6 +10,9 @@ from rosterflow.session import build_session
 from tests.odd_tables import odd_tables
 from tests.support import settings, write_tables
 
+# The suite runs thousands of tiny jobs, which need room for generated code more than for data.
+JVM_OPTIONS = "-XX:+UseParallelGC -Xmn500m -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -23,8 +26,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             # Far from UTC, so that a date taken in the session's zone shows up as a failure.
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.buffer.pageSize": "1m",
-            "spark.driver.memory": "2g",
-            "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.system.home={home}",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": f"{JVM_OPTIONS} -Dderby.system.home={home}",
             "spark.ui.showConsoleProgress": "false",
         },
     )
