@@ -3,20 +3,30 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.sources.tables import estimated_bytes
+from rosterflow.session import shuffle_partitions
+from rosterflow.sources.tables import ORIGIN, estimated_bytes
 
 _SLICES_PER_PARTITION = 4
 
+# The most items that Spark's frequent-items sketch reports.
+_MAX_SLICES = 100_000
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the planner's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
     return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    identity: Sequence[str] = (),
+) -> DataFrame:
     """Join `rows`, where a key may be hot, to a `table` with one or a few rows per key.
 
     A table that passes the size check is left for Spark to broadcast. Otherwise the rows of each
@@ -24,7 +34,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     key are repeated in each. Adaptive skew handling alone would not do: it passes over joins that
     reuse the partitioning of an aggregate, as most lookups here would.
 
-    `how` is `left`, `inner`, `left_semi` or `left_anti`.
+    `how` is `left`, `inner`, `left_semi` or `left_anti`. `identity` names the columns that tell the
+    rows of one key apart: by default their origin, or else all that can be hashed.
     """
     hot = None if fits_broadcast(table) else _hot_keys(rows, keys)
     if not hot:
@@ -35,22 +46,40 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
         marked = side.withColumn("_key", F.xxhash64(*keys)).join(slices, "_key", "left")
         return marked.withColumn("_slice", F.coalesce("_slices", F.lit(1))).drop("_key", "_slices")
 
-    # The partition number parts identical rows too, and a task that is run again repeats it.
-    dealt = with_slices(rows).withColumn("_slice", F.pmod(F.spark_partition_id(), "_slice"))
-    every_slice = F.explode(F.sequence(F.lit(0), F.col("_slice") - 1))
+    dealt = with_slices(rows).withColumn("_slice", F.pmod(_salt(rows, identity), "_slice"))
+    every_slice = F.explode(F.sequence(F.lit(0), F.col("_slice").cast("long") - 1))
     typed = table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
     repeated = with_slices(typed).withColumn("_slice", every_slice)
     return dealt.join(repeated, [*keys, "_slice"], how).drop("_slice")
 
 
+def _salt(rows: DataFrame, identity: Sequence[str]) -> Column:
+    """A hash that a task repeats when it is run again. Its partition parts identical rows too."""
+    if not identity:
+        hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+        identity = ORIGIN if set(ORIGIN) <= set(hashable) else hashable
+    return F.xxhash64(F.spark_partition_id(), *identity)
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> pa.Table:
     """The hashes of the keys that need several slices, and how many.
 
-    Each holds over one `budget`-th of the rows, so there are fewer than `budget` at any scale. They
-    are fetched at once; left in the plan, they would multiply its size with each further lookup.
+    Each holds over one `budget`-th of the rows, so there are about `budget` at most. Every
+    partition reports its frequent keys from a sketch, so the rare ones are never shuffled. They are
+    fetched at once; left in the plan, they would multiply its size with each further lookup.
     """
-    budget = _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.groupBy(F.xxhash64(*keys).alias("_key")).count()
-    share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    slices = counts.select("_key", F.ceil(share * budget).cast("int").alias("_slices"))
-    return slices.where(F.col("_slices") > 1).toArrow()
+    budget = min(_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_SLICES)
+    hashes = rows.select(F.spark_partition_id().alias("part"), F.xxhash64(*keys).alias("key"))
+    sketches = hashes.groupBy("part").agg(
+        F.expr(f"approx_top_k(key, {budget}, {10 * budget})").alias("frequent"),
+        F.struct(F.lit(None).cast("long").alias("item"), F.count("*").alias("count")).alias("all"),
+    )
+    counts = (
+        sketches.select(F.inline(F.array_append("frequent", F.col("all"))))
+        .groupBy("item")
+        .agg(F.sum("count").alias("count"))
+    )
+    largest = dict(counts.orderBy(F.desc("count"), "item").take(budget + 1))
+    total = largest.pop(None, 0)
+    hot = {key: -(-n * budget // total) for key, n in largest.items() if n * budget > total}
+    return pa.table({"_key": list(hot), "_slices": list(hot.values())})
