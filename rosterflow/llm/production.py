@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.llm.additive import AdditiveModel
 from rosterflow.llm.corpus import in_fold, read_documents, read_labels, tokenizer_file
+from rosterflow.llm.language_id import LanguageTagger, fit_language_tagger
 from rosterflow.llm.packing import pack_documents
 from rosterflow.llm.quality import fit_quality_model
 from rosterflow.llm.toxicity import ToxicityModel, fit_toxicity_model
@@ -38,6 +39,11 @@ def quality_model(spark: SparkSession, folder: str) -> AdditiveModel:
     return fit_quality_model(read_documents(spark, folder), labels)
 
 
+def language_tagger(spark: SparkSession, folder: str) -> LanguageTagger:
+    """The language tagger of a folder's documents."""
+    return fit_language_tagger(read_documents(spark, folder).where(~in_fold(*LANGUAGE_FOLD)))
+
+
 def packed_pieces(docs: DataFrame) -> DataFrame:
     """The pieces of the training sequences, each with the CRC-32 of its ids."""
     pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), END_ID, SEQUENCE_TOKENS)

@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from rosterflow.llm import byte_bpe, production
 from rosterflow.llm.corpus import in_fold, read_documents, tokenizer_file
 from rosterflow.llm.exact_copies import exact_copy_groups, lower_ascii
+from rosterflow.llm.language_id import identify_languages
+from rosterflow.llm.language_model import fit_language_model, score_likelihood
 from rosterflow.llm.license_templates import MENTIONS
 from rosterflow.llm.licenses import scan_licenses
+from rosterflow.llm.near_copies import near_copy_groups
 from rosterflow.llm.quality import score_quality
 from rosterflow.llm.toxicity import score_toxicity
 
@@ -35,6 +38,38 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return production.packed_pieces(read_documents(spark, folder)).drop("ids")
 
 
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of texts that share three quarters of their five-word shingles."""
+    return near_copy_groups(read_documents(spark, folder))
+
+
+def likelihood_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log probability under a recurrent model and under plain word counts."""
+    docs, held_out = read_documents(spark, folder), in_fold(*production.LIKELIHOOD_FOLD)
+    model = fit_language_model(docs.where(~held_out))
+    return score_likelihood(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's main language, its share of the words, and how often the language changes."""
+    tagger = production.language_tagger(spark, folder)
+    return identify_languages(read_documents(spark, folder), tagger).select(
+        "doc_id",
+        in_fold(*production.LANGUAGE_FOLD).alias("held_out"),
+        "lang_pred",
+        "score",
+        F.greatest(F.size("spans") - 1, F.lit(0)).alias("switches"),
+    )
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of equal texts, the one that stays, and a digest for later audits."""
     digest = F.sha2(lower_ascii(F.coalesce("text", F.lit(""))), 256)

@@ -2,17 +2,20 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 4 * 2**20
 
+T = TypeVar("T")
+
 
 def whole_text(column: str = "text") -> Column:
     """The text with null as empty and with broken UTF-8 sequences as replacement characters."""
@@ -56,6 +59,21 @@ def map_texts(
     return docs.select(whole_text(), *carried).mapInArrow(apply, output)
 
 
+def once_per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
+    """A function for tasks that builds its result once in each Python process.
+
+    A process keeps its copy of a broadcast from task to task, and drops it when the job is over.
+    """
+    slot = spark.sparkContext.broadcast([])
+
+    def built() -> T:
+        if not slot.value:
+            slot.value.append(build())
+        return slot.value[0]
+
+    return built
+
+
 def raw_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The offsets of non-null strings, from 0, and their bytes end to end, without copying them."""
     if not len(strings):
@@ -84,6 +102,13 @@ def segment_sums(values: np.ndarray, offsets: np.ndarray, dtype: type = np.float
     return sums
 
 
+def mix(values: np.ndarray) -> np.ndarray:
+    """Scramble unsigned 64-bit integers one to one, with the finaliser of SplitMix64."""
+    values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ values >> 27) * np.uint64(0x94D049BB133111EB)
+    return values ^ values >> 31
+
+
 def lists_by_owner(owners: np.ndarray, count: int, **fields: Sequence) -> pa.ListArray:
     """For each of `count` texts, the list of its records. `owners` names their texts, ascending."""
     records = pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -21,12 +21,15 @@ from rosterflow.llm.words import Words, find, word_hashes
 from rosterflow.sources.scratch import materialize
 
 # A word is also known by its first so many letters and a star, which covers its inflections.
-_STEM_LETTERS = (5, 7)
+_STEM_LETTERS = (7, 5, 4)
 
-# Intercept and slope before any label: one aimed insult is toxic, one stray word is not.
-_PRIOR_CALIBRATION = (-3.0, 6.5)
-_PRIOR_STRENGTH = 0.05
+# The intercept and the slopes by evidence and by length before any label is seen: one aimed insult
+# is toxic and one stray word is not. Labels must work hardest to make length matter.
+_PRIOR_CALIBRATION = (-3.0, 6.5, 0.0)
+_PRIOR_STRENGTH = np.array([0.05, 0.02, 5.0])
+_TYPICAL_WORDS = 300
 
+_TERM_COLUMNS = ["term", "context", "texts", "uses"]
 _CLAUSES = "array<struct<clause string, weight double>>"
 
 
@@ -51,7 +54,8 @@ def _term_forms(vocabulary: pa.Array) -> Iterator[pa.Array]:
     """The words themselves, and then their stems of each length; null for too short a word."""
     yield vocabulary
     for letters in _STEM_LETTERS:
-        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(vocabulary, 0, letters), "*", "")
+        starts = pc.utf8_slice_codeunits(vocabulary, 0, letters)
+        stems = pc.binary_join_element_wise(starts, "*", "")
         yield pc.if_else(pc.greater(pc.utf8_length(vocabulary), letters), stems, None)
 
 
@@ -72,8 +76,8 @@ class ToxicityModel:
         self._heads = np.isin(roles, (INSULT, VIOLENCE))
         self._grammar = clause_grammar()
 
-    def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-        """Per text: the probability of being toxic, the summed clause weight and the clauses."""
+    def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+        """Per text: the probability of being toxic, its evidence, its length and its clauses."""
         words = _split(texts)
         unknown = len(self._terms)
         entries = np.full(len(words.vocabulary), unknown)
@@ -82,7 +86,7 @@ class ToxicityModel:
 
         # The grammar accepts no clause without a possible head, so only the others are parsed.
         stops = np.flatnonzero(words.codes == words.vocabulary.index(".").as_py())
-        bounds = np.union1d(words.offsets, stops + 1)
+        bounds = words.bounds(stops + 1)
         heads = np.flatnonzero(self._heads[entries][words.codes])
         clauses = np.unique(np.searchsorted(bounds, heads, "right") - 1)
         weights = np.array(
@@ -96,41 +100,52 @@ class ToxicityModel:
         spelled = pa.ListArray.from_arrays(coded.offsets, words.vocabulary.take(coded.flatten()))
         wording = pc.binary_join(spelled, " ")
         matched = lists_by_owner(owners, len(texts), clause=wording, weight=weights)
-        return sigmoid(_inputs(evidence) @ self.calibration), evidence, matched
+        probability = sigmoid(_inputs(evidence, words.lengths) @ self.calibration)
+        return probability, evidence, words.lengths, matched
 
     def _weigh(self, entries: np.ndarray) -> float:
-        return self._grammar.best_weight(zip(self._roles[entries], self._strengths[entries].tolist()))
+        symbols = zip(self._roles[entries], self._strengths[entries].tolist())
+        return self._grammar.best_weight(symbols)
 
 
-def _inputs(evidence: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.ones(len(evidence)), np.log1p(evidence)])
+def _inputs(evidence: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    excess = np.log(np.maximum(lengths / _TYPICAL_WORDS, 1))
+    return np.column_stack([np.ones(len(evidence)), np.log1p(evidence), excess])
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each term: how many clean texts have it, and the words around it in each toxic one."""
+    """The `texts` and `uses` of each term: one row for all clean texts together, and one for each
+    toxic text, with the words around its first use as `context`. Doubled words count once.
+    """
     for batch in text_slices(batches):
         words = _split(batch["text"])
         owners, is_toxic = words.owners, batch["label"].to_numpy() == 1
         hashes = word_hashes(words.vocabulary)[words.codes]
         contexts = (3 * np.roll(hashes, 1) + np.roll(hashes, -1)).view(np.int64)
+        undoubled = np.diff(owners << 32 | words.codes, prepend=-1) != 0
         for forms in _term_forms(words.vocabulary):
             terms = forms.dictionary_encode()
             codes = terms.indices.fill_null(-1).to_numpy().astype(np.int64)[words.codes]
-            ordered = np.sort((codes << 32 | np.arange(len(codes)))[codes >= 0])
+            ordered = np.sort((codes << 32 | np.arange(len(codes)))[undoubled & (codes >= 0)])
             codes, places = ordered >> 32, ordered & 0xFFFFFFFF
-            first = np.diff(codes << 32 | owners[places], prepend=-1) != 0
+            firsts = np.flatnonzero(np.diff(codes << 32 | owners[places], prepend=-1))
+            codes, places, uses = codes[firsts], places[firsts], np.diff(firsts, append=len(codes))
             toxic = is_toxic[owners[places]]
-            clean, counts = np.unique(codes[first & ~toxic], return_counts=True)
-            for some, context, count in (
-                (clean, pa.nulls(len(clean), pa.int64()), counts),
-                (codes[first & toxic], contexts[places[first & toxic]], 0),
-            ):
-                columns = [terms.dictionary.take(some), context, np.zeros_like(some) + count]
-                yield pa.record_batch(columns, ["term", "context", "clean"])
+            yield _summed(terms.dictionary, codes[~toxic], uses[~toxic])
+            codes, places, uses = codes[toxic], places[toxic], uses[toxic]
+            columns = [terms.dictionary.take(codes), contexts[places], np.ones_like(uses), uses]
+            yield pa.record_batch(columns, _TERM_COLUMNS)
+
+
+def _summed(terms: pa.Array, codes: np.ndarray, uses: np.ndarray) -> pa.RecordBatch:
+    texts = np.bincount(codes, minlength=len(terms))
+    total = np.bincount(codes, uses, len(terms)).astype(np.int64)
+    columns = [terms, pa.nulls(len(terms), pa.int64()), texts, total]
+    return pa.record_batch(columns, _TERM_COLUMNS).filter(texts > 0)
 
 
 def _learn_insults(sample: DataFrame, max_terms: int, min_precision: float) -> dict[str, float]:
-    """The terms that mark toxic texts beyond chance, each with the share of its texts that are.
+    """The terms that mark toxic texts beyond chance, each with the share of its uses that do.
 
     Toxic texts with the same words around a term count once, or all wording of a much copied one
     would look insulting. The bar for the likelihood ratio rises with the number of terms tried.
@@ -138,32 +153,44 @@ def _learn_insults(sample: DataFrame, max_terms: int, min_precision: float) -> d
     rate = sample.agg(F.avg("label")).first()[0]
     if rate in (None, 0, 1):
         return {}
+    toxic = F.col("context").isNotNull()
     counts = materialize(
-        sample.mapInArrow(_term_counts, "term string, context long, clean long")
+        sample.mapInArrow(_term_counts, "term string, context long, texts long, uses long")
+        .repartition("term")
+        .groupBy("term", "context")
+        .agg(
+            F.when(toxic, 1).otherwise(F.sum("texts")).alias("texts"),
+            F.when(toxic, F.max("uses")).otherwise(F.sum("uses")).alias("uses"),
+        )
         .groupBy("term")
-        .agg(F.count_distinct("context").alias("toxic"), F.sum("clean").alias("clean"))
-        .where(F.col("toxic") > 1),
+        .agg(
+            F.count("context").alias("toxic_texts"),
+            F.sum("texts").alias("texts"),
+            F.sum(F.when(toxic, F.col("uses"))).alias("toxic_uses"),
+            F.sum("uses").alias("uses"),
+        )
+        .where(F.col("toxic_texts") > 1),
         "terms",
     )
-    toxic, clean = F.col("toxic"), F.col("clean")
-    share = toxic / (toxic + clean)
-    against = F.when(clean > 0, clean * F.log((1 - share) / (1 - rate))).otherwise(0)
+    hits, misses = F.col("toxic_texts"), F.col("texts") - F.col("toxic_texts")
+    share, strength = hits / F.col("texts"), F.col("toxic_uses") / (F.col("uses") + 1)
+    against = F.when(misses > 0, misses * F.log((1 - share) / (1 - rate))).otherwise(0)
     telling = (
-        counts.where(share >= rate + min_precision * (1 - rate))
-        .withColumn("ratio", toxic * F.log(share / rate) + against)
+        counts.where((share > rate) & (strength >= rate + min_precision * (1 - rate)))
+        .withColumn("ratio", hits * F.log(share / rate) + against)
         .where(F.col("ratio") > math.log(counts.count() + 1))
     )
     best = telling.orderBy(F.desc("ratio"), "term").limit(max_terms)
-    return dict(best.select("term", toxic / (toxic + clean + 1)).collect())
+    return dict(best.select("term", strength).collect())
 
 
-def _calibrate(evidence: np.ndarray, labels: np.ndarray) -> np.ndarray:
+def _calibrate(inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Logistic regression by damped Newton steps, drawn towards the prior calibration."""
-    inputs, weights = _inputs(evidence), np.array(_PRIOR_CALIBRATION)
+    weights = np.array(_PRIOR_CALIBRATION)
     for _ in range(60):
         predicted = sigmoid(inputs @ weights)
         slope = inputs.T @ (predicted - labels) + _PRIOR_STRENGTH * (weights - _PRIOR_CALIBRATION)
-        curvature = (inputs.T * predicted * (1 - predicted)) @ inputs + _PRIOR_STRENGTH * np.eye(2)
+        curvature = (inputs.T * predicted * (1 - predicted)) @ inputs + np.diag(_PRIOR_STRENGTH)
         step = np.linalg.solve(curvature, slope)
         weights -= step / max(1.0, np.abs(step).max())
     return weights
@@ -179,7 +206,7 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the whole texts of at most `max_rows` documents that `labels` marks 0 or 1.
 
-    The model takes up to `max_terms` insults whose share of toxic texts is at least `min_precision`
+    The model takes up to `max_terms` insults whose share of toxic uses is at least `min_precision`
     of the way from chance to certainty. Null marks are ignored. Without any mark, the model is the
     grammar with its own cue words.
     """
@@ -187,18 +214,19 @@ def fit_toxicity_model(
     sample = materialize(drawn.select("doc_id", "label", whole_text()), "labelled")
     insults = _learn_insults(sample, max_terms, min_precision)
     scored = score_toxicity(sample, ToxicityModel(insults), ["doc_id", "label"])
-    rows = scored.groupBy("doc_id", "label").agg(F.max("evidence").alias("evidence")).toArrow()
-    rows = rows.sort_by("doc_id")
-    return ToxicityModel(insults, _calibrate(rows["evidence"].to_numpy(), rows["label"].to_numpy()))
+    rows = scored.drop("clauses").dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")
+    inputs = _inputs(rows["evidence"].to_numpy(), rows["n_tokens"].to_numpy())
+    return ToxicityModel(insults, _calibrate(inputs, rows["label"].to_numpy()))
 
 
 def score_toxicity(
     docs: DataFrame, model: ToxicityModel, keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
     """For each row, the columns `keep`, the `score` from 0 to 1, the matched `clauses` with their
-    weights, and the sum of these as `evidence`. Nothing is shuffled.
+    weights, the sum of these as `evidence`, and the text's `n_tokens`. Nothing is shuffled.
 
     A null or empty text scores as any other without a match. Repeated rows stay repeated, null ids
     stay null, and an empty table gives no rows.
     """
-    return map_texts(docs, model.score, f"score double, evidence double, clauses {_CLAUSES}", keep)
+    schema = f"score double, evidence double, n_tokens long, clauses {_CLAUSES}"
+    return map_texts(docs, model.score, schema, keep)

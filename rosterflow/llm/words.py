@@ -42,6 +42,11 @@ class Words(NamedTuple):
         """The texts that the words at some places stand in."""
         return np.searchsorted(self.offsets, places, "right") - 1
 
+    def bounds(self, cuts: np.ndarray) -> np.ndarray:
+        """The offsets of the stretches that remain when the texts are also cut at these places."""
+        merged = np.sort(np.append(self.offsets, cuts))
+        return merged[np.diff(merged, prepend=-1) > 0]
+
     def totals(self, values: np.ndarray) -> np.ndarray:
         """Per text, the sum over its words of a value given for each vocabulary entry."""
         return segment_sums(values[self.codes], self.offsets)
@@ -64,6 +69,13 @@ def find(words: pa.Array, known: pa.Array) -> np.ndarray:
     return pc.index_in(words, value_set=known).fill_null(len(known)).to_numpy()
 
 
+def find_among_many(distinct: pa.Array, known: pa.Array) -> np.ndarray:
+    """`find` for distinct words, which is quicker if they are far fewer than the `known`."""
+    places = np.full(len(distinct) + 1, len(known))
+    places[find(known, distinct)] = np.arange(len(known))
+    return places[:-1]
+
+
 def word_hashes(vocabulary: pa.Array) -> np.ndarray:
     """A 64-bit hash of each word, the same in every task."""
     spellings = vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
