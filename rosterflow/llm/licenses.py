@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.llm.license_templates import MENTIONS, NOTICES
-from rosterflow.llm.texts import lists_by_owner, map_texts, raw_bytes
+from rosterflow.llm.texts import from_raw_bytes, lists_by_owner, map_texts, raw_bytes
 from rosterflow.llm.words import Words, find
 
 # Lower-cases A to Z and turns all other ASCII but letters and digits into spaces.
@@ -116,8 +116,7 @@ def _distinct(attempts: np.ndarray) -> np.ndarray:
 
 def _split(texts: pa.Array) -> Words:
     offsets, data = raw_bytes(texts)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data.tobytes().translate(_FOLD))]
-    return Words.split(pa.Array.from_buffers(pa.string(), len(texts), buffers))
+    return Words.split(from_raw_bytes(offsets, data.tobytes().translate(_FOLD), pa.string()))
 
 
 def scan_licenses(

@@ -51,7 +51,7 @@ def map_texts(
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, slice_bytes):
             results = function(batch["text"].cast(pa.string()))
-            columns = [pa.array(values, kind) for values, kind in zip(results, types, strict=True)]
+            columns = [_as_column(*result) for result in zip(results, types, strict=True)]
             yield pa.record_batch([*batch.columns[1:], *columns], [*kept, *added.names])
 
     carried = (docs[name].alias(f"kept_{number}") for number, name in enumerate(kept))
@@ -59,6 +59,10 @@ def map_texts(
     return docs.select(whole_text(), *carried).mapInArrow(apply, output)
 
 
+def _as_column(values: Sequence, kind: pa.DataType) -> pa.Array:
+    return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
+
+
 def once_per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
     """A function for tasks that builds its result once in each Python process.
 
@@ -83,6 +87,12 @@ def raw_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return offsets - offsets[0], np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
 
 
+def from_raw_bytes(offsets: np.ndarray, data: np.ndarray | bytes, kind: pa.DataType) -> pa.Array:
+    """The reverse of `raw_bytes`, as strings or binaries."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where segments of these lengths start when laid end to end, and where the last one stops."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
