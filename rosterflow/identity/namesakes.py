@@ -1,13 +1,15 @@
 """Telling apart the people who share a name.
 
-A name's lines fall into *stints* of one post, hire date and gender. Stints that agree in some
-trait, such as the hire date or the pay, probably belong to one person. So each stint attaches
+A name's lines fall into *stints* of one post, hire date, gender and level of pay. Stints that agree
+in some trait, such as the hire date or the pay, probably belong to one person. So each stint attaches
 itself to the best-attested stint with such a trait, unless the two cannot be one person, and each
 resulting tree is a career. With a single attachment per stint, a stray line never ties two people
 together, and the stints of a name are never all compared with each other. A placeholder name
 simply falls apart into the vacancies that it stands for.
 
-Most names are spared all this, because none of their stints is at odds with the best-attested one.
+Two people may both suit an earlier stint, so each tree is then checked period by period, and of two
+stints at odds the more loosely attached one is cut off. Most names are spared all this, because
+they are never in two places at once and none of their stints is at odds with another.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -29,7 +31,14 @@ FIRM_PERIODS = 2
 # Two posts held together for this many periods are no handover or stand-in.
 SIDE_BY_SIDE_PERIODS = 3
 
-_STATEMENT = ("sucursal", "departamento", "posicion", "gender", "fecha_contratacion")
+# Pay that differs by this factor is on another level. Ten times as much is a slipped point.
+PAY_GAP = 1.2
+
+# Pay is compared in steps of about 2%, which bounds the amounts of a name and period.
+_PAY_STEPS_PER_E_FOLD = 50
+
+_WRITTEN_POST = ("sucursal", "departamento", "posicion")
+_STATEMENT = (*_WRITTEN_POST, "gender", "fecha_contratacion", "level")
 
 
 def split_namesakes(staging: DataFrame) -> DataFrame:
@@ -38,10 +47,11 @@ def split_namesakes(staging: DataFrame) -> DataFrame:
     Together, `name` and `career_id` identify a person. The id is 0 where nothing suggests that the
     name is shared.
     """
-    stints = _stints_by_career(staging)
+    lines = _with_stint(staging)
+    stints = _stints_by_career(lines)
     counts = stints.groupBy("name").agg(F.count_distinct("career_id").alias("careers"))
     labels = lookup(stints.select("name", "stint", "career_id"), counts, ["name"])
-    lines = distinct_lines(_with_stint(staging), "name", "fecha", "stint")
+    lines = distinct_lines(lines, "name", "fecha", "stint")
     return (
         lookup(lines, materialize(labels, "labels"), ["name", "stint"])
         .select(*ORIGIN, "name", "fecha", "career_id", "careers")
@@ -51,7 +61,7 @@ def split_namesakes(staging: DataFrame) -> DataFrame:
 
 def namesake_careers(staging: DataFrame) -> DataFrame:
     """One row per career of each name that stands for several, for a clerk to look over."""
-    stints = _stints_by_career(staging)
+    stints = _stints_by_career(_with_stint(staging))
     attested = F.struct(F.size("periods"), "stint")
 
     def best_attested(column: str) -> Column:
@@ -66,21 +76,47 @@ def namesake_careers(staging: DataFrame) -> DataFrame:
     return lookup(careers, counts.where(F.col("careers") > 1), ["name"], "inner")
 
 
+def _hash_of(*columns: str) -> Column:
+    return F.xxhash64(*(F.coalesce(F.col(name).cast("string"), F.lit("\0")) for name in columns))
+
+
+def _pay_step() -> Column:
+    return F.round(F.log("sueldo_nominal") * _PAY_STEPS_PER_E_FOLD)
+
+
+def _pay_cuts(lines: DataFrame) -> DataFrame:
+    """For each `seat` that is paid on several levels side by side for long: the `cuts` between."""
+    low, high = F.col("low"), F.get("steps", F.col("place") + 1)
+    factor = F.exp((high - low) / _PAY_STEPS_PER_E_FOLD)
+    gaps = (
+        lines.groupBy("seat", "fecha")
+        .agg(F.sort_array(F.collect_set(_pay_step())).alias("steps"))
+        .where(F.size("steps") > 1)
+        .select("*", F.posexplode("steps").alias("place", "low"))
+        .where((factor >= PAY_GAP) & ~factor.between(9.5, 10.5))
+        .groupBy("seat", "low", high.alias("high"))
+        .count()
+        .where(F.col("count") >= SIDE_BY_SIDE_PERIODS)
+    )
+    return gaps.groupBy("seat").agg(F.collect_set((low + F.col("high")) / 2).alias("cuts"))
+
+
 def _with_stint(staging: DataFrame) -> DataFrame:
-    stated = [F.coalesce(F.col(column).cast("string"), F.lit("\0")) for column in _STATEMENT]
+    """Add each line's `name`, `gender`, `level` of pay within its name and post, and `stint`."""
     gender = F.nullif(gender_code(F.col("genero")), F.lit("N"))
-    return staging.withColumns({"name": full_name(), "gender": gender}).withColumn(
-        "stint", F.xxhash64(*stated)
-    )
+    lines = staging.withColumns({"name": full_name(), "gender": gender})
+    lines = lines.withColumn("seat", _hash_of("name", *_WRITTEN_POST))
+    level = F.coalesce(F.array_size(F.filter("cuts", lambda cut: cut < _pay_step())), F.lit(0))
+    levelled = lookup(lines, materialize(_pay_cuts(lines), "cuts"), ["seat"])
+    return levelled.withColumn("level", level).withColumn("stint", _hash_of(*_STATEMENT))
 
 
-def _stints(staging: DataFrame) -> DataFrame:
+def _stints(lines: DataFrame) -> DataFrame:
     """Each stint's `periods`, which the calendar bounds, its pay and its tidied post."""
     paid = F.when(F.col("sueldo_nominal") > 0, F.col("sueldo_nominal"))
     branch = F.coalesce(to_number(F.col("sucursal")).cast("string"), F.col("sucursal"))
     return (
-        _with_stint(staging)
-        .groupBy("name", "stint", *_STATEMENT)
+        lines.groupBy("name", "stint", *_STATEMENT)
         .agg(
             F.collect_set("fecha").alias("periods"),
             F.min(paid).alias("lowest_pay"),
@@ -103,7 +139,7 @@ def _traits() -> Column:
     def trait(kind: str, *parts: Column | str) -> Column:
         return F.xxhash64(F.lit(kind), *parts)
 
-    post = ["branch", "department", "title"]
+    post = ["branch", "department", "title", "level"]
     pay = [F.col("highest_pay"), F.col("lowest_pay")]
     return F.array(
         F.when(F.col("hire_date").isNotNull(), trait("hired into", "hire_date", *post)),
@@ -122,9 +158,10 @@ def _traits() -> Column:
 def _are_two_people(stint: Column, other: Column) -> Column:
     """Whether two stints cannot be one person's.
 
-    In one post, they must contradict each other at the same time; one after the other is just a
-    corrected record. In different posts it is enough to contradict, to be paid before the other's
-    hire date, or to run side by side for long, unless branch and hire date point to a second post.
+    In one post, they must contradict each other or be paid on different levels at the same time; one
+    after the other is just a corrected record or a raise. In different posts it is enough to
+    contradict, to be paid before the other's hire date, or to run side by side for long, unless
+    branch and hire date point to a second post.
     """
 
     def same(*fields: str) -> Column:
@@ -140,47 +177,74 @@ def _are_two_people(stint: Column, other: Column) -> Column:
     contradict = firm & (differs("hire_date") | differs("gender"))
     together = F.size(F.array_intersect(stint["periods"], other["periods"]))
     second_post = same("hire_date", "branch") & stint["hire_date"].isNotNull()
-    return F.when(
-        same("branch", "department", "title"), contradict & (together >= FIRM_PERIODS)
-    ).otherwise(
+    parallel = (contradict | differs("level")) & (together >= FIRM_PERIODS)
+    return F.when(same("branch", "department", "title"), parallel).otherwise(
         contradict
         | (firm & paid_before_hired.eqNullSafe(True))
         | ((together >= SIDE_BY_SIDE_PERIODS) & ~second_post)
     )
 
 
-def _with_leader(stints: DataFrame, group: list[str]) -> DataFrame:
-    """Add the `leader`, the best-attested stint of the group, and whether it is a `stranger`."""
-    leaders = stints.groupBy(*group).agg(F.max("own").alias("leader"))
+def _with_leader(stints: DataFrame, group: list[str], precedence: Column | None = None) -> DataFrame:
+    """Add the group's `leader`, by default its best-attested stint, and whether it is a `stranger`."""
+    ranked = F.struct(F.lit(0) if precedence is None else precedence, "own")
+    leaders = stints.groupBy(*group).agg(F.max(ranked)["own"].alias("leader"))
     led = lookup(stints, leaders, group).where(F.col("own.stint") != F.col("leader.stint"))
     return led.withColumn("stranger", _are_two_people(F.col("own"), F.col("leader")))
 
 
-def _stints_by_career(staging: DataFrame) -> DataFrame:
+def _at_odds(stints: DataFrame, group: list[str], precedence: Column | None = None) -> DataFrame:
+    """The firm stints that cannot be one person with the group's leader in one of their periods,
+    or with the leader of those that state a gender, or a hire date.
+    """
+    stated = [F.when(F.col(field).isNotNull(), field) for field in ("gender", "hire_date")]
+    occasions = F.array_compact(F.concat(F.col("periods").cast("array<string>"), F.array(*stated)))
+    firm = stints.where(F.size("periods") >= FIRM_PERIODS).withColumn("occasion", F.explode(occasions))
+    strangers = _with_leader(firm, [*group, "occasion"], precedence).where("stranger")
+    return strangers.select("name", "stint").distinct()
+
+
+def _attachments(stints: DataFrame) -> DataFrame:
+    """For each stint that can have one: the `parent` it shares its most telling trait with."""
+    traits = stints.select("name", "own", F.posexplode(_traits()).alias("rank", "trait")).dropna()
+    return (
+        _with_leader(traits, ["name", "trait"])
+        .where(~F.col("stranger"))
+        .groupBy("name", "own.stint")
+        .agg(F.min_by("leader.stint", "rank").alias("parent"), F.min("rank").alias("looseness"))
+    )
+
+
+def _with_career(stints: DataFrame, attachments: DataFrame) -> DataFrame:
+    parent = F.struct("name", F.col("parent").alias("stint"))
+    edges = attachments.select(F.struct("name", "stint").alias("a"), parent.alias("b"))
+    trees = connected_components(edges).select("node.*", F.col("component.stint").alias("career_id"))
+    placed = stints.join(trees, ["name", "stint"], "left")
+    return materialize(placed.withColumn("career_id", F.coalesce("career_id", "stint")), "careers")
+
+
+def _stints_by_career(lines: DataFrame) -> DataFrame:
     """The stints of the names that may stand for several people, each with its `career_id`."""
-    length = F.size("periods")
+    length, stint = F.size("periods"), ["name", "stint"]
     # Stints compare by these fields in order, so the greatest is the best attested.
     summary = F.struct(
         (F.col("hire_date").isNotNull() & (length >= FIRM_PERIODS)).alias("dated"),
         (F.col("gender").isNotNull() & (length >= FIRM_PERIODS)).alias("gendered"),
         length.alias("length"),
-        *["stint", "periods", "hire_date", "gender", "branch", "department", "title"],
+        *["stint", "periods", "hire_date", "gender", "branch", "department", "title", "level"],
     )
-    stints = materialize(_stints(staging), "stints").withColumn("own", summary)
-    firm = stints.where(length >= FIRM_PERIODS)
-    contested = _with_leader(firm, ["name"]).where("stranger").select("name").distinct()
-    stints = lookup(stints, materialize(contested, "contested"), ["name"], "left_semi")
+    stints = materialize(_stints(lines), "stints").withColumn("own", summary)
+    against_leader = _with_leader(stints.where(length >= FIRM_PERIODS), ["name"]).where("stranger")
+    contested = against_leader.select(*stint).union(_at_odds(stints, ["name"])).select("name")
+    stints = lookup(stints, materialize(contested.distinct(), "contested"), ["name"], "left_semi")
     stints = materialize(stints, "stints")
 
-    traits = stints.select("name", "own", F.posexplode(_traits()).alias("rank", "trait")).dropna()
-    attachments = (
-        _with_leader(traits, ["name", "trait"])
-        .where(~F.col("stranger"))
-        .groupBy(F.struct("name", "own.stint").alias("a"))
-        .agg(F.min_by(F.struct("name", "leader.stint"), "rank").alias("b"))
-    )
-    trees = connected_components(attachments).select(
-        "node.*", F.col("component.stint").alias("career_id")
-    )
-    placed = stints.drop("own").join(trees, ["name", "stint"], "left")
-    return materialize(placed.withColumn("career_id", F.coalesce("career_id", "stint")), "careers")
+    attachments = materialize(_attachments(stints), "attachments")
+    careers = _with_career(stints, attachments)
+    hold = -F.coalesce("looseness", F.lit(-1))
+    loose = _at_odds(careers.join(attachments, stint, "left"), ["name", "career_id"], hold)
+    loose = materialize(loose, "loose")
+    if loose.isEmpty():
+        return careers
+    among_themselves = _attachments(stints.join(loose, stint, "left_semi"))
+    return _with_career(stints, attachments.join(loose, stint, "left_anti").unionByName(among_themselves))

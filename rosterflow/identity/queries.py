@@ -48,7 +48,21 @@ def standardize_job_titles(spark: SparkSession, folder: str) -> DataFrame:
 
 def standardized_position_history(spark: SparkSession, folder: str) -> DataFrame:
     """The post history on standard titles, free of the intervals that respellings open."""
-    staging = read_staging(spark, folder)
+    return _standardized_history(spark, folder, "staging_lines")
+
+
+def standardize_retyped_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """The same catalogue for the staging table whose titles were typed freely."""
+    return titles.title_catalogue(read_table(spark, folder, "retyped_lines"))
+
+
+def retyped_position_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The post history of the freely typed table, with typing errors and abbreviations undone."""
+    return _standardized_history(spark, folder, "retyped_lines")
+
+
+def _standardized_history(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    staging = read_table(spark, folder, table)
     catalogue = materialize(titles.title_catalogue(staging), "catalogue")
     standardised = titles.apply_catalogue(staging, catalogue)
     lines = place_lines(standardised, read_table(spark, folder, "branches"))

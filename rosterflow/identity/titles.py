@@ -1,105 +1,259 @@
-"""A catalogue of job titles and categories, so that a respelling is not taken for a move."""
+"""A catalogue of job titles and categories, so that a respelling is not taken for a move.
+
+Different jobs can be spelled much alike, so titles are never compared as a whole. Typing errors are
+mended word by word, never in short words or numbers, which is where grades and fields differ. A
+word must also be far rarer than its correction, the more so if people keep it month after month.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterflow.functions.people import full_name
 from rosterflow.functions.text import first_label, fold_name, squeeze
 from rosterflow.operators.edit_distance import near_pairs
-from rosterflow.operators.joins import lookup
+from rosterflow.operators.joins import join_many, lookup
 from rosterflow.sources.scratch import materialize
 
 # The staging column behind each `kind` of catalogue entry.
 CATALOGUED = {"title": "posicion", "category": "estatus"}
 
 # Spanish function words and endings for the feminine form, which writers put in or leave out.
-_OPTIONAL_WORDS = "DE|DEL|LA|LAS|LOS|EL|AL|EN|Y"
-_FEMININE_ENDING = r" ?\(A\)|/A\b"
+_OPTIONAL_WORDS = ("DE", "DEL", "LA", "LAS", "LOS", "EL", "AL", "EN", "Y")
+_FEMININE_ENDING = r" ?\(A\)|\(A\b|(?<=\p{L}R)A\)|/A\b"
+
+# A closing remark in brackets: several words, or one in lower case.
+_NOTE = r"\s\((?:[^()]*\s[^()]*|\p{Ll}{4,})\)\s*$"
 
-# Words that rank a title, such as `2`, `III` or `B`. A change in one is never a typing error.
-_GRADE = r"\b(?:[0-9]+|[IVX]+|[A-Z])\b|[0-9]+"
+# The lengths from which a word may hold one typing error, and two.
+_ONE_TYPO_FROM = 4
+_TWO_TYPOS_FROM = 8
 
-_MAX_TYPOS = 2
-_LETTERS_PER_TYPO = 8
+# What its users keep for this many periods on average is no passing slip.
+_STEADY_PERIODS = 3
 
 
-def wording(text: Column) -> Column:
-    """What is left of a title without case, accents, punctuation and optional words."""
-    folded = F.regexp_replace(fold_name(text), _FEMININE_ENDING, "")
-    words = F.regexp_replace(folded, r"[^\p{L}\p{N}+#]+", " ")
-    return F.trim(F.regexp_replace(words, f" (?:{_OPTIONAL_WORDS})(?= )", ""))
+def title_words(text: Column) -> Column:
+    """A title's words without case, accents, notes and punctuation. A shortened one keeps its stop."""
+    folded = F.regexp_replace(fold_name(F.regexp_replace(text, _NOTE, "")), _FEMININE_ENDING, "")
+    return F.regexp_extract_all(folded, F.lit(r"\p{L}{2,}\.|[\p{L}\p{N}+#]+"), 0)
 
 
 def title_catalogue(staging: DataFrame, rarity: int = 10) -> DataFrame:
     """Each `spelling` of a title or category with its `standard` form and the `rule` that gave it.
 
-    Spellings with one `wording` take that of most rows (`respelled`). A wording also gives way to
-    one that is `rarity` times as common and a typing error away (`mistyped`). A spelling without
-    any word is `blank` and has no standard form.
+    - `respelled`: it differs only in case, accents, punctuation, notes or function words.
+    - `mistyped`: a word is a typing error away from one that is `rarity` times as common, or
+      `rarity` squared if it is in steady use.
+    - `abbreviated`: its shortened words fit just one title. If several, it is `ambiguous` and stays.
+    - `blank`: it has no word, and no standard form.
     """
-    columns = staging.select(*(F.col(column).alias(kind) for kind, column in CATALOGUED.items()))
-    spellings = (
-        columns.unpivot([], columns.columns, "kind", "spelling")
-        .dropna()
-        .groupBy("kind", "spelling")
-        .agg(F.count("*").alias("row_count"))
-        .withColumn("text", wording(F.col("spelling")))
-    )
-    spellings = materialize(spellings, "spellings")
-    commonest = F.min_by("spelling", F.struct(-F.col("row_count"), "spelling"))
+    spellings = materialize(_spellings(staging), "spellings")
+    mended = _with_words_mended(spellings, rarity)
+    mended = materialize(mended.withColumn("text", _wording(F.col("mended"))), "mended")
+    mended = lookup(mended, _function_word_slips(mended, rarity), ["kind", "mended"])
+    mended = materialize(mended.withColumn("text", F.coalesce("meant", "text")), "mended")
+
+    mistyped = F.col("text") != _wording(F.col("words"))
+    commonest = F.min_by("spelling", F.struct(mistyped, -F.col("use.rows"), "spelling"))
     wordings = (
-        spellings.where(F.col("text") != "")
+        mended.where(F.col("text") != "")
         .groupBy("kind", "text")
-        .agg(squeeze(commonest).alias("usual"), F.sum("row_count").alias("rows"))
+        .agg(squeeze(F.regexp_replace(commonest, _NOTE, "")).alias("usual"), _total_use())
     )
     wordings = materialize(wordings, "wordings")
-    entries = wordings.join(_corrections(wordings, rarity), ["kind", "text"], "left")
+    entries = wordings.drop("use").join(_expansions(wordings, rarity), ["kind", "text"], "left")
     rule = first_label(
         [
             ("blank", F.col("usual").isNull()),
-            ("mistyped", F.col("corrected").isNotNull()),
-            ("respelled", F.col("spelling") != F.col("usual")),
+            ("ambiguous", F.col("ambiguous")),
+            ("abbreviated", F.col("full.text") != F.replace("text", F.lit("."))),
+            ("mistyped", mistyped & (F.col("spelling") != F.col("standard"))),
+            ("respelled", F.col("spelling") != F.col("standard")),
         ],
         "standard",
     )
-    return lookup(spellings, materialize(entries, "entries"), ["kind", "text"]).select(
-        "kind",
-        "spelling",
-        F.coalesce("corrected", "usual").alias("standard"),
-        rule.alias("rule"),
-        "row_count",
+    return (
+        lookup(mended, materialize(entries, "entries"), ["kind", "text"])
+        .withColumn("standard", F.coalesce("full.usual", "usual"))
+        .select("kind", "spelling", "standard", rule.alias("rule"), F.col("use.rows").alias("row_count"))
     )
 
 
 def apply_catalogue(staging: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Staging with standard titles and categories. What has no standard form stays as it is."""
-    lines, changed = staging, catalogue.where(F.col("standard") != F.col("spelling"))
+    """Staging with standard titles and categories. What has no standard form stays as it is.
+
+    An ambiguous abbreviation is read as the one fitting title that the same person holds elsewhere.
+    """
+    lines = staging.withColumn("name", full_name())
     for kind, column in CATALOGUED.items():
-        standard = changed.where(F.col("kind") == kind).select("spelling", "standard")
-        lines = lookup(lines, standard.toDF(column, kind), [column])
-        lines = lines.withColumn(column, F.coalesce(kind, column))
+        entries = catalogue.where(F.col("kind") == kind).withColumnRenamed("spelling", column)
+        lines = lookup(lines, entries.select(column, "standard", "rule"), [column])
+        lines = lines.withColumn(column, F.coalesce("standard", column))
+        if not entries.where(F.col("rule") == "ambiguous").isEmpty():
+            lines = lookup(lines, _personal_readings(lines, column), ["name", column])
+            lines = lines.withColumn(column, F.coalesce("reading", column))
+        lines = lines.drop("standard", "rule", "reading")
     return lines.select(*staging.columns)
 
 
-def _corrections(wordings: DataFrame, rarity: int) -> DataFrame:
-    """The `corrected` form of each wording that looks like a slip for a sound, common one."""
-    rare = wordings.select("kind", "text", "rows").toDF("kind", "left_text", "rare_rows")
-    common = wordings.withColumnRenamed("text", "right_text")
-    pairs = near_pairs(wordings, wordings, _MAX_TYPOS, within=["kind"])
-    pairs = lookup(lookup(pairs, rare, ["kind", "left_text"]), common, ["kind", "right_text"])
+def _wording(words: Column) -> Column:
+    """The words as one text, without the function words inside it."""
+
+    def counts(word: Column, place: Column) -> Column:
+        return ~word.isin(*_OPTIONAL_WORDS) | (place == 0) | (place == F.size(words) - 1)
 
-    def grades(text: str) -> Column:
-        return F.regexp_extract_all(text, F.lit(_GRADE), 0)
+    return F.array_join(F.filter(words, counts), " ")
 
-    slips = pairs.where(
-        (F.col("rows") >= F.col("rare_rows") * rarity)
-        & F.col("distance").between(1, F.ceil(F.length("right_text") / _LETTERS_PER_TYPO))
-        & (grades("left_text") == grades("right_text"))
+
+def _spellings(staging: DataFrame) -> DataFrame:
+    """Each spelling's `words` and its `use`: on how many rows, by how many people, for how long."""
+    columns = [F.col(column).alias(kind) for kind, column in CATALOGUED.items()]
+    own_use = F.struct(
+        F.count("*").alias("rows"),
+        F.lit(1).alias("people"),
+        F.size(F.collect_set("fecha")).alias("periods"),
     )
-    slips = materialize(slips, "slips")
-    unsound = slips.select("kind", F.col("left_text").alias("right_text")).distinct()
-    nearest = F.min_by("usual", F.struct("distance", -F.col("rows"), "usual"))
     return (
+        staging.select(full_name(), "fecha", *columns)
+        .unpivot(["name", "fecha"], list(CATALOGUED), "kind", "spelling")
+        .dropna()
+        .groupBy("kind", "spelling", "name")
+        .agg(own_use.alias("use"))
+        .groupBy("kind", "spelling")
+        .agg(_total_use())
+        .withColumn("words", title_words(F.col("spelling")))
+    )
+
+
+def _total_use() -> Column:
+    sums = (F.sum(f"use.{count}").alias(count) for count in ("rows", "people", "periods"))
+    return F.struct(*sums).alias("use")
+
+
+def _gives_way(rare: Column, common: Column, rarity: int) -> Column:
+    steady = rare["periods"] >= _STEADY_PERIODS * rare["people"]
+    return common["rows"] >= rare["rows"] * F.when(steady, rarity**2).otherwise(rarity)
+
+
+def _typos(written: Column, meant: Column) -> Column:
+    """The edit distance, but 1 where two letters have merely changed places."""
+    reordered = F.sort_array(F.split(written, "")) == F.sort_array(F.split(meant, ""))
+    return F.levenshtein(written, meant) - (reordered & (written != meant)).cast("int")
+
+
+def _with_words_mended(spellings: DataFrame, rarity: int) -> DataFrame:
+    """Add `mended`: the words, each replaced by the sound word that it is a slip for, if any."""
+    words = spellings.select("*", F.posexplode_outer("words").alias("place", "text"))
+    vocabulary = words.where(F.col("text").rlike(r"^\p{L}+$")).groupBy("kind", "text")
+    vocabulary = materialize(vocabulary.agg(_total_use()), "vocabulary")
+    vocabulary = vocabulary.where(F.length("text") >= _ONE_TYPO_FROM)
+
+    written, meant = F.col("left_text"), F.col("right_text")
+    pairs = near_pairs(vocabulary, vocabulary, 2, within=["kind"])
+    for side, use in (("left_text", "rare"), ("right_text", "common")):
+        pairs = lookup(pairs, vocabulary.toDF("kind", side, use), ["kind", side])
+    allowed = F.when(F.length(meant) >= _TWO_TYPOS_FROM, 2).otherwise(1)
+    glued = written.contains(meant) & F.replace(written, meant).isin(*_OPTIONAL_WORDS)
+    slips = pairs.where(_gives_way(F.col("rare"), F.col("common"), rarity))
+    slips = materialize(slips.where((_typos(written, meant) <= allowed) | glued), "slips")
+
+    unsound = slips.select("kind", written.alias("right_text")).distinct()
+    nearest = F.min_by(meant, F.struct(_typos(written, meant), -F.col("common.rows"), meant))
+    corrections = (
         lookup(slips, unsound, ["kind", "right_text"], "left_anti")
-        .groupBy("kind", F.col("left_text").alias("text"))
-        .agg(nearest.alias("corrected"))
+        .groupBy("kind", written.alias("text"))
+        .agg(nearest.alias("meant"))
+    )
+    placed = F.struct("place", F.coalesce("meant", "text").alias("word"))
+    return (
+        lookup(words, materialize(corrections, "corrections"), ["kind", "text"])
+        .groupBy(*spellings.columns)
+        .agg(F.array_compact(F.sort_array(F.collect_list(placed))["word"]).alias("mended"))
+    )
+
+
+def _function_word_slips(mended: DataFrame, rarity: int) -> DataFrame:
+    """The wording `meant` by words that differ from a far commoner title only in where the spaces
+    fall, or in one mistyped function word.
+    """
+    phrases = mended.groupBy("kind", "mended", "text").agg(_total_use())
+    words = F.col("mended")
+
+    def with_gap(word: Column, place: Column) -> Column:
+        others = F.transform(words, lambda other, at: F.when(at == place, "*").otherwise(other))
+        fits = (F.length(word) < _ONE_TYPO_FROM) & place.between(1, F.size(words) - 2)
+        return F.when(fits, F.struct(F.array_join(others, " ").alias("frame"), word.alias("word")))
+
+    unspaced = F.struct(F.array_join(words, "").alias("frame"), F.lit("").alias("word"))
+    frames = F.array_append(F.array_compact(F.transform(words, with_gap)), unspaced)
+    framed = phrases.select("*", F.inline(frames))
+    models = (
+        framed.where(F.col("word").isin("", *_OPTIONAL_WORDS))
+        .groupBy("kind", "frame")
+        .agg(F.max(F.struct("use", "text", "word")).alias("model"))
+    )
+    return (
+        lookup(framed, models, ["kind", "frame"], "inner")
+        .where(_gives_way(F.col("use"), F.col("model.use"), rarity))
+        .where(_typos(F.col("word"), F.col("model.word")) <= 1)
+        .groupBy("kind", "mended")
+        .agg(F.max("model")["text"].alias("meant"))
+    )
+
+
+def _initials(wording: Column) -> Column:
+    """The first two letters of each word, which an abbreviation shares with all that it fits."""
+    return F.regexp_replace(wording, r"(\p{L}{2})[\p{L}.]+", "$1").alias("initials")
+
+
+def _fits(short: Column, full: Column) -> Column:
+    def word_fits(cut: Column, whole: Column) -> Column:
+        return (cut == whole) | (cut.endswith(".") & whole.startswith(F.replace(cut, F.lit("."))))
+
+    return F.forall(F.zip_with(F.split(short, " "), F.split(full, " "), word_fits), lambda fit: fit)
+
+
+def _expansions(wordings: DataFrame, rarity: int) -> DataFrame:
+    """For each wording with a shortened word: the `full` title it fits, or that it is `ambiguous`.
+
+    Fitting titles that would give way to the commonest as slips do not count.
+    """
+    keyed, shortened = wordings.select("*", _initials(F.col("text"))), F.col("text").contains(".")
+    fulls = keyed.where(~shortened).select(
+        "kind", "initials", F.struct("use", "text", "usual").alias("full")
+    )
+    fitting = join_many(keyed.where(shortened), fulls, ["kind", "initials"])
+    fitting = materialize(fitting.where(_fits(F.col("text"), F.col("full.text"))), "fitting")
+    only_a_stop = F.col("full.text") == F.replace("text", F.lit("."))
+    likeliest = F.max(F.struct(only_a_stop.alias("whole"), "full")).alias("best")
+    rival = (F.col("full") != F.col("best.full")) & ~F.col("best.whole")
+    rival &= ~_gives_way(F.col("full.use"), F.col("best.full.use"), rarity)
+    return (
+        lookup(fitting, fitting.groupBy("kind", "text").agg(likeliest), ["kind", "text"])
+        .groupBy("kind", "text")
+        .agg(
+            F.bool_or(rival).alias("ambiguous"),
+            F.when(~F.bool_or(rival), F.max("best.full")).alias("full"),
+        )
+    )
+
+
+def _personal_readings(lines: DataFrame, column: str) -> DataFrame:
+    """Per `name` and ambiguous abbreviation, the `reading` if just one of their titles fits it."""
+    ambiguous, wording = F.col("rule") == "ambiguous", F.col("wording")
+    held = (
+        lines.select("name", column, ambiguous.alias("ambiguous"))
+        .distinct()
+        .withColumn("words", title_words(F.col(column)))
+        .withColumn("wording", _wording(F.col("words")))
+    )
+    held = materialize(held.select("name", column, "ambiguous", wording, _initials(wording)), "held")
+    fulls = held.where(~wording.contains(".")).select("name", "initials", column, "wording")
+    fulls = fulls.toDF("name", "initials", "reading", "full")
+    readings = (
+        join_many(held.where("ambiguous"), fulls, ["name", "initials"])
+        .where(_fits(wording, F.col("full")))
+        .groupBy("name", column)
+        .agg(F.when(F.count("*") == 1, F.max("reading")).alias("reading"))
     )
+    return materialize(readings.dropna(), "readings")

@@ -3,12 +3,15 @@
 Mark k + 1 pieces of a text and k edits leave one of them untouched, near its old place (Li et al.,
 "Pass-Join", 2011). Texts are therefore compared only within blocks that share a piece.
 
-Common pieces, such as a popular given name, make crowded blocks. Within one, the shared piece is
-cut out of every text, which keeps a matching pair within k edits, and the same rule is applied to
-the stretch in which the remainders differ. This repeats until the blocks are small, so no pair is
-lost and none is capped.
+Common pieces, such as a popular given name, make crowded blocks. The short texts in those meet
+through their deletion variants instead: two texts within k edits become equal when at most k
+characters are deleted from each. Long texts have too many variants. From them the shared piece is
+cut out, which keeps a matching pair within k edits, and the first rule is applied again to the
+stretch in which the remainders differ, until the blocks are small. No pair is lost or capped.
 """
 
+import math
+from bisect import bisect_right
 from collections.abc import Sequence
 from functools import reduce
 
@@ -16,9 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.operators.joins import lookup
+from rosterflow.session import shuffle_partitions
 from rosterflow.sources.scratch import materialize
 
 CROWDED_BLOCK = 64
+MAX_VARIANTS = 500
 
 
 def near_pairs(
@@ -27,12 +32,14 @@ def near_pairs(
     max_distance: int,
     within: Sequence[str] = (),
     crowded_block: int = CROWDED_BLOCK,
+    max_variants: int = MAX_VARIANTS,
 ) -> DataFrame:
     """Every `left_text` and `right_text` at most `max_distance` edits apart, with the `distance`.
 
     Both inputs have the column `text`. A pair must agree in the non-null columns `within`, which
     are returned with it. An edit inserts, deletes or replaces one code point. Blocks with more
-    than `crowded_block` texts of `right` are split further; the setting affects only the speed.
+    than `crowded_block` texts of `right` are split further, and a text with up to
+    `max_variants` deletion variants is short. Both settings affect only the speed.
     """
     block = [*within, "_block"]
     whole = dict.fromkeys(("_block", "_head", "_tail"), F.lit(0))
@@ -49,11 +56,51 @@ def near_pairs(
             return _verified(candidates, max_distance)
         roomy = lookup(indexed, crowded, block, "left_anti")
         candidates.append(_candidates(probes, roomy, block, max_distance))
-        probes = materialize(lookup(probes, crowded, block, "inner").distinct(), "probes")
+        probes = lookup(probes, crowded, block, "inner")
+        if len(candidates) == 1:
+            longest = _longest_short_text(max_distance, max_variants)
+            is_short, length = F.length("right_text") <= longest, F.length("left_text")
+            short = lookup(indexed.where(is_short), crowded, block, "left_semi")
+            near = probes.where(length <= longest + max_distance)
+            candidates.append(_sharing_a_variant(near, short, within, max_distance))
+            probes, indexed = probes.where(length > longest - max_distance), indexed.where(~is_short)
+            unsettled = lookup(indexed, crowded, block, "left_semi").select(*block).distinct()
+            unsettled = materialize(unsettled, "unsettled")
+            if unsettled.isEmpty():
+                return _verified(candidates, max_distance)
+            probes = lookup(probes, unsettled, block, "left_semi")
+        probes = materialize(probes.distinct(), "probes")
         probed = probes.select(*crowded.columns).distinct()
         indexed = materialize(lookup(indexed, probed, block, "inner"), "indexed")
 
 
+def _longest_short_text(edits: int, max_variants: int) -> int:
+    def variants(length: int) -> int:
+        return sum(math.comb(length, deleted) for deleted in range(edits + 1))
+
+    return bisect_right(range(max_variants), max_variants, key=variants) - 1
+
+
+def _sharing_a_variant(
+    probes: DataFrame, indexed: DataFrame, within: Sequence[str], edits: int
+) -> DataFrame:
+    """The pairs of texts that become equal when at most `edits` characters are deleted from each."""
+
+    def variants(side: DataFrame, text: str) -> DataFrame:
+        # Each text multiplies, so the tasks are not left to be sized by their input.
+        texts = side.select(*within, text).repartition(shuffle_partitions(side.sparkSession), text)
+        rows = texts.distinct().withColumns({"_rest": F.col(text), "_at": F.length(text) + 1})
+        for _ in range(edits):
+            at = F.explode(F.sequence(F.lit(0), F.greatest(F.col("_at") - 1, F.lit(0))))
+            deleted = F.when(F.col("_at") > 0, F.overlay("_rest", F.lit(""), "_at", 1))
+            rows = rows.withColumn("_at", at).withColumn("_rest", F.coalesce(deleted, "_rest"))
+        return rows.select(*within, text, F.xxhash64("_rest").alias("_variant"))
+
+    known = materialize(variants(indexed, "right_text").distinct(), "variants")
+    pairs = lookup(variants(probes, "left_text"), known, [*within, "_variant"], "inner")
+    return pairs.drop("_variant")
+
+
 def _crowds(indexed: DataFrame, block: list[str], size: int, edits: int) -> DataFrame:
     """The blocks to split, with the lengths of the `_head` and `_tail` that their texts share.
 

@@ -5,10 +5,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.operators.joins import lookup
+from rosterflow.operators.joins import join_many, lookup
 from rosterflow.sources.scratch import materialize
 
-# Paths may be extended by several edges at once while that costs at most this many times as much.
+# Only paths of this many hops, which few graphs but long chains have, may be extended by several
+# edges at once, and only while that costs at most so many times as much.
+_STRIDE_FROM = 8
 _STRIDE_COST = 32
 
 
@@ -59,19 +61,20 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     and the `first_hop` of such a path, the lowest if there are several.
 
     The search is breadth first from all sources at once, and only the longest paths found so far
-    are extended. While known paths are few they serve as the extensions, which doubles the length
-    with each pass.
+    are extended, by one edge each. Along long chains, known paths serve as the extensions while they
+    are few, which doubles the length with each pass.
     """
     direct = edges.where(F.col("source") != F.col("target")).select(
         "source", "target", F.lit(1).alias("hops"), F.col("target").alias("first_hop")
     )
     found = [materialize(direct.distinct(), "paths")]
     edge_count = path_count = found[0].count()
-    frontier, reach = found[0], 1
+    frontier = extensions = found[0]
+    reach = stride = 1
     while True:
         known = reduce(DataFrame.unionByName, found)
-        if path_count <= _STRIDE_COST * edge_count:
-            extensions, stride = known.select("source", "target", "hops"), reach
+        if reach >= _STRIDE_FROM and path_count <= _STRIDE_COST * edge_count:
+            extensions, stride = known, reach
         found.append(materialize(_extend(frontier, extensions, known), "paths"))
         reach += stride
         longest = F.col("hops") == reach
@@ -83,9 +86,9 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 
 def _extend(frontier: DataFrame, extensions: DataFrame, known: DataFrame) -> DataFrame:
     path = F.struct((F.col("hops") + F.col("further")).alias("hops"), "first_hop")
+    onward = extensions.select("source", "target", "hops").toDF("via", "target", "further")
     return (
-        frontier.withColumnRenamed("target", "via")
-        .join(extensions.toDF("via", "target", "further"), "via")
+        join_many(frontier.withColumnRenamed("target", "via"), onward, ["via"])
         .where(F.col("source") != F.col("target"))
         .groupBy("source", "target")
         .agg(F.min(path).alias("path"))

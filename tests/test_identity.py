@@ -78,10 +78,18 @@ def test_planted_namesakes_are_parted_and_single_people_are_not(spark):
         # One is hired after the other has left.
         *spell("eva 1", "EVA MORA", range(1, 4), 90000, posicion="GERENTE"),
         *spell("eva 2", "EVA MORA", range(9, 13), 20000, date(2025, 9, 2)),
+        # In one post, with nothing but their pay to tell them apart.
+        *spell("juan 1", "JUAN RUIZ", year, 20000),
+        *spell("juan 2", "JUAN RUIZ", year, 65000),
+        # Both could be the person of an earlier, dated stint.
+        *spell("cruz 1", "CRUZ VEGA", range(1, 7), 20000, early),
+        *spell("cruz 1", "CRUZ VEGA", range(7, 13), 20000, genero="F"),
+        *spell("cruz 2", "CRUZ VEGA", range(7, 13), 35000, genero="M", sucursal="2"),
         # One person with a transfer, a break, a second post and a slip in the gender.
         *spell("raul", "RAUL LARA", [1, 2, 3], 20000, early, genero="M"),
         *spell("raul", "RAUL LARA", range(6, 12), 22000, early, sucursal="2"),
         *spell("raul", "RAUL LARA", range(7, 11), 5000, early, sucursal="2", posicion="ENLACE"),
+        *spell("raul", "RAUL LARA", [2, 3], 3000, early, genero="M"),
         *spell("raul", "RAUL LARA", [12], 22000, early, sucursal="002", genero="F"),
     ]
     staging = frame(spark, "staging_lines", rows)
@@ -129,6 +137,50 @@ def test_the_catalogue_joins_respellings_and_keeps_different_titles_apart(spark)
     assert_rows(titles.title_catalogue(frame(spark, "staging_lines", rows)), expected)
 
 
+def test_similar_jobs_stay_apart_and_clear_abbreviations_are_expanded(spark):
+    common = ["ANALISTA JR", "GERENTE DE RH", "AUXILIAR DE CAJA", "JEFE DE VENTAS", "JEFE DE VENTANILLA"]
+    rare = {
+        "ANALISTA SR": ("ANALISTA SR", "standard"),
+        "GERENTE DE TI": ("GERENTE DE TI", "standard"),
+        "AUX. DE CAJA": ("AUXILIAR DE CAJA", "abbreviated"),
+        "Ana. SR": ("ANALISTA SR", "abbreviated"),
+        "JEFE DE VENT.": ("JEFE DE VENT.", "ambiguous"),
+        "GERNETE DE TI": ("GERENTE DE TI", "mistyped"),
+        "AUXILIAR DI CAJA": ("AUXILIAR DE CAJA", "mistyped"),
+        "AUXLIAR DECAJA": ("AUXILIAR DE CAJA", "mistyped"),
+        "AUXILIAR DE CAJA (hasta nuevo aviso)": ("AUXILIAR DE CAJA", "respelled"),
+    }
+    rows = [line("A B", 1, posicion=title) for title in [*common * 60, *rare]]
+    rows += [line("C D", month, posicion="JEFE DE RENTAS") for month in (1, 2, 3, 4)]
+    expected = rare | {title: (title, "standard") for title in [*common, "JEFE DE RENTAS", "FIJO"]}
+    catalogue = titles.title_catalogue(frame(spark, "staging_lines", rows)).collect()
+    assert {row.spelling: (row.standard, row.rule) for row in catalogue} == expected
+
+
+def test_a_promotion_survives_and_a_person_settles_their_own_abbreviation(spark, tmp_path):
+    spelled = ["ANALISTA JR", "ANALISTA JR", "ANALISTA SR", "ANA. SR", "JEFE VENT.", "JEFE VENTAS"]
+    rows = [line("ANA PEREZ", n, posicion=title) for n, title in enumerate(spelled, start=1)]
+    rows += [line("A B", 1, posicion=title) for title in ["ANALISTA JR"] * 60 + ["JEFE VENTANILLA"]]
+    folder = write_tables(tmp_path, staging_lines=rows, branches=BRANCHES)
+    history = queries.standardized_position_history(spark, folder).where("name = 'ANA PEREZ'")
+    assert_rows(
+        history.select(F.month("start_date"), "title"),
+        [(1, "ANALISTA JR"), (3, "ANALISTA SR"), (5, "JEFE VENTAS")],
+    )
+
+
+def test_freely_typed_titles_lose_their_slips_but_no_steady_job(spark, sample):
+    steady = f"""
+        SELECT posicion FROM (
+            SELECT posicion, {NAME} FROM retyped_lines GROUP BY ALL HAVING count(DISTINCT fecha) > 7
+        ) WHERE posicion NOT LIKE '%.%' GROUP BY ALL HAVING count(*) > 1
+    """
+    jobs = [title for (title,) in rows_of(run_sql(sample, steady))]
+    catalogue = queries.standardize_retyped_titles(spark, sample).where("kind = 'title'").toPandas()
+    assert list(catalogue.set_index("spelling").standard[jobs]) == jobs != []
+    assert catalogue.standard.nunique() < 0.45 * len(catalogue)
+
+
 def test_a_respelling_no_longer_opens_an_interval(spark, tmp_path):
     spelled = ["AUXILIAR", "Auxiliar ", "AUXILIAR", "GERENTE"]
     rows = [line("ANA PEREZ", n, posicion=title) for n, title in enumerate(spelled, start=1)]
