@@ -2,18 +2,15 @@
 
 from collections.abc import Mapping
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.learning import features
-from rosterflow.learning.features import WEIGHT, crossed, fit, tidy, weighted_examples
+from rosterflow.learning.features import crossed, fit, tidy, weighted_examples
+from rosterflow.learning.naive_bayes import classify
 from rosterflow.plans.staging import WRITTEN_POST, counted_lines
 
-# The size of a classifier grows with its classes, so it chooses among this many commonest ones.
-MAX_CLASSES = 32
-
 _LINE_COLUMNS = (*WRITTEN_POST, "estatus", "sueldo_nominal", "fecha_contratacion")
 
 
@@ -62,28 +59,19 @@ def predict_salary(staging: DataFrame) -> DataFrame:
 def predict_category(staging: DataFrame) -> DataFrame:
     """Each current person's `category` beside the one `predicted` from post, pay and service.
 
-    This is a multinomial logistic regression. Without earlier categories the prediction is null.
+    This is naive Bayes on every labelled line, with any number of categories. Without earlier
+    categories the prediction is null.
     """
-    rank, service, pay = features.title_rank(), features.service_band(), features.pay_band()
     described = {
-        "rank": rank,
-        "service": service,
-        "pay": pay,
-        "rank_and_service": crossed(rank, service),
-        "pay_and_service": crossed(pay, service),
-        "division": tidy("direccion"),
+        "rank_and_service": crossed(features.title_rank(), features.service_band()),
+        "service": features.service_band(),
+        "title": tidy("posicion"),
+        "pay": features.pay_band(),
+        "branch": tidy("sucursal"),
+        "office": crossed(tidy("direccion"), tidy("departamento")),
     }
     stated = {"category": F.nullif(tidy("estatus"), F.lit(""))}
     past, present = _past_and_present(staging, described | stated)
     examples = weighted_examples(past.dropna(subset="category"), [*described, "category"])
-    by_frequency = examples.groupBy("category").agg(F.sum(WEIGHT).alias(WEIGHT))
-    classes = [row[0] for row in by_frequency.sort(F.desc(WEIGHT), "category").take(MAX_CLASSES)]
-    class_list = F.lit(classes).cast("array<string>")
-    if len(classes) < 2:
-        scored = present.withColumn("prediction", F.lit(0))
-    else:
-        labelled = examples.withColumn("label", F.array_position(class_list, F.col("category")) - 1)
-        classifier = LogisticRegression(regParam=0.003, family="multinomial", maxIter=20)
-        scored = fit(classifier, labelled.where("label >= 0"), list(described)).transform(present)
-    predicted = F.get(class_list, F.col("prediction").cast("int"))
-    return scored.select("name", "category", predicted.alias("predicted"))
+    scored = classify(present, examples, list(described), "category")
+    return scored.select("name", "category", "predicted")

@@ -41,6 +41,17 @@ def test_predicted_categories_beat_the_commonest(spark, sample):
     assert accuracy >= (labelled.category == commonest).mean() + 0.1
 
 
+def test_every_one_of_many_categories_can_be_predicted(spark):
+    rows = [
+        line(f"P{person} X", month, posicion=f"PUESTO {person % 40}", estatus=f"C{person % 40}")
+        for person in range(200)
+        for month in (1, 2)
+    ]
+    rows.append(line("NEW X", 2, 7, posicion="?", sucursal="?", direccion="?", estatus="C0"))
+    predicted = imputation.predict_category(frame(spark, "staging_lines", rows)).collect()
+    assert len(predicted) == 201 and all(row.predicted == row.category for row in predicted)
+
+
 def test_leavers_are_ranked_above_stayers(spark, sample):
     scored = queries.predict_leavers(spark, sample).toPandas()
     risk = scored.risk.to_numpy()
@@ -129,9 +140,8 @@ def test_no_other_ranges_have_less_error(bins):
     assert error(pay_grades.best_ranges(sizes, sizes * values, 3)[1:]) == pytest.approx(least)
 
 
-@pytest.mark.parametrize(("tables", "accuracy"), [("odd", 0), ("sample", 0.85)])
-def test_columns_are_recognised_by_their_cells(spark, request, tables, accuracy):
-    folder = request.getfixturevalue(tables)
+def suggestions(spark, folder):
+    """The suggested fields, after checking that exactly the filled columns have one."""
     filled = f"""
         SELECT source_file, column_index, header, field,
             count(cells[column_index + 1]) AS cell_count
@@ -143,8 +153,17 @@ def test_columns_are_recognised_by_their_cells(spark, request, tables, accuracy)
     assert_rows(result.drop(["suggested", "confidence"]), rows_of(run_sql(folder, filled)))
     columns = result.to_pandas()
     assert columns.suggested.notna().all() and columns.confidence.between(0, 1).all()
-    known = columns.dropna(subset="field")
-    assert (known.suggested == known.field).mean() >= accuracy
+    return columns
+
+
+def test_columns_are_recognised_by_their_cells(spark, sample):
+    known = suggestions(spark, sample).dropna(subset="field")
+    assert (known.suggested == known.field).mean() >= 0.85
+
+
+def test_columns_of_noise_still_get_a_field_that_some_sheet_has(spark, odd):
+    columns = suggestions(spark, odd)
+    assert set() < set(columns.suggested) <= set(columns.field.dropna())
 
 
 def test_a_file_never_teaches_itself(spark):
