@@ -70,6 +70,11 @@ def month_number(day: Column) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
+def month_end(number: Column) -> Column:
+    """The last day of the month with this `month_number`."""
+    return F.last_day(F.add_months(F.lit("2000-01-01").cast("date"), number - (2000 * 12 + 1)))
+
+
 def whole_years(since: Column, until: Column) -> Column:
     """The anniversaries of `since` that have passed by `until`; negative before `since`."""
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterflow.functions.dates import previous_day
+from rosterflow.functions.dates import month_number, previous_day
 
 
 def previous(value: Column | str, key: str, date: str) -> Column:
@@ -79,3 +79,31 @@ def in_force(
     by_date = F.map_from_arrays("_dates", F.transform("_dates", spans_on))
     held = F.transform_values(F.map_filter(by_date, lambda _, held: F.size(held) > 0), newest)
     return spans.withColumn("_dates", dates).select(key, held.alias("held"))
+
+
+def months_in_force(intervals: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Cut each key's intervals into stretches that do not overlap, as seen at the month ends.
+
+    A stretch lasts from month number `first` up to but without `stop`, which is null if it is open.
+    Its `row` is as in `in_force`. The cost follows the intervals, not the months that they span.
+    """
+    first, stop = month_number(F.col("start_date")), month_number(F.date_add("end_date", 1))
+    spans = (
+        intervals.where(F.col(key).isNotNull())
+        .groupBy(key, first.alias("first"), stop.alias("stop"))
+        .agg(F.max(F.struct("start_date", "id", *columns)).alias("row"))
+        .groupBy(key)
+        .agg(F.collect_list(F.struct("row", "first", "stop")).alias("spans"))
+    )
+
+    def stretch(month: Column, place: Column) -> Column:
+        def holds(span: Column) -> Column:
+            return (span["first"] <= month) & (span["stop"].isNull() | (month < span["stop"]))
+
+        newest = F.array_max(F.filter("spans", holds))["row"]
+        following = F.get("changes", place + 1)
+        return F.struct(month.alias("first"), following.alias("stop"), newest.alias("row"))
+
+    changes = F.sort_array(F.array_compact(F.array_union("spans.first", "spans.stop")))
+    cut = spans.withColumn("changes", changes).select(key, F.inline(F.transform("changes", stretch)))
+    return cut.where(F.col("row").isNotNull())

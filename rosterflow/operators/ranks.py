@@ -41,14 +41,19 @@ def _rank_of(fraction: Fraction) -> Column:
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, Fraction]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    fractions: Mapping[str, Fraction],
+    counted: bool = False,
 ) -> DataFrame:
     """Per group: its `size` n, and for each named fraction q the value at position ceil(q * n).
 
-    Values must be positive and keys non-null. There is no interpolation.
+    Values must be positive and keys non-null. There is no interpolation. Rows that are `counted`
+    already hold each group's distinct values, with their `count`.
     """
     bucket = F.floor(F.log(value) * _BUCKETS_PER_E_FOLD)
-    counts = rows.groupBy(*keys, value).count().withColumn("_bucket", bucket)
+    counts = (rows if counted else rows.groupBy(*keys, value).count()).withColumn("_bucket", bucket)
     ranks = {name: _rank_of(fraction) for name, fraction in fractions.items()}
     holds_rank = [rank.between(F.col("_before") + 1, F.col("_through")) for rank in ranks.values()]
     wanted = _histogram(counts, keys, F.col("count")).where(reduce(operator.or_, holds_rank))

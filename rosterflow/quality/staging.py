@@ -1,5 +1,6 @@
 """Checks on the staging table itself."""
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
@@ -47,22 +48,23 @@ def column_profile(staging: DataFrame) -> DataFrame:
 def frequent_keys(staging: DataFrame, share: Fraction = Fraction(1, 100)) -> DataFrame:
     """The names, branches and titles that hold at least `share` of all rows, counted exactly.
 
-    Keys are first counted by hash bucket. No more than `1 / share` buckets of a kind can be full
-    enough, and only their keys are then shuffled.
+    Keys are first counted in a fixed number of hash buckets. No more than `1 / share` buckets per
+    kind can be full enough, and only their keys are then shuffled.
     """
     columns = staging.select(
         full_name(), F.col("sucursal").alias("branch"), F.col("posicion").alias("title")
     )
-    keys = columns.unpivot([], columns.columns, "kind", "key_value").dropna()
-    keys = keys.withColumn("bucket", F.pmod(F.hash("key_value"), F.lit(_KEY_BUCKETS)))
-    all_rows = staging.agg(F.count("*")).scalar()
-
-    def frequent(rows: DataFrame, column: str) -> DataFrame:
-        counts = rows.groupBy("kind", column).agg(F.count("*").alias("estimated_rows"))
-        return counts.where(counts.estimated_rows * share.denominator >= all_rows * share.numerator)
-
-    full_buckets = F.broadcast(frequent(keys, "bucket"))
-    return frequent(keys.join(full_buckets, ["kind", "bucket"], "left_semi"), "key_value")
+    keys = columns.unpivot([], columns.columns, "kind", "key_value")
+    keys = keys.withColumn("bucket", F.pmod(F.hash("kind", "key_value"), F.lit(_KEY_BUCKETS)))
+    sizes = dict(keys.groupBy("bucket").count().collect())
+    least = math.ceil(share * sum(sizes.values()) / len(columns.columns))
+    return (
+        keys.where(F.col("bucket").isin([bucket for bucket in sizes if sizes[bucket] >= least]))
+        .dropna()
+        .groupBy("kind", "key_value")
+        .agg(F.count("*").alias("estimated_rows"))
+        .where(F.col("estimated_rows") >= least)
+    )
 
 
 def duplicate_payments(staging: DataFrame) -> DataFrame:

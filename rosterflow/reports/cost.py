@@ -12,6 +12,7 @@ from rosterflow.functions.text import first_label
 from rosterflow.operators.ranks import exact_quantiles
 from rosterflow.plans.dimensions import posts
 from rosterflow.plans.staging import distinct_lines
+from rosterflow.sources.scratch import materialize
 
 SALARY_BANDS = {
     "lowest": Fraction(0),
@@ -89,12 +90,13 @@ def gender_pay_gap(facts: DataFrame) -> DataFrame:
 
 def salary_bands(lines: DataFrame) -> DataFrame:
     """Each post's base salary beside the exact quartiles of its positive salaries."""
-    paid = lines.where(F.col("post").isNotNull() & (F.col("sueldo_nominal") > 0))
-    salaries = distinct_lines(paid, "post", "sueldo_nominal")
-    bands = exact_quantiles(salaries, ["post"], "sueldo_nominal", SALARY_BANDS)
+    placed = distinct_lines(lines.where(F.col("post").isNotNull()), "post", "sueldo_nominal")
+    salaries = materialize(placed.groupBy("post", "sueldo_nominal").count(), "salaries")
+    paid = salaries.where(F.col("sueldo_nominal") > 0)
+    bands = exact_quantiles(paid, ["post"], "sueldo_nominal", SALARY_BANDS, counted=True)
     paid_lines = F.coalesce("size", F.lit(0)).alias("paid_lines")
     return (
-        posts(lines)
+        posts(salaries)
         .join(bands, "post", "left")
         .select("post.*", "base_salary", paid_lines, *SALARY_BANDS)
     )
@@ -132,6 +134,7 @@ def top_earners(facts: DataFrame, places: int = 5) -> DataFrame:
     Spark applies the limit before the shuffle, so a huge branch sends `places` rows per task.
     """
     group = ["payroll_date", "branch_id"]
+    facts = materialize(facts.select(*group, "name", "title", "salary"), "facts")
     by_pay = Window.partitionBy(*group).orderBy(F.desc("salary"), "name")
     best = facts.withColumn("place", F.row_number().over(by_pay)).where(F.col("place") <= places)
     totals = facts.groupBy(*group).agg(total(F.col("salary")).alias("branch_total"))

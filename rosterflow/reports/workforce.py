@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rosterflow.functions.dates import month_end, month_number
 from rosterflow.functions.numbers import MONEY_TOTAL, total
 from rosterflow.functions.people import full_name
 from rosterflow.operators.graphs import shortest_paths
-from rosterflow.operators.intervals import close_intervals, collapse_runs, in_force, previous
+from rosterflow.operators.intervals import close_intervals, collapse_runs, months_in_force, previous
 from rosterflow.operators.joins import lookup
 from rosterflow.operators.snapshots import latest_rows
 from rosterflow.plans.careers import last_period, payroll_facts
@@ -41,23 +42,39 @@ def roster_as_of(lines: DataFrame, day: date) -> DataFrame:
 
 
 def monthly_headcount(model: Model) -> DataFrame:
-    """Headcount and salary per branch at each month end, from the stored history alone."""
-    first, last = F.trunc(F.min("start_date"), "month"), F.max("start_date")
-    month_ends = F.transform(F.sequence(first, last, F.expr("INTERVAL 1 MONTH")), F.last_day)
-    dates = model[HISTORY].agg(month_ends).scalar()
-    link = "department_position_id"
-    per_post = (
-        in_force(model[HISTORY], "employee_id", dates, [link, "salary"])
-        .select(F.explode("held").alias("month_end", "held"))
-        .groupBy("month_end", f"held.row.{link}")
-        .agg(F.count("*").alias("headcount"), F.sum("held.row.salary").alias("salary"))
+    """Headcount and salary per branch at each month end, from the stored history alone.
+
+    Each stretch of employment adds to its branch when it begins and takes away when it stops, and
+    a running sum over those changes gives the levels in between.
+    """
+    link, sign = "department_position_id", F.col("sign")
+    changes = (
+        months_in_force(model[HISTORY], "employee_id", [link, "salary"])
+        .withColumn("sign", F.explode(F.lit([1, -1])))
+        .groupBy(F.when(sign > 0, F.col("first")).otherwise(F.col("stop")).alias("month"), f"row.{link}")
+        .agg(F.sum(sign).alias("people"), F.sum(sign * F.col("row.salary")).alias("salary"))
+        .dropna(subset="month")
     )
     departments = model[POST].select(F.col("id").alias(link), "department_id")
     branches = model["department"].select(F.col("id").alias("department_id"), "branch_id")
+    so_far = Window.partitionBy("branch_id").orderBy("month")
+    final = model[HISTORY].agg(month_number(F.max("start_date"))).scalar()
+    levels = (
+        lookup(lookup(changes, departments, [link]), branches, ["department_id"])
+        .groupBy("branch_id", "month")
+        .agg(F.sum("people").alias("people"), F.sum("salary").alias("salary"))
+        .select(
+            "branch_id",
+            "month",
+            F.least(F.lead("month").over(so_far) - 1, final).alias("through"),
+            F.sum("people").over(so_far).alias("headcount"),
+            F.sum("salary").over(so_far).cast(MONEY_TOTAL).alias("total_salary"),
+        )
+    )
     return (
-        lookup(lookup(per_post, departments, [link]), branches, ["department_id"])
-        .groupBy("month_end", "branch_id")
-        .agg(F.sum("headcount").alias("headcount"), total(F.col("salary")).alias("total_salary"))
+        levels.where((F.col("headcount") > 0) & (F.col("month") <= F.col("through")))
+        .withColumn("month", F.explode(F.sequence("month", "through")))
+        .select(month_end(F.col("month")).alias("month_end"), "branch_id", "headcount", "total_salary")
     )
 
 
