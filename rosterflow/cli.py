@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 import rosterflow
 from rosterflow.catalog import PACKAGES, named_queries
-from rosterflow.jobs import publishing
-from rosterflow.jobs.payroll import LOAD_MODES, load_payroll
+from rosterflow.jobs import journal, publishing
+from rosterflow.jobs.database_model import load_database_model
+from rosterflow.jobs.duplicates import merge_duplicate_employees
+from rosterflow.jobs.payroll import LOAD_MODES
 from rosterflow.jobs.staging import STAGING
 from rosterflow.profile import DEFAULT_PROFILE, Profile
 from rosterflow.session import build_session
@@ -34,9 +36,27 @@ def _load(args: argparse.Namespace) -> str | None:
     """Load a folder of workbooks into staging and the model."""
     spark = build_session()
     warehouse, branches = Warehouse(spark, args.warehouse), _branches(spark, args.branches)
-    report = load_payroll(warehouse, args.inbox, branches, args.profile, args.mode)
+    report = journal.load_and_record(warehouse, args.inbox, branches, args.profile, args.mode)
     print(json.dumps(report.counts))
-    return None if report.counts["lines"] else f"No pay line found in {args.inbox}"
+    if not report.counts["lines"]:
+        return f"No pay line found in {args.inbox}; the report command says what became of each file"
+    return None
+
+
+def _report(args: argparse.Namespace) -> str | None:
+    """Show what each file contributed to a recorded load, or why it failed."""
+    snapshot = Warehouse(build_session(), args.warehouse).snapshot()
+    last = journal.last_run(snapshot)
+    run = last if args.run is None else args.run
+    if not 1 <= run <= last:
+        return f"There is no such run; {args.warehouse} has recorded {last}"
+    _present(journal.run_entries(snapshot, run), args)
+    return None
+
+
+def _merge(args: argparse.Namespace) -> None:
+    """Merge the employees whose names differ only in case, accents or spacing."""
+    merge_duplicate_employees(Warehouse(build_session(), args.warehouse))
 
 
 def _watch(args: argparse.Namespace) -> None:
@@ -57,7 +77,10 @@ def _publish(args: argparse.Namespace) -> str | None:
     snapshot = Warehouse(spark, args.warehouse).snapshot()
     staging_table = f"{args.prefix}{publishing.DATABASE_STAGING}"
     publishing.publish_staging(database, snapshot.read(STAGING), staging_table)
-    publishing.publish_model(database, snapshot, args.prefix)
+    if args.insert_only:
+        load_database_model(database, snapshot.read(STAGING), args.prefix, args.profile)
+    else:
+        publishing.publish_model(database, snapshot, args.prefix)
     return None
 
 
@@ -73,11 +96,7 @@ def _query(args: argparse.Namespace) -> str | None:
     query = named_queries().get(args.name)
     if query is None:
         return f"There is no query {args.name}; see the list command"
-    rows = query(build_session(), args.folder)
-    if args.output is None:
-        rows.show(truncate=False)
-    else:
-        rows.write.parquet(args.output)
+    _present(query(build_session(), args.folder), args)
     return None
 
 
@@ -90,6 +109,13 @@ def _list(_: argparse.Namespace) -> None:
     print("\n".join(lines))
 
 
+def _present(rows: DataFrame, args: argparse.Namespace) -> None:
+    if args.output is None:
+        rows.show(args.rows, truncate=False)
+    else:
+        rows.write.parquet(args.output)
+
+
 def _branches(spark: SparkSession, path: str) -> DataFrame:
     reader = spark.read.schema(SCHEMAS["branches"])
     if path.endswith(".csv"):
@@ -114,6 +140,9 @@ def _parser() -> argparse.ArgumentParser:
         "--profile": {"type": _profile, "default": DEFAULT_PROFILE, "help": "JSON settings file"},
         "--every": {"help": "keep watching at this interval, such as '5 minutes'"},
         "--prefix": {"default": "", "help": "text before each table name, such as 'payroll.'"},
+        "--insert-only": {"action": "store_true", "help": "add to the model that is there"},
+        "--run": {"type": int, "help": "number of the load, by default the latest"},
+        "--rows": {"type": int, "default": 50, "help": "how many rows to show"},
         "--output": {"help": "write all rows here as Parquet instead of showing the first"},
     }
 
@@ -124,9 +153,11 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(argument, **arguments[argument])
 
     add("load", _load, "inbox", "branches", "warehouse", "--mode", "--profile")
+    add("report", _report, "warehouse", "--run", "--rows", "--output")
+    add("merge-employees", _merge, "warehouse")
     add("watch", _watch, "inbox", "warehouse", "--every", "--profile")
-    add("publish", _publish, "warehouse", "--prefix")
+    add("publish", _publish, "warehouse", "--prefix", "--insert-only", "--profile")
     add("export", _export, "warehouse", "branches", "folder")
-    add("query", _query, "name", "folder", "--output")
+    add("query", _query, "name", "folder", "--rows", "--output")
     add("list", _list)
     return parser

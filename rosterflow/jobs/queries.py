@@ -1,5 +1,6 @@
 """Dry runs of the jobs on a folder of Parquet tables. Each writes to a warehouse of its own."""
 
+import uuid
 from datetime import UTC, datetime
 from urllib.parse import urlsplit
 
@@ -7,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.jobs import (
+    database_model,
+    duplicates,
     intake,
+    journal,
     model,
     payroll,
     publishing,
@@ -18,7 +22,7 @@ from rosterflow.jobs import (
 )
 from rosterflow.jobs.recovery import rehearse_recovery
 from rosterflow.plans.inputs import read_placed, read_staging, read_stored
-from rosterflow.plans.model import HISTORY, POST, named_details
+from rosterflow.plans.model import HISTORY, MODEL_TABLES, POST, named_details
 from rosterflow.plans.screening import screen
 from rosterflow.profile import DEFAULT_PROFILE
 from rosterflow.sources import inbox
@@ -97,6 +101,17 @@ def reload_payroll_model(
     return payroll.history_by_run(runs)
 
 
+def load_run_journal(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the whole job on the unreadable workbooks alone and then on all; return its journal."""
+    warehouse, branches = scratch_warehouse(spark), read_table(spark, folder, "branches")
+    archive, everything = read_table(spark, folder, "workbooks"), _archived_inbox(spark, folder)
+    decoded = inbox.decode_folder(spark, everything, DEFAULT_PROFILE.file_pattern)
+    unreadable = archive.join(inbox.unreadable_files(decoded), "source_file", "left_semi")
+    for arrivals in (unpacked_copy(unreadable), everything):
+        journal.load_and_record(warehouse, arrivals, branches)
+    return warehouse.read(journal.LOAD_JOURNAL)
+
+
 def screen_roster_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the junk rows, and return every roster row's verdict and amount."""
     roster = read_table(spark, folder, "roster_lines")
@@ -132,6 +147,31 @@ def append_model(spark: SparkSession, folder: str) -> DataFrame:
     return model.model_growth(before, warehouse.snapshot())
 
 
+def load_database_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Set up the stored model in new database tables, load staging there, and measure them."""
+    database, prefix = _trial_database(spark), f"trial_{uuid.uuid4().hex[:8]}_"
+    stored, branches = read_stored(spark, folder, *MODEL_TABLES), read_table(spark, folder, "branches")
+    database_model.create_database_model(database, stored, branches, prefix)
+    before = database_model.measure_database_model(spark, database, prefix)
+    database_model.load_database_model(database, read_staging(spark, folder), prefix)
+    after = database_model.measure_database_model(spark, database, prefix)
+    return before.join(after, "table_name").select(
+        "table_name",
+        before.row_count.alias("rows_before"),
+        (after.row_count - before.row_count).alias("rows_added"),
+        after.row_count.alias("rows_after"),
+        after.amount,
+    )
+
+
+def merge_duplicate_employees(spark: SparkSession, folder: str) -> DataFrame:
+    """Load staging into the stored model, merge respelled employees, and sum up each one left."""
+    warehouse = _copy_of_stored(spark, folder, *MODEL_TABLES)
+    model.load_model(warehouse, read_staging(spark, folder), read_table(spark, folder, "branches"))
+    duplicates.merge_duplicate_employees(warehouse)
+    return duplicates.merged_employees(warehouse.snapshot())
+
+
 def resume_model_load(spark: SparkSession, folder: str) -> DataFrame:
     """Break off a load into the stored model, restart it, and count what readers see."""
     lines, branches = read_staging(spark, folder), read_table(spark, folder, "branches")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rosterflow.functions.text import first_label
 from rosterflow.operators.keys import absent_rows, with_new_ids
 from rosterflow.plans import careers
-from rosterflow.plans.merges import EMPLOYEE_ATTRIBUTES, stale_employees
+from rosterflow.plans.merges import EMPLOYEE_ATTRIBUTES, refreshed_employees
 from rosterflow.profile import DEFAULT_PROFILE, Profile
 from rosterflow.sources.scratch import materialize
 from rosterflow.sources.warehouse import Warehouse
@@ -23,7 +23,7 @@ def start_register(warehouse: Warehouse, employees: DataFrame) -> DataFrame:
 
 def _newcomers(people: DataFrame, register: DataFrame) -> DataFrame:
     admitted = people.where("admitted").withColumnRenamed("active", "status")
-    new = absent_rows(admitted, register, ["name"])
+    new = absent_rows(admitted, register, ["name"], unique=True)
     return with_new_ids(new, register).select(*register.columns)
 
 
@@ -39,12 +39,12 @@ def append_employees(
 def upsert_employees(
     warehouse: Warehouse, lines: DataFrame, profile: Profile = DEFAULT_PROFILE
 ) -> None:
-    """Add newly seen employees and refresh stale ones. Only rows that change are written."""
+    """Add newly seen employees and refresh stale ones."""
     people = materialize(careers.people(lines, profile).drop("post", "category"), "people")
     with warehouse.transaction() as transaction:
         register = transaction.read(REGISTER, REGISTER_SCHEMA)
-        changes = _newcomers(people, register).unionByName(stale_employees(register, people))
-        transaction.upsert(REGISTER, changes, ["id"])
+        refreshed = refreshed_employees(register, people)
+        transaction.replace(REGISTER, refreshed.unionByName(_newcomers(people, register)))
 
 
 def register_changes(before: DataFrame, after: DataFrame) -> DataFrame:

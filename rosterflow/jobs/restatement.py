@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterflow.functions.dates import month_number
 from rosterflow.functions.people import full_name
 from rosterflow.functions.periods import GRACE_DAYS, delay_days
 from rosterflow.functions.text import first_label
+from rosterflow.operators.keys import superseded
 from rosterflow.sources.tables import ORIGIN
 from rosterflow.sources.warehouse import Warehouse
 
@@ -29,26 +31,35 @@ def monthly_pay(staging: DataFrame) -> DataFrame:
     return newest.select(*_PAY_KEY, "line.*")
 
 
+def _month() -> Column:
+    return month_number(F.col("fecha"))
+
+
 def write_pay(warehouse: Warehouse, staging: DataFrame) -> None:
-    """Replace `MONTHLY_PAY` with the pay of the given lines."""
+    """Replace `MONTHLY_PAY` with the pay of the given lines, in a folder per month."""
     with warehouse.transaction() as transaction:
-        transaction.replace(MONTHLY_PAY, monthly_pay(staging))
+        transaction.forget(MONTHLY_PAY)
+        transaction.write_buckets(MONTHLY_PAY, monthly_pay(staging), _month())
 
 
 def merge_pay(warehouse: Warehouse, staging: DataFrame) -> DataFrame:
     """Merge further lines into `MONTHLY_PAY`. Only a later arrival replaces a stored salary.
 
-    The rows that were written are logged in `RESTATEMENTS` with their `old_salary`, and returned.
+    Only the months of these lines are read and written. The rows that changed are logged in
+    `RESTATEMENTS` with their `old_salary`, and returned.
     """
     arrived = monthly_pay(staging)
+    months = [month for (month,) in staging.select(_month()).distinct().collect()]
     with warehouse.transaction() as transaction:
-        stored = transaction.read(MONTHLY_PAY, arrived.schema).withColumnsRenamed(
+        stored = transaction.read(MONTHLY_PAY, arrived.schema, months).withColumnsRenamed(
             {"source": "old_source", "salary": "old_salary"}
         )
         newer = F.col("old_source").isNull() | (F.col("source") > F.col("old_source"))
         restated = arrived.join(stored, _PAY_KEY, "left").where(newer).drop("old_source")
         logged = transaction.append(RESTATEMENTS, restated)
-        transaction.upsert(MONTHLY_PAY, logged.drop("old_salary"), _PAY_KEY)
+        before = transaction.read(MONTHLY_PAY, arrived.schema, months)
+        merged = superseded(before, logged.drop("old_salary"), _PAY_KEY)
+        transaction.write_buckets(MONTHLY_PAY, merged, _month(), replacing=months)
     return logged
 
 

@@ -9,11 +9,24 @@ from pyspark.sql import functions as F
 ID_CEILING = 2**62
 
 
-def absent_rows(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key is not stored yet. Appending them a second time adds nothing."""
+def absent_rows(
+    rows: DataFrame, stored: DataFrame, key: Sequence[str], unique: bool = False
+) -> DataFrame:
+    """One row for each key that is not stored yet. Appending them a second time adds nothing.
+
+    Of several rows with one key the least is taken, unless the caller vouches that they are `unique`.
+    """
+    if not unique:
+        rows = rows.groupBy(*key).agg(F.min(F.struct(*rows.columns)).alias("_row")).select("_row.*")
     return rows.join(stored.select(*key).distinct(), list(key), "left_anti")
 
 
+def superseded(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored table with `rows` in place of all its rows with an equal key."""
+    others = stored.join(rows.select(*key).distinct(), list(key), "left_anti")
+    return others.select(*stored.columns).unionByName(rows).to(stored.schema.toNullable())
+
+
 def with_new_ids(rows: DataFrame, used: DataFrame) -> DataFrame:
     """Add a unique `id` above every `id` in `used`.
 

@@ -115,6 +115,6 @@ def payrolls(staging: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFram
 
 
 def catalogue(lines: DataFrame) -> DataFrame:
-    """The lines boiled down to what the lists of the organisation need, so one scan serves all."""
-    described = ["branch_id", "direccion", "departamento", "posicion", "post"]
+    """The lines boiled down to what the small tables need, so that one scan serves them all."""
+    described = ["branch_id", "direccion", "departamento", "posicion", "post", "estatus", "fecha"]
     return lines.groupBy(*described).agg(F.min("sueldo_nominal").alias("sueldo_nominal"))

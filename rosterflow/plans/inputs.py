@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterflow.plans.careers import payroll_facts
 from rosterflow.plans.dimensions import place_lines
-from rosterflow.plans.model import HISTORY, POST, Model
+from rosterflow.plans.model import DETAIL, HISTORY, POST, Model
 from rosterflow.plans.screening import kept_lines
 from rosterflow.sources.tables import read_table
 
@@ -17,8 +17,13 @@ STORED_TABLES = {
     POST: "stored_posts",
     "employee": "stored_employees",
     HISTORY: "stored_history",
+    "payroll": "stored_payrolls",
+    DETAIL: "stored_payments",
 }
 
+# The tables that say who holds which post, as opposed to what was paid.
+STAFF_TABLES = tuple(table for table in STORED_TABLES if table not in ("payroll", DETAIL))
+
 
 def read_kept(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's roster lines that pass screening."""
@@ -41,7 +46,7 @@ def read_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_stored(spark: SparkSession, folder: str, *tables: str) -> Model:
-    """The named tables of the model exported to the folder, by default all."""
+    """The named tables of the model exported to the folder, by default `STAFF_TABLES`."""
     return {
-        table: read_table(spark, folder, STORED_TABLES[table]) for table in tables or STORED_TABLES
+        table: read_table(spark, folder, STORED_TABLES[table]) for table in tables or STAFF_TABLES
     }

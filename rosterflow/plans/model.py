@@ -61,10 +61,9 @@ MODEL_TABLES = {
         ("employee_id", "start_date"),
         {"employee_id": "employee", "department_position_id": POST},
     ),
-    "payroll": ModelTable("id bigint, payroll_date date, description string", ("payroll_date",)),
+    "payroll": ModelTable(SCHEMAS["stored_payrolls"], ("payroll_date",)),
     DETAIL: ModelTable(
-        "payroll_id bigint, employee_id bigint, employee_position_history_id bigint, "
-        "salary decimal(18,2), deductions decimal(18,2)",
+        SCHEMAS["stored_payments"],
         ("payroll_id", "employee_id"),
         {"payroll_id": "payroll", "employee_id": "employee", HISTORY_LINK: HISTORY},
     ),

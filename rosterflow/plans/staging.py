@@ -10,7 +10,7 @@ from rosterflow.functions.text import nullify
 from rosterflow.operators.snapshots import latest_rows
 from rosterflow.plans.backfill import backfill
 from rosterflow.profile import DEFAULT_PROFILE, ROSTER_FIELDS, Profile
-from rosterflow.sources.tables import ORIGIN
+from rosterflow.sources.tables import ORIGIN, arrival_of
 
 STAGING_COLUMNS = (*ORIGIN, *ROSTER_FIELDS[:-1], "fecha", "fecha_contratacion")
 
@@ -36,7 +36,8 @@ def stage(kept: DataFrame, master: DataFrame, profile: Profile = DEFAULT_PROFILE
         "sueldo_nominal": to_amount(F.col("sueldo_nominal")),
         "fecha": file_period(F.col("source_file"), profile),
     }
-    return backfill(kept.withColumns(typed), master, profile).select(*STAGING_COLUMNS)
+    filled = backfill(kept.withColumns(typed), master, profile)
+    return filled.select(*STAGING_COLUMNS, *arrival_of(kept))
 
 
 def distinct_lines(staging: DataFrame, *columns: Column | str) -> DataFrame:

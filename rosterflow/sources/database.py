@@ -1,16 +1,26 @@
 """Tables in a relational database, over JDBC."""
 
+import math
+import uuid
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack, closing
 from dataclasses import dataclass, field
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 URL_SETTING = "spark.rosterflow.jdbc.url"
+CONNECTIONS_SETTING = "spark.rosterflow.jdbc.connections"
 OPTION_PREFIX = "spark.rosterflow.jdbc.option."
 
 _ROWS_PER_TRIP = "1000"
 _WRITE_ATTEMPTS = 3
 
+# Fewer rows than these are not worth a connection, and more are too much for one task.
+_SMALLEST_SLICE = 1000
+_LARGEST_SLICE = 5_000_000
+
 
 @dataclass(frozen=True)
 class Database:
@@ -19,7 +29,7 @@ class Database:
     Attributes:
         url: The JDBC address.
         options: Further options of Spark's JDBC source, such as `user` and `password`.
-        connections: How many tasks may write at the same time.
+        connections: How many tasks may write at the same time, and share a read at the least.
     """
 
     url: str = field(repr=False)
@@ -37,12 +47,15 @@ class Database:
             for key, value in spark.conf.getAll.items()
             if key.startswith(OPTION_PREFIX)
         }
-        return cls(url, options)
+        return cls(url, options, int(spark.conf.get(CONNECTIONS_SETTING, str(cls.connections))))
 
     def quote(self, spark: SparkSession, column: str) -> str:
         """A column name as this database's SQL must spell it to keep its case."""
-        dialects = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects
-        return dialects.get(self.url).quoteIdentifier(column)
+        return self._dialect(spark).quoteIdentifier(column)
+
+    def slice_count(self, rows: int) -> int:
+        """Over how many tasks to spread the reading of so many rows."""
+        return max(min(self.connections, rows // _SMALLEST_SLICE), math.ceil(rows / _LARGEST_SLICE), 1)
 
     def read(self, spark: SparkSession, table: str, slices: Sequence[str] = ()) -> DataFrame:
         """Read a table, with one task for each SQL condition in `slices`.
@@ -53,9 +66,38 @@ class Database:
         predicates = list(slices) or None
         return spark.read.jdbc(self.url, table, predicates=predicates, properties=properties)
 
+    def read_by_range(self, spark: SparkSession, table: str, column: str) -> DataFrame:
+        """Read a table in slices of about equal size, by the values of a non-null id column.
+
+        Ids may have gaps of any width, so the database is asked to count, and a range that holds
+        too many rows is halved.
+        """
+        key = self._columns(spark, table)[column]
+
+        def extent(condition: str) -> list[int]:
+            found = self._select(spark, table, [f"MIN({key})", f"MAX({key})", "COUNT(*)"], condition)
+            return [int(value or 0) for value in found]
+
+        pending, slices = [extent("1 = 1")], []
+        share = 1.5 * pending[0][2] / self.slice_count(pending[0][2])
+        while pending:
+            low, high, rows = pending.pop()
+            if rows > share and low < high:
+                middle = (low + high) // 2
+                halves = ((low, middle), (middle + 1, high))
+                pending += [extent(f"{key} BETWEEN {first} AND {last}") for first, last in halves]
+            else:
+                slices.append(f"{key} BETWEEN {low} AND {high}")
+        return self.read(spark, table, slices)
+
     def count(self, spark: SparkSession, table: str) -> int:
         """Have the database count a table's rows."""
-        return int(self.read(spark, f"(SELECT COUNT(*) AS n FROM {table}) counted").first()[0])
+        return int(self._select(spark, table, ["COUNT(*)"])[0])
+
+    def total(self, spark: SparkSession, table: str, column: str) -> Decimal:
+        """Have the database add up a column of money; 0 if there are no rows."""
+        amount = f"CAST({self._columns(spark, table)[column]} AS DECIMAL(28, 2))"
+        return self._select(spark, table, [f"CAST(SUM({amount}) AS DECIMAL(28, 2))"])[0] or Decimal()
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Create or replace a table.
@@ -64,14 +106,70 @@ class Database:
         again and doubles its rows. The table is therefore counted, and rewritten if it is off.
         """
         expected = rows.count()
-        properties = {
-            "batchsize": _ROWS_PER_TRIP,
-            "numPartitions": str(self.connections),
-            **self.options,
-        }
         for _ in range(_WRITE_ATTEMPTS):
-            rows.write.jdbc(self.url, table, mode="overwrite", properties=properties)
+            self._write(table, rows, "overwrite")
             found = self.count(rows.sparkSession, table)
             if found == expected:
                 return
         raise RuntimeError(f"Table {table} holds {found} rows instead of {expected}")
+
+    def create(self, table: str, rows: DataFrame, primary_key: Sequence[str]) -> None:
+        """Create a new table. Its key makes a repeated task fail instead of doubling rows."""
+        spark = rows.sparkSession
+        required = {column: F.coalesce(column, F.lit(0)) for column in primary_key}
+        self._write(table, rows.withColumns(required).limit(0), "error")
+        key = ", ".join(self.quote(spark, column) for column in primary_key)
+        self.execute(spark, f"ALTER TABLE {table} ADD PRIMARY KEY ({key})")
+        self._write(table, rows, "append")
+
+    def insert_together(self, tables: Mapping[str, DataFrame]) -> None:
+        """Add rows to existing tables, in the given order and all or none.
+
+        Tasks cannot share a transaction. They fill a new table beside each target, and the database
+        then moves all rows in one transaction of its own.
+        """
+        with ExitStack() as cleanup:
+            inserts = []
+            for table, rows in tables.items():
+                spark, holding = rows.sparkSession, f"{table}_{uuid.uuid4().hex[:8]}"
+                self._write(holding, rows.limit(0), "error")
+                cleanup.callback(self.execute, spark, f"DROP TABLE {holding}")
+                self.replace(holding, rows)
+                targets = ", ".join(map(self._columns(spark, table).__getitem__, rows.columns))
+                sources = ", ".join(self.quote(spark, column) for column in rows.columns)
+                inserts.append(f"INSERT INTO {table} ({targets}) SELECT {sources} FROM {holding}")
+            if inserts:
+                self.execute(spark, *inserts)
+
+    def execute(self, spark: SparkSession, *statements: str) -> None:
+        """Run SQL statements in one transaction."""
+        settings = spark._jvm.PythonUtils.toScalaMap(dict(self.options))
+        jdbc = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+        connect = self._dialect(spark).createConnectionFactory(jdbc.JDBCOptions(self.url, "-", settings))
+        with closing(connect.apply(-1)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                with closing(connection.createStatement()) as runner:
+                    for statement in statements:
+                        runner.executeUpdate(statement)
+            except BaseException:
+                connection.rollback()
+                raise
+            connection.commit()
+
+    def _dialect(self, spark: SparkSession):
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+
+    def _columns(self, spark: SparkSession, table: str) -> dict[str, str]:
+        """How SQL must spell each of a table's columns, by its name in lower case."""
+        return {name.lower(): self.quote(spark, name) for name in self.read(spark, table).columns}
+
+    def _select(
+        self, spark: SparkSession, table: str, aggregates: Sequence[str], condition: str = "1 = 1"
+    ) -> Row:
+        named = ", ".join(f"{aggregate} AS a{number}" for number, aggregate in enumerate(aggregates))
+        return self.read(spark, f"(SELECT {named} FROM {table} WHERE {condition}) figures").first()
+
+    def _write(self, table: str, rows: DataFrame, mode: str) -> None:
+        limits = {"batchsize": _ROWS_PER_TRIP, "numPartitions": str(self.connections)}
+        rows.write.jdbc(self.url, table, mode, limits | dict(self.options))

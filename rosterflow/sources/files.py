@@ -37,10 +37,6 @@ class Folder:
         """A regular expression for the whole names that Spark's `pathGlobFilter` accepts."""
         return rf"(?s)\A(?:{self._hadoop.fs.GlobPattern.compile(pattern).pattern()})\z"
 
-    def size(self, name: str) -> int:
-        """The length of a file in bytes."""
-        return self._files.getFileStatus(self._child(name)).getLen()
-
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._child(name))
@@ -66,12 +62,21 @@ class Folder:
         if self._files.exists(final) or not self._files.rename(self._child(name), final):
             raise FileExistsError(f"{destination.path}/{name}")
 
-    def make_temporary(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
+    def _child(self, name: str):
+        return self._path_type(f"{self.path}/{name}")
+
+
+class TemporaryFolder(Folder):
+    """A new folder with a random name, which is removed when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
         if self._files.exists(self._folder):
             raise FileExistsError(self.path)
         self._files.mkdirs(self._folder)
         self._files.deleteOnExit(self._folder)
 
-    def _child(self, name: str):
-        return self._path_type(f"{self.path}/{name}")
+    def remove(self) -> None:
+        """Remove the folder now, with all that was written into it."""
+        self._files.delete(self._folder, True)
+        self._files.cancelDeleteOnExit(self._folder)

@@ -1,24 +1,32 @@
 """A folder of XLSX workbooks as a table of text cells.
 
-A workbook cannot be split, so the work is spread by file.
+A workbook cannot be split, so the work is spread by file. Spark's own file scan would list the
+folder on the application's host and omit zero-byte and hidden files. Executors therefore list and
+open the files themselves, through Arrow's file systems.
 """
 
+from collections.abc import Iterator
+
 import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.streaming import DataStreamReader
 
+from rosterflow.session import shuffle_partitions
 from rosterflow.sources import xlsx
 from rosterflow.sources.files import ANY_FILE_AGE, Folder
-from rosterflow.sources.tables import ORIGIN, estimated_bytes
+from rosterflow.sources.tables import ARRIVAL, ORIGIN, estimated_bytes
 
 # The decoder travels with its tasks, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(xlsx)
 
 _BYTES_PER_TASK = 16 * 2**20
 _MAX_TASKS = 2**31 - 1
+_NAMES_PER_BATCH = 10_000
+
+_LISTING = pa.schema([*xlsx.FILE_SCHEMA, pa.field("wanted", pa.bool_())])
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FILE_OPTIONS = {
@@ -30,78 +38,95 @@ _FILE_OPTIONS = {
 }
 
 
-def _load(reader: DataFrameReader | DataStreamReader, folder: str, pattern: str) -> DataFrame:
-    files = reader.load(folder, "binaryFile", _FILE_SCHEMA, pathGlobFilter=pattern, **_FILE_OPTIONS)
-    name, parent = F.substring_index("path", "/", -1), Folder(files.sparkSession, folder).path
-    return files.where(F.col("path") == F.concat(F.lit(f"{parent}/"), name)).select(
-        name.alias("source_file"), F.col("length").alias("size_bytes"), "content"
-    )
+def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """Name, size and time of every file, and whether it is `wanted` by the pattern.
 
+    No file is opened. A subfolder is one unwanted entry of no bytes, so that reports show that it
+    was passed over.
+    """
+    inbox = Folder(spark, folder)
+    address = inbox.arrow_uri
 
-def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """Name, size and content of the files that match. Spark passes over those of zero bytes."""
-    return _load(spark.read, folder, pattern)
+    def entries(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, path = FileSystem.from_uri(address)
+        found = files.get_file_info(FileSelector(path))
+        for start in range(0, len(found), _NAMES_PER_BATCH):
+            some = found[start : start + _NAMES_PER_BATCH]
+            rows = [(entry.base_name, entry.size or 0, entry.mtime, entry.is_file) for entry in some]
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_LISTING)))
 
+    listing = spark.range(1, numPartitions=1).mapInArrow(entries, from_arrow_schema(_LISTING))
+    matching = F.col("source_file").rlike(inbox.glob_as_regex(pattern))
+    return listing.withColumn("wanted", F.col("wanted") & matching)
 
-def watch_files(spark: SparkSession, folder: str, pattern: str, files_per_batch: int) -> DataFrame:
-    """`read_files` as a stream. Files must be moved into the folder whole."""
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-    return _load(reader, folder, pattern)
 
+def decode_folder(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The `file_rows` of all files and the `readable_rows` of those that match, from one listing."""
+    address, decode_files = Folder(spark, folder).arrow_uri, xlsx.decode_files
 
-def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """Name and size of every file, and whether it is `wanted` by the pattern. No file is opened.
+    def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        files, path = FileSystem.from_uri(address)
+        for batch in batches:
+            for file in batch.to_pylist():
+                if file["wanted"]:
+                    with files.open_input_stream(f"{path}/{file['source_file']}", None) as stream:
+                        file = file | {"content": stream.read()}
+                yield file
+
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    dealt = list_files(spark, folder, pattern).repartition(tasks, "source_file")
+    schema = from_arrow_schema(xlsx.DECODED_SCHEMA)
+    return dealt.mapInArrow(lambda batches: decode_files(opened(batches)), schema)
 
-    Spark's own scan omits zero-byte and hidden files, so the names come from the file system. A
-    subfolder is listed as one entry of no bytes, so that reports show that it was passed over.
+
+def watch_files(spark: SparkSession, folder: str, pattern: str, files_per_batch: int) -> DataFrame:
+    """A stream of the files that match, which must be moved into the folder whole.
+
+    Spark passes over those of zero bytes.
     """
-    inbox = Folder(spark, folder)
-    names = inbox.names()
-    hidden_sizes = [inbox.size(name) if _is_hidden(name) else 0 for name in names]
-    listing = pa.table(
-        [names, hidden_sizes],
-        schema=pa.schema({"source_file": pa.string(), "hidden_size": pa.int64()}),
-    )
-    return (
-        spark.createDataFrame(listing)
-        .join(read_files(spark, folder), "source_file", "left")
-        .select(
-            "source_file",
-            F.coalesce("size_bytes", "hidden_size").alias("size_bytes"),
-            F.col("source_file").rlike(inbox.glob_as_regex(pattern)).alias("wanted"),
-        )
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+    files = reader.load(folder, "binaryFile", _FILE_SCHEMA, pathGlobFilter=pattern, **_FILE_OPTIONS)
+    name, parent = F.substring_index("path", "/", -1), Folder(spark, folder).path
+    return files.where(F.col("path") == F.concat(F.lit(f"{parent}/"), name)).select(
+        name.alias("source_file"), F.col("length").alias("size_bytes"), "content"
     )
 
 
-def _is_hidden(name: str) -> bool:
-    return name.startswith((".", "_")) or name.endswith("._COPYING_")
+def decode_workbooks(files: DataFrame) -> DataFrame:
+    """As `decode_folder`, for a table that has each `source_file` with its `content`."""
+    decode_files = xlsx.decode_files
 
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return decode_files(file for batch in batches for file in batch.to_pylist())
 
-def decode_workbooks(files: DataFrame) -> DataFrame:
-    """One row per sheet row of each readable file, and one with an `error` for each other file."""
-    # Left alone, the scan would start a task for every few dozen small files.
+    # Left alone, a file scan would start a task for every few dozen small files.
     slots = files.sparkSession.sparkContext.defaultParallelism
     tasks = min(max(slots, estimated_bytes(files) // _BYTES_PER_TASK), _MAX_TASKS)
-    contents = files.select("source_file", "content").coalesce(tasks)
-    return contents.mapInArrow(xlsx.decode_files, from_arrow_schema(xlsx.DECODED_SCHEMA))
+    return files.coalesce(tasks).mapInArrow(decode, from_arrow_schema(xlsx.DECODED_SCHEMA))
 
 
 def readable_rows(decoded: DataFrame) -> DataFrame:
-    """The sheet rows among the output of `decode_workbooks`."""
-    return decoded.where(F.col("error").isNull()).select(*ORIGIN, "cells")
+    """The decoded sheet rows, each with the time at which its file arrived."""
+    return decoded.where(F.col("source_row").isNotNull()).select(*ORIGIN, "cells", ARRIVAL)
+
+
+def file_rows(decoded: DataFrame) -> DataFrame:
+    """One row per file: its `size_bytes`, whether it was `opened`, and the `error` if that failed."""
+    files = decoded.where(F.col("source_row").isNull())
+    return files.select("source_file", "size_bytes", "opened", "error")
 
 
 def unreadable_files(decoded: DataFrame) -> DataFrame:
-    """The files that `decode_workbooks` gave up on, with the reason."""
+    """The files that the decoder gave up on, with the reason."""
     return decoded.where(F.col("error").isNotNull()).select("source_file", "error")
 
 
 def zero_byte_files(listing: DataFrame) -> DataFrame:
-    """The wanted files of `list_files` that never reach the decoder, as in `unreadable_files`."""
+    """The wanted files of `list_files` that a stream never delivers, as in `unreadable_files`."""
     empty = listing.where(F.col("wanted") & (F.col("size_bytes") == 0))
-    return empty.select("source_file", F.lit("the file has no bytes").alias("error"))
+    return empty.select("source_file", F.lit(xlsx.NO_BYTES).alias("error"))
 
 
 def scan_workbooks(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """The first sheet of each readable workbook that matches, as rows of text cells."""
-    return readable_rows(decode_workbooks(read_files(spark, folder, pattern)))
+    return readable_rows(decode_folder(spark, folder, pattern)).drop(ARRIVAL)

@@ -1,17 +1,20 @@
 """Intermediate results on shared storage, where the loss of an executor cannot reach them."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterflow.sources.files import Folder
+from rosterflow.sources.files import TemporaryFolder
 from rosterflow.sources.warehouse import Warehouse
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_root(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a single machine may do without."""
@@ -19,19 +22,29 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root is not None:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rosterflow-"))
+    own = TemporaryFolder(spark, Path(tempfile.gettempdir()).as_uri(), "rosterflow")
+    context.setCheckpointDir(own.path)
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new, empty shared folder that lasts until the application ends."""
-    folder = Folder(spark, f"{_shared_root(spark)}/{label}-{uuid.uuid4().hex}")
-    folder.make_temporary()
+    """Make a new, empty shared folder that lasts as long as the `scratch_scope` or application."""
+    folder = TemporaryFolder(spark, _shared_root(spark), label)
+    if (scope := _scope.get()) is not None:
+        scope.callback(folder.remove)
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders made within the block when it ends. Nothing may read them later."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
     """An empty warehouse for trying out a job without touching the real one."""
     return Warehouse(spark, scratch_folder(spark, "warehouse"))

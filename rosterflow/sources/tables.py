@@ -1,12 +1,16 @@
 """The input tables and their schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from rosterflow.profile import ROSTER_FIELDS
 
 # Where a line stood. Rows that agree in both columns are copies of one line.
 ORIGIN = ("source_file", "source_row")
 
+# When a line's file arrived. Steps that do not need it pass it on if their input has it.
+ARRIVAL = "received_at"
+
 _ORIGIN = "source_file string, source_row bigint"
 
 SCHEMAS = {
@@ -34,7 +38,18 @@ SCHEMAS = {
         "id bigint, employee_id bigint, department_position_id bigint, "
         "start_date date, end_date date, salary decimal(18,2)"
     ),
+    "stored_payrolls": "id bigint, payroll_date date, description string",
+    "stored_payments": (
+        "payroll_id bigint, employee_id bigint, employee_position_history_id bigint, "
+        "salary decimal(18,2), deductions decimal(18,2)"
+    ),
 }
+SCHEMAS["retyped_lines"] = SCHEMAS["staging_lines"]
+
+
+def arrival_of(rows: DataFrame) -> list[str]:
+    """The column `ARRIVAL` if the rows have it."""
+    return [ARRIVAL] if ARRIVAL in rows.columns else []
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -52,6 +67,6 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows, in a form that lets the optimizer drop the joins against it."""
     return spark.createDataFrame([], schema).where("false")

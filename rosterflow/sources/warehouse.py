@@ -8,18 +8,16 @@ that started from the same version fails when it commits.
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
-from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rosterflow.sources.files import Folder
 from rosterflow.sources.tables import empty_table
 
-# Every pending upsert costs readers an anti-join; at this many the table is written anew.
-MAX_PENDING_UPSERTS = 4
+_BUCKET = "_bucket"
 
 
 class Snapshot:
@@ -28,12 +26,14 @@ class Snapshot:
     Attributes:
         version: The number of commits so far.
         batches: The last micro-batch that each stream has committed.
+        settings: Choices that must stay as they were first made.
     """
 
     def __init__(self, spark: SparkSession, root: str, version: int, commit: dict) -> None:
         self.spark = spark
         self.version = version
         self.batches: dict[str, int] = commit["batches"]
+        self.settings: dict[str, int] = commit["settings"]
         self._tables: dict[str, dict] = commit["tables"]
         self._root = root
 
@@ -42,33 +42,39 @@ class Snapshot:
         """The names of the tables that have been written."""
         return sorted(self._tables)
 
-    def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
-        """A table's rows. With a `schema`, a table that was never written reads as empty."""
+    def read(
+        self,
+        table: str,
+        schema: StructType | str | None = None,
+        buckets: Collection[int] | None = None,
+    ) -> DataFrame:
+        """A table's rows, or those in some `buckets` of one that is written by bucket.
+
+        With a `schema`, a table that was never written reads as empty.
+        """
         if table not in self._tables:
             if schema is None:
                 raise LookupError(f"No table {table} in {self._root}")
             return empty_table(self.spark, schema)
-        base, *changes = self._tables[table]["parts"]
-        rows = self._scan(table, [base])
-        for key, parts in groupby(changes, lambda part: part["replaces"]):
-            if not key:
-                rows = rows.unionByName(self._scan(table, list(parts)))
-                continue
-            for part in parts:
-                newer = self._scan(table, [part])
-                rows = newer.unionByName(rows.join(newer, key, "left_anti"))
-        return rows
+        folders = self._tables[table]["folders"]
+        return self._scan(table, folders if buckets is None else _of_buckets(folders, buckets))
 
     def folders(self) -> set[str]:
         """The subfolders that hold this version's rows."""
-        return {part["folder"] for table in self._tables.values() for part in table["parts"]}
+        return {folder for table in self._tables.values() for folder in table["folders"]}
 
-    def _scan(self, table: str, parts: list[dict]) -> DataFrame:
+    def _scan(self, table: str, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(self._tables[table]["schema"])
-        paths = [f"{self._root}/{part['folder']}" for part in parts]
-        rows = self.spark.read.schema(schema).parquet(*paths)
+        if not folders:
+            return empty_table(self.spark, schema)
+        rows = self.spark.read.schema(schema).parquet(*(f"{self._root}/{f}" for f in folders))
         # A scan puts partition columns last.
-        return rows.select(*schema.names) if self._tables[table]["partition_by"] else rows
+        return rows if rows.columns == schema.names else rows.select(*schema.names)
+
+
+def _of_buckets(folders: list[str], buckets: Collection[int]) -> list[str]:
+    names = {f"{_BUCKET}={bucket}" for bucket in buckets}
+    return [folder for folder in folders if folder.rpartition("/")[2] in names]
 
 
 class Transaction(Snapshot):
@@ -76,47 +82,42 @@ class Transaction(Snapshot):
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make the rows the table's whole content, and return them as written."""
-        part = self._write(table, rows, partition_by=partition_by)
-        self._tables[table] = {
-            "schema": rows.schema.toNullable().jsonValue(),
-            "partition_by": list(partition_by),
-            "parts": [part],
-        }
+        folder = self._write(table, rows, partition_by)
+        self._tables[table] = {"schema": rows.schema.toNullable().jsonValue(), "folders": [folder]}
         return self.read(table)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add the rows to the table, creating it if need be, and return them as written."""
-        return self.upsert(table, rows, key=())
-
-    def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Put the rows in place of all stored rows with an equal key, and return them as written.
-
-        Only these rows are written, until enough upserts have gathered to repay a rewrite.
-        """
+        """Add the rows to a table without partitions, or create it. Returns them as written."""
         if table not in self._tables:
             return self.replace(table, rows)
         stored = self._tables[table]
-        part = self._write(table, rows.to(StructType.fromJson(stored["schema"])), replaces=key)
-        stored["parts"].append(part)
-        if sum(bool(part["replaces"]) for part in stored["parts"]) >= MAX_PENDING_UPSERTS:
-            self.replace(table, self.read(table), stored["partition_by"])
-        return self._scan(table, [part])
+        folder = self._write(table, rows.to(StructType.fromJson(stored["schema"])))
+        stored["folders"].append(folder)
+        return self._scan(table, [folder])
+
+    def write_buckets(
+        self, table: str, rows: DataFrame, bucket: Column, replacing: Collection[int] = ()
+    ) -> None:
+        """Add the rows with a subfolder per `bucket`, in place of all in the buckets `replacing`."""
+        new = {"schema": rows.schema.toNullable().jsonValue(), "folders": []}
+        stored = self._tables.setdefault(table, new)
+        folder = self._write(table, rows.withColumn(_BUCKET, bucket), [_BUCKET])
+        names = Folder(self.spark, f"{self._root}/{folder}").names()
+        written = {f"{folder}/{name}" for name in names if name.startswith(_BUCKET)}
+        replaced = _of_buckets(stored["folders"], replacing)
+        stored["folders"] = sorted(written.union(stored["folders"]).difference(replaced))
 
     def forget(self, *tables: str) -> None:
         """Leave the tables out of this version. Earlier versions keep them."""
         for table in tables:
             self._tables.pop(table, None)
 
-    def _write(
-        self,
-        table: str,
-        rows: DataFrame,
-        replaces: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
-    ) -> dict:
+    def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         folder = f"{table}/{self.version + 1}-{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self._root}/{folder}")
-        return {"folder": folder, "replaces": list(replaces)}
+        # Otherwise every task would leave a small file in every partition. Large ones are split.
+        gathered = rows.hint("rebalance", *partition_by) if partition_by else rows
+        gathered.write.partitionBy(*partition_by).parquet(f"{self._root}/{folder}")
+        return folder
 
 
 class Warehouse:
@@ -153,12 +154,13 @@ class Warehouse:
             if not table.startswith("_")
             for part in Folder(self.spark, f"{self.root}/{table}").names()
         }
-        return sorted(f"{self.root}/{folder}" for folder in written - self.snapshot().folders())
+        used = {folder.partition(f"/{_BUCKET}=")[0] for folder in self.snapshot().folders()}
+        return sorted(f"{self.root}/{folder}" for folder in written - used)
 
     def _commit(self, version: int | None) -> tuple[int, dict]:
         if version is None:
             commits = (name for name in self._commits.names() if name.endswith(".json"))
             version = max((int(name.removesuffix(".json")) for name in commits), default=0)
         if version == 0:
-            return 0, {"tables": {}, "batches": {}}
+            return 0, {"tables": {}, "batches": {}, "settings": {}}
         return version, json.loads(self._commits.read_text(f"{version}.json"))

@@ -1,0 +1,48 @@
+"""Tables that a stream changes a few keys at a time.
+
+Rows lie in folders by a hash of their key. A batch reads and writes only the folders of the keys
+that it holds, so it costs as much as those, however large the rest of the table is.
+"""
+
+from collections.abc import Collection, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from rosterflow.operators.keys import superseded
+from rosterflow.session import shuffle_partitions
+from rosterflow.sources.warehouse import Transaction
+
+# The number of buckets in a new warehouse, by default that of the shuffle partitions. It should
+# leave the largest table a few hundred megabytes per bucket, and cannot be changed later.
+BUCKETS_SETTING = "spark.rosterflow.buckets"
+
+
+class Buckets:
+    """Access by bucket to the tables that are spread by one key."""
+
+    def __init__(self, transaction: Transaction, key: Sequence[str]) -> None:
+        spark = transaction.spark
+        wanted = int(spark.conf.get(BUCKETS_SETTING, None) or shuffle_partitions(spark))
+        count = transaction.settings.setdefault(BUCKETS_SETTING, wanted)
+        self._transaction = transaction
+        self._bucket: Column = F.pmod(F.xxhash64(*key), F.lit(count))
+
+    def touched_by(self, rows: DataFrame) -> list[int]:
+        """The buckets of the rows' keys."""
+        return [bucket for (bucket,) in rows.select(self._bucket).distinct().collect()]
+
+    def read(self, table: str, schema: StructType | str, buckets: Collection[int]) -> DataFrame:
+        """The rows in some buckets of a table; none if it does not exist yet."""
+        return self._transaction.read(table, schema, buckets)
+
+    def write(self, table: str, rows: DataFrame, replacing: Collection[int] = ()) -> None:
+        """Add the rows to their buckets, after emptying those named in `replacing`."""
+        self._transaction.write_buckets(table, rows, self._bucket, replacing)
+
+    def upsert(
+        self, table: str, rows: DataFrame, key: Sequence[str], buckets: Collection[int]
+    ) -> None:
+        """Put rows that all lie in `buckets` in place of the stored ones with an equal `key`."""
+        self.write(table, superseded(self.read(table, rows.schema, buckets), rows, key), buckets)

@@ -10,11 +10,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from rosterflow.functions.dates import utc_date
 from rosterflow.functions.numbers import total
 from rosterflow.functions.periods import GRACE_DAYS, delay_days
-from rosterflow.session import together
 from rosterflow.sources.scratch import cached
 from rosterflow.sources.tables import ORIGIN
 from rosterflow.sources.warehouse import Transaction, Warehouse
-from rosterflow.streaming.redelivery import SEEN_SCHEMA, seen_lines, unseen_lines
+from rosterflow.streaming.buckets import Buckets
+from rosterflow.streaming.redelivery import first_deliveries
 from rosterflow.streaming.sink import commit_batches
 
 PERIOD_TOTALS = "period_totals"
@@ -46,14 +46,11 @@ def track_period_totals(warehouse: Warehouse, staging: DataFrame) -> DataStreamW
     """Keep `PERIOD_TOTALS` current, counting each line once however often it is delivered."""
 
     def write(transaction: Transaction, batch: DataFrame) -> None:
-        with cached(unseen_lines(batch, transaction.read(TOTALLED_LINES, SEEN_SCHEMA))) as lines:
-            added = period_totals(lines)
-            totals = _added_up(transaction.read(PERIOD_TOTALS, added.schema).unionByName(added))
-            together(
-                warehouse.spark,
-                lambda: transaction.replace(PERIOD_TOTALS, totals),
-                lambda: transaction.append(TOTALLED_LINES, seen_lines(lines)),
-            )
+        with cached(batch), first_deliveries(transaction, TOTALLED_LINES, batch) as lines:
+            by_period, added = Buckets(transaction, ["fecha"]), period_totals(lines)
+            touched = by_period.touched_by(lines)
+            stored = by_period.read(PERIOD_TOTALS, added.schema, touched)
+            by_period.write(PERIOD_TOTALS, _added_up(stored.unionByName(added)), touched)
 
     needed = staging.select(*ORIGIN, "fecha", "sucursal", "sueldo_nominal", "received_at")
     return commit_batches(needed, warehouse, PERIOD_TOTALS, write)

@@ -1,5 +1,7 @@
 """Person records and post history over a stream of staging lines, in any order of arrival."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,7 +12,9 @@ from rosterflow.operators.snapshots import latest
 from rosterflow.plans import careers
 from rosterflow.plans.dimensions import place_lines
 from rosterflow.plans.staging import LINE_ORDER
+from rosterflow.sources.scratch import cached
 from rosterflow.sources.warehouse import Transaction, Warehouse
+from rosterflow.streaming.buckets import Buckets
 from rosterflow.streaming.sink import commit_batches
 
 PERSON_RECORDS = "person_records"
@@ -38,10 +42,12 @@ def person_records(staging: DataFrame) -> DataFrame:
 
 
 def track_people(warehouse: Warehouse, staging: DataFrame) -> DataStreamWriter:
-    """Keep `PERSON_RECORDS` current. A batch rewrites only the people whom it mentions."""
+    """Keep `PERSON_RECORDS` current. A batch rewrites only the buckets of its own people."""
 
     def write(transaction: Transaction, changed: DataFrame) -> None:
-        transaction.upsert(PERSON_RECORDS, changed, ["name"])
+        with cached(changed):
+            by_name = Buckets(transaction, ["name"])
+            by_name.upsert(PERSON_RECORDS, changed, ["name"], by_name.touched_by(changed))
 
     return commit_batches(person_records(staging), warehouse, PERSON_RECORDS, write, "update")
 
@@ -53,14 +59,19 @@ def track_post_history(
 
     A late month can split, shift or fuse intervals, so they are not patched. The evidence for each
     month is kept in `POST_MONTHS`, and the people in a batch get their whole history anew from it.
+    Both tables are read and written only in the buckets of those people.
     """
 
     def write(transaction: Transaction, batch: DataFrame) -> None:
         placed = place_lines(batch, branches).where(F.col("post").isNotNull())
-        arrived = transaction.append(POST_MONTHS, careers.post_months(placed))
-        concerned = arrived.select("name").distinct()
-        evidence = lookup(transaction.read(POST_MONTHS), concerned, ["name"], "left_semi")
-        history = careers.post_runs(careers.merge_post_months(evidence))
-        transaction.upsert(POST_HISTORY, history.select(*careers.HISTORY_COLUMNS), ["name"])
+        with cached(careers.post_months(placed)) as arrived:
+            by_name = Buckets(transaction, ["name"])
+            touched = by_name.touched_by(arrived)
+            evidence = partial(by_name.read, POST_MONTHS, arrived.schema, touched)
+            merged = careers.merge_post_months(evidence().unionByName(arrived))
+            by_name.write(POST_MONTHS, merged, touched)
+            concerned = lookup(evidence(), arrived.select("name").distinct(), ["name"], "left_semi")
+            history = careers.post_runs(concerned).select(*careers.HISTORY_COLUMNS)
+            by_name.upsert(POST_HISTORY, history, ["name"], touched)
 
     return commit_batches(staging, warehouse, POST_HISTORY, write)

@@ -4,10 +4,17 @@ Without a watermark, `dropDuplicates` would keep a state entry for every line fo
 copies of a line to one task. Here a table keeps one bit per line, 64 rows of a file to a word.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SEEN_SCHEMA = "source_file string, word bigint, bits bigint"
+from rosterflow.sources.scratch import cached
+from rosterflow.sources.warehouse import Transaction
+from rosterflow.streaming.buckets import Buckets
+
+_SEEN_SCHEMA = "source_file string, word bigint, bits bigint"
 
 
 def _word() -> Column:
@@ -18,18 +25,23 @@ def _bit() -> Column:
     return F.expr("shiftleft(1L, int(source_row & 63))")
 
 
-def seen_lines(lines: DataFrame) -> DataFrame:
-    """The rows to append to the table of seen lines."""
-    return lines.groupBy("source_file", _word()).agg(F.bit_or(_bit()).alias("bits"))
-
+@contextmanager
+def first_deliveries(transaction: Transaction, table: str, batch: DataFrame) -> Iterator[DataFrame]:
+    """One copy of each line whose origin is not in `table`, where the batch is then entered.
 
-def unseen_lines(lines: DataFrame, seen: DataFrame) -> DataFrame:
-    """One copy of each line whose origin is not in the table of seen lines."""
-    words = seen.groupBy("source_file", "word").agg(F.bit_or("bits").alias("bits"))
-    return (
-        lines.distinct()
+    Only the buckets of the batch's own files are read and written.
+    """
+    by_file = Buckets(transaction, ["source_file"])
+    touched = by_file.touched_by(batch)
+    seen = by_file.read(table, _SEEN_SCHEMA, touched)
+    unseen = (
+        batch.distinct()
         .select("*", _word())
-        .join(words, ["source_file", "word"], "left")
+        .join(seen, ["source_file", "word"], "left")
         .where(_bit().bitwiseAND(F.coalesce("bits", F.lit(0))) == 0)
-        .select(*lines.columns)
+        .select(*batch.columns)
     )
+    with cached(unseen) as lines:
+        yield lines
+    words = seen.union(batch.select("source_file", _word(), _bit())).groupBy("source_file", "word")
+    by_file.write(table, words.agg(F.bit_or("bits").alias("bits")), touched)

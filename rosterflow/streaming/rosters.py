@@ -9,17 +9,20 @@ from rosterflow.functions.periods import file_period
 from rosterflow.jobs.intake import QUARANTINED_FILES, ROSTER
 from rosterflow.operators.joins import lookup
 from rosterflow.operators.keys import absent_rows
-from rosterflow.plans.backfill import GENDER, LOOKUP_KEY, backfill, build_master
+from rosterflow.plans.backfill import GENDER, LOOKUP_KEY, backfill, build_master, with_lookup_key
 from rosterflow.plans.screening import extract_rosters, kept_lines
 from rosterflow.profile import DEFAULT_PROFILE, Profile
 from rosterflow.session import together
 from rosterflow.sources import inbox
 from rosterflow.sources.scratch import cached
-from rosterflow.sources.tables import ORIGIN
+from rosterflow.sources.tables import ARRIVAL, ORIGIN
 from rosterflow.sources.warehouse import Transaction, Warehouse
+from rosterflow.streaming.buckets import Buckets
+from rosterflow.streaming.redelivery import first_deliveries
 from rosterflow.streaming.sink import commit_batches
 
 GENDER_MASTER = "gender_master"
+FILLED_LINES = "filled_lines"
 LINE_GENDERS = "line_genders"
 LINE_GENDERS_SCHEMA = (
     "source_file string, source_row bigint, given_names string, surnames string, "
@@ -33,16 +36,22 @@ def watch_inbox(
     profile: Profile = DEFAULT_PROFILE,
     files_per_batch: int = 100_000,
 ) -> DataStreamWriter:
-    """Append each new workbook's pay lines to `ROSTER`, or its fault to `QUARANTINED_FILES`."""
-    spark = warehouse.spark
+    """Append each new workbook's pay lines to `ROSTER`, or its fault to `QUARANTINED_FILES`.
+
+    The stream never delivers a file of zero bytes. Those are looked for once after each start.
+    """
+    spark, just_started = warehouse.spark, True
 
     def write(transaction: Transaction, batch: DataFrame) -> None:
-        empty = inbox.zero_byte_files(inbox.list_files(spark, folder, profile.file_pattern))
-        known = transaction.read(QUARANTINED_FILES, empty.schema)
-        newly_empty = absent_rows(empty, known, ["source_file"])
+        nonlocal just_started
         with cached(inbox.decode_workbooks(batch)) as decoded:
-            lines = extract_rosters(inbox.readable_rows(decoded), profile)
-            faults = inbox.unreadable_files(decoded).unionByName(newly_empty)
+            lines = extract_rosters(inbox.readable_rows(decoded).drop(ARRIVAL), profile)
+            faults = inbox.unreadable_files(decoded)
+            if just_started:
+                empty = inbox.zero_byte_files(inbox.list_files(spark, folder, profile.file_pattern))
+                known = transaction.read(QUARANTINED_FILES, empty.schema)
+                faults = faults.unionByName(absent_rows(empty, known, ["source_file"], unique=True))
+                just_started = False
             together(
                 spark,
                 lambda: transaction.append(ROSTER, lines),
@@ -69,31 +78,44 @@ def track_genders(
     """Keep the backfilled gender of every pay line in `LINE_GENDERS`.
 
     A line is written at once with what `GENDER_MASTER` knows. When a more recent trusted entry
-    arrives, those of the person's earlier lines that it changes are written again.
+    arrives, those of the person's earlier lines that it changes are written again. Only the
+    buckets of such people are rewritten; other lines are just added to theirs.
     """
 
     def write(transaction: Transaction, batch: DataFrame) -> None:
-        offered = build_master(batch, [GENDER], profile)
-        stored = transaction.read(GENDER_MASTER, offered.schema).withColumnRenamed(GENDER, "stored")
-        newer = offered.join(stored, list(LOOKUP_KEY), "left").where(
-            F.col("stored").isNull() | (F.col(GENDER) > F.col("stored"))
-        )
-        news = transaction.upsert(GENDER_MASTER, newer.drop("stored"), LOOKUP_KEY)
-
-        arrived = backfill(batch, transaction.read(GENDER_MASTER), profile).select(
-            *ORIGIN, *LOOKUP_KEY, "genero", F.col("genero_origin").alias("origin")
-        )
-        written = transaction.read(LINE_GENDERS, LINE_GENDERS_SCHEMA)
-        transaction.upsert(LINE_GENDERS, _corrections(written, news).unionByName(arrived), ORIGIN)
+        with cached(batch), first_deliveries(transaction, FILLED_LINES, batch) as lines:
+            by_person = Buckets(transaction, LOOKUP_KEY)
+            with cached(build_master(lines, [GENDER], profile)) as offered:
+                _take_entries(by_person, offered)
+            people = by_person.touched_by(with_lookup_key(lines))
+            master = by_person.read(GENDER_MASTER, offered.schema, people)
+            arrived = backfill(lines, master, profile).select(
+                *ORIGIN, *LOOKUP_KEY, "genero", F.col("genero_origin").alias("origin")
+            )
+            by_person.write(LINE_GENDERS, arrived)
 
     return commit_batches(kept_lines(roster, profile), warehouse, LINE_GENDERS, write)
 
 
-def _corrections(written: DataFrame, news: DataFrame) -> DataFrame:
-    value = F.col(f"{GENDER}.value")
-    return (
-        lookup(written.where(F.col("origin") != "own"), news, LOOKUP_KEY, "inner")
-        .where(~value.eqNullSafe(F.col("genero")))
-        .withColumns({"genero": value, "origin": F.lit("master")})
-        .select(*written.columns)
-    )
+def _take_entries(by_person: Buckets, offered: DataFrame) -> None:
+    """Merge entries into the master, and correct the written lines of those whose value changes."""
+    touched = by_person.touched_by(offered)
+    if not touched:
+        return
+    stored = by_person.read(GENDER_MASTER, offered.schema, touched)
+    merged = stored.unionByName(offered).groupBy(*LOOKUP_KEY).agg(F.max(GENDER).alias(GENDER))
+    by_person.write(GENDER_MASTER, merged, touched)
+
+    new, old = F.col(GENDER), F.col("stored")
+    compared = offered.join(stored.withColumnRenamed(GENDER, "stored"), list(LOOKUP_KEY), "left")
+    changed = compared.where(old.isNull() | ((new > old) & (new["value"] != old["value"])))
+    with cached(changed.select(*LOOKUP_KEY, new["value"].alias("value"))) as news:
+        stale = by_person.touched_by(news)
+        written = by_person.read(LINE_GENDERS, LINE_GENDERS_SCHEMA, stale)
+        follows = F.col("value").isNotNull() & (F.col("origin") != "own")
+        corrections = {
+            "genero": F.when(follows, F.col("value")).otherwise(F.col("genero")),
+            "origin": F.when(follows, "master").otherwise(F.col("origin")),
+        }
+        corrected = lookup(written, news, LOOKUP_KEY).withColumns(corrections)
+        by_person.write(LINE_GENDERS, corrected.select(*written.columns), stale)

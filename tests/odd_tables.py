@@ -164,7 +164,19 @@ def _stored_model(chance: random.Random) -> dict[str, list[dict]]:
         )
         for _ in range(90)
     ]
+    payments = [
+        {
+            "payroll_id": payroll,
+            "employee_id": employee,
+            "employee_position_history_id": chance.choice([None, 999, *range(0, 180, 2)]),
+            "salary": Decimal(chance.choice([0, 7000, "123.45"])),
+            "deductions": Decimal(0),
+        }
+        for payroll, employee in chance.sample(list(product(range(0, 10, 2), range(0, 64, 2))), 90)
+    ]
     return {
+        "stored_payments": payments,
+        "stored_payrolls": numbered("payroll_date description", [(day, None) for day in days[1:5]]),
         "stored_divisions": numbered("name", [["CREDITO"], ["RETIRADA"]]),
         "stored_employee_types": numbered("description", [["FIJO"], [""]]),
         "stored_positions": numbered("name", [["AUXILIAR"], ["TÉCNICO"], [""]]),

@@ -33,6 +33,18 @@ def test_load_publish_export_and_query(spark, tmp_path, capsys):
     assert main(["export", warehouse, branches, tables]) is None
     assert main(["query", "employees_left_out", tables, "--output", report]) is None
     assert rows_of(spark.read.parquet(report), "name", "reason") == [("EVA DIAZ", "branch")]
+    assert main(["query", "apply_late_files", tables, "--output", f"{report}-pay"]) is None
+    assert spark.read.parquet(f"{report}-pay").count() == 7
+
+
+def test_the_report_says_why_nothing_was_loaded(spark, tmp_path, capsys):
+    # The damaged file is made up for the test.
+    inbox, warehouse = deliver(tmp_path / "inbox", {"MAYO": b"damaged"}), str(tmp_path / "warehouse")
+    (tmp_path / "branches.csv").write_text("id,name\n1,NORTE\n")
+    assert "no such run" in main(["report", warehouse])
+    assert "report command" in main(["load", inbox, str(tmp_path / "branches.csv"), warehouse])
+    assert main(["report", warehouse]) is None
+    assert "MAYO.xlsx|quarantined|0         |BadZipFile" in capsys.readouterr().out
 
 
 def test_watch_takes_in_what_has_arrived(spark, tmp_path):

@@ -1,10 +1,13 @@
 """Every query that SQL can state gives what its SQL gives."""
 
+from datetime import date
+
 import pytest
 
 from rosterflow.catalog import named_queries
 from rosterflow.definitions import defined_names, definition
-from tests.support import assert_same_table, run_sql
+from tests.odd_tables import odd_tables
+from tests.support import assert_same_table, run_sql, write_tables
 
 QUERIES = named_queries()
 DEFINED = sorted(QUERIES.keys() & defined_names())
@@ -43,6 +46,13 @@ def test_when_no_table_is_small_enough_to_broadcast(spark, odd, name):
     assert_same_table(QUERIES[name](spark, odd), run_sql(odd, definition(name)))
 
 
+def test_headcount_with_a_start_date_mistyped_by_centuries(spark, tmp_path):
+    tables, name = odd_tables(seed=7), "stored_monthly_headcount"
+    tables["stored_history"][0] |= {"employee_id": 0, "start_date": date(2204, 1, 31)}
+    folder = write_tables(tmp_path, **tables)
+    assert_same_table(QUERIES[name](spark, folder), run_sql(folder, definition(name)))
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_on_empty_tables(spark, empty, name):
     result = QUERIES[name](spark, empty)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterflow.definitions import definition
-from rosterflow.jobs import model, queries, register, restatement, staging, upkeep
+from rosterflow.jobs import duplicates, model, queries, register, restatement, staging, upkeep
 from rosterflow.jobs.recovery import LoadStopped
 from rosterflow.plans import careers
 from rosterflow.plans.dimensions import place_lines
@@ -95,6 +95,43 @@ def test_a_refresh_mends_what_a_load_left_stale(spark, odd, stored, inputs):
     ]
 
 
+def test_a_corrected_month_interrupts_an_interval_that_then_goes_on(spark):
+    warehouse, branches = scratch_warehouse(spark), frame(spark, "branches", BRANCHES)
+    months = frame(spark, "staging_lines", [line("ANA PEREZ", month) for month in (1, 2, 3, 4)])
+    model.load_model(warehouse, months, branches)
+    corrected = frame(spark, "staging_lines", [line("ANA PEREZ", 2, posicion="GERENTE")])
+    upkeep.refresh_model(warehouse, corrected, branches)
+    history = named_history(model.read_model(warehouse.snapshot()))
+    assert_rows(
+        history.select(F.month("start_date"), F.month("end_date"), "post.title"),
+        [(1, 2, "AUXILIAR"), (2, 3, "GERENTE"), (3, None, "AUXILIAR")],
+    )
+    assert_details_link_the_interval_in_force(contents(warehouse))
+
+
+def test_merged_employees_leave_no_loose_reference_and_lose_no_row(spark, odd):
+    warehouse = scratch_warehouse(spark)
+    model.adopt_model(warehouse, read_stored(spark, odd, *MODEL_TABLES))
+    before = contents(warehouse)
+    duplicates.merge_duplicate_employees(warehouse)
+    after = contents(warehouse)
+
+    removed = dict(after[duplicates.MERGED_IDS])
+    aside = {HISTORY: after[duplicates.SET_ASIDE_HISTORY], DETAIL: after[duplicates.SET_ASIDE_PAYMENTS]}
+    remaining = {row.id for row in after["employee"]}
+    assert remaining == {row.id for row in before["employee"]} - removed.keys() >= {*removed.values()}
+    for table, rows in aside.items():
+        assert rows and set(rows) <= set(before[table])
+        assert sorted(r.salary for r in after[table] + rows) == sorted(r.salary for r in before[table])
+        assert not removed.keys() & {row.employee_id for row in after[table]}
+    links = {row.employee_position_history_id for row in after[DETAIL]}
+    assert not links & {row.id for row in aside[HISTORY]}
+    members = {*removed, *removed.values()}
+    assert {row for row in before[HISTORY] if row.employee_id not in members} <= set(after[HISTORY])
+    duplicates.merge_duplicate_employees(warehouse)
+    assert contents(warehouse) == after
+
+
 @pytest.mark.parametrize("merge", [upkeep.upsert_posts, upkeep.merge_history])
 def test_merging_again_changes_nothing(spark, odd, stored, merge):
     before = contents(stored)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.operators import graphs, intervals, keys, ranks
 from rosterflow.operators.edit_distance import near_pairs
-from rosterflow.operators.joins import lookup
+from rosterflow.operators.joins import join_many, lookup
 from rosterflow.operators.set_similarity import similar_sets
 from tests import brute_force
 from tests.support import assert_rows, rows_of, settings
@@ -36,16 +36,35 @@ def test_lookup_equals_a_plain_join(spark, skewed, how):
 
 
 @pytest.mark.usefixtures("no_broadcast")
-def test_lookup_spreads_a_hot_key_over_tasks(spark, skewed):
+@pytest.mark.parametrize("clustered", [False, True])
+def test_lookup_spreads_a_hot_key_over_tasks(spark, skewed, clustered):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        joined = lookup(skewed, skewed.groupBy("key").count(), ["key"])
+        rows = skewed.repartition(16, "key") if clustered else skewed
+        joined = lookup(rows, skewed.groupBy("key").count(), ["key"])
         placed = rows_of(joined, "key", F.spark_partition_id())
     tasks = Counter(task for key, task in placed if key == 0)
     assert max(tasks.values()) <= tasks.total() * 0.4
 
 
-@pytest.mark.parametrize(("limit", "crowded"), [(1, 1000), (1, 4), (2, 1000), (2, 12)])
-def test_near_pairs_misses_none(spark, limit, crowded):
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+def test_the_pairs_of_a_hub_are_made_by_many_tasks(spark, threshold):
+    def side(name):
+        key = F.when(F.col("id") < 200, 0).otherwise(F.col("id")).alias("key")
+        return spark.range(300, numPartitions=1).select(key, F.col("id").alias(name))
+
+    changes = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": threshold}
+    with settings(spark, changes):
+        joined = join_many(side("a"), side("b"), ["key"], block_rows=10)
+        placed = rows_of(joined, "key", "a", "b", F.spark_partition_id())
+    assert [row[:3] for row in placed] == rows_of(side("a").join(side("b"), "key"))
+    assert max(Counter(row[3] for row in placed).values()) <= len(placed) * 0.3
+
+
+@pytest.mark.parametrize(
+    ("limit", "crowded", "variants"),
+    [(1, 1000, 0), (1, 4, 0), (1, 4, 500), (2, 1000, 0), (2, 12, 0), (2, 4, 16)],
+)
+def test_near_pairs_misses_none(spark, limit, crowded, variants):
     chance = random.Random(limit)
 
     def texts():
@@ -59,7 +78,7 @@ def test_near_pairs_misses_none(spark, limit, crowded):
         if group == other and (distance := brute_force.edit_distance(a, b)) <= limit
     ]
     sides = (spark.createDataFrame(list(side), "g int, text string") for side in (left, right))
-    assert_rows(near_pairs(*sides, limit, within=["g"], crowded_block=crowded), expected)
+    assert_rows(near_pairs(*sides, limit, ["g"], crowded, variants), expected)
 
 
 def test_near_pairs_among_serial_numbers_inside_one_long_text(spark):
@@ -173,6 +192,11 @@ def test_runs_reopen_when_a_value_returns_and_bridge_nulls(spark):
     )
 
 
+def test_absent_rows_are_one_per_key(spark):
+    rows = spark.createDataFrame([(1, "b"), (1, "a"), (1, "a"), (2, "c")], "key int, value string")
+    assert rows_of(keys.absent_rows(rows, rows.where("key = 2"), ["key"])) == [(1, "a")]
+
+
 def test_new_ids_avoid_used_ones_even_at_the_ends_of_the_range(spark):
     used = [(-(2**63),), (0,), (7,), (2**63 - 1,)]
     rows = spark.range(100, numPartitions=4).toDF("n")

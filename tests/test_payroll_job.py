@@ -6,9 +6,10 @@ from datetime import UTC, date, datetime
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from rosterflow.definitions import definition
-from rosterflow.jobs import queries
+from rosterflow.jobs import journal, queries
 from rosterflow.jobs.model import model_summary, read_model
 from rosterflow.jobs.payroll import load_payroll
 from rosterflow.jobs.staging import STAGING
@@ -109,6 +110,47 @@ def test_appending_leaves_stale_rows_that_refresh_and_rebuild_put_right(warehous
         assert named_details(read_model(warehouse.snapshot())).count() == 5
 
 
+@pytest.mark.parametrize("month", ["ENERO-2025", "JULIO-2025"])
+def test_a_refresh_with_one_old_month_leaves_everything_later_alone(spark, tmp_path, warehouse, load, month):
+    load(THREE_MONTHS)
+    before = {table: rows_of(rows) for table, rows in read_model(warehouse.snapshot()).items()}
+    resent = deliver(tmp_path / "resent", {month: THREE_MONTHS[month]})
+    load_payroll(warehouse, resent, frame(spark, "branches", BRANCHES), mode="refresh")
+    for table, rows in read_model(warehouse.snapshot()).items():
+        assert rows_of(rows) == before[table]
+
+
+def test_the_journal_keeps_every_run_and_credits_each_new_payment_once(spark, tmp_path, warehouse):
+    # The damaged file is made up for the test.
+    corrected = {"ENERO-2025_B": THREE_MONTHS["ENERO-2025"][:4]}
+    deliveries = [{"MAYO-2025": b"damaged"}, {"ENERO-2025": THREE_MONTHS["ENERO-2025"], **corrected}]
+    for files in [*deliveries, {"JULIO-2025": THREE_MONTHS["JULIO-2025"]}]:
+        inbox = deliver(tmp_path / "inbox", files)
+        journal.load_and_record(warehouse, inbox, frame(spark, "branches", BRANCHES))
+    figures = ["load_run", "run_loaded", "kept_lines", "payments_added", "amount_added"]
+    assert_rows(
+        warehouse.read(journal.LOAD_JOURNAL).select(F.month("period"), *figures),
+        [(5, run, run > 1, 0, 0, 0) for run in (1, 2, 3)]
+        + [(1, 2, True, 3, 1, 18000), (1, 2, True, 1, 1, 20000)]
+        + [(1, 3, True, 3, 0, 0), (1, 3, True, 1, 0, 0), (7, 3, True, 2, 2, 49000)],
+    )
+
+
+def test_journal_of_the_sample(spark, sample):
+    stages = plain_stages(sample, pq.read_table(f"{sample}/workbooks.parquet"))
+    credited = f"""
+        SELECT source_file, count(*), sum(salary)
+        FROM ({definition("fact_payroll_detail")}) f
+        JOIN ({definition("counted_lines")}) l ON l.name = f.name AND fecha = payroll_date
+        GROUP BY ALL
+    """
+    entries = queries.load_run_journal(spark, sample)
+    gains = entries.where("payments_added > 0").select("source_file", "payments_added", "amount_added")
+    assert_rows(gains, rows_of(run_sql(sample, credited, **stages)))
+    first, second = (entries.where(F.col("load_run") == run) for run in (1, 2))
+    assert rows_of(first, "source_file") == rows_of(second.dropna(subset="error"), "source_file") != []
+
+
 def test_nothing_is_written_when_no_line_survives(warehouse, load):
     other_list = replace(DEFAULT_PROFILE, file_pattern="NOMINA-EMPLEADO-TEMPORAL-*.xlsx")
     assert load(THREE_MONTHS, profile=other_list).counts["files_found"] == 0

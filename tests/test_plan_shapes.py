@@ -1,27 +1,41 @@
 """Properties of the physical plans on which their behaviour at scale depends."""
 
-import contextlib
-import io
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from rosterflow.catalog import named_queries
 
-QUERIES = named_queries("plans", "quality", "reports")
+QUERIES = named_queries()
+
+# Jobs and streams repeat the same steps, so a few of them stand for the rest.
+INSPECTED = [
+    *named_queries("plans", "quality", "reports", "identity", "learning"),
+    *["refresh_model", "merge_duplicate_employees", "apply_late_files", "stream_gender_backfill"],
+]
+
+
+def explained(rows):
+    utilities = rows.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def plan_of(spark, folder, name):
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        QUERIES[name](spark, folder).explain("formatted")
-    return printed.getvalue()
+    return explained(QUERIES[name](spark, folder))
+
 
+@pytest.mark.parametrize("name", INSPECTED)
+def test_no_python_stage_cross_join_or_window_over_everything(spark, odd, monkeypatch, name):
+    def recording_write(writer, *arguments):
+        plans.append(explained(writer._df))
+        write(writer, *arguments)
 
-@pytest.mark.parametrize("name", sorted(QUERIES))
-def test_no_python_stage_cross_join_or_window_over_everything(spark, odd, name):
-    plan = plan_of(spark, odd, name)
-    assert not re.search("EvalPython|InPandas|InArrow|Cartesian|NestedLoop", plan)
-    assert not re.search(r"windowspecdefinition\((specifiedwindowframe|\S+ (ASC|DESC))", plan)
+    write, plans = DataFrameWriter.parquet, []
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    for plan in [plan_of(spark, odd, name), *plans]:
+        assert not re.search("EvalPython|InPandas|InArrow|Cartesian|NestedLoop", plan)
+        assert not re.search(r"windowspecdefinition\((specifiedwindowframe|\S+ (ASC|DESC))", plan)
 
 
 @pytest.mark.parametrize(

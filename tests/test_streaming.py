@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rosterflow.jobs.intake import QUARANTINED_FILES, ROSTER
 from rosterflow.sources.files import Folder
 from rosterflow.sources.tables import SCHEMAS
-from rosterflow.sources.warehouse import Warehouse
+from rosterflow.sources.warehouse import Snapshot, Warehouse
 from rosterflow.streaming import monitors, people, rosters
 from rosterflow.streaming.replay import watch_table
 from rosterflow.streaming.sink import catch_up
@@ -93,6 +93,47 @@ def test_late_months_split_and_fuse_intervals(spark, warehouse, send):
     assert warehouse.read(people.POST_HISTORY).count() == 2
 
 
+@pytest.mark.parametrize(
+    ("job", "batches"),
+    [("totals", 3), ("records", 20), ("history", 3), ("genders", 3)],
+)
+def test_a_small_batch_touches_one_bucket_of_a_large_state(spark, tmp_path, warehouse, monkeypatch, job, batches):
+    table = "roster_lines" if job == "genders" else "staging_lines"
+    track = {
+        "totals": monitors.track_period_totals,
+        "records": people.track_people,
+        "history": partial(people.track_post_history, branches=frame(spark, "branches", BRANCHES)),
+        "genders": rosters.track_genders,
+    }[job]
+
+    def feed(numbers, gender):
+        changes = {"genero": gender} | ({"cantidad": "1", "sueldo_nominal": "5"} if job == "genders" else {})
+        rows = [line(f"P{n} X", n % 50 + 1, source_file=f"ABRIL-2026-{gender}{n}", **changes) for n in numbers]
+        frame(spark, table, rows).coalesce(1).write.mode("append").parquet(str(tmp_path / "feed"))
+
+    def recording_scan(snapshot, name, folders):
+        scanned.update(folders)
+        return scan(snapshot, name, folders)
+
+    scan, scanned = Snapshot._scan, set()
+    monkeypatch.setattr(Snapshot, "_scan", recording_scan)
+    feed(range(2000), "F")
+    stream = track(warehouse, watch_table(spark, str(tmp_path / "feed"), SCHEMAS[table])).start()
+    try:
+        stream.processAllAvailable()
+        for number in range(batches):
+            before = warehouse.snapshot()
+            scanned.clear()
+            feed([number], "M")
+            stream.processAllAvailable()
+            changed = before.folders() ^ warehouse.snapshot().folders()
+            buckets = {tuple(folder.split("/")[::2]) for folder in scanned | changed}
+            assert len(before.folders()) >= 8 * len(before.tables)
+            assert sorted(name for name, _ in buckets) == before.tables
+    finally:
+        stream.stop()
+
+
 def test_a_late_file_for_an_old_month_does_not_replace_newer_values(warehouse, send):
     send(people.track_people, [line("ANA PEREZ", 5, 300, posicion=None, estatus="")])
     send(people.track_people, [line("ANA PEREZ", 1, 100, genero="fem.")])

@@ -3,9 +3,11 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from rosterflow.session import together
 from rosterflow.sources import scratch
-from rosterflow.sources.warehouse import MAX_PENDING_UPSERTS, Warehouse
+from rosterflow.sources.warehouse import Warehouse
 from tests.support import assert_rows
 
 
@@ -39,17 +41,17 @@ def test_a_failure_leaves_nothing_visible_and_its_files_are_listed(warehouse, pa
     assert Path(leftover).is_dir()
 
 
-def test_upserts_replace_whole_keys_and_earlier_versions_stay_readable(warehouse, pairs):
-    expected = {0: [(0, "first"), (0, "twice")]}
-    with warehouse.transaction() as transaction:
-        transaction.replace("table", pairs(*expected[0]), partition_by=["key"])
-    for step in range(MAX_PENDING_UPSERTS + 1):
-        expected |= {step % 2: [(step % 2, f"step {step}")], 10 + step: [(10 + step, "added")]}
+def test_buckets_are_replaced_one_by_one_and_earlier_versions_stay_readable(warehouse, pairs):
+    def write(rows, replacing=()):
         with warehouse.transaction() as transaction:
-            transaction.upsert("table", pairs(*expected[step % 2]), ["key"])
-            transaction.append("table", pairs(*expected[10 + step]))
-        assert_rows(warehouse.read("table"), [row for rows in expected.values() for row in rows])
-    assert_rows(warehouse.snapshot(1).read("table"), [(0, "first"), (0, "twice")])
+            transaction.write_buckets("table", pairs(*rows), F.col("key") % 11, replacing)
+
+    write([(0, "first"), (0, "twice"), (1, "one"), (10, "ten")])
+    write([(0, "new"), (21, "added")], replacing=[0, 1])
+    assert_rows(warehouse.read("table"), [(0, "new"), (10, "ten"), (21, "added")])
+    assert_rows(warehouse.snapshot().read("table", buckets=[0, 1]), [(0, "new")])
+    assert_rows(warehouse.snapshot(1).read("table", buckets=[0]), [(0, "first"), (0, "twice")])
+    assert warehouse.unused_folders() == []
 
 
 def test_the_second_of_two_writers_fails(warehouse, pairs):
@@ -69,3 +71,14 @@ def test_a_missing_table_is_empty_only_if_a_schema_is_given(warehouse):
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     [file] = scratch.materialize(spark.range(3, numPartitions=1), "numbers").inputFiles()
     assert spark.conf.get(scratch.CHECKPOINT_SETTING) in file
+
+
+def test_a_scope_frees_only_the_scratch_that_was_made_in_it(spark):
+    def new_folder():
+        return Path(scratch.scratch_folder(spark, "test").removeprefix("file:"))
+
+    outside = new_folder()
+    with scratch.scratch_scope():
+        inside = [new_folder(), *together(spark, new_folder)]
+        assert all(folder.is_dir() for folder in inside)
+    assert outside.is_dir() and not any(folder.exists() for folder in inside)

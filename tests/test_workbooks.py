@@ -46,12 +46,22 @@ def test_every_kind_of_cell():
 
 def test_a_long_sheet_is_read_whole():
     rows = [f"ANA|PEREZ|{number}" for number in range(3 * xlsx.ROWS_PER_BATCH - 1)]
-    files = pa.record_batch({"source_file": ["long"], "content": [workbook(rows)]})
-    decoded = pa.Table.from_batches(xlsx.decode_files([files]))
+    file = {"source_file": "long", "content": workbook(rows)}
+    decoded = pa.Table.from_batches(xlsx.decode_files([file])).slice(1)
     assert decoded["cells"].to_pylist() == [row.split("|") for row in rows]
     assert decoded["source_row"].to_pylist() == list(range(len(rows)))
 
 
+def test_a_negative_string_index_and_an_oversized_workbook_are_errors(monkeypatch):
+    def errors(content):
+        return pa.Table.from_batches(xlsx.decode_files([{"content": content}]))["error"].to_pylist()
+
+    [negative] = errors(raw_workbook('<row><c t="s"><v>-1</v></c></row>', "<si><t>a</t></si>"))
+    monkeypatch.setattr(xlsx, "MAX_UNPACKED_BYTES", 1000)
+    [oversized] = errors(workbook(JULY))
+    assert "shared string" in negative and "unpacks to more" in oversized
+
+
 @settings(database=None, deadline=None)
 @given(st.floats(allow_nan=False, allow_infinity=False))
 def test_a_number_is_the_shortest_plain_decimal_of_its_double(number):
@@ -92,6 +102,12 @@ def test_every_file_is_accounted_for(spark, tmp_path):
     assert warehouse.read(intake.QUARANTINED_FILES).count() == 5
 
 
+def test_the_inbox_is_listed_by_an_executor_when_the_scan_runs(spark, tmp_path):
+    scan = inbox.scan_workbooks(spark, str(tmp_path), DEFAULT_PROFILE.file_pattern)
+    deliver(tmp_path, {"JULIO": JULY})
+    assert scan.count() == len(JULY)
+
+
 def test_a_profile_can_see_past_titles_and_foreign_currencies(spark, tmp_path):
     folder = deliver(tmp_path, {"JULIO": ["PLAZAS VACANTES", *JULY]})
     profile = replace(DEFAULT_PROFILE, min_keywords=3, currency_symbols=("RD$", "$", ","))
