@@ -10,10 +10,14 @@ from rosterflow.session import shuffle_partitions
 from rosterflow.sources.scratch import materialize
 from rosterflow.sources.tables import ORIGIN, estimated_bytes
 
-_SLICES_PER_PARTITION = 4
+# A key is hot from this fraction of a task's fair share of the rows.
+_HOT_KEYS_PER_PARTITION = 4
+
+# Slices land in tasks by chance, so there must be many small ones for the tasks to come out even.
+_SLICES_PER_HOT_SHARE = 8
 
 # The most items that Spark's frequent-items sketch reports.
-_MAX_SLICES = 100_000
+_MAX_HOT_KEYS = 100_000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -89,7 +93,7 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> pa.Table:
     partition reports its frequent keys from a sketch, so the rare ones are never shuffled. They are
     fetched at once; left in the plan, they would multiply its size with each further lookup.
     """
-    budget = min(_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_SLICES)
+    budget = min(_HOT_KEYS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_HOT_KEYS)
     hashes = rows.select(F.spark_partition_id().alias("part"), F.xxhash64(*keys).alias("key"))
     sketches = hashes.groupBy("part").agg(
         F.expr(f"approx_top_k(key, {budget}, {10 * budget})").alias("frequent"),
@@ -102,5 +106,6 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> pa.Table:
     )
     largest = dict(counts.orderBy(F.desc("count"), "item").take(budget + 1))
     total = largest.pop(None, 0)
-    hot = {key: -(-n * budget // total) for key, n in largest.items() if n * budget > total}
-    return pa.table({"_key": list(hot), "_slices": list(hot.values())})
+    hot = [key for key, count in largest.items() if count * budget > total and count > 1]
+    slices = [min(_SLICES_PER_HOT_SHARE * budget, total) * largest[key] // total for key in hot]
+    return pa.table({"_key": hot, "_slices": slices})
