@@ -56,24 +56,18 @@ def text_features(texts: pa.Array) -> np.ndarray:
     lettered = pc.match_substring_regex(words.vocabulary, r"\pL").to_numpy(zero_copy_only=False)
     owners, codes, base = words.owners, words.codes.astype(np.int64) + 1, len(sizes) + 1
 
-    def earlier(values: np.ndarray) -> np.ndarray:
-        """The value at the word before; 0 at the first word of a text."""
-        shifted = np.roll(values, 1)
-        shifted[words.offsets[:-1][words.lengths > 0]] = 0
-        return shifted
-
     def distinct(values: np.ndarray) -> np.ndarray:
         """How many values each text has, told apart by a 44-bit hash."""
         mixed = (values.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> 20).view(np.int64)
         ordered = np.sort(owners << 44 | mixed)
         return segment_sums(np.diff(ordered, prepend=-1) != 0, words.offsets)
 
-    previous = earlier(codes)
+    previous = words.before(codes)
     per_word = [
         *map(words.totals, (sizes, sizes <= 3, sizes >= 15, ~lettered)),
         segment_sums(codes == previous, words.offsets),
         distinct(codes),
-        distinct((earlier(previous) * base + previous) * base + codes),
+        distinct((words.before(previous) * base + previous) * base + codes),
     ]
     byte_shares = np.array(characters) / np.maximum(np.diff(offsets), 1)
     word_shares = np.array(per_word) / np.maximum(words.lengths, 1)

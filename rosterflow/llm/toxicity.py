@@ -121,7 +121,7 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _split(batch["text"])
         owners, is_toxic = words.owners, batch["label"].to_numpy() == 1
         hashes = word_hashes(words.vocabulary)[words.codes]
-        contexts = (3 * np.roll(hashes, 1) + np.roll(hashes, -1)).view(np.int64)
+        contexts = (3 * words.before(hashes) + words.after(hashes)).view(np.int64)
         undoubled = np.diff(owners << 32 | words.codes, prepend=-1) != 0
         for forms in _term_forms(words.vocabulary):
             terms = forms.dictionary_encode()

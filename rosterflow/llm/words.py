@@ -42,6 +42,18 @@ class Words(NamedTuple):
         """The texts that the words at some places stand in."""
         return np.searchsorted(self.offsets, places, "right") - 1
 
+    def before(self, values: np.ndarray) -> np.ndarray:
+        """For each word, the value at the word before it; 0 at the start of a text."""
+        shifted = np.roll(values, 1)
+        shifted[self.offsets[:-1][self.lengths > 0]] = 0
+        return shifted
+
+    def after(self, values: np.ndarray) -> np.ndarray:
+        """For each word, the value at the word after it; 0 at the end of a text."""
+        shifted = np.roll(values, -1)
+        shifted[self.offsets[1:][self.lengths > 0] - 1] = 0
+        return shifted
+
     def bounds(self, cuts: np.ndarray) -> np.ndarray:
         """The offsets of the stretches that remain when the texts are also cut at these places."""
         merged = np.sort(np.append(self.offsets, cuts))
