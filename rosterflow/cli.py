@@ -39,7 +39,7 @@ def _load(args: argparse.Namespace) -> str | None:
     report = journal.load_and_record(warehouse, args.inbox, branches, args.profile, args.mode)
     print(json.dumps(report.counts))
     if not report.counts["lines"]:
-        return f"No pay line found in {args.inbox}; the report command says what became of each file"
+        return f"No pay line found in {args.inbox}; the report command says why"
     return None
 
 

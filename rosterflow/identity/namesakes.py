@@ -1,7 +1,7 @@
 """Telling apart the people who share a name.
 
 A name's lines fall into *stints* of one post, hire date, gender and level of pay. Stints that agree
-in some trait, such as the hire date or the pay, probably belong to one person. So each stint attaches
+in some trait, such as the hire date or the pay, probably belong to one person. So each one attaches
 itself to the best-attested stint with such a trait, unless the two cannot be one person, and each
 resulting tree is a career. With a single attachment per stint, a stray line never ties two people
 together, and the stints of a name are never all compared with each other. A placeholder name
@@ -158,8 +158,8 @@ def _traits() -> Column:
 def _are_two_people(stint: Column, other: Column) -> Column:
     """Whether two stints cannot be one person's.
 
-    In one post, they must contradict each other or be paid on different levels at the same time; one
-    after the other is just a corrected record or a raise. In different posts it is enough to
+    In one post, they must contradict each other or be paid on different levels at the same time;
+    one after the other is just a corrected record or a raise. In different posts it is enough to
     contradict, to be paid before the other's hire date, or to run side by side for long, unless
     branch and hire date point to a second post.
     """
@@ -185,8 +185,10 @@ def _are_two_people(stint: Column, other: Column) -> Column:
     )
 
 
-def _with_leader(stints: DataFrame, group: list[str], precedence: Column | None = None) -> DataFrame:
-    """Add the group's `leader`, by default its best-attested stint, and whether it is a `stranger`."""
+def _with_leader(
+    stints: DataFrame, group: list[str], precedence: Column | None = None
+) -> DataFrame:
+    """Add the group's `leader`, by default the best attested, and whether it is a `stranger`."""
     ranked = F.struct(F.lit(0) if precedence is None else precedence, "own")
     leaders = stints.groupBy(*group).agg(F.max(ranked)["own"].alias("leader"))
     led = lookup(stints, leaders, group).where(F.col("own.stint") != F.col("leader.stint"))
@@ -199,8 +201,9 @@ def _at_odds(stints: DataFrame, group: list[str], precedence: Column | None = No
     """
     stated = [F.when(F.col(field).isNotNull(), field) for field in ("gender", "hire_date")]
     occasions = F.array_compact(F.concat(F.col("periods").cast("array<string>"), F.array(*stated)))
-    firm = stints.where(F.size("periods") >= FIRM_PERIODS).withColumn("occasion", F.explode(occasions))
-    strangers = _with_leader(firm, [*group, "occasion"], precedence).where("stranger")
+    firm = stints.where(F.size("periods") >= FIRM_PERIODS)
+    present = firm.withColumn("occasion", F.explode(occasions))
+    strangers = _with_leader(present, [*group, "occasion"], precedence).where("stranger")
     return strangers.select("name", "stint").distinct()
 
 
@@ -218,7 +221,8 @@ def _attachments(stints: DataFrame) -> DataFrame:
 def _with_career(stints: DataFrame, attachments: DataFrame) -> DataFrame:
     parent = F.struct("name", F.col("parent").alias("stint"))
     edges = attachments.select(F.struct("name", "stint").alias("a"), parent.alias("b"))
-    trees = connected_components(edges).select("node.*", F.col("component.stint").alias("career_id"))
+    trees = connected_components(edges).select("node.*", "component.stint")
+    trees = trees.toDF("name", "stint", "career_id")
     placed = stints.join(trees, ["name", "stint"], "left")
     return materialize(placed.withColumn("career_id", F.coalesce("career_id", "stint")), "careers")
 
@@ -247,4 +251,5 @@ def _stints_by_career(lines: DataFrame) -> DataFrame:
     if loose.isEmpty():
         return careers
     among_themselves = _attachments(stints.join(loose, stint, "left_semi"))
-    return _with_career(stints, attachments.join(loose, stint, "left_anti").unionByName(among_themselves))
+    sound = attachments.join(loose, stint, "left_anti")
+    return _with_career(stints, sound.unionByName(among_themselves))

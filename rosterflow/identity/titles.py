@@ -33,7 +33,7 @@ _STEADY_PERIODS = 3
 
 
 def title_words(text: Column) -> Column:
-    """A title's words without case, accents, notes and punctuation. A shortened one keeps its stop."""
+    """A title's words without case, accents, notes and punctuation. Shortened ones end in `.`."""
     folded = F.regexp_replace(fold_name(F.regexp_replace(text, _NOTE, "")), _FEMININE_ENDING, "")
     return F.regexp_extract_all(folded, F.lit(r"\p{L}{2,}\.|[\p{L}\p{N}+#]+"), 0)
 
@@ -44,7 +44,7 @@ def title_catalogue(staging: DataFrame, rarity: int = 10) -> DataFrame:
     - `respelled`: it differs only in case, accents, punctuation, notes or function words.
     - `mistyped`: a word is a typing error away from one that is `rarity` times as common, or
       `rarity` squared if it is in steady use.
-    - `abbreviated`: its shortened words fit just one title. If several, it is `ambiguous` and stays.
+    - `abbreviated`: its shortened words fit just one title. If several, it is `ambiguous`.
     - `blank`: it has no word, and no standard form.
     """
     spellings = materialize(_spellings(staging), "spellings")
@@ -75,7 +75,8 @@ def title_catalogue(staging: DataFrame, rarity: int = 10) -> DataFrame:
     return (
         lookup(mended, materialize(entries, "entries"), ["kind", "text"])
         .withColumn("standard", F.coalesce("full.usual", "usual"))
-        .select("kind", "spelling", "standard", rule.alias("rule"), F.col("use.rows").alias("row_count"))
+        .withColumns({"rule": rule, "row_count": F.col("use.rows")})
+        .select("kind", "spelling", "standard", "rule", "row_count")
     )
 
 
@@ -246,8 +247,9 @@ def _personal_readings(lines: DataFrame, column: str) -> DataFrame:
         .distinct()
         .withColumn("words", title_words(F.col(column)))
         .withColumn("wording", _wording(F.col("words")))
+        .select("name", column, "ambiguous", wording, _initials(wording))
     )
-    held = materialize(held.select("name", column, "ambiguous", wording, _initials(wording)), "held")
+    held = materialize(held, "held")
     fulls = held.where(~wording.contains(".")).select("name", "initials", column, "wording")
     fulls = fulls.toDF("name", "initials", "reading", "full")
     readings = (

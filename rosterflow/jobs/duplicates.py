@@ -61,7 +61,7 @@ def merge_duplicate_employees(warehouse: Warehouse) -> None:
 
 
 def merged_employees(snapshot: Snapshot) -> DataFrame:
-    """Each employee with the number of `members` merged into them, and their pay and set-aside pay."""
+    """Each employee with the number of `members` merged into them, and pay kept and set aside."""
     model = read_model(snapshot)
     merged = snapshot.read(MERGED_IDS, "removed_id bigint, surviving_id bigint")
     merged = merged.toDF("employee_id", "id")
@@ -129,8 +129,9 @@ def _relinked(payments: DataFrame, history: DataFrame) -> DataFrame:
     start = ["surviving_id", "start_date"]
     heirs = history.where("stays").groupBy(*start).agg(F.max("id").alias("heir"))
     moves = lookup(history.where("NOT stays"), heirs, start).select("id", "heir")
-    linked = lookup(payments, materialize(moves.toDF(HISTORY_LINK, "heir"), "heirs"), [HISTORY_LINK])
-    return linked.withColumn(HISTORY_LINK, F.coalesce("heir", HISTORY_LINK)).select(payments.columns)
+    moves = materialize(moves.toDF(HISTORY_LINK, "heir"), "heirs")
+    linked, link = lookup(payments, moves, [HISTORY_LINK]), F.coalesce("heir", HISTORY_LINK)
+    return linked.withColumn(HISTORY_LINK, link).select(*payments.columns)
 
 
 def _followed(merged: DataFrame) -> DataFrame:

@@ -72,8 +72,8 @@ def _new_payments(before: Snapshot, after: Snapshot) -> DataFrame:
     """The `salary` of each payment added in between, with the `source_file` of its line."""
     model, key = read_model(after), list(MODEL_TABLES[DETAIL].key)
     added = model[DETAIL].join(read_model(before)[DETAIL], key, "left_anti")
-    lines = counted_lines(after.read(STAGING), "source_file")
-    return lines.join(employee_ids(model), "name").join(payroll_ids(model), "fecha").join(added, key)
+    lines = counted_lines(after.read(STAGING), "source_file").join(employee_ids(model), "name")
+    return lines.join(payroll_ids(model), "fecha").join(added, key)
 
 
 def _entries(report: LoadReport, payments: DataFrame, profile: Profile) -> DataFrame:

@@ -150,7 +150,8 @@ def append_model(spark: SparkSession, folder: str) -> DataFrame:
 def load_database_model(spark: SparkSession, folder: str) -> DataFrame:
     """Set up the stored model in new database tables, load staging there, and measure them."""
     database, prefix = _trial_database(spark), f"trial_{uuid.uuid4().hex[:8]}_"
-    stored, branches = read_stored(spark, folder, *MODEL_TABLES), read_table(spark, folder, "branches")
+    stored = read_stored(spark, folder, *MODEL_TABLES)
+    branches = read_table(spark, folder, "branches")
     database_model.create_database_model(database, stored, branches, prefix)
     before = database_model.measure_database_model(spark, database, prefix)
     database_model.load_database_model(database, read_staging(spark, folder), prefix)

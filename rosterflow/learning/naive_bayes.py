@@ -13,7 +13,9 @@ from rosterflow.sources.scratch import materialize
 _SMOOTHING = 2.0
 
 
-def classify(rows: DataFrame, examples: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+def classify(
+    rows: DataFrame, examples: DataFrame, features: Sequence[str], label: str
+) -> DataFrame:
     """Add to each row the `predicted` label, learned from `weighted_examples`.
 
     Features are non-null texts. A row is weighed only against the labels that were seen with one of
@@ -37,8 +39,9 @@ def classify(rows: DataFrame, examples: DataFrame, features: Sequence[str], labe
     cases = rows.select(F.struct(*features).alias("case"), *features).distinct()
     known = lookup(cases.unpivot("case", features, *value), overall, value, "left_semi")
     known = known.groupBy("case").agg(F.collect_list(F.struct(*value)).alias("values"))
-    known = materialize(known.select("case", F.size("values").alias("known"), F.inline("values")), "cases")
-    lifts = join_many(known, evidence, value).groupBy("case", "known", label).agg(F.sum("lift").alias("lift"))
+    known = known.select("case", F.size("values").alias("known"), F.inline("values"))
+    weighed = join_many(materialize(known, "cases"), evidence, value)
+    lifts = weighed.groupBy("case", "known", label).agg(F.sum("lift").alias("lift"))
     score = F.log("size") + F.col("lift") - F.col("known") * F.log(F.col("size") + _SMOOTHING)
     verdicts = (
         lookup(lifts, sizes, [label])

@@ -63,7 +63,8 @@ def near_pairs(
             short = lookup(indexed.where(is_short), crowded, block, "left_semi")
             near = probes.where(length <= longest + max_distance)
             candidates.append(_sharing_a_variant(near, short, within, max_distance))
-            probes, indexed = probes.where(length > longest - max_distance), indexed.where(~is_short)
+            probes = probes.where(length > longest - max_distance)
+            indexed = indexed.where(~is_short)
             unsettled = lookup(indexed, crowded, block, "left_semi").select(*block).distinct()
             unsettled = materialize(unsettled, "unsettled")
             if unsettled.isEmpty():
@@ -84,7 +85,7 @@ def _longest_short_text(edits: int, max_variants: int) -> int:
 def _sharing_a_variant(
     probes: DataFrame, indexed: DataFrame, within: Sequence[str], edits: int
 ) -> DataFrame:
-    """The pairs of texts that become equal when at most `edits` characters are deleted from each."""
+    """The pairs that become equal when at most `edits` characters are deleted from each text."""
 
     def variants(side: DataFrame, text: str) -> DataFrame:
         # Each text multiplies, so the tasks are not left to be sized by their input.

@@ -61,8 +61,8 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     and the `first_hop` of such a path, the lowest if there are several.
 
     The search is breadth first from all sources at once, and only the longest paths found so far
-    are extended, by one edge each. Along long chains, known paths serve as the extensions while they
-    are few, which doubles the length with each pass.
+    are extended, by one edge each. Along long chains, known paths serve as the extensions while
+    they are few, which doubles the length with each pass.
     """
     direct = edges.where(F.col("source") != F.col("target")).select(
         "source", "target", F.lit(1).alias("hops"), F.col("target").alias("first_hop")

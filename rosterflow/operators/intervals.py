@@ -105,5 +105,6 @@ def months_in_force(intervals: DataFrame, key: str, columns: Sequence[str]) -> D
         return F.struct(month.alias("first"), following.alias("stop"), newest.alias("row"))
 
     changes = F.sort_array(F.array_compact(F.array_union("spans.first", "spans.stop")))
-    cut = spans.withColumn("changes", changes).select(key, F.inline(F.transform("changes", stretch)))
+    stretches = F.inline(F.transform("changes", stretch))
+    cut = spans.withColumn("changes", changes).select(key, stretches)
     return cut.where(F.col("row").isNotNull())

@@ -63,16 +63,17 @@ def join_many(
 ) -> DataFrame:
     """An inner join in which a key may have many rows on both sides.
 
-    A key's rows of `right` are dealt into blocks of about `block_rows`, and its rows of `left` go to
-    every block. The pairs of one key are thus made by many tasks.
+    A key's rows of `right` are dealt into blocks of about `block_rows`, and its rows of `left` go
+    to every block. The pairs of one key are thus made by many tasks.
     """
     blocks = right.groupBy(*keys).agg(F.ceil(F.count("*") / block_rows).alias("_blocks"))
     blocks = materialize(blocks.where(F.col("_blocks") > 1), "blocks")
     if blocks.isEmpty():
         return lookup(left, right, keys, "inner")
     count, block = F.coalesce("_blocks", F.lit(1)), [*keys, "_block"]
-    dealt = lookup(right, blocks, keys).withColumn("_block", F.pmod(F.xxhash64(*right.columns), count))
-    repeated = lookup(left, blocks, keys).withColumn("_block", F.explode(F.sequence(F.lit(0), count - 1)))
+    one, every = F.pmod(F.xxhash64(*right.columns), count), F.sequence(F.lit(0), count - 1)
+    dealt = lookup(right, blocks, keys).withColumn("_block", one)
+    repeated = lookup(left, blocks, keys).withColumn("_block", F.explode(every))
     # Few rows in can mean very many out, so the tasks are not left to be sized by their input.
     spread = repeated.repartition(shuffle_partitions(left.sparkSession), *left.columns, "_block")
     return lookup(spread.drop("_blocks"), dealt.drop("_blocks"), block, "inner").drop("_block")

@@ -14,7 +14,7 @@ def absent_rows(
 ) -> DataFrame:
     """One row for each key that is not stored yet. Appending them a second time adds nothing.
 
-    Of several rows with one key the least is taken, unless the caller vouches that they are `unique`.
+    Of several rows with one key the least is taken, unless the caller knows them to be `unique`.
     """
     if not unique:
         rows = rows.groupBy(*key).agg(F.min(F.struct(*rows.columns)).alias("_row")).select("_row.*")

@@ -51,7 +51,8 @@ def monthly_headcount(model: Model) -> DataFrame:
     changes = (
         months_in_force(model[HISTORY], "employee_id", [link, "salary"])
         .withColumn("sign", F.explode(F.lit([1, -1])))
-        .groupBy(F.when(sign > 0, F.col("first")).otherwise(F.col("stop")).alias("month"), f"row.{link}")
+        .withColumn("month", F.when(sign > 0, F.col("first")).otherwise(F.col("stop")))
+        .groupBy("month", f"row.{link}")
         .agg(F.sum(sign).alias("people"), F.sum(sign * F.col("row.salary")).alias("salary"))
         .dropna(subset="month")
     )
@@ -74,7 +75,8 @@ def monthly_headcount(model: Model) -> DataFrame:
     return (
         levels.where((F.col("headcount") > 0) & (F.col("month") <= F.col("through")))
         .withColumn("month", F.explode(F.sequence("month", "through")))
-        .select(month_end(F.col("month")).alias("month_end"), "branch_id", "headcount", "total_salary")
+        .withColumn("month_end", month_end(F.col("month")))
+        .select("month_end", "branch_id", "headcount", "total_salary")
     )
 
 

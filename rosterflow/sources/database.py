@@ -55,7 +55,8 @@ class Database:
 
     def slice_count(self, rows: int) -> int:
         """Over how many tasks to spread the reading of so many rows."""
-        return max(min(self.connections, rows // _SMALLEST_SLICE), math.ceil(rows / _LARGEST_SLICE), 1)
+        worthwhile = min(self.connections, rows // _SMALLEST_SLICE)
+        return max(worthwhile, math.ceil(rows / _LARGEST_SLICE), 1)
 
     def read(self, spark: SparkSession, table: str, slices: Sequence[str] = ()) -> DataFrame:
         """Read a table, with one task for each SQL condition in `slices`.
@@ -75,8 +76,8 @@ class Database:
         key = self._columns(spark, table)[column]
 
         def extent(condition: str) -> list[int]:
-            found = self._select(spark, table, [f"MIN({key})", f"MAX({key})", "COUNT(*)"], condition)
-            return [int(value or 0) for value in found]
+            figures = [f"MIN({key})", f"MAX({key})", "COUNT(*)"]
+            return [int(value or 0) for value in self._select(spark, table, figures, condition)]
 
         pending, slices = [extent("1 = 1")], []
         share = 1.5 * pending[0][2] / self.slice_count(pending[0][2])
@@ -97,7 +98,8 @@ class Database:
     def total(self, spark: SparkSession, table: str, column: str) -> Decimal:
         """Have the database add up a column of money; 0 if there are no rows."""
         amount = f"CAST({self._columns(spark, table)[column]} AS DECIMAL(28, 2))"
-        return self._select(spark, table, [f"CAST(SUM({amount}) AS DECIMAL(28, 2))"])[0] or Decimal()
+        (found,) = self._select(spark, table, [f"CAST(SUM({amount}) AS DECIMAL(28, 2))"])
+        return found or Decimal()
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Create or replace a table.
@@ -116,6 +118,7 @@ class Database:
     def create(self, table: str, rows: DataFrame, primary_key: Sequence[str]) -> None:
         """Create a new table. Its key makes a repeated task fail instead of doubling rows."""
         spark = rows.sparkSession
+        # Spark declares a column NOT NULL only if its expression cannot be null.
         required = {column: F.coalesce(column, F.lit(0)) for column in primary_key}
         self._write(table, rows.withColumns(required).limit(0), "error")
         key = ", ".join(self.quote(spark, column) for column in primary_key)
@@ -145,7 +148,8 @@ class Database:
         """Run SQL statements in one transaction."""
         settings = spark._jvm.PythonUtils.toScalaMap(dict(self.options))
         jdbc = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
-        connect = self._dialect(spark).createConnectionFactory(jdbc.JDBCOptions(self.url, "-", settings))
+        options = jdbc.JDBCOptions(self.url, "unused", settings)
+        connect = self._dialect(spark).createConnectionFactory(options)
         with closing(connect.apply(-1)) as connection:
             connection.setAutoCommit(False)
             try:
@@ -167,7 +171,7 @@ class Database:
     def _select(
         self, spark: SparkSession, table: str, aggregates: Sequence[str], condition: str = "1 = 1"
     ) -> Row:
-        named = ", ".join(f"{aggregate} AS a{number}" for number, aggregate in enumerate(aggregates))
+        named = ", ".join(f"{figure} AS a{number}" for number, figure in enumerate(aggregates))
         return self.read(spark, f"(SELECT {named} FROM {table} WHERE {condition}) figures").first()
 
     def _write(self, table: str, rows: DataFrame, mode: str) -> None:

@@ -52,7 +52,7 @@ def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
         found = files.get_file_info(FileSelector(path))
         for start in range(0, len(found), _NAMES_PER_BATCH):
             some = found[start : start + _NAMES_PER_BATCH]
-            rows = [(entry.base_name, entry.size or 0, entry.mtime, entry.is_file) for entry in some]
+            rows = [(file.base_name, file.size or 0, file.mtime, file.is_file) for file in some]
             yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_LISTING)))
 
     listing = spark.range(1, numPartitions=1).mapInArrow(entries, from_arrow_schema(_LISTING))
@@ -61,7 +61,7 @@ def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
 
 
 def decode_folder(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The `file_rows` of all files and the `readable_rows` of those that match, from one listing."""
+    """The `file_rows` of all files and the `readable_rows` of matching ones, from one listing."""
     address, decode_files = Folder(spark, folder).arrow_uri, xlsx.decode_files
 
     def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -111,7 +111,7 @@ def readable_rows(decoded: DataFrame) -> DataFrame:
 
 
 def file_rows(decoded: DataFrame) -> DataFrame:
-    """One row per file: its `size_bytes`, whether it was `opened`, and the `error` if that failed."""
+    """One row per file: its `size_bytes`, whether it was `opened`, and any `error` in that."""
     files = decoded.where(F.col("source_row").isNull())
     return files.select("source_file", "size_bytes", "opened", "error")
 

@@ -4,7 +4,6 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,7 +23,7 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-    own = TemporaryFolder(spark, Path(tempfile.gettempdir()).as_uri(), "rosterflow")
+    own = TemporaryFolder(spark, f"file:{tempfile.gettempdir()}", "rosterflow")
     context.setCheckpointDir(own.path)
     return context.getCheckpointDir()
 

@@ -98,7 +98,7 @@ class Transaction(Snapshot):
     def write_buckets(
         self, table: str, rows: DataFrame, bucket: Column, replacing: Collection[int] = ()
     ) -> None:
-        """Add the rows with a subfolder per `bucket`, in place of all in the buckets `replacing`."""
+        """Add the rows with a subfolder per `bucket`, after emptying the buckets `replacing`."""
         new = {"schema": rows.schema.toNullable().jsonValue(), "folders": []}
         stored = self._tables.setdefault(table, new)
         folder = self._write(table, rows.withColumn(_BUCKET, bucket), [_BUCKET])

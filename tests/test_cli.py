@@ -39,7 +39,8 @@ def test_load_publish_export_and_query(spark, tmp_path, capsys):
 
 def test_the_report_says_why_nothing_was_loaded(spark, tmp_path, capsys):
     # The damaged file is made up for the test.
-    inbox, warehouse = deliver(tmp_path / "inbox", {"MAYO": b"damaged"}), str(tmp_path / "warehouse")
+    inbox = deliver(tmp_path / "inbox", {"MAYO": b"damaged"})
+    warehouse = str(tmp_path / "warehouse")
     (tmp_path / "branches.csv").write_text("id,name\n1,NORTE\n")
     assert "no such run" in main(["report", warehouse])
     assert "report command" in main(["load", inbox, str(tmp_path / "branches.csv"), warehouse])

@@ -21,7 +21,8 @@ OWNED = {
     "position": "name VARCHAR(40)",
     "department_position": """department_id BIGINT REFERENCES department,
         position_id BIGINT REFERENCES position, base_salary DECIMAL(12, 2)""",
-    "employee": """name VARCHAR(40), gender CHAR(1), type_employee_id BIGINT REFERENCES type_employee,
+    "employee": """name VARCHAR(40), gender CHAR(1),
+        type_employee_id BIGINT REFERENCES type_employee,
         department_position_id BIGINT REFERENCES department_position, status BOOLEAN,
         hire_date DATE, badge VARCHAR(9) DEFAULT 'none'""",
     "employee_position_history": """employee_id BIGINT REFERENCES employee,
@@ -63,7 +64,8 @@ def test_a_load_only_inserts_and_does_so_everywhere_or_nowhere(spark, database):
     load_database_model(database, frame(spark, "staging_lines", lines))
     after = contents()
     assert all(set(before[table]) <= set(after[table]) for table in before)
-    assert {(row[1], row[-1]) for row in after["employee"]} == {("ANA PEREZ", "gold"), ("ANA PEREZ ", "none")}
+    badges = {row[1]: row[-1] for row in after["employee"]}
+    assert badges == {"ANA PEREZ": "gold", "ANA PEREZ ": "none"}
     assert [row[1:] for row in after["department"]] == [("COBROS", 1, 40)]
     assert {row[1] for row in after["payroll_detail"]} == {row[0] for row in after["employee"]}
     load_database_model(database, frame(spark, "staging_lines", lines))

@@ -138,7 +138,8 @@ def test_the_catalogue_joins_respellings_and_keeps_different_titles_apart(spark)
 
 
 def test_similar_jobs_stay_apart_and_clear_abbreviations_are_expanded(spark):
-    common = ["ANALISTA JR", "GERENTE DE RH", "AUXILIAR DE CAJA", "JEFE DE VENTAS", "JEFE DE VENTANILLA"]
+    common = ["ANALISTA JR", "GERENTE DE RH", "AUXILIAR DE CAJA"]
+    common += ["JEFE DE VENTAS", "JEFE DE VENTANILLA"]
     rare = {
         "ANALISTA SR": ("ANALISTA SR", "standard"),
         "GERENTE DE TI": ("GERENTE DE TI", "standard"),

@@ -117,12 +117,17 @@ def test_merged_employees_leave_no_loose_reference_and_lose_no_row(spark, odd):
     after = contents(warehouse)
 
     removed = dict(after[duplicates.MERGED_IDS])
-    aside = {HISTORY: after[duplicates.SET_ASIDE_HISTORY], DETAIL: after[duplicates.SET_ASIDE_PAYMENTS]}
+    aside = {
+        HISTORY: after[duplicates.SET_ASIDE_HISTORY],
+        DETAIL: after[duplicates.SET_ASIDE_PAYMENTS],
+    }
     remaining = {row.id for row in after["employee"]}
-    assert remaining == {row.id for row in before["employee"]} - removed.keys() >= {*removed.values()}
+    assert remaining == {row.id for row in before["employee"]} - removed.keys()
+    assert remaining >= set(removed.values())
     for table, rows in aside.items():
         assert rows and set(rows) <= set(before[table])
-        assert sorted(r.salary for r in after[table] + rows) == sorted(r.salary for r in before[table])
+        salaries = sorted(row.salary for row in after[table] + rows)
+        assert salaries == sorted(r.salary for r in before[table])
         assert not removed.keys() & {row.employee_id for row in after[table]}
     links = {row.employee_position_history_id for row in after[DETAIL]}
     assert not links & {row.id for row in aside[HISTORY]}

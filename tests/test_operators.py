@@ -52,7 +52,10 @@ def test_the_pairs_of_a_hub_are_made_by_many_tasks(spark, threshold):
         key = F.when(F.col("id") < 200, 0).otherwise(F.col("id")).alias("key")
         return spark.range(300, numPartitions=1).select(key, F.col("id").alias(name))
 
-    changes = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": threshold}
+    changes = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": threshold,
+    }
     with settings(spark, changes):
         joined = join_many(side("a"), side("b"), ["key"], block_rows=10)
         placed = rows_of(joined, "key", "a", "b", F.spark_partition_id())

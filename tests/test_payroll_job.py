@@ -111,7 +111,7 @@ def test_appending_leaves_stale_rows_that_refresh_and_rebuild_put_right(warehous
 
 
 @pytest.mark.parametrize("month", ["ENERO-2025", "JULIO-2025"])
-def test_a_refresh_with_one_old_month_leaves_everything_later_alone(spark, tmp_path, warehouse, load, month):
+def test_a_refresh_with_one_old_month_changes_nothing(spark, tmp_path, warehouse, load, month):
     load(THREE_MONTHS)
     before = {table: rows_of(rows) for table, rows in read_model(warehouse.snapshot()).items()}
     resent = deliver(tmp_path / "resent", {month: THREE_MONTHS[month]})
@@ -122,8 +122,8 @@ def test_a_refresh_with_one_old_month_leaves_everything_later_alone(spark, tmp_p
 
 def test_the_journal_keeps_every_run_and_credits_each_new_payment_once(spark, tmp_path, warehouse):
     # The damaged file is made up for the test.
-    corrected = {"ENERO-2025_B": THREE_MONTHS["ENERO-2025"][:4]}
-    deliveries = [{"MAYO-2025": b"damaged"}, {"ENERO-2025": THREE_MONTHS["ENERO-2025"], **corrected}]
+    january = THREE_MONTHS["ENERO-2025"]
+    deliveries = [{"MAYO-2025": b"damaged"}, {"ENERO-2025": january, "ENERO-2025_B": january[:4]}]
     for files in [*deliveries, {"JULIO-2025": THREE_MONTHS["JULIO-2025"]}]:
         inbox = deliver(tmp_path / "inbox", files)
         journal.load_and_record(warehouse, inbox, frame(spark, "branches", BRANCHES))
@@ -145,10 +145,12 @@ def test_journal_of_the_sample(spark, sample):
         GROUP BY ALL
     """
     entries = queries.load_run_journal(spark, sample)
-    gains = entries.where("payments_added > 0").select("source_file", "payments_added", "amount_added")
+    gains = entries.where("payments_added > 0")
+    gains = gains.select("source_file", "payments_added", "amount_added")
     assert_rows(gains, rows_of(run_sql(sample, credited, **stages)))
     first, second = (entries.where(F.col("load_run") == run) for run in (1, 2))
-    assert rows_of(first, "source_file") == rows_of(second.dropna(subset="error"), "source_file") != []
+    unreadable = rows_of(second.dropna(subset="error"), "source_file")
+    assert rows_of(first, "source_file") == unreadable != []
 
 
 def test_nothing_is_written_when_no_line_survives(warehouse, load):

@@ -97,7 +97,9 @@ def test_late_months_split_and_fuse_intervals(spark, warehouse, send):
     ("job", "batches"),
     [("totals", 3), ("records", 20), ("history", 3), ("genders", 3)],
 )
-def test_a_small_batch_touches_one_bucket_of_a_large_state(spark, tmp_path, warehouse, monkeypatch, job, batches):
+def test_a_small_batch_touches_one_bucket_of_a_large_state(
+    spark, tmp_path, warehouse, monkeypatch, job, batches
+):
     table = "roster_lines" if job == "genders" else "staging_lines"
     track = {
         "totals": monitors.track_period_totals,
@@ -107,8 +109,12 @@ def test_a_small_batch_touches_one_bucket_of_a_large_state(spark, tmp_path, ware
     }[job]
 
     def feed(numbers, gender):
-        changes = {"genero": gender} | ({"cantidad": "1", "sueldo_nominal": "5"} if job == "genders" else {})
-        rows = [line(f"P{n} X", n % 50 + 1, source_file=f"ABRIL-2026-{gender}{n}", **changes) for n in numbers]
+        as_text = {"cantidad": "1", "sueldo_nominal": "5"} if job == "genders" else {}
+        changes = {"genero": gender, **as_text}
+        rows = [
+            line(f"P{n} X", n % 50 + 1, source_file=f"ABRIL-2026-{gender}{n}", **changes)
+            for n in numbers
+        ]
         frame(spark, table, rows).coalesce(1).write.mode("append").parquet(str(tmp_path / "feed"))
 
     def recording_scan(snapshot, name, folders):
