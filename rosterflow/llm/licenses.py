@@ -88,7 +88,8 @@ class Automaton:
                 moved = attempts
                 if word != _SKIP:
                     moved = moved[:, moved[1] < moved[2]]
-                    moved = moved if word == _ANY else moved[:, words.codes[moved[1]] == codes[word]]
+                    if word != _ANY:
+                        moved = moved[:, words.codes[moved[1]] == codes[word]]
                     moved[1] += 1
                 if moved.size:
                     waiting[target].append(moved)

@@ -70,7 +70,7 @@ def threat_transducer() -> Transducer:
 
 
 def target_transducer() -> Transducer:
-    """Accepts exactly one head. Without a person near it, abuse weighs less and a threat nothing."""
+    """Accepts exactly one head. With nobody near it, abuse weighs less and a threat nothing."""
 
     def step(state: tuple[str, int], symbol: str) -> Iterator[Arc]:
         phase, near = state

@@ -23,11 +23,10 @@ from rosterflow.sources.scratch import materialize
 # A word is also known by its first so many letters and a star, which covers its inflections.
 _STEM_LETTERS = (7, 5, 4)
 
-# The intercept and the slopes by evidence and by length before any label is seen: one aimed insult
-# is toxic and one stray word is not. Labels must work hardest to make length matter.
+# The intercept and the slopes by evidence and by its density before any label is seen: one aimed
+# insult is toxic and one stray word is not. Labels must work hardest to make density matter.
 _PRIOR_CALIBRATION = (-3.0, 6.5, 0.0)
-_PRIOR_STRENGTH = np.array([0.05, 0.02, 5.0])
-_TYPICAL_WORDS = 300
+_PRIOR_STRENGTH = np.array([0.05, 0.02, 0.1])
 
 _TERM_COLUMNS = ["term", "context", "texts", "uses"]
 _CLAUSES = "array<struct<clause string, weight double>>"
@@ -109,8 +108,8 @@ class ToxicityModel:
 
 
 def _inputs(evidence: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    excess = np.log(np.maximum(lengths / _TYPICAL_WORDS, 1))
-    return np.column_stack([np.ones(len(evidence)), np.log1p(evidence), excess])
+    per_hundred = 100 * evidence / np.maximum(lengths, 100)
+    return np.column_stack([np.ones(len(evidence)), np.log1p(evidence), np.log1p(per_hundred)])
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

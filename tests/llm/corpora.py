@@ -24,7 +24,8 @@ _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 def prose(seed: int, words: int) -> str:
     """Random words of two to four syllables."""
     chance, syllables = random.Random(seed), "ka lo mi ne su ra to ve pi da".split()
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(2, 4))) for _ in range(words))
+    drawn = (chance.choices(syllables, k=chance.randint(2, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 LONG_TEXT = prose(1, 30_000)
@@ -37,7 +38,7 @@ ODD_ROWS = [
     (4, "One"),
     (5, "oNE"),
     (6, "É İ ΣΑΣ \U0001f600 é ́ a\xa0b c\x85d\x1ce \x00 中文 it's 12345"),
-    (7, "12 + 34 = 46"),
+    (7, "12 + 34 = 46 ^ 1"),
     (8, LONG_TEXT),
     (9, f"{LONG_TEXT} end"),
     (10, "x" * 20_000),
@@ -82,6 +83,19 @@ def fold_of(doc_id: int, folds: int) -> int:
     return zlib.crc32(str(doc_id).encode()) % folds
 
 
+def held_out_recalls(
+    result: DataFrame, folder: str, label: str, fold: tuple[int, int], threshold: float
+) -> list[float]:
+    """The shares of held-out texts marked 0 and 1 that a classifier's result gets right."""
+    marked, rows = stored(folder, "labels", label), result.collect()
+    assert sorted(row.doc_id for row in rows) == sorted(stored(folder, "documents", "lang"))
+    for row in rows:
+        assert row.held_out == (fold_of(row.doc_id, fold[1]) == fold[0])
+        assert row.predicted == (row.score >= threshold)
+    tried = [(marked.get(row.doc_id), row.predicted) for row in rows if row.held_out]
+    return [tried.count((n, n)) / (tried.count((n, 0)) + tried.count((n, 1))) for n in (0, 1)]
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB over a folder's documents."""
     with duckdb.connect() as connection:

@@ -21,9 +21,7 @@ def likenesses(spark, method, pairs):
 @pytest.mark.parametrize("method", [Fingerprinter(), Fingerprinter(bins=256, bits=1)])
 def test_likeness_is_unbiased_whether_few_or_all_bins_are_filled(spark, method):
     cases = [(4, 2), (4, 3), (40, 20), (40, 30), (1000, 500), (1000, 900)]
-    pairs = [
-        (prose(seed, whole + 4), prose(seed, part + 4)) for whole, part in cases for seed in range(80)
-    ]
+    pairs = [(prose(n, whole + 4), prose(n, part + 4)) for whole, part in cases for n in range(80)]
     found = likenesses(spark, method, pairs).reshape(len(cases), -1)
     assert found.mean(1) == pytest.approx([part / whole for whole, part in cases], abs=0.025)
     assert found.std(1).max() < 0.08
@@ -53,8 +51,8 @@ def test_sizes_that_cannot_be_packed_are_refused():
 
 @pytest.mark.parametrize("count", [0, 1, 2, 900])
 def test_each_row_meets_the_next_by_descending_id(spark, count):
-    ids = [2**63 - 1, 2**63 - 2, *sorted(random.Random(1).sample(range(-999, 999), 897))[::-1], None]
-    ids = ids[:count]
+    scattered = sorted(random.Random(1).sample(range(-999, 999), 897), reverse=True)
+    ids = [2**63 - 1, 2**63 - 2, *scattered, None][:count]
     docs = documents(spark, [(doc_id, str(doc_id)) for doc_id in ids])
     with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         paired = with_next(docs, ["text"]).select("doc_id", "next.text")
@@ -63,7 +61,8 @@ def test_each_row_meets_the_next_by_descending_id(spark, count):
 
 def test_rows_with_one_id_still_form_a_single_ring(spark):
     docs = documents(spark, [(n // 3, str(n)) for n in range(12)])
-    following, text, visited = dict(rows_of(with_next(docs, ["text"]), "text", "next.text")), "0", []
+    following = dict(rows_of(with_next(docs, ["text"]), "text", "next.text"))
+    text, visited = "0", []
     for _ in range(12):
         visited.append(text := following[text])
     assert sorted(map(int, visited)) == list(range(12))

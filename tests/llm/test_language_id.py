@@ -25,7 +25,8 @@ def test_marginals_and_expected_transitions_are_those_of_enumeration():
     marginals, moves = np.zeros((len(codes), 3)), np.zeros((3, 3))
     for start, stop in pairwise(offsets):
         paths = np.array(list(product(range(3), repeat=stop - start)), int)
-        logs = scores[codes[start:stop], paths].sum(1) + transitions[paths[:, :-1], paths[:, 1:]].sum(1)
+        logs = scores[codes[start:stop], paths].sum(1)
+        logs += transitions[paths[:, :-1], paths[:, 1:]].sum(1)
         for path, share in zip(paths, np.exp(logs) / np.exp(logs).sum()):
             marginals[np.arange(start, stop), path] += share
             np.add.at(moves, (path[:-1], path[1:]), share)
@@ -34,10 +35,11 @@ def test_marginals_and_expected_transitions_are_those_of_enumeration():
 
 
 def test_the_query_on_held_out_documents(spark, sample):
-    languages, rows = stored(sample, "documents", "lang"), queries.document_languages(spark, sample)
-    rows = rows.collect()
+    languages = stored(sample, "documents", "lang")
+    rows = queries.document_languages(spark, sample).collect()
     assert sorted(row.doc_id for row in rows) == sorted(languages)
-    assert all(row.held_out == (fold_of(row.doc_id, 3) == 1) and 0 <= row.score <= 1 for row in rows)
+    assert all(row.held_out == (fold_of(row.doc_id, 3) == 1) for row in rows)
+    assert all(0 <= row.score <= 1 for row in rows)
     assert np.mean([row.lang_pred == languages[row.doc_id] for row in rows if row.held_out]) > 0.98
 
 
@@ -72,4 +74,5 @@ def test_rows_without_language_or_letters_teach_nothing(spark):
     useless = [(1, None, "aa"), (2, "123", "bb"), (3, "words", None)]
     assert fit_language_tagger(documents(spark, [*useless, (None, "x", "cc")])).languages == ["cc"]
     untaught = fit_language_tagger(documents(spark, useless))
-    assert rows_of(identify_languages(documents(spark, useless), untaught), "lang_pred") == [("und",)] * 3
+    tagged = identify_languages(documents(spark, useless), untaught)
+    assert rows_of(tagged, "lang_pred") == [("und",)] * 3

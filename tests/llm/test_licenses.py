@@ -64,7 +64,7 @@ def test_every_notice_matches_in_full_but_not_with_a_mandatory_word_changed(spar
 
 def test_comment_marks_case_and_length_do_not_hide_a_notice(spark):
     notice = "\n * LICENSED under the Apache\n * License, Version 2.0"
-    texts = [f"{LONG_TEXT}{notice}", "not under the Apache License, Version 1.1", "apache", "license"]
+    texts = [f"{LONG_TEXT}{notice}", "under the Apache License, Version 1.1", "apache", "license"]
     assert labels_found(spark, texts) == [{"apache", "apache-2.0"}, {"apache"}, set(), set()]
 
 

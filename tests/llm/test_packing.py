@@ -81,7 +81,7 @@ def test_odd_rows_are_packed_whole(spark, name):
     for piece in pieces:
         assert piece.ids == ids[piece.doc_id][4 * piece.start :][: 4 * piece.length]
         assert 4 * piece.doc_tokens == len(ids[piece.doc_id])
-    placed = Counter((piece.doc_id, piece.start + n) for piece in pieces for n in range(piece.length))
+    placed = Counter((row.doc_id, row.start + n) for row in pieces for n in range(row.length))
     assert placed == Counter((doc, n) for doc, _ in ODD_ROWS for n in range(len(ids[doc]) // 4))
     assert pack_documents(documents(spark, []), tokenizer_file(name), 1).isEmpty()
 
@@ -109,7 +109,8 @@ def test_the_query_on_the_sample(spark, sample):
     for piece in sorted(pieces, key=lambda piece: piece.start):
         assert 4 * piece.start == done[piece.doc_id]
         done[piece.doc_id] += 4 * piece.length
-        assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][4 * piece.start : done[piece.doc_id]])
+        own = ids[piece.doc_id][4 * piece.start : done[piece.doc_id]]
+        assert piece.ids_crc32 == zlib.crc32(own)
     assert done == {doc_id: len(data) for doc_id, data in ids.items()}
     levels = fill_levels(pieces, 2048)
     assert sum(levels) >= 0.99 * 2048 * len(levels)

@@ -8,7 +8,7 @@ from rosterflow.llm import queries
 from rosterflow.llm.additive import fit_additive_model
 from rosterflow.llm.corpus import labelled_sample
 from rosterflow.llm.quality import FEATURES, fit_quality_model, score_quality, text_features
-from tests.llm.corpora import ODD_ROWS, documents, fold_of, marks, prose, stored
+from tests.llm.corpora import ODD_ROWS, documents, held_out_recalls, marks, prose
 from tests.support import rows_of
 
 
@@ -44,13 +44,8 @@ def test_an_interaction_is_learned_only_with_a_pair_table():
 
 
 def test_the_query_on_held_out_documents(spark, sample):
-    labels, rows = stored(sample, "labels", "quality"), queries.quality_scores(spark, sample).collect()
-    assert sorted(row.doc_id for row in rows) == sorted(stored(sample, "documents", "lang"))
-    for row in rows:
-        assert row.held_out == (fold_of(row.doc_id, 5) == 0) and row.predicted == (row.score >= 0.3)
-    for label in (0, 1):
-        verdicts = [row.predicted for row in rows if row.held_out and labels.get(row.doc_id) == label]
-        assert verdicts.count(label) >= 0.9 * len(verdicts) > 0
+    scored = queries.quality_scores(spark, sample)
+    assert min(held_out_recalls(scored, sample, "quality", (0, 5), 0.3)) >= 0.9
 
 
 def test_odd_rows_and_odd_labels(spark):

@@ -1,4 +1,4 @@
-"""The clause grammar and what labels teach it. All insults and threats are made up for the tests."""
+"""The clause grammar and what labels teach it. The insults and threats here are made up."""
 
 from itertools import product
 
@@ -7,7 +7,7 @@ import pytest
 
 from rosterflow.llm import queries, toxic_grammar
 from rosterflow.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
-from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, fold_of, marks, prose, stored
+from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, held_out_recalls, marks, prose
 
 UNTAUGHT = ToxicityModel()
 
@@ -31,7 +31,7 @@ def test_the_composed_grammar_equals_its_transducers_run_one_after_another():
     for clause in product(toxic_grammar.ROLES, repeat=4):
         paths = [(clause, 1.0)]
         for part in parts:
-            paths = [(new, weight * more) for old, weight in paths for new, more in outputs(part, old)]
+            paths = [(new, one * two) for old, one in paths for new, two in outputs(part, old)]
         best = max((weight for _, weight in paths), default=0)
         assert grammar.best_weight((role, 1.0) for role in clause) == pytest.approx(best)
 
@@ -89,10 +89,6 @@ def test_odd_rows_can_be_learned_from(spark):
 
 
 def test_the_query_on_held_out_documents(spark, sample):
-    labels, rows = stored(sample, "labels", "toxic"), queries.toxicity_scores(spark, sample).collect()
-    assert sorted(row.doc_id for row in rows) == sorted(stored(sample, "documents", "lang"))
-    for row in rows:
-        assert row.held_out == (fold_of(row.doc_id, 3) == 1) and row.predicted == (row.score >= 0.7)
-    for label, share in ((0, 0.97), (1, 0.7)):
-        verdicts = [row.predicted for row in rows if row.held_out and labels.get(row.doc_id) == label]
-        assert verdicts.count(label) >= share * len(verdicts) > 0
+    scored = queries.toxicity_scores(spark, sample)
+    clean, toxic = held_out_recalls(scored, sample, "toxic", (1, 3), 0.7)
+    assert clean >= 0.97 and toxic >= 0.7
