@@ -9,9 +9,12 @@ within that radius therefore shares a bucket.
 A bucket may hold a third of all rows, so its pairs are not simply listed. `leader_pairs` gives one
 pair per member, which unites a large group of similar rows. `remaining_pairs` then searches all
 pairs that are not united yet, in tiles of bounded size.
+
+The symbols may be followed by a sketch of fixed size. The caller's `screen` is then shown the
+sketches of each pair, as rows of 64-bit words, and the pairs that it rules out never leave the task.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import combinations
 from typing import NamedTuple
 
@@ -25,7 +28,9 @@ from rosterflow.operators.joins import lookup
 from rosterflow.sources.scratch import materialize
 
 _SIGNATURE_SLICE_BYTES = 2**19
-_PAIRS_AT_ONCE = 2**14
+_PAIRS_AT_ONCE = 2**12
+
+Screen = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 class ChunkIndex(NamedTuple):
@@ -51,9 +56,11 @@ class ChunkIndex(NamedTuple):
         within = np.array(list(combinations(range(self.width), self.width - self.errors)))
         return np.vstack([within + start for start in range(0, self.symbols, self.width)])
 
-    def unpack(self, signatures: pa.Array) -> np.ndarray:
-        """Binary signatures as a matrix of symbols."""
-        return raw_bytes(signatures.cast(pa.binary()))[1].view("<u2").reshape(-1, self.symbols)
+    def unpack(self, signatures: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """One or more binary signatures as a matrix of symbols and one of the sketches after them."""
+        rows = raw_bytes(signatures.cast(pa.binary()))[1].reshape(len(signatures), -1)
+        symbols, sketches = map(np.ascontiguousarray, np.hsplit(rows, [2 * self.symbols]))
+        return symbols.view("<u2"), sketches.view("<u8")
 
     def keys(self, signatures: np.ndarray) -> np.ndarray:
         """The bucket of each signature under each probe. A key's remainder names its probe."""
@@ -65,19 +72,22 @@ class ChunkIndex(NamedTuple):
         return spread * len(probes) + np.arange(len(probes))
 
 
+def _admit_all(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.ones(len(left), bool)
+
+
 def bucket_members(signatures: DataFrame, index: ChunkIndex) -> DataFrame:
-    """Each `node` that shares a bucket, with its `signature`, the `keys` of those buckets and as
-    `company` their summed sizes. `node` must be a unique long.
+    """The rows whose `signature` shares a bucket, with the `keys` of those buckets and as `company`
+    their summed sizes. Each row must have a unique long as its `node`.
     """
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, _SIGNATURE_SLICE_BYTES, "signature"):
-            keys = index.keys(index.unpack(batch["signature"]))
+            keys = index.keys(index.unpack(batch["signature"])[0])
             nodes = np.repeat(batch["node"].to_numpy(), keys.shape[1])
             yield pa.record_batch({"node": nodes, "key": keys.ravel()})
 
-    signatures = signatures.select("node", "signature")
-    entries = signatures.mapInArrow(spread, "node long, key long")
+    entries = signatures.select("node", "signature").mapInArrow(spread, "node long, key long")
     shared = materialize(entries.groupBy("key").count().where(F.col("count") > 1), "buckets")
     members = (
         lookup(entries, shared, ["key"], "inner", ["node"])
@@ -87,16 +97,17 @@ def bucket_members(signatures: DataFrame, index: ChunkIndex) -> DataFrame:
     return materialize(members.join(signatures, "node"), "members")
 
 
-def leader_pairs(members: DataFrame, index: ChunkIndex) -> DataFrame:
+def leader_pairs(members: DataFrame, index: ChunkIndex, screen: Screen = _admit_all) -> DataFrame:
     """The pairs `a`, `b` within the radius in which `b` leads one of the buckets of `a`.
 
     The leader is the member with most company, which is likely to lie in the middle of a group.
     """
 
     def within_radius(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            differing = index.unpack(batch["left"]) != index.unpack(batch["right"])
-            yield batch.select(["a", "b"]).filter(differing.sum(1) <= index.radius)
+        for batch in filter(len, batches):
+            symbols, sketches = zip(index.unpack(batch["left"]), index.unpack(batch["right"]))
+            close = np.not_equal(*symbols).sum(1) <= index.radius
+            yield batch.select(["a", "b"]).filter(close & screen(*sketches))
 
     entries = members.select("node", "company", F.explode("keys").alias("key"))
     leaders = entries.groupBy("key").agg(F.max(F.struct("company", "node"))["node"].alias("b"))
@@ -109,7 +120,11 @@ def leader_pairs(members: DataFrame, index: ChunkIndex) -> DataFrame:
 
 
 def remaining_pairs(
-    members: DataFrame, united: DataFrame, index: ChunkIndex, block_size: int = 256
+    members: DataFrame,
+    united: DataFrame,
+    index: ChunkIndex,
+    screen: Screen = _admit_all,
+    block_size: int = 512,
 ) -> DataFrame:
     """Each pair `a`, `b` within the radius, once, unless `united` gives both nodes one `component`.
 
@@ -155,20 +170,22 @@ def remaining_pairs(
     )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _search_tiles(batch, index)
+        for batch in filter(len, batches):
+            yield from _search_tiles(batch, index, screen)
 
     return tiles.mapInArrow(search, "a long, b long")
 
 
-def _search_tiles(tiles: pa.RecordBatch, index: ChunkIndex) -> Iterator[pa.RecordBatch]:
+def _search_tiles(
+    tiles: pa.RecordBatch, index: ChunkIndex, screen: Screen
+) -> Iterator[pa.RecordBatch]:
     """Compare each tile's first `rows` members with the rest, or on the diagonal with each other.
 
     A pair is reported only by the bucket of the first probe under which it agrees.
     """
     members, bounds = tiles["all"].flatten(), tiles["all"].offsets.to_numpy()
     nodes, components = members.field("node").to_numpy(), members.field("component").to_numpy()
-    signatures, probes = index.unpack(members.field("signature")), index.probes
+    (signatures, sketches), probes = index.unpack(members.field("signature")), index.probes
     row_counts = tiles["rows"].to_numpy()
     rows, tile = ranges(bounds[:-1], row_counts), np.repeat(np.arange(len(tiles)), row_counts)
     diagonal = tiles["diagonal"].to_numpy(zero_copy_only=False)[tile]
@@ -179,6 +196,7 @@ def _search_tiles(tiles: pa.RecordBatch, index: ChunkIndex) -> Iterator[pa.Recor
     for some in np.split(np.arange(len(rows)), cuts):
         owner, right = np.repeat(some, counts[some]), ranges(firsts[some], counts[some])
         apart = components[rows[owner]] != components[right]
+        apart &= screen(sketches.take(rows[owner], axis=0), sketches.take(right, axis=0))
         owner, right = owner[apart], right[apart]
         agreeing = signatures[rows[owner]] == signatures[right]
         close = np.flatnonzero(agreeing.sum(1, np.int16) >= index.symbols - index.radius)

@@ -32,12 +32,14 @@ from rosterflow.sources.scratch import materialize
 # Which row a signature came from, also where ids are null or repeated.
 _ROW = ["id_hash", "text_hash"]
 
+_PARITY_WORDS = 16
+
 
 def sign_texts(texts: pa.Array, shingle_words: int, symbols: int) -> tuple[np.ndarray, list, list]:
     """Per text: the size of its shingle set, a digest of that set and its MinHash signature.
 
-    A symbol is 16 bits of the least shingle hash under one permutation. An empty set has neither
-    digest nor signature.
+    A symbol is 16 bits of the least shingle hash under one permutation. The set's size and parity
+    bits follow the symbols. An empty set has neither digest nor signature.
     """
     words = Words.split(pc.ascii_lower(texts))
     lengths = words.lengths
@@ -63,12 +65,32 @@ def sign_texts(texts: pa.Array, shingle_words: int, symbols: int) -> tuple[np.nd
     is_new[offsets[filled]] = True
     sizes = segment_sums(is_new, offsets, np.int64)
     sets = np.split(shingles[is_new], offsets_of(sizes)[1:-1])
+    sketches = _parity_sketches(shingles[is_new], sizes)[filled]
     digests, signatures = [None] * len(texts), [None] * len(texts)
-    for text, signature in zip(filled, low_bits):
+    for text, signature in zip(filled, np.hstack([low_bits, sketches.view("<u2")])):
         digests[text], signatures[text] = hashlib.sha256(sets[text]).digest(), signature.tobytes()
     return sizes, digests, signatures
 
 
+def _parity_sketches(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Each set's size, and a row of bits of which each of its shingles has flipped one."""
+    sketches = np.zeros((len(sizes), 1 + _PARITY_WORDS), "<u8")
+    sketches[:, 0] = sizes
+    first_words = np.repeat(np.arange(1, sketches.size, 1 + _PARITY_WORDS), sizes)
+    words = first_words + ((shingles >> 48) % _PARITY_WORDS).view(np.int64)
+    np.bitwise_xor.at(sketches.ravel(), words, np.uint64(1) << (shingles >> 40 & 63))
+    return sketches
+
+
+def may_be_similar(left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
+    """Rule out pairs by their parity sketches, and never a similar one (Sandes et al., 2017).
+
+    Shared shingles flip the same bits, so every bit that differs is owed to an unshared shingle.
+    """
+    unshared = np.bitwise_count(left ^ right)[:, 1:].sum(1, np.uint64)
+    return (100 + percent) * unshared <= (100 - percent) * (left[:, 0] + right[:, 0])
+
+
 def shingle_set(text: bytes, shingle_words: int) -> set[tuple[bytes, ...]]:
     """The distinct runs of so many words, with A to Z in lower case. A shorter text is one run."""
     words = text.lower().split()
@@ -80,7 +102,7 @@ def near_copy_groups(
     percent: int = 75,
     shingle_words: int = 5,
     index: ChunkIndex = ChunkIndex(),
-    block_size: int = 256,
+    block_size: int = 512,
 ) -> DataFrame:
     """Group the texts that are linked, directly or not, by a Jaccard similarity of `percent`.
 
@@ -104,12 +126,13 @@ def near_copy_groups(
         signed = materialize(map_texts(rows, sign, schema, ["doc_id", *_ROW], 2**21), "signatures")
         nodes = materialize(_distinct_sets(signed), "sets")
         members = bucket_members(nodes, index)
-        wanted = materialize(nodes.join(members, "node", "left_semi").select("node", *_ROW), "ids")
-        texts = materialize(rows.join(wanted, _ROW).select("node", "text"), "texts")
+        texts = materialize(rows.join(members, _ROW).select("node", "text"), "texts")
 
+        screen = partial(may_be_similar, percent=percent)
         confirm = partial(_confirm, texts=texts, percent=percent, shingle_words=shingle_words)
-        united = connected_components(confirm(leader_pairs(members, index)))
-        missed = materialize(confirm(remaining_pairs(members, united, index, block_size)), "links")
+        united = connected_components(confirm(leader_pairs(members, index, screen)))
+        remaining = remaining_pairs(members, united, index, screen, block_size)
+        missed = materialize(confirm(remaining), "links")
         if not missed.isEmpty():
             united = connected_components(united.toDF("a", "b").unionByName(missed))
         groups = materialize(_smallest_ids(nodes, united), "groups")

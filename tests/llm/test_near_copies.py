@@ -10,7 +10,7 @@ import pytest
 
 from rosterflow.llm import queries
 from rosterflow.llm.hamming import ChunkIndex, bucket_members, leader_pairs, remaining_pairs
-from rosterflow.llm.near_copies import near_copy_groups, sign_texts
+from rosterflow.llm.near_copies import may_be_similar, near_copy_groups, sign_texts
 from tests import brute_force
 from tests.llm.corpora import ODD_ROWS, documents, plain_words, prose, stored
 from tests.support import assert_rows, rows_of
@@ -65,7 +65,7 @@ def test_every_pair_within_the_radius_is_found_once_unless_it_is_united(spark, i
 def test_a_large_group_gives_pairs_in_proportion_to_its_size(spark):
     chance, index = random.Random(1), ChunkIndex()
     texts = pa.array([edited(prose(1, 300), 1, chance) for _ in range(600)])
-    signatures = index.unpack(pa.array(sign_texts(texts, 5, index.symbols)[2]))
+    signatures = index.unpack(pa.array(sign_texts(texts, 5, index.symbols)[2]))[0]
     members = members_of(spark, signatures, index)
     assert 599 <= leader_pairs(members, index).count() <= 3 * 600
     assert remaining_pairs(members, members.selectExpr("node", "0L component"), index).isEmpty()
@@ -73,12 +73,23 @@ def test_a_large_group_gives_pairs_in_proportion_to_its_size(spark):
 
 def test_signatures_agree_as_often_as_independent_permutations_would():
     texts = [" ".join(prose(n, 74).split()[start:][:69]) for n in range(400) for start in (0, 5)]
-    signatures = ChunkIndex().unpack(pa.array(sign_texts(pa.array(texts), 5, 160)[2]))
+    signatures = ChunkIndex().unpack(pa.array(sign_texts(pa.array(texts), 5, 160)[2]))[0]
     agreeing, similarity = (signatures[::2] == signatures[1::2]).sum(1), 60 / 70
     assert agreeing.mean() == pytest.approx(160 * similarity, rel=0.01)
     assert agreeing.var() == pytest.approx(160 * similarity * (1 - similarity), rel=0.25)
 
 
+def test_the_screen_passes_every_similar_pair_and_few_others():
+    sizes = [(whole, part) for whole in (4, 40, 400, 4000) for part in range(whole // 2, whole, 9)]
+    sizes += [(4, 3), (40, 30), (400, 300)]
+    words = [f"w{number}" for number in range(4004)]
+    texts = pa.array([" ".join(words[: size + 4]) for pair in sizes for size in pair])
+    _, sketches = ChunkIndex().unpack(pa.array(sign_texts(texts, 5, 160)[2]))
+    for (whole, part), passed in zip(sizes, may_be_similar(sketches[::2], sketches[1::2], 75)):
+        assert passed or part < 0.75 * whole
+        assert not passed or part > 0.7 * whole or whole > 400
+
+
 def test_odd_rows(spark):
     rows = [*ODD_ROWS, (20, "leading\tand TRAILING space"), (20, "another text"), (None, "one")]
     assert_rows(near_copy_groups(documents(spark, rows)), grouped(rows))
