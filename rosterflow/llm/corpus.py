@@ -1,12 +1,11 @@
 """The corpus tables, their held-out folds and the samples that classifiers are fitted on."""
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rosterflow.sources.scratch import materialize
-
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
@@ -51,12 +50,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
 
 
-def kept_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """One row of `docs` for each `doc_id` that `verdicts` marks as `kept`; of several, the first
-    by text. Rows without an id go.
+def kept_documents(docs: DataFrame, groups: Callable[..., DataFrame]) -> DataFrame:
+    """`DOCUMENT_COLUMNS` of the rows that the operator `groups` marks as `kept`.
+
+    Rows are told apart by id and text, so ids may be null or shared. Of repeated rows one stays.
     """
-    kept = materialize(verdicts.where("kept").select("doc_id").distinct(), "kept")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
-    rows = docs.select("doc_id", F.struct("*").alias("row")).where(F.col("doc_id").isNotNull())
+    rows = docs.select(*DOCUMENT_COLUMNS, F.struct("doc_id", F.xxhash64("text")).alias("identity"))
+    kept = groups(rows, keep=["identity"]).where("kept").select("identity").distinct()
+    place = F.row_number().over(Window.partitionBy("identity").orderBy("source", "lang", "n_chars"))
     single = rows.withColumn("place", place).where(F.col("place") == 1)
-    return single.join(kept, "doc_id", "left_semi").select("row.*")
+    return single.join(kept, "identity").select(*DOCUMENT_COLUMNS)

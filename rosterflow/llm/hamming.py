@@ -11,7 +11,7 @@ pair per member, which unites a large group of similar rows. `remaining_pairs` t
 pairs that are not united yet, in tiles of bounded size.
 
 The symbols may be followed by a sketch of fixed size. The caller's `screen` is then shown the
-sketches of each pair, as rows of 64-bit words, and the pairs that it rules out never leave the task.
+sketches of each pair, as rows of 64-bit words, and the pairs it rules out never leave the task.
 """
 
 from collections.abc import Callable, Iterator
@@ -57,7 +57,7 @@ class ChunkIndex(NamedTuple):
         return np.vstack([within + start for start in range(0, self.symbols, self.width)])
 
     def unpack(self, signatures: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """One or more binary signatures as a matrix of symbols and one of the sketches after them."""
+        """One or more binary signatures as a matrix of symbols and a matrix of sketches."""
         rows = raw_bytes(signatures.cast(pa.binary()))[1].reshape(len(signatures), -1)
         symbols, sketches = map(np.ascontiguousarray, np.hsplit(rows, [2 * self.symbols]))
         return symbols.view("<u2"), sketches.view("<u8")

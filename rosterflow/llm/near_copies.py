@@ -3,7 +3,7 @@ candidates, and their full shingle sets to confirm them.
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache, partial
 from itertools import pairwise
 
@@ -34,6 +34,11 @@ _ROW = ["id_hash", "text_hash"]
 
 _PARITY_WORDS = 16
 
+# The hashes of a slice are read once per permutation, so they should fit a processor's cache.
+_SLICE_BYTES = 2**21
+
+_VERDICT = ("doc_id", "n_shingles", "component_id", "kept")
+
 
 def sign_texts(texts: pa.Array, shingle_words: int, symbols: int) -> tuple[np.ndarray, list, list]:
     """Per text: the size of its shingle set, a digest of that set and its MinHash signature.
@@ -103,11 +108,12 @@ def near_copy_groups(
     shingle_words: int = 5,
     index: ChunkIndex = ChunkIndex(),
     block_size: int = 512,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Group the texts that are linked, directly or not, by a Jaccard similarity of `percent`.
 
     Returns one row per input row: `doc_id`, its set's size `n_shingles`, the smallest id in its
-    group as `component_id`, and whether the row is that one and so `kept`.
+    group as `component_id`, whether the row is that one and so `kept`, and the columns `keep`.
 
     The default index finds all pairs whose 160 symbols differ in at most 63 places. A pair at
     exactly 75 percent lies beyond that about once in 50,000 times, and one at 80 percent about once
@@ -117,13 +123,14 @@ def near_copy_groups(
     text even if ids repeat, and a row without an id is kept only if its whole group has none. An
     empty table gives no rows.
     """
-    rows = docs.select("doc_id", whole_text()).withColumns(
-        {"id_hash": F.xxhash64("doc_id"), "text_hash": F.xxhash64("text")}
-    )
+    carried = [name for name in keep if name not in _VERDICT]
+    rows = docs.select("doc_id", whole_text(), F.struct("doc_id", *carried).alias("carried"))
+    rows = rows.withColumns({"id_hash": F.xxhash64("doc_id"), "text_hash": F.xxhash64("text")})
     sign = partial(sign_texts, shingle_words=shingle_words, symbols=index.symbols)
     schema = "n_shingles long, digest binary, signature binary"
     with short_lived_shuffles(docs.sparkSession):
-        signed = materialize(map_texts(rows, sign, schema, ["doc_id", *_ROW], 2**21), "signatures")
+        signed = map_texts(rows, sign, schema, ["doc_id", "carried", *_ROW], _SLICE_BYTES)
+        signed = materialize(signed, "signatures")
         nodes = materialize(_distinct_sets(signed), "sets")
         members = bucket_members(nodes, index)
         texts = materialize(rows.join(members, _ROW).select("node", "text"), "texts")
@@ -143,6 +150,7 @@ def near_copy_groups(
         "n_shingles",
         component.alias("component_id"),
         F.col("doc_id").eqNullSafe(component).alias("kept"),
+        *(F.col("carried")[name].alias(name) for name in carried),
     )
 
 

@@ -38,20 +38,18 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of texts that are equal but for the case of A to Z, keep the one with the largest id.
 
-    A null text is empty. Of repeated rows one stays, and rows without an id go.
+    A null text is empty. Of repeated rows one stays, and a null id gives way to any other.
     """
-    docs = docs.select(*DOCUMENT_COLUMNS)
-    return kept_documents(docs, exact_copy_groups(docs))
+    return kept_documents(docs, exact_copy_groups)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of near copies, keep the one with the smallest id.
 
-    Null and blank texts are in no group and stay. Of repeated rows one stays, and rows without an
-    id go.
+    Null and blank texts are in no group and stay. Of repeated rows one stays, and a null id gives
+    way to any other.
     """
-    docs = docs.select(*DOCUMENT_COLUMNS)
-    return kept_documents(docs, near_copy_groups(docs))
+    return kept_documents(docs, near_copy_groups)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -27,7 +27,8 @@ def grouped(rows):
         for shingle in members:
             holders[shingle].append(number)
     common = Counter(pair for numbers in holders.values() for pair in combinations(numbers, 2))
-    links = [(a, b) for (a, b), n in common.items() if 4 * n >= 3 * (len(sets[a]) + len(sets[b]) - n)]
+    sizes = list(map(len, sets))
+    links = [(a, b) for (a, b), n in common.items() if 4 * n >= 3 * (sizes[a] + sizes[b] - n)]
     groups = brute_force.components(links)
     for number, (doc_id, _) in enumerate(rows):
         ids = {rows[member][0] for member in groups.get(number, [number])} - {None}

@@ -21,7 +21,8 @@ def kept_ids(spark, sample, stage, rows):
 
 
 def test_texts_without_a_letter_have_no_language(spark, sample):
-    kept = kept_ids(spark, sample, stages.keep_known_languages, [*ODD_ROWS, (20, "und der die das")])
+    rows = [*ODD_ROWS, (20, "und der die das")]
+    kept = kept_ids(spark, sample, stages.keep_known_languages, rows)
     assert 20 in kept and not {1, 2, 3, 7} & set(kept)
 
 
@@ -37,8 +38,8 @@ def test_junk_goes_and_good_texts_stay(spark, sample):
     ("stage", "dropped"), [(stages.drop_exact_copies, {1, 4}), (stages.drop_near_copies, {5, 9})]
 )
 def test_one_row_of_each_group_stays(spark, sample, stage, dropped):
-    expected = sorted(set(ODD_IDS) - dropped - {None}, key=str)
-    assert kept_ids(spark, sample, stage, ODD_ROWS) == expected
+    expected = sorted([*set(ODD_IDS) - dropped, 11], key=str)
+    assert kept_ids(spark, sample, stage, [*ODD_ROWS, (11, "the same id again")]) == expected
 
 
 def test_odd_rows_are_all_packed(spark, sample):
