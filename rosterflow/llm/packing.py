@@ -5,8 +5,10 @@ needs only the number of open windows at each fill level. Each task therefore to
 its own stream of documents, and nothing is shuffled.
 """
 
+import os
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import partial
 from itertools import chain, count, pairwise
 from pathlib import Path
 from typing import NamedTuple, Self
@@ -19,12 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from rosterflow.llm.texts import offsets_of, text_slices, whole_text
-from rosterflow.llm.words import Words, find
+from rosterflow.llm.texts import SLICE_BYTES, once_per_worker, text_slices, whole_text
+from rosterflow.llm.words import Words, find_among_many
 
 _ID_BYTES = 4
 _REMEMBERED_WORDS = 2**20
-_WORDS_PER_CALL = 2048
+_TEXTS_PER_CALL = 512
+_MARK = "^"
 
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _PIECES = pa.schema({**dict.fromkeys(_NUMBERS, pa.int64()), "ids": pa.binary()})
@@ -115,45 +118,51 @@ class _Encoder:
     """A tokenizer that, if it drops white space, is asked only once for each distinct word."""
 
     def __init__(self, definition: str) -> None:
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         probe = " It's  one,\ttwo\n3 \v4\f(five)\r\nof the six. "
-        whole, by_word = self._whole([probe]).flatten(), self._by_word(probe.split()).flatten()
+        whole, by_word = self._each([probe]).flatten(), self._each(probe.split()).flatten()
         self._drops_space = whole.equals(by_word)
-        self._words, self._ids = pa.array([], pa.string()), self._by_word([])
+        self._words, self._ids = pa.array([], pa.string()), self._each([])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The offsets of the texts and their ids, end to end."""
         if not self._drops_space:
-            lists = self._whole(texts.to_pylist())
+            lists = self._each(texts.to_pylist())
             return lists.offsets.to_numpy(), lists.flatten().to_numpy()
         words = Words.split(texts)
-        places = find(words.vocabulary, self._words).copy()
+        places = find_among_many(words.vocabulary, self._words)
         is_new = places == len(self._words)
         new = words.vocabulary.filter(is_new)
-        places[is_new] += np.arange(len(new), dtype=places.dtype)
-        ids = pa.concat_arrays([self._ids, self._by_word(new.to_pylist())])
+        places[is_new] += np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, *self._joined(new.to_pylist())])
         if len(ids) <= _REMEMBERED_WORDS:
             self._words, self._ids = pa.concat_arrays([self._words, new]), ids
         lists = ids.take(places[words.codes])
         return lists.offsets.to_numpy()[words.offsets], lists.flatten().to_numpy()
 
-    def _whole(self, texts: list[str]) -> pa.LargeListArray:
-        encoded = (self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
-        return pa.array(encoded, pa.large_list(pa.uint32()))
+    def _joined(self, words: list[str]) -> Iterator[pa.LargeListArray]:
+        """`_each` at half the cost: many words go in one text, with a mark between them."""
+        mark = self._each([_MARK]).flatten().to_pylist()
+        for start in range(0, len(words), _TEXTS_PER_CALL):
+            some = words[start : start + _TEXTS_PER_CALL]
+            ids = self._each([f" {_MARK} ".join(some)]).flatten().to_numpy()
+            marks = np.flatnonzero(np.isin(ids, mark))
+            if len(mark) == 1 and len(marks) == len(some) - 1:
+                offsets = np.r_[0, np.append(marks, len(ids)) - np.arange(len(some))]
+                yield pa.LargeListArray.from_arrays(offsets, np.delete(ids, marks))
+            else:
+                yield self._each(some)
 
-    def _by_word(self, words: list[str]) -> pa.LargeListArray:
-        ids, lengths = [], np.zeros(len(words), np.int64)
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            owners = np.array(encoded.word_ids, np.int64)
-            lengths[start : start + len(some)] = np.bincount(owners, minlength=len(some))
-            ids.append(np.array(encoded.ids, np.uint32))
-        flat = np.concatenate([np.zeros(0, np.uint32), *ids])
-        return pa.LargeListArray.from_arrays(offsets_of(lengths), flat)
+    def _each(self, texts: list[str]) -> pa.LargeListArray:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        calls = (texts[at : at + _TEXTS_PER_CALL] for at in range(0, len(texts), _TEXTS_PER_CALL))
+        ids = (encoded.ids for some in calls for encoded in encode(some))
+        return pa.array(ids, pa.large_list(pa.uint32()))
 
 
 def _rows(windows: list[list[Piece]], numbers: Iterator[int]) -> pa.RecordBatch:
@@ -188,15 +197,16 @@ def pack_documents(
     row is packed, also a repeated one or one without an id. An empty table gives no pieces.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    shared_encoder = once_per_worker(docs.sparkSession, partial(_Encoder, definition))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = text_slices(batches)
+        slices = text_slices(batches, 2 * SLICE_BYTES)
         if (first := next(slices, None)) is None:
             return
-        encoder, packer = _Encoder(definition), SumOfSquaresPacker(capacity)
+        encoder, packer = shared_encoder(), SumOfSquaresPacker(capacity)
         numbers = count(TaskContext.get().partitionId() << 32)
         for batch in chain([first], slices):
-            offsets, ids = encoder.encode(batch["text"])
+            offsets, ids = encoder.encode(batch["text"].cast(pa.string()))
             ids = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
             bounds = pairwise((offsets + np.arange(len(offsets))).tolist())
             closed: list[list[Piece]] = []
