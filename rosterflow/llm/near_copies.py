@@ -133,7 +133,8 @@ def near_copy_groups(
         signed = materialize(signed, "signatures")
         nodes = materialize(_distinct_sets(signed), "sets")
         members = bucket_members(nodes, index)
-        texts = materialize(rows.join(members, _ROW).select("node", "text"), "texts")
+        texts = rows.join(members, _ROW).dropDuplicates(_ROW).select("node", "text")
+        texts = materialize(texts, "texts")
 
         screen = partial(may_be_similar, percent=percent)
         confirm = partial(_confirm, texts=texts, percent=percent, shingle_words=shingle_words)
