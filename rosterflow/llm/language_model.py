@@ -56,7 +56,7 @@ class Head(NamedTuple):
     @property
     def own_units(self) -> int:
         """How many words have a unit to themselves. A quarter of the units is left for the rest."""
-        return min(1 + np.count_nonzero(self.counts[1:] > 1), self.shape.units * 3 // 4)
+        return min(1 + int(np.count_nonzero(self.counts[1:] > 1)), self.shape.units * 3 // 4)
 
     def shortened(self) -> Self:
         """A copy of only as much of the head as `units` needs."""

@@ -5,11 +5,12 @@ from collections import Counter
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rosterflow.llm import queries
 from rosterflow.llm.gru import END, Network, Shape, initial_weights
-from rosterflow.llm.language_model import fit_language_model, score_likelihood
+from rosterflow.llm.language_model import Head, fit_language_model, score_likelihood
 from tests.llm.corpora import ODD_ROWS, documents, fold_of, plain_words, stored
 from tests.support import assert_rows, rows_of
 
@@ -72,6 +73,13 @@ def test_the_gradient_is_that_of_finite_differences():
     assert found == pytest.approx(expected, abs=1e-7)
 
 
+def test_a_shortened_head_gives_the_same_units_and_uses_all_of_them():
+    words = pa.array(["\n", *(f"word{number}" for number in range(99))])
+    head = Head(words, np.arange(101, 1, -1), SMALL)
+    assert list(head.shortened().units(words)) == list(head.units(words))
+    assert set(head.units(words)) == set(range(SMALL.units))
+
+
 @pytest.mark.usefixtures("no_broadcast")
 def test_odd_rows_score_alike_whichever_words_are_joined(spark):
     docs = documents(spark, ODD_ROWS)
