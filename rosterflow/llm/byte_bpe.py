@@ -10,6 +10,7 @@ import base64
 import math
 import struct
 from collections.abc import Callable, Hashable, Iterator, Sequence
+from functools import partial
 from pathlib import Path
 
 import ahocorasick
@@ -19,12 +20,22 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from rosterflow.llm.texts import map_texts, raw_bytes, text_slices
+from rosterflow.llm.texts import (
+    SLICE_BYTES,
+    from_raw_bytes,
+    map_texts,
+    once_per_worker,
+    raw_bytes,
+    text_slices,
+)
 
 # The pieces within which the public byte-level vocabularies merge.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_MEMO_ENTRIES = 2**19
+# Whether a byte cannot begin a white-space character in UTF-8.
+_STARTS_WORD = ~np.isin(np.arange(256), [*range(33), 0xC2, 0xE1, 0xE2, 0xE3])
+
+_MEMO_ENTRIES = 2**20
 _MEMO_CHARACTERS = 2**24
 
 
@@ -57,16 +68,6 @@ class BacktrackingEncoder:
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
         self._pattern = regex.compile(pattern)
-        self._automaton: ahocorasick.Automaton | None = None
-
-    def encode(self, text: str) -> bytes:
-        """The ids of each match of the split pattern, one after another."""
-        if self._automaton is None:
-            self._prepare()
-        return b"".join(map(self._pieces.__getitem__, self._pattern.findall(text)))
-
-    def _prepare(self) -> None:
-        """Build the search structures, which is quicker than shipping them to a task."""
         self._automaton = ahocorasick.Automaton()
         for token in self._ranks:
             self._automaton.add_word(token, (len(token) - 1, token))
@@ -75,6 +76,27 @@ class BacktrackingEncoder:
         self._compatible = _Memo(self._stay_apart)
         self._shorter = _Memo(self._longest_proper_prefix)
 
+    def encode(self, text: str) -> bytes:
+        """The ids of each match of the split pattern, one after another."""
+        return b"".join(map(self._pieces.__getitem__, self._pattern.findall(text)))
+
+    def encode_all(self, texts: pa.Array) -> pa.Array:
+        """`encode` for many texts.
+
+        No match of `SPLIT_PATTERN` runs on over the last space before a word. With that pattern the
+        texts are cut there, and each distinct stretch is encoded once.
+        """
+        if self._pattern.pattern != SPLIT_PATTERN:
+            return pa.array(map(self.encode, texts.to_pylist()), pa.binary())
+        offsets, data = raw_bytes(texts)
+        spaces = np.flatnonzero(data[:-1] == ord(" "))
+        cuts = np.sort(np.append(offsets, spaces[_STARTS_WORD[data[spaces + 1]]]), kind="stable")
+        stretches = from_raw_bytes(cuts, data, pa.string()).dictionary_encode()
+        distinct = stretches.dictionary.to_numpy(zero_copy_only=False)
+        encoded = pa.array(list(map(self.encode, distinct)), pa.binary())
+        bounds, ids = raw_bytes(encoded.take(stretches.indices))
+        return from_raw_bytes(bounds[np.searchsorted(cuts, offsets)], ids, pa.binary())
+
     def _encode_piece(self, piece: str) -> bytes:
         data = piece.encode().decode("latin-1")
         tokens = [data] if data in self._ranks else self._backtrack(data)
@@ -120,43 +142,55 @@ class BacktrackingEncoder:
         return tuple(parts) == pair
 
 
+class Decoder:
+    """Turns ids back into bytes. Null ids give no bytes, and a foreign id is an error."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        by_id = {rank: token for token, rank in ranks.items()}
+        self._tokens = pa.array(map(by_id.get, range(max(by_id) + 2)), pa.binary())
+
+    def decode_all(self, ids: pa.Array) -> pa.Array:
+        """The bytes that each row of little-endian 32-bit ids stands for."""
+        offsets, data = raw_bytes(ids.cast(pa.binary()).fill_null(b""))
+        spelled = self._tokens.take(np.minimum(data.view("<u4"), len(self._tokens) - 1))
+        if spelled.null_count or (offsets % 4).any():
+            raise ValueError("The ids do not belong to this vocabulary")
+        bounds, text = raw_bytes(spelled)
+        return from_raw_bytes(bounds[offsets // 4], text, pa.binary())
+
+
 def encode_texts(
     docs: DataFrame,
     ranks: dict[bytes, int],
     pattern: str = SPLIT_PATTERN,
     keep: Sequence[str] = ("doc_id",),
+    round_trip: bool = False,
 ) -> DataFrame:
     """For each row, the columns `keep` and the text's `ids` as little-endian 32-bit integers.
 
-    There are no special tokens. A null or empty text has no ids. Repeated rows stay repeated, null
-    ids stay null, and an empty table gives no rows.
+    With `round_trip`, the ids are also `decoded` again in the same pass.
+
+    There are no special tokens. A null or empty text has no ids. Repeated rows stay repeated, a
+    null `doc_id` stays null, and an empty table gives no rows. Nothing is shuffled.
     """
-    encoder = BacktrackingEncoder(ranks, pattern)
+    encoder = once_per_worker(docs.sparkSession, partial(BacktrackingEncoder, ranks, pattern))
+    decoder = Decoder(ranks)
 
-    def encode(texts: pa.Array) -> list[list[bytes]]:
-        return [[encoder.encode(text) for text in texts.to_pylist()]]
+    def encode(texts: pa.Array) -> list[pa.Array]:
+        ids = encoder().encode_all(texts)
+        return [ids, decoder.decode_all(ids)] if round_trip else [ids]
 
-    return map_texts(docs, encode, "ids binary", keep)
+    schema = "ids binary, decoded binary" if round_trip else "ids binary"
+    return map_texts(docs, encode, schema, keep, 2 * SLICE_BYTES)
 
 
 def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Add the bytes that the `ids` stand for as `decoded`, replacing any column of that name.
-
-    Null ids give no bytes. An id outside the vocabulary is an error.
-    """
-    by_id = {rank: token for token, rank in ranks.items()}
-    tokens = pa.array(map(by_id.get, range(max(by_id) + 2)), pa.binary())
+    """Add the bytes that the `ids` stand for as `decoded`, replacing any column of that name."""
+    decoder = Decoder(ranks)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, column="ids"):
-            offsets, data = raw_bytes(batch["ids"].cast(pa.binary()).fill_null(b""))
-            spelled = tokens.take(np.minimum(data.view("<u4"), len(tokens) - 1))
-            if spelled.null_count or (offsets % 4).any():
-                raise ValueError("The ids do not belong to this vocabulary")
-            bounds, text = raw_bytes(spelled)
-            buffers = [None, pa.py_buffer(bounds[offsets // 4]), pa.py_buffer(text)]
-            decoded = pa.Array.from_buffers(pa.binary(), len(batch), buffers)
-            yield batch.append_column("decoded", decoded)
+            yield batch.append_column("decoded", decoder.decode_all(batch["ids"]))
 
     rows = encoded.drop("decoded")
     return rows.mapInArrow(decode, StructType([*rows.schema, StructField("decoded", BinaryType())]))

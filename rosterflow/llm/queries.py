@@ -101,8 +101,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's byte-level token count, with digests of its ids and of their decoding."""
     ranks = byte_bpe.read_ranks(tokenizer_file(production.BYTE_RANKS))
-    encoded = byte_bpe.encode_texts(read_documents(spark, folder), ranks)
-    return byte_bpe.decode_ids(encoded, ranks).select(
+    return byte_bpe.encode_texts(read_documents(spark, folder), ranks, round_trip=True).select(
         "doc_id",
         (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -4,6 +4,7 @@ import hashlib
 import struct
 from functools import cache
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -37,10 +38,11 @@ def public_vocabulary():
 
 
 @settings(database=None, deadline=None, max_examples=500, derandomize=True)
-@given(st.text() | st.text(" \t\n\r\x1c\x85\xa0　'stl-=.0é語"))
-def test_any_text_gets_the_ids_of_the_library(text):
+@given(st.lists(st.text() | st.text("   \t\n\r\x1c\x85\xa0\u2003\u3000'stl-=.0é語"), min_size=1))
+def test_any_text_gets_the_ids_of_the_library(texts):
     _, encoder, expected = public_vocabulary()
-    assert encoder.encode(text) == expected(text)
+    together = encoder.encode_all(pa.array(texts)).to_pylist()
+    assert together == list(map(encoder.encode, texts)) == list(map(expected, texts))
 
 
 @settings(database=None, deadline=None, max_examples=200)
