@@ -151,8 +151,8 @@ def fit_language_tagger(
     weights = np.zeros(len(languages) * columns, np.float32)
     untrained = LanguageTagger(languages, lexicon.combine_chunks().cast(pa.string()), weights[:0])
 
-    # Every shard holds all languages, in an order that depends on nothing but the rows.
-    shards = sample.repartition(sum(rows.values()) // _SHARD_ROWS + 1, "lot")
+    # Each shard trains a whole copy of the weights, so they are few, even and of all languages.
+    shards = sample.repartition(sum(rows.values()) // _SHARD_ROWS + 1)
     shards = shards.sortWithinPartitions(F.xxhash64("lot"), "lang")
     for rate in rates:
         weights = train_and_average(shards, weights, partial(_train, tagger=untrained, rate=rate))
