@@ -1,11 +1,12 @@
 """Joins that stay balanced when one key holds much of the large side."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterflow.functions.text import first_label
 from rosterflow.session import shuffle_partitions
 from rosterflow.sources.scratch import materialize
 from rosterflow.sources.tables import ORIGIN, estimated_bytes
@@ -45,11 +46,11 @@ def lookup(
     hot = None if fits_broadcast(table) else _hot_keys(rows, keys)
     if not hot:
         return rows.join(table, list(keys), how)
-    slices = F.broadcast(rows.sparkSession.createDataFrame(hot))
+    listed = ((count, ", ".join(map(str, hashes))) for count, hashes in hot.items())
+    slices = first_label([(count, F.expr(f"_key IN ({hashes})")) for count, hashes in listed], 1)
 
     def with_slices(side: DataFrame) -> DataFrame:
-        marked = side.withColumn("_key", F.xxhash64(*keys)).join(slices, "_key", "left")
-        return marked.withColumn("_slice", F.coalesce("_slices", F.lit(1))).drop("_key", "_slices")
+        return side.withColumn("_key", F.xxhash64(*keys)).withColumn("_slice", slices).drop("_key")
 
     dealt = with_slices(rows).withColumn("_slice", F.pmod(_salt(rows, identity), "_slice"))
     every_slice = F.explode(F.sequence(F.lit(0), F.col("_slice").cast("long") - 1))
@@ -87,8 +88,8 @@ def _salt(rows: DataFrame, identity: Sequence[str]) -> Column:
     return F.xxhash64(F.spark_partition_id(), *identity)
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> pa.Table:
-    """The hashes of the keys that need several slices, and how many.
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, list[int]]:
+    """The hashes of the keys that need several slices, by how many: always a power of two.
 
     Each holds over one `budget`-th of the rows, so there are about `budget` at most. Every
     partition reports its frequent keys from a sketch, so the rare ones are never shuffled. They are
@@ -107,6 +108,9 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> pa.Table:
     )
     largest = dict(counts.orderBy(F.desc("count"), "item").take(budget + 1))
     total = largest.pop(None, 0)
-    hot = [key for key, count in largest.items() if count * budget > total and count > 1]
-    slices = [min(_SLICES_PER_HOT_SHARE * budget, total) * largest[key] // total for key in hot]
-    return pa.table({"_key": hot, "_slices": slices})
+    hot = defaultdict(list)
+    for key, count in largest.items():
+        if count * budget > total and count > 1:
+            needed = min(_SLICES_PER_HOT_SHARE * budget, total) * count // total
+            hot[2 ** (needed - 1).bit_length()].append(key)
+    return hot
