@@ -31,6 +31,8 @@ def text_slices(
         starts = np.flatnonzero(np.diff(ends // size, prepend=-1))
         for start, stop in pairwise([*starts, len(batch)]):
             yield batch.slice(start, stop - start)
+    # An idle Python process would otherwise keep its peak memory while the executor needs it.
+    pa.default_memory_pool().release_unused()
 
 
 def map_texts(
