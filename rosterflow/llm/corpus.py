@@ -3,11 +3,17 @@
 import os
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterflow.operators.joins import lookup
+from rosterflow.sources.scratch import materialize
+
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+# What tells rows apart, also where ids are null or shared.
+_IDENTITY = ["id_hash", "text_hash"]
+
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The table `documents.parquet`, with `DOCUMENT_COLUMNS`."""
@@ -53,10 +59,27 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
 def kept_documents(docs: DataFrame, groups: Callable[..., DataFrame]) -> DataFrame:
     """`DOCUMENT_COLUMNS` of the rows that the operator `groups` marks as `kept`.
 
-    Rows are told apart by id and text, so ids may be null or shared. Of repeated rows one stays.
+    Rows are told apart by id and text, so ids may be null or shared. Of repeated rows one stays,
+    the first by `source`, `lang` and `n_chars`.
+
+    Only the dropped and the repeated rows are listed. The texts are shuffled once to meet that
+    list, or not at all if it passes the size check for a broadcast. Repeats are reduced by partial
+    aggregation, so those of one row never meet in one task.
     """
-    rows = docs.select(*DOCUMENT_COLUMNS, F.struct("doc_id", F.xxhash64("text")).alias("identity"))
-    kept = groups(rows, keep=["identity"]).where("kept").select("identity").distinct()
-    place = F.row_number().over(Window.partitionBy("identity").orderBy("source", "lang", "n_chars"))
-    single = rows.withColumn("place", place).where(F.col("place") == 1)
-    return single.join(kept, "identity").select(*DOCUMENT_COLUMNS)
+    rows = docs.select(*DOCUMENT_COLUMNS).withColumns(
+        {"id_hash": F.xxhash64("doc_id"), "text_hash": F.xxhash64("text")}
+    )
+    listed = materialize(
+        groups(rows, keep=_IDENTITY)
+        .groupBy(*_IDENTITY)
+        .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("repeats"))
+        .where(~F.col("kept") | (F.col("repeats") > 1)),
+        "verdicts",
+    )
+    single = lookup(rows, listed, _IDENTITY, "left_anti", ["source"]).select(*DOCUMENT_COLUMNS)
+    repeated = listed.where("kept")
+    if repeated.isEmpty():
+        return single
+    first = F.min(F.struct("source", "lang", "n_chars", "doc_id", "text")).alias("first")
+    repeats = lookup(rows, repeated, _IDENTITY, "left_semi", ["source"])
+    return single.unionByName(repeats.groupBy(*_IDENTITY).agg(first).select("first.*"))

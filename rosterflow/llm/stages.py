@@ -39,6 +39,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     """Of texts that are equal but for the case of A to Z, keep the one with the largest id.
 
     A null text is empty. Of repeated rows one stays, and a null id gives way to any other.
+    Spellings that tie on the largest id all stay.
     """
     return kept_documents(docs, exact_copy_groups)
 
@@ -47,7 +48,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     """Of each group of near copies, keep the one with the smallest id.
 
     Null and blank texts are in no group and stay. Of repeated rows one stays, and a null id gives
-    way to any other.
+    way to any other. Different texts that tie on the smallest id all stay.
     """
     return kept_documents(docs, near_copy_groups)
 

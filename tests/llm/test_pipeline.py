@@ -4,7 +4,7 @@ import pytest
 
 import corpus_pipeline
 from rosterflow.llm import stages
-from rosterflow.llm.corpus import DOCUMENT_COLUMNS
+from rosterflow.llm.corpus import DOCUMENT_COLUMNS, read_documents
 from tests.llm.corpora import ODD_ROWS, documents, lower_ascii, stored
 from tests.support import rows_of
 
@@ -42,6 +42,35 @@ def test_one_row_of_each_group_stays(spark, sample, stage, dropped):
     assert kept_ids(spark, sample, stage, [*ODD_ROWS, (11, "the same id again")]) == expected
 
 
+@pytest.mark.parametrize(
+    ("stage", "winner"), [(stages.drop_exact_copies, 2), (stages.drop_near_copies, 1)]
+)
+def test_spellings_that_tie_on_the_winning_id_all_stay(spark, sample, stage, winner):
+    rows = [(doc_id, text) for doc_id in (1, 2) for text in ("One", "oNE")]
+    assert kept_ids(spark, sample, stage, rows) == [winner, winner]
+
+
+def test_texts_are_not_shuffled_to_meet_a_short_list_of_copies(spark, sample):
+    kept = stages.drop_exact_copies(spark, read_documents(spark, sample), sample)
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_texts_are_shuffled_once_to_meet_a_long_list_of_copies(spark, sample):
+    docs = documents(spark, [(n, f"text {n % 10}") for n in range(30)]).repartition(3)
+    kept = stages.drop_exact_copies(spark, docs, sample)
+    # One shuffle for the texts and one for the list.
+    assert kept._jdf.queryExecution().executedPlan().toString().count("hashpartitioning") == 2
+    assert rows_of(kept, "doc_id") == [(n,) for n in range(20, 30)]
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_row_that_makes_up_a_third_of_the_table_stays_once_or_goes(spark, sample):
+    rows = [(n, f"text {n}") for n in range(300)] + [(None, "no id"), (-1, "TEXT 7")] * 300
+    expected = sorted([*range(300), None], key=str)
+    assert kept_ids(spark, sample, stages.drop_exact_copies, rows) == expected
+
+
 def test_odd_rows_are_all_packed(spark, sample):
     pieces = stages.pack_sequences(spark, documents(spark, ODD_ROWS), sample)
     firsts = [doc_id for (doc_id,) in rows_of(pieces.where("start = 0"), "doc_id")]
