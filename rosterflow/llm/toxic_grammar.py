@@ -10,8 +10,9 @@ from functools import reduce
 from rosterflow.llm.transducers import Arc, Transducer, build, compose
 
 OTHER, INSULT, VIOLENCE, INTENT = "other", "insult", "violence", "intent"
-TARGET, NEGATION, REPORT, QUOTE, COMMA = "target", "negation", "report", "quote", "comma"
-ROLES = (OTHER, INSULT, VIOLENCE, INTENT, TARGET, NEGATION, REPORT, QUOTE, COMMA)
+TARGET, NEGATION, REPORT = "target", "negation", "report"
+QUOTE, UNQUOTE, COMMA = "quote", "unquote", "comma"
+ROLES = (OTHER, INSULT, VIOLENCE, INTENT, TARGET, NEGATION, REPORT, QUOTE, UNQUOTE, COMMA)
 
 _ABUSE, _THREAT = "abuse", "threat"
 _HEADS = (_ABUSE, _THREAT)
@@ -29,7 +30,8 @@ CUES = {
         nunca jamás pas jamais nicht kein keine nie niemals""",
     REPORT: """said says wrote writes claimed claims called told shouted quoted according
         dijo escribió llamó dit écrit traité sagte schrieb nannte""",
-    QUOTE: '"',
+    QUOTE: "“",
+    UNQUOTE: "”",
     COMMA: ",",
 }
 
@@ -98,14 +100,13 @@ def negation_transducer() -> Transducer:
 
 
 def reported_speech_transducer() -> Transducer:
-    """Discounts a head within quotation marks or after a verb of saying."""
+    """Discounts a head after an opening quotation mark or a verb of saying, up to a closing one."""
 
-    def step(state: tuple[bool, bool], symbol: str) -> Iterator[Arc]:
-        quoted, reported = state
-        weight = _REPORTED if (quoted or reported) and symbol in _HEADS else 1.0
-        yield Arc((quoted != (symbol == QUOTE), reported or symbol == REPORT), symbol, weight)
+    def step(reported: bool, symbol: str) -> Iterator[Arc]:
+        weight = _REPORTED if reported and symbol in _HEADS else 1.0
+        yield Arc(symbol != UNQUOTE and (reported or symbol in (QUOTE, REPORT)), symbol, weight)
 
-    return build(ROLES + _HEADS, (False, False), step)
+    return build(ROLES + _HEADS, False, step)
 
 
 def clause_grammar() -> Transducer:

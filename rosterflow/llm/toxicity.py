@@ -16,7 +16,15 @@ from pyspark.sql import functions as F
 from rosterflow.llm.additive import sigmoid
 from rosterflow.llm.corpus import labelled_sample
 from rosterflow.llm.texts import lists_by_owner, map_texts, text_slices, whole_text
-from rosterflow.llm.toxic_grammar import CUES, INSULT, OTHER, VIOLENCE, clause_grammar
+from rosterflow.llm.toxic_grammar import (
+    CUES,
+    INSULT,
+    OTHER,
+    QUOTE,
+    UNQUOTE,
+    VIOLENCE,
+    clause_grammar,
+)
 from rosterflow.llm.words import Words, find, word_hashes
 from rosterflow.sources.scratch import materialize
 
@@ -33,22 +41,37 @@ _CLAUSES = "array<struct<clause string, weight double>>"
 
 
 def _split(texts: pa.Array) -> Words:
-    """Lower-case words, commas and quotation marks, with a full stop wherever a clause ends."""
+    """Lower-case words, commas and quotation marks, with a full stop wherever a clause ends.
+
+    Languages disagree on which mark opens a quotation, so its shape counts only if it stands alone.
+    Otherwise a mark opens if a word follows at once.
+    """
     chunks = Words.split(pc.replace_substring(texts, "\n", " . "))
     spellings = pc.utf8_lower(chunks.vocabulary)
     marked = pc.invert(pc.utf8_is_alnum(spellings))
     parted = spellings.filter(marked)
     for pattern, replacement in (
-        ("['’]", ""),
+        ("['’¿¡]", ""),
         (r'[^\pL\pM\pN.!?;,"“”„«»]+', " "),
         ("[.!?;]+", " . "),
-        ('["“”„«»]', ' " '),
+        (r'["“”„«»]+([\pL\pN])|^[“„«]$', r" < \1"),
+        ('["“”„«»]+', f" {CUES[UNQUOTE]} "),
+        ("<", CUES[QUOTE]),
         (",", " , "),
     ):
         parted = pc.replace_substring_regex(parted, pattern, replacement)
     return chunks.respell(pc.replace_with_mask(spellings, marked, parted))
 
 
+def _within_quotation(words: Words, places: np.ndarray) -> np.ndarray:
+    """Whether, in its own text, the last mark before each place opens and the next one closes."""
+    opening, closing = (words.vocabulary.index(CUES[role]).as_py() for role in (QUOTE, UNQUOTE))
+    marks = np.flatnonzero((words.codes == opening) | (words.codes == closing))
+    opens = words.codes[marks] == opening
+    paired = opens[:-1] & ~opens[1:] & (np.diff(words.owners_at(marks)) == 0)
+    return np.r_[False, paired, False][np.searchsorted(marks, places)]
+
+
 def _term_forms(vocabulary: pa.Array) -> Iterator[pa.Array]:
     """The words themselves, and then their stems of each length; null for too short a word."""
     yield vocabulary
@@ -88,9 +111,9 @@ class ToxicityModel:
         bounds = words.bounds(stops + 1)
         heads = np.flatnonzero(self._heads[entries][words.codes])
         clauses = np.unique(np.searchsorted(bounds, heads, "right") - 1)
-        weights = np.array(
-            [self._weigh(entries[words.codes[bounds[at] : bounds[at + 1]]]) for at in clauses]
-        )
+        parsed = (entries[words.codes[bounds[at] : bounds[at + 1]]] for at in clauses)
+        quoted = _within_quotation(words, bounds[clauses])
+        weights = np.fromiter(map(self._weigh, parsed, quoted), float)
         clauses, weights = clauses[weights > 0], weights[weights > 0]
 
         owners = words.owners_at(bounds[clauses])
@@ -102,9 +125,9 @@ class ToxicityModel:
         probability = sigmoid(_inputs(evidence, words.lengths) @ self.calibration)
         return probability, evidence, words.lengths, matched
 
-    def _weigh(self, entries: np.ndarray) -> float:
+    def _weigh(self, entries: np.ndarray, quoted: bool) -> float:
         symbols = zip(self._roles[entries], self._strengths[entries].tolist())
-        return self._grammar.best_weight(symbols)
+        return self._grammar.best_weight([(QUOTE, 1.0), *symbols] if quoted else symbols)
 
 
 def _inputs(evidence: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -49,6 +49,14 @@ def test_the_composed_grammar_equals_its_transducers_run_one_after_another():
         ("She said you are an idiot.", 0.25),
         ("The sign read “you idiot”.", 0.25),
         ('You "helpful" idiot', 1),
+        ('"Good morning." You idiot.', 1),
+        ('She said "hello" but you are an idiot', 1),
+        ('It read: "Go away. You idiot. Now."', 0.25),
+        ("« Pars. Tu es un crétin. »", 0.25),
+        ("»Geh. Du bist ein Trottel.« Bist ein Dummkopf", 1.25),
+        ('"¡Vete! Eres un idiota."', 0.25),
+        ('A 5" nail, you idiot, not a 6" one', 1),
+        ('A "mark that is never closed. You idiot.', 1),
         ("I will kill you.", 1),
         ("Je vais te tuer", 1),
         ("I will never hurt you.", 0.15),
@@ -61,6 +69,11 @@ def test_a_word_weighs_by_the_clause_around_it(text, evidence):
     assert found == pytest.approx(evidence) and (score >= 0.7) == (evidence >= 1)
 
 
+def test_a_quotation_does_not_reach_into_the_next_text():
+    texts = ['"Open. You idiot.', "You idiot.", 'You idiot. Closed"', "", '"Go. You idiot."']
+    assert UNTAUGHT.score(pa.array(texts))[1].tolist() == [1, 1, 1, 0, 0.25]
+
+
 def test_labels_teach_insults_and_stems_but_not_the_wording_of_copies(spark):
     rows = [(n, prose(n, 30)) for n in range(200)]
     rows += [(200 + n, f"{prose(n, 20)} zorblat{'aeiou'[n % 5]} {prose(-n, 9)}") for n in range(25)]
