@@ -1,7 +1,8 @@
 """License scans by template matching.
 
 A template's markup is compiled into an automaton over words. A text matches where it has all the
-mandatory wording exactly, whatever its case, punctuation and line breaks.
+mandatory wording exactly, whatever its case, ASCII punctuation and line breaks. Where the template
+has quotation marks, the text may have typographic ones.
 """
 
 import re
@@ -22,6 +23,9 @@ _FOLD = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in rang
 
 _MARKUP = re.compile(r"(\[\[|\]\]|<<\w+:\d+>>)")
 
+# A word of a template, with the quotation marks that touch it.
+_WORD = re.compile(r'("?)((?:[a-z0-9]|[^\x00-\x7F])+)("?)')
+
 # Arcs that read any word, and none. No word is spelled like these.
 _ANY, _SKIP = "*", ""
 
@@ -37,6 +41,7 @@ class Automaton:
     def __init__(self, template: str) -> None:
         self.arcs: list[list[tuple[str, int]]] = []
         self.mandatory: list[str] = []
+        self._required: list[set[str]] = []
         opened: list[tuple[int, bool]] = []
         anchored = False
         for part in _MARKUP.split(template):
@@ -56,11 +61,13 @@ class Automaton:
                     self._read(_ANY)
                     self.arcs[-1].append((_ANY, end))
             else:
-                words = [word.decode() for word in part.encode().translate(_FOLD).split()]
-                for word in words:
-                    self._read(word)
-                anchored = anchored or bool(words)
-                self.mandatory += [] if opened else words
+                for before, word, after in _WORD.findall(part.encode().lower().decode()):
+                    spellings = {word, "“" * len(before) + word + "”" * len(after)}
+                    self._read(*spellings)
+                    anchored = True
+                    if not opened:
+                        self.mandatory.append(word)
+                        self._required.append(spellings)
         if opened or not self.mandatory:
             raise ValueError(f"An open region or no mandatory word in {template!r}")
 
@@ -76,7 +83,8 @@ class Automaton:
         column of its start, its present place and the end of its text.
         """
         waiting = defaultdict(list)
-        if all(codes[word] < len(words.vocabulary) for word in self.mandatory):
+        present = {word for word, code in codes.items() if code < len(words.vocabulary)}
+        if all(spellings & present for spellings in self._required):
             starts = np.flatnonzero(np.isin(words.codes, [codes[w] for w in self._first_words(0)]))
             ends = words.offsets[words.owners_at(starts) + 1]
             waiting[0].append(np.stack([starts, starts, ends]))
@@ -98,8 +106,8 @@ class Automaton:
         reaches_further = np.diff(np.maximum.accumulate(stops), prepend=0) > 0
         return starts[reaches_further], stops[reaches_further]
 
-    def _read(self, word: str) -> None:
-        self.arcs.append([(word, len(self.arcs) + 1)])
+    def _read(self, *spellings: str) -> None:
+        self.arcs.append([(word, len(self.arcs) + 1) for word in spellings])
 
     def _first_words(self, state: int) -> set[str]:
         reached, words = {state}, set()

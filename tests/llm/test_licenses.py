@@ -10,6 +10,7 @@ import pytest
 from rosterflow.llm import queries
 from rosterflow.llm.license_templates import MENTIONS, NOTICES
 from rosterflow.llm.licenses import Automaton, scan_licenses
+from rosterflow.llm.words import Words, find
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, lower_ascii, stored
 from tests.support import assert_rows
 
@@ -19,6 +20,10 @@ def labels_found(spark, texts):
     return [{match.label for match in row.matches} for row in rows]
 
 
+def filled_in(template):
+    return re.sub(r"<<.*?>>", "Example", re.sub(r"\[\[|\]\]", " ", template))
+
+
 def base_findings(doc_id, text):
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower_ascii(text))
     places = [
@@ -53,7 +58,7 @@ def test_matches_are_the_widest_stretches_that_a_regular_expression_accepts(spar
 
 
 def test_every_notice_matches_in_full_but_not_with_a_mandatory_word_changed(spark):
-    full = [re.sub(r"<<.*?>>", "Example", re.sub(r"\[\[|\]\]", " ", text)) for _, text in NOTICES]
+    full = [filled_in(template) for _, template in NOTICES]
     changed = [
         re.sub(rf"(?i)\b{Automaton(template).mandatory[1]}\b", "different", text)
         for text, (_, template) in zip(full, NOTICES)
@@ -62,6 +67,23 @@ def test_every_notice_matches_in_full_but_not_with_a_mandatory_word_changed(spar
     assert all(label in whole - damaged for (label, _), whole, damaged in found)
 
 
+@pytest.mark.parametrize(
+    ("text", "starts"),
+    [("it “as is” the “work”", [1]), ("as is the work", [0]), ("“as was” the “work”", [])],
+)
+def test_quoted_wording_may_have_typographic_marks(text, starts):
+    automaton, words = Automaton('"AS IS" (the "Work")'), Words.split(pa.array([text]))
+    wording = sorted(automaton.wording)
+    codes = dict(zip(wording, find(pa.array(wording), words.vocabulary)))
+    assert automaton.search(words, codes)[0].tolist() == starts
+
+
+def test_typeset_notices_get_the_labels_of_plain_ones(spark):
+    plain = [filled_in(template) for _, template in NOTICES if '"' in template]
+    typeset = [re.sub('"(.*?)"', r"“\1”", text) for text in plain]
+    assert typeset != plain and labels_found(spark, typeset) == labels_found(spark, plain)
+
+
 def test_comment_marks_case_and_length_do_not_hide_a_notice(spark):
     notice = "\n * LICENSED under the Apache\n * License, Version 2.0"
     texts = [f"{LONG_TEXT}{notice}", "under the Apache License, Version 1.1", "apache", "license"]
