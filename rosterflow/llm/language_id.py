@@ -139,8 +139,8 @@ def fit_language_tagger(
 ) -> LanguageTagger:
     """Learn from `text` and `lang` of at most `max_rows_per_language` rows of each language.
 
-    Rows are drawn by a hash, and those with a null language or no letter are passed over. Without
-    any row, the only language is `und`.
+    Rows are drawn by a hash of their id, or of their text if they have none. Those with a null
+    language or no letter are passed over. Without any row, the only language is `und`.
     """
     sample = _balanced_sample(docs, max_rows_per_language)
     rows = dict(sample.groupBy("lang").count().collect())
@@ -163,7 +163,8 @@ def _balanced_sample(docs: DataFrame, max_rows: int) -> DataFrame:
     """Each language is thinned to little more than `max_rows` before its rows are ranked."""
     labelled = docs.where(F.col("lang").isNotNull())
     sizes = materialize(labelled.groupBy("lang").count(), "languages")
-    lots = labelled.select(F.xxhash64("doc_id").alias("lot"), "lang", whole_text())
+    lot = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
+    lots = labelled.select(lot.alias("lot"), "lang", whole_text())
     drawn = (
         lookup(lots, sizes, ["lang"], "inner", ["lot"])
         .where(F.pmod("lot", "count") < 1.2 * max_rows + 20)

@@ -70,6 +70,13 @@ def test_odd_rows(spark, tagger):
     assert identify_languages(documents(spark, []), tagger).isEmpty()
 
 
+def test_a_language_is_learned_even_if_none_of_its_rows_has_an_id(spark):
+    sizes = {"aa": 400, "bb": 500, "cc": 600}
+    rows = [(None, f"{lang} {n}", lang) for lang, size in sizes.items() for n in range(size)]
+    learned = fit_language_tagger(documents(spark, rows), max_rows_per_language=5)
+    assert learned.languages == list(sizes)
+
+
 def test_rows_without_language_or_letters_teach_nothing(spark):
     useless = [(1, None, "aa"), (2, "123", "bb"), (3, "words", None)]
     assert fit_language_tagger(documents(spark, [*useless, (None, "x", "cc")])).languages == ["cc"]
