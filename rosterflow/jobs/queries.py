@@ -28,6 +28,7 @@ from rosterflow.profile import DEFAULT_PROFILE
 from rosterflow.sources import inbox
 from rosterflow.sources.archive import unpack, unpacked_copy
 from rosterflow.sources.database import URL_SETTING, Database
+from rosterflow.sources.listing import list_folder
 from rosterflow.sources.scratch import scratch_folder, scratch_warehouse
 from rosterflow.sources.tables import ORIGIN, read_table
 from rosterflow.sources.warehouse import Warehouse
@@ -105,8 +106,8 @@ def load_run_journal(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole job on the unreadable workbooks alone and then on all; return its journal."""
     warehouse, branches = scratch_warehouse(spark), read_table(spark, folder, "branches")
     archive, everything = read_table(spark, folder, "workbooks"), _archived_inbox(spark, folder)
-    decoded = inbox.decode_folder(spark, everything, DEFAULT_PROFILE.file_pattern)
-    unreadable = archive.join(inbox.unreadable_files(decoded), "source_file", "left_semi")
+    sheets = inbox.decode_listed(list_folder(spark, everything, DEFAULT_PROFILE.file_pattern))
+    unreadable = archive.join(sheets.unreadable_files(), "source_file", "left_semi")
     for arrivals in (unpacked_copy(unreadable), everything):
         journal.load_and_record(warehouse, arrivals, branches)
     return warehouse.read(journal.LOAD_JOURNAL)

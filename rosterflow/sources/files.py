@@ -1,9 +1,14 @@
 """The few file operations that DataFrames lack, on any file system Spark is configured for."""
 
 import uuid
+from collections.abc import Iterator
+from dataclasses import replace
+from itertools import islice
 
 from pyspark.sql import SparkSession
 
+from rosterflow.sources.storage import Retry, TaskFolder, remote_folder
+
 # By default, a stream silently skips files dated more than a week before the newest.
 ANY_FILE_AGE = "36500d"
 
@@ -12,27 +17,48 @@ class Folder:
     """A folder on local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._scala, self._hadoop = spark._jvm.scala, spark._jvm.org.apache.hadoop
+        self._spark, self._hadoop = spark, spark._jvm.org.apache.hadoop
         self._path_type = self._hadoop.fs.Path
+        # Like Spark's readers, this takes the settings of the session on top of the cluster's.
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         given = self._path_type(path)
-        self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = given.getFileSystem(self._settings)
         self._folder = self._files.makeQualified(given)
         self.path: str = self._folder.toString()
 
     @property
-    def arrow_uri(self) -> str:
-        """The folder's address for Arrow's file systems, which Python tasks use."""
-        return self._folder.toUri().toASCIIString().replace("s3a://", "s3://", 1)
+    def is_mounted(self) -> bool:
+        """Whether the folder is named as one of the operating system's own."""
+        return self.path.startswith("file:")
+
+    def for_tasks(self) -> TaskFolder:
+        """The folder as Python tasks reach it, with Hadoop's mount tables and settings applied."""
+        if not self._files.exists(self._folder):
+            raise FileNotFoundError(self.path)
+        address = self._files.resolvePath(self._folder).toUri()
+        scheme, retry = address.getScheme(), Retry.from_session(self._spark)
+        if scheme == "file":
+            return TaskFolder(address.getPath(), retry=retry)
+        settings = dict(self._settings.getPropsWithPrefix(""))
+        remote = remote_folder(scheme, address.getAuthority() or "", address.getPath(), settings)
+        return replace(remote, retry=retry)
 
     def names(self) -> list[str]:
-        """The names of everything directly in the folder; none if it does not exist."""
+        """The names of everything directly in a small folder; none if it does not exist."""
         if not self._files.exists(self._folder):
             return []
         paths = self._hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._folder))
         # One joined string crosses over from the JVM far faster than a call for each file.
-        joined = self._scala.Predef.genericWrapArray(paths).mkString("\0")
+        joined = self._spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
         return [path.rpartition("/")[2] for path in joined.split("\0") if path]
 
+    def name_pages(self, size: int) -> Iterator[list[str]]:
+        """The names in a folder of any size, fetched from its storage as they are needed."""
+        cursor = self._files.listStatusIterator(self._folder)
+        names = (cursor.next().getPath().getName() for _ in iter(cursor.hasNext, False))
+        while page := list(islice(names, size)):
+            yield page
+
     def glob_as_regex(self, pattern: str) -> str:
         """A regular expression for the whole names that Spark's `pathGlobFilter` accepts."""
         return rf"(?s)\A(?:{self._hadoop.fs.GlobPattern.compile(pattern).pattern()})\z"

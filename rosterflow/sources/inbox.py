@@ -1,132 +1,147 @@
 """A folder of XLSX workbooks as a table of text cells.
 
-A workbook cannot be split, so the work is spread by file. Spark's own file scan would list the
-folder on the application's host and omit zero-byte and hidden files. Executors therefore list and
-open the files themselves, through Arrow's file systems.
+A workbook cannot be split, so the work is spread by file. Tasks open the files themselves and
+stream out what they decode, which is written once. Whether a file counts is settled afterwards, so
+its rows and its entry in any report always agree, whatever storage did in between.
 """
 
+import io
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rosterflow.session import shuffle_partitions
+from rosterflow.operators.joins import lookup
 from rosterflow.sources import xlsx
 from rosterflow.sources.files import ANY_FILE_AGE, Folder
+from rosterflow.sources.listing import Listing, list_folder
+from rosterflow.sources.scratch import materialize
 from rosterflow.sources.tables import ARRIVAL, ORIGIN, estimated_bytes
 
-# The decoder travels with its tasks, so executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(xlsx)
+HELD_STRINGS_SETTING = "spark.rosterflow.read.sharedStringBytes"
 
 _BYTES_PER_TASK = 16 * 2**20
 _MAX_TASKS = 2**31 - 1
-_NAMES_PER_BATCH = 10_000
-
-_LISTING = pa.schema([*xlsx.FILE_SCHEMA, pa.field("wanted", pa.bool_())])
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FILE_OPTIONS = {
     # Otherwise one subfolder with a name like `year=2024` would hide all files beside it.
     "recursiveFileLookup": "true",
+    # Otherwise a file that is taken away would fail its batch again at every restart.
+    "ignoreMissingFiles": "true",
     # On a mounted disk, the search for a checksum file fails if a name holds a colon.
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
 
 
-def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """Name, size and time of every file, and whether it is `wanted` by the pattern.
+@dataclass(frozen=True)
+class Sheets:
+    """What some files gave.
 
-    No file is opened. A subfolder is one unwanted entry of no bytes, so that reports show that it
-    was passed over.
+    Attributes:
+        files: One row per file: its `size_bytes`, whether it was `opened`, and any `error` in that.
+        rows: The `cells` of the files without an error, each row with its file's time of arrival.
     """
-    inbox = Folder(spark, folder)
-    address = inbox.arrow_uri
-
-    def entries(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, path = FileSystem.from_uri(address)
-        found = files.get_file_info(FileSelector(path))
-        for start in range(0, len(found), _NAMES_PER_BATCH):
-            some = found[start : start + _NAMES_PER_BATCH]
-            rows = [(file.base_name, file.size or 0, file.mtime, file.is_file) for file in some]
-            yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_LISTING)))
-
-    listing = spark.range(1, numPartitions=1).mapInArrow(entries, from_arrow_schema(_LISTING))
-    matching = F.col("source_file").rlike(inbox.glob_as_regex(pattern))
-    return listing.withColumn("wanted", F.col("wanted") & matching)
-
-
-def decode_folder(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The `file_rows` of all files and the `readable_rows` of matching ones, from one listing."""
-    address, decode_files = Folder(spark, folder).arrow_uri, xlsx.decode_files
-
-    def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        files, path = FileSystem.from_uri(address)
-        for batch in batches:
-            for file in batch.to_pylist():
-                if file["wanted"]:
-                    with files.open_input_stream(f"{path}/{file['source_file']}", None) as stream:
-                        file = file | {"content": stream.read()}
-                yield file
-
-    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
-    dealt = list_files(spark, folder, pattern).repartition(tasks, "source_file")
-    schema = from_arrow_schema(xlsx.DECODED_SCHEMA)
-    return dealt.mapInArrow(lambda batches: decode_files(opened(batches)), schema)
 
+    files: DataFrame
+    rows: DataFrame
 
-def watch_files(spark: SparkSession, folder: str, pattern: str, files_per_batch: int) -> DataFrame:
-    """A stream of the files that match, which must be moved into the folder whole.
+    def unreadable_files(self) -> DataFrame:
+        """The files that were gone, could not be read or were broken, with the reason."""
+        return self.files.where(F.col("error").isNotNull()).select("source_file", "error")
 
-    Spark passes over those of zero bytes.
-    """
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-    files = reader.load(folder, "binaryFile", _FILE_SCHEMA, pathGlobFilter=pattern, **_FILE_OPTIONS)
-    name, parent = F.substring_index("path", "/", -1), Folder(spark, folder).path
-    return files.where(F.col("path") == F.concat(F.lit(f"{parent}/"), name)).select(
-        name.alias("source_file"), F.col("length").alias("size_bytes"), "content"
-    )
 
+def decode_listed(listing: Listing) -> Sheets:
+    """Decode the first sheet of each wanted file. A file that fails never affects another."""
+    decode = partial(xlsx.decode_files, held_bytes=_held_bytes(listing.entries.sparkSession))
+    return _settled(listing.map_files(decode, xlsx.DECODED_SCHEMA))
 
-def decode_workbooks(files: DataFrame) -> DataFrame:
-    """As `decode_folder`, for a table that has each `source_file` with its `content`."""
-    decode_files = xlsx.decode_files
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return decode_files(file for batch in batches for file in batch.to_pylist())
+def decode_workbooks(files: DataFrame) -> Sheets:
+    """As `decode_listed`, for a table that has each `source_file` with its `content`."""
+    decode = partial(xlsx.decode_files, held_bytes=_held_bytes(files.sparkSession))
+
+    def openable(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            content = file["content"] or b""
+            yield file | {"size_bytes": len(content), "open": partial(io.BytesIO, content)}
 
     # Left alone, a file scan would start a task for every few dozen small files.
     slots = files.sparkSession.sparkContext.defaultParallelism
     tasks = min(max(slots, estimated_bytes(files) // _BYTES_PER_TASK), _MAX_TASKS)
-    return files.coalesce(tasks).mapInArrow(decode, from_arrow_schema(xlsx.DECODED_SCHEMA))
-
+    schema = from_arrow_schema(xlsx.DECODED_SCHEMA)
+    return _settled(files.coalesce(tasks).mapInArrow(lambda some: decode(openable(some)), schema))
 
-def readable_rows(decoded: DataFrame) -> DataFrame:
-    """The decoded sheet rows, each with the time at which its file arrived."""
-    return decoded.where(F.col("source_row").isNotNull()).select(*ORIGIN, "cells", ARRIVAL)
 
+def scan_workbooks(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The first sheet of each readable workbook that matches, as rows of text cells."""
+    return decode_listed(list_folder(spark, folder, pattern)).rows.drop(ARRIVAL)
 
-def file_rows(decoded: DataFrame) -> DataFrame:
-    """One row per file: its `size_bytes`, whether it was `opened`, and any `error` in that."""
-    files = decoded.where(F.col("source_row").isNull())
-    return files.select("source_file", "size_bytes", "opened", "error")
 
+def watch_files(spark: SparkSession, folder: str, pattern: str, files_per_batch: int) -> DataFrame:
+    """A stream of `Listing.entries` for the files that match, which must be moved in whole.
 
-def unreadable_files(decoded: DataFrame) -> DataFrame:
-    """The files that the decoder gave up on, with the reason."""
-    return decoded.where(F.col("error").isNotNull()).select("source_file", "error")
+    Spark passes over those of zero bytes, and those that are gone before their batch begins.
+    """
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+    files = reader.load(folder, "binaryFile", _FILE_SCHEMA, pathGlobFilter=pattern, **_FILE_OPTIONS)
+    name, parent = F.substring_index("path", "/", -1), Folder(spark, folder).path
+    return files.where(F.col("path") == F.concat(F.lit(f"{parent}/"), name)).select(
+        name.alias("source_file"), F.lit(True).alias("wanted")
+    )
 
 
-def zero_byte_files(listing: DataFrame) -> DataFrame:
-    """The wanted files of `list_files` that a stream never delivers, as in `unreadable_files`."""
-    empty = listing.where(F.col("wanted") & (F.col("size_bytes") == 0))
+def zero_byte_files(listing: Listing) -> DataFrame:
+    """The wanted files that a stream never delivers, as in `Sheets.unreadable_files`."""
+    present = listing.described().where(F.col("wanted") & F.col(ARRIVAL).isNotNull())
+    empty = present.where(F.col("size_bytes") == 0)
     return empty.select("source_file", F.lit(xlsx.NO_BYTES).alias("error"))
 
 
-def scan_workbooks(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The first sheet of each readable workbook that matches, as rows of text cells."""
-    return readable_rows(decode_folder(spark, folder, pattern)).drop(ARRIVAL)
+def _held_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(HELD_STRINGS_SETTING, str(xlsx.HELD_STRING_BYTES)))
+
+
+def _settled(decoded: DataFrame) -> Sheets:
+    """Apply the verdicts to the records. Only very large files make either join necessary."""
+    records = materialize(decoded, "sheets")
+    verdicts = records.where(F.col("opened").isNotNull())
+    rows = records.where(F.col("source_row").isNotNull())
+    withdrawn, referring = records.agg(F.count_if("withdrawn"), F.count("references")).first()
+    if withdrawn:
+        broken = materialize(verdicts.where("withdrawn").select("source_file"), "broken")
+        rows = lookup(rows, broken, ["source_file"], "left_anti")
+    columns, whole = [*ORIGIN, "cells", ARRIVAL], F.col("references").isNull()
+    ready = rows.where(whole).select(*columns)
+    if referring:
+        completed = _with_shared_strings(rows.where(~whole), records)
+        ready = ready.union(materialize(completed.select(*columns), "completed"))
+    return Sheets(verdicts.select("source_file", "size_bytes", "opened", "error"), ready)
+
+
+def _with_shared_strings(rows: DataFrame, records: DataFrame) -> DataFrame:
+    """Fill in the rows' `references`. Strings that mean a missing value leave their cell null."""
+    string = ["source_file", "string_number"]
+    texts = records.dropna(subset="string_number").select(*string, F.col("cells")[0].alias("text"))
+    asked = rows.select(*ORIGIN, F.explode("references").alias("column", "string_number"))
+    answers = (
+        lookup(asked, texts, string, "inner")
+        .groupBy(*ORIGIN)
+        .agg(F.map_from_entries(F.collect_list(F.struct("column", "text"))).alias("texts"))
+    )
+
+    def filled(cell: Column, column: Column) -> Column:
+        return F.coalesce(cell, F.try_element_at("texts", column))
+
+    ends = F.transform("cells", lambda cell, column: F.when(cell.isNotNull(), column + 1))
+    return (
+        rows.join(answers, list(ORIGIN), "left")
+        .withColumn("cells", F.transform("cells", filled))
+        .withColumn("cells", F.slice("cells", 1, F.array_max(ends)))
+        .dropna(subset="cells")
+    )

@@ -14,7 +14,9 @@ from rosterflow.plans.screening import extract_rosters, kept_lines
 from rosterflow.profile import DEFAULT_PROFILE, Profile
 from rosterflow.session import together
 from rosterflow.sources import inbox
-from rosterflow.sources.scratch import cached
+from rosterflow.sources.files import Folder
+from rosterflow.sources.listing import Listing, list_folder
+from rosterflow.sources.scratch import cached, scratch_scope
 from rosterflow.sources.tables import ARRIVAL, ORIGIN
 from rosterflow.sources.warehouse import Transaction, Warehouse
 from rosterflow.streaming.buckets import Buckets
@@ -44,11 +46,12 @@ def watch_inbox(
 
     def write(transaction: Transaction, batch: DataFrame) -> None:
         nonlocal just_started
-        with cached(inbox.decode_workbooks(batch)) as decoded:
-            lines = extract_rosters(inbox.readable_rows(decoded).drop(ARRIVAL), profile)
-            faults = inbox.unreadable_files(decoded)
+        with scratch_scope():
+            sheets = inbox.decode_listed(Listing(Folder(spark, folder).for_tasks(), batch))
+            lines = extract_rosters(sheets.rows.drop(ARRIVAL), profile)
+            faults = sheets.unreadable_files()
             if just_started:
-                empty = inbox.zero_byte_files(inbox.list_files(spark, folder, profile.file_pattern))
+                empty = inbox.zero_byte_files(list_folder(spark, folder, profile.file_pattern))
                 known = transaction.read(QUARANTINED_FILES, empty.schema)
                 faults = faults.unionByName(absent_rows(empty, known, ["source_file"], unique=True))
                 just_started = False

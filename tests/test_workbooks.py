@@ -1,9 +1,9 @@
 """Reading workbooks and accounting for every file. The damaged files here are made up."""
 
+import io
 from dataclasses import replace
 from decimal import Decimal
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -18,11 +18,15 @@ from rosterflow.sources.archive import unpacked_copy
 from rosterflow.sources.warehouse import Warehouse
 from rosterflow.streaming.queries import stream_workbook_intake
 from tests.support import assert_rows, assert_same_table, frame, rows_of, run_sql
-from tests.workbooks import THREE_MONTHS, deliver, plain_stages, raw_workbook, workbook
+from tests.workbooks import THREE_MONTHS, decoded, deliver, plain_stages, raw_workbook, workbook
 
 JULY = THREE_MONTHS["JULIO-2025"]
 
 
+def sheet_rows(content):
+    return [(row.source_row, row.cells) for row in xlsx.sheet_records(io.BytesIO(content))]
+
+
 def test_every_kind_of_cell():
     shared = (
         '<si><t xml:space="preserve"> a </t></si>'
@@ -37,7 +41,7 @@ def test_every_kind_of_cell():
         '<c t="b"><v>0</v></c><c t="str"><f>A1</f><v>x</v></c><c><f>1+1</f><v>2</v></c></row>'
         '<row><c r="AB8" t="inlineStr"><is><t>far</t></is></c></row>'
     )
-    assert list(xlsx.sheet_rows(raw_workbook(sheet, shared))) == [
+    assert sheet_rows(raw_workbook(sheet, shared)) == [
         (1, [None, " a ", "bc"]),
         (6, ["7", "0.1", "100000000000000000000", "False", "x", "2"]),
         (7, [*[None] * 27, "far"]),
@@ -45,27 +49,30 @@ def test_every_kind_of_cell():
 
 
 def test_a_long_sheet_is_read_whole():
-    rows = [f"ANA|PEREZ|{number}" for number in range(3 * xlsx.ROWS_PER_BATCH - 1)]
-    file = {"source_file": "long", "content": workbook(rows)}
-    decoded = pa.Table.from_batches(xlsx.decode_files([file])).slice(1)
-    assert decoded["cells"].to_pylist() == [row.split("|") for row in rows]
-    assert decoded["source_row"].to_pylist() == list(range(len(rows)))
-
-
-def test_a_negative_string_index_and_an_oversized_workbook_are_errors(monkeypatch):
-    def errors(content):
-        return pa.Table.from_batches(xlsx.decode_files([{"content": content}]))["error"].to_pylist()
-
-    [negative] = errors(raw_workbook('<row><c t="s"><v>-1</v></c></row>', "<si><t>a</t></si>"))
-    monkeypatch.setattr(xlsx, "MAX_UNPACKED_BYTES", 1000)
-    [oversized] = errors(workbook(JULY))
-    assert "shared string" in negative and "unpacks to more" in oversized
+    rows = [f"ANA|PEREZ|{number}" for number in range(30_000)]
+    records = decoded(workbook(rows)).slice(0, len(rows))
+    assert len(records.to_batches()) > 2
+    assert records["cells"].to_pylist() == [row.split("|") for row in rows]
+    assert records["source_row"].to_pylist() == list(range(len(rows)))
+
+
+@pytest.mark.parametrize(
+    ("sheet", "reason"),
+    [
+        ('<row><c t="s"><v>-1</v></c></row>', "shared string"),
+        ('<row><c t="s"><v>1</v></c></row>', "shared string"),
+        ('<row r="3"><c><v>1</v></c></row><row r="2000"/><row r="3"/>', "repeated row"),
+    ],
+)
+def test_a_small_broken_file_gives_nothing_but_its_verdict(sheet, reason):
+    [verdict] = decoded(raw_workbook(sheet, "<si><t>a</t></si>")).to_pylist()
+    assert reason in verdict["error"] and not verdict["withdrawn"]
 
 
 @settings(database=None, deadline=None)
 @given(st.floats(allow_nan=False, allow_infinity=False))
 def test_a_number_is_the_shortest_plain_decimal_of_its_double(number):
-    [(_, [text])] = xlsx.sheet_rows(raw_workbook(f"<row><c><v>{number:.17g}</v></c></row>"))
+    [(_, [text])] = sheet_rows(raw_workbook(f"<row><c><v>{number:.17g}</v></c></row>"))
     assert Decimal(text) == Decimal(repr(number))
     assert "e" not in text.lower() and not text.endswith(".0")
 
@@ -102,10 +109,12 @@ def test_every_file_is_accounted_for(spark, tmp_path):
     assert warehouse.read(intake.QUARANTINED_FILES).count() == 5
 
 
-def test_the_inbox_is_listed_by_an_executor_when_the_scan_runs(spark, tmp_path):
-    scan = inbox.scan_workbooks(spark, str(tmp_path), DEFAULT_PROFILE.file_pattern)
-    deliver(tmp_path, {"JULIO": JULY})
-    assert scan.count() == len(JULY)
+def test_a_table_of_contents_is_decoded_like_a_folder(spark):
+    files = {"whole": workbook(JULY), "no bytes": b"", "null": None}
+    rows = [{"source_file": name, "content": content} for name, content in files.items()]
+    sheets = inbox.decode_workbooks(frame(spark, "workbooks", rows))
+    assert rows_of(sheets.rows, "source_file") == [("whole",)] * len(JULY)
+    assert_rows(sheets.unreadable_files(), [("no bytes", xlsx.NO_BYTES), ("null", xlsx.NO_BYTES)])
 
 
 def test_a_profile_can_see_past_titles_and_foreign_currencies(spark, tmp_path):

@@ -2,19 +2,19 @@
 
 import io
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 from string import ascii_uppercase
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 from xml.sax.saxutils import escape
-from zipfile import BadZipFile, ZipFile
+from zipfile import ZIP_DEFLATED, BadZipFile, ZipFile
 
 import numpy as np
 import pyarrow as pa
 
 from rosterflow.definitions import definition
-from rosterflow.sources.xlsx import MISSING_TEXTS
+from rosterflow.sources.xlsx import MISSING_TEXTS, decode_files
 from tests.support import run_sql
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -54,22 +54,48 @@ def raw_workbook(sheet_data: str, shared: str = "", properties: str = "") -> byt
     return content.getvalue()
 
 
+def row_xml(row: str) -> str:
+    """A sheet row whose text cells are separated by `|`."""
+    cells = (f'<c t="inlineStr"><is><t>{escape(text)}</t></is></c>' for text in row.split("|"))
+    return f"<row>{''.join(cells)}</row>"
+
+
 def workbook(rows: Sequence[str]) -> bytes:
-    """A workbook of text rows whose cells are separated by `|`."""
+    """A workbook of rows as in `row_xml`."""
+    return raw_workbook("".join(map(row_xml, rows)))
+
+
+def large_workbook(sheet_data: Iterable[str], picture_mebibytes: int = 0) -> bytes:
+    """A compressed workbook whose first tab is written piece by piece, beside a blank picture."""
+    frame, content = ZipFile(io.BytesIO(raw_workbook("\0"))), io.BytesIO()
+    with ZipFile(content, "w", ZIP_DEFLATED, compresslevel=1) as archive:
+        for name in frame.namelist():
+            start, is_first_tab, end = frame.read(name).partition(b"\0")
+            with archive.open(name, "w", force_zip64=True) as part:
+                part.write(start)
+                part.writelines(map(str.encode, sheet_data if is_first_tab else ()))
+                part.write(end)
+        with archive.open("xl/media/image1.bmp", "w", force_zip64=True) as picture:
+            picture.writelines([bytes(2**20)] * picture_mebibytes)
+    return content.getvalue()
+
+
+def decoded(content: bytes) -> pa.Table:
+    """The records that a task makes of one file."""
+    return pa.Table.from_batches(decode_files([{"open": lambda: io.BytesIO(content)}]))
 
-    def cells(row: str) -> str:
-        texts = map(escape, row.split("|"))
-        return "".join(f'<c t="inlineStr"><is><t>{text}</t></is></c>' for text in texts)
 
-    return raw_workbook("".join(f"<row>{cells(row)}</row>" for row in rows))
+def roster_name(ending: str) -> str:
+    """The name of a roster file, given what follows the common start of all such names."""
+    return f"NOMINA-EMPLEADO-FIJO-{ending}.xlsx"
 
 
 def deliver(inbox: Path, files: Mapping[str, Sequence[str] | bytes]) -> str:
-    """Put rosters into a folder, each named by what follows the common start of all file names."""
+    """Put rosters into a folder, each under its `roster_name`."""
     inbox.mkdir(exist_ok=True)
     for ending, content in files.items():
         data = content if isinstance(content, bytes) else workbook(content)
-        (inbox / f"NOMINA-EMPLEADO-FIJO-{ending}.xlsx").write_bytes(data)
+        (inbox / roster_name(ending)).write_bytes(data)
     return str(inbox)
 
 
