@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions.numbers import total
 from rosterflow.functions.text import fold_name
-from rosterflow.jobs.model import read_model
+from rosterflow.jobs.model import read_model, replace_table
 from rosterflow.operators.joins import lookup
 from rosterflow.operators.keys import superseded
 from rosterflow.plans.model import DETAIL, HISTORY, HISTORY_LINK, MODEL_TABLES, Model
@@ -54,7 +54,7 @@ def merge_duplicate_employees(warehouse: Warehouse) -> None:
         }
         together(
             warehouse.spark,
-            *(partial(transaction.replace, table, rows) for table, rows in replaced.items()),
+            *(partial(replace_table, transaction, *table) for table in replaced.items()),
             *(partial(transaction.append, table, rows) for table, rows in appended.items()),
         )
         transaction.replace(MERGED_IDS, _followed(transaction.read(MERGED_IDS)))

@@ -34,13 +34,12 @@ def load_and_record(
 
     A run is recorded also if it loads nothing, and no earlier entry ever changes.
     """
-    before = warehouse.snapshot(0 if mode == "rebuild" else None)
     report = load_payroll(warehouse, folder, branches, profile, mode)
     with warehouse.transaction() as transaction:
         number = last_run(transaction) + 1
         gains = empty_table(warehouse.spark, "source_file string, salary decimal(18,2)")
-        if report.counts["lines"]:
-            gains = _new_payments(before, transaction)
+        if report.payments is not None:
+            gains = _with_source_files(report.payments, transaction)
         entries = _entries(report, gains, profile).select(F.lit(number).alias("load_run"), "*")
         run = warehouse.spark.range(1, numPartitions=1).select(
             F.lit(number).alias("load_run"),
@@ -68,12 +67,11 @@ def run_entries(snapshot: Snapshot, run: int) -> DataFrame:
     return entries.orderBy(F.col("status") == "loaded", F.desc("status"), "source_file")
 
 
-def _new_payments(before: Snapshot, after: Snapshot) -> DataFrame:
-    """The `salary` of each payment added in between, with the `source_file` of its line."""
-    model, key = read_model(after), list(MODEL_TABLES[DETAIL].key)
-    added = model[DETAIL].join(read_model(before)[DETAIL], key, "left_anti")
-    lines = counted_lines(after.read(STAGING), "source_file").join(employee_ids(model), "name")
-    return lines.join(payroll_ids(model), "fecha").join(added, key)
+def _with_source_files(payments: DataFrame, snapshot: Snapshot) -> DataFrame:
+    """Each payment with the `source_file` of the staged line that it came from."""
+    model, key = read_model(snapshot, ["employee", "payroll"]), list(MODEL_TABLES[DETAIL].key)
+    lines = counted_lines(snapshot.read(STAGING), "source_file").join(employee_ids(model), "name")
+    return lines.join(payroll_ids(model), "fecha").join(payments, key)
 
 
 def _entries(report: LoadReport, payments: DataFrame, profile: Profile) -> DataFrame:

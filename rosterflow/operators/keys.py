@@ -1,13 +1,19 @@
 """Natural keys and generated ids."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterflow.sources.scratch import materialize
+
 # Stored ids from here up are taken for sentinels: new ids stay below them and cannot overflow.
 ID_CEILING = 2**62
 
+# Spark's increasing ids have the partition above this many bits, and the row within it below.
+_ROW_BITS = 33
+
 
 def absent_rows(
     rows: DataFrame, stored: DataFrame, key: Sequence[str], unique: bool = False
@@ -27,19 +33,33 @@ def superseded(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFr
     return others.select(*stored.columns).unionByName(rows).to(stored.schema.toNullable())
 
 
-def with_new_ids(rows: DataFrame, used: DataFrame) -> DataFrame:
-    """Add a unique `id` above every `id` in `used`.
+def highest_id() -> Column:
+    """Aggregate: the greatest `id` that is no sentinel, and at least 0."""
+    usable = F.when(F.col("id") < ID_CEILING, F.col("id"))
+    return F.greatest(F.max(usable), F.lit(0))
+
 
-    Each task numbers its own rows, so the ids have gaps but need no shuffle. A task that is run
-    again may number them differently, so write the result before linking to it.
+def number_rows(rows: DataFrame, after: int = 0) -> tuple[DataFrame, int]:
+    """The rows with an `id` that counts up from `after` + 1 without gaps, and the last id given.
+
+    Each task numbers its own rows, and adds the sizes of the partitions before its own. No row is
+    shuffled, and sorted rows are numbered in their order. The rows are written before they are
+    counted, so a task that is run again cannot change an id.
     """
-    usable = used.where(F.col("id").between(0, ID_CEILING - 1))
-    highest = usable.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    numbered = rows.withColumn("id", highest + 1 + F.monotonically_increasing_id())
-    exhausted = F.raise_error("No unused ids are left")
-    return numbered.withColumn(
-        "id", F.when(F.col("id") < ID_CEILING, F.col("id")).otherwise(exhausted)
-    )
+    placed = materialize(rows.withColumn("id", F.monotonically_increasing_id()), "numbered")
+    partition, place = F.shiftright("id", _ROW_BITS), F.col("id") % 2**_ROW_BITS
+    sizes = dict(placed.groupBy(partition).count().collect())
+    in_order = (sizes.get(number, 0) for number in range(max(sizes, default=0) + 1))
+    *offsets, last = accumulate(in_order, initial=after)
+    if last >= ID_CEILING:
+        raise OverflowError("No unused ids are left")
+    listed = F.split(F.lit(",".join(map(str, offsets))), ",").cast("array<bigint>")
+    return placed.withColumn("id", F.get(listed, partition.cast("int")) + place + 1), last
+
+
+def with_new_ids(rows: DataFrame, used: DataFrame) -> DataFrame:
+    """The rows numbered from just above the `highest_id` in `used`."""
+    return number_rows(rows, used.agg(highest_id()).first()[0])[0]
 
 
 def id_by_key(table: DataFrame, id_name: str, **key: str) -> DataFrame:

@@ -69,16 +69,27 @@ MODEL_TABLES = {
     ),
 }
 
+# The tables whose rows have an `id`.
+NUMBERED_TABLES = tuple(table for table in MODEL_TABLES if table != DETAIL)
 
-def used_ids(model: Model, table: str) -> DataFrame:
-    """A table's ids and all that point to it, so that a new row cannot adopt a dangling link."""
-    pointers = [
-        model[other].select(F.col(column).alias("id"))
-        for other, spec in MODEL_TABLES.items()
-        for column, target in spec.links.items()
-        if target == table and other in model
-    ]
-    return reduce(DataFrame.union, pointers, model[table].select("id"))
+
+def id_columns(table: str) -> dict[str, str]:
+    """A table's own id and its links, each with the table whose ids it holds."""
+    own = {"id": table} if table in NUMBERED_TABLES else {}
+    return own | dict(MODEL_TABLES[table].links)
+
+
+def used_ids(model: Model) -> DataFrame:
+    """Each `id` that a row has or points to, with the `table_name` that it belongs to.
+
+    Links count too, so that no new row can adopt one that leads nowhere.
+    """
+
+    def held_by(table: str) -> DataFrame:
+        ids = model[table].select(*(F.col(c).alias(to) for c, to in id_columns(table).items()))
+        return ids.unpivot([], ids.columns, "table_name", "id")
+
+    return reduce(DataFrame.union, map(held_by, model))
 
 
 def division_ids(model: Model) -> DataFrame:

@@ -46,6 +46,9 @@ class Listing:
     folder: TaskFolder
     entries: DataFrame
 
+    def __str__(self) -> str:
+        return self.folder.path
+
     def map_files(
         self, function: Callable[[Iterator[dict]], Iterator[pa.RecordBatch]], schema: pa.Schema
     ) -> DataFrame:

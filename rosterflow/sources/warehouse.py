@@ -26,7 +26,7 @@ class Snapshot:
     Attributes:
         version: The number of commits so far.
         batches: The last micro-batch that each stream has committed.
-        settings: Choices that must stay as they were first made.
+        settings: Numbers that jobs keep from one commit to the next.
     """
 
     def __init__(self, spark: SparkSession, root: str, version: int, commit: dict) -> None:
@@ -97,8 +97,8 @@ class Transaction(Snapshot):
 
     def write_buckets(
         self, table: str, rows: DataFrame, bucket: Column, replacing: Collection[int] = ()
-    ) -> None:
-        """Add the rows with a subfolder per `bucket`, after emptying the buckets `replacing`."""
+    ) -> DataFrame:
+        """As `append`, with a subfolder per `bucket` and after emptying the buckets `replacing`."""
         new = {"schema": rows.schema.toNullable().jsonValue(), "folders": []}
         stored = self._tables.setdefault(table, new)
         folder = self._write(table, rows.withColumn(_BUCKET, bucket), [_BUCKET])
@@ -106,6 +106,7 @@ class Transaction(Snapshot):
         written = {f"{folder}/{name}" for name in names if name.startswith(_BUCKET)}
         replaced = _of_buckets(stored["folders"], replacing)
         stored["folders"] = sorted(written.union(stored["folders"]).difference(replaced))
+        return self._scan(table, sorted(written))
 
     def forget(self, *tables: str) -> None:
         """Leave the tables out of this version. Earlier versions keep them."""

@@ -205,3 +205,19 @@ def test_new_ids_avoid_used_ones_even_at_the_ends_of_the_range(spark):
     rows = spark.range(100, numPartitions=4).toDF("n")
     ids = rows_of(keys.with_new_ids(rows, spark.createDataFrame(used, ["id"])), "id")
     assert len(set(ids) - set(used)) == 100
+
+
+def test_ids_have_no_gaps_across_uneven_and_empty_partitions(spark):
+    rows = spark.range(1000, numPartitions=10).toDF("n").where("n < 130 OR n % 7 = 0 AND n > 400")
+    numbered, last = keys.number_rows(rows, after=41)
+    expected = [(n, id_) for id_, (n,) in enumerate(rows.collect(), start=42)]
+    assert sorted(map(tuple, numbered.collect())) == expected and last == expected[-1][1]
+    assert keys.number_rows(rows.limit(0), after=41)[1] == 41
+    with pytest.raises(OverflowError):
+        keys.number_rows(rows, after=keys.ID_CEILING - 5)
+
+
+def test_ids_stay_with_their_rows_though_computing_those_again_gives_others(spark):
+    drawn = F.java_method(F.lit("java.util.UUID"), F.lit("randomUUID")).alias("drawn")
+    numbered, _ = keys.number_rows(spark.range(50).select(drawn).repartition(5, "drawn"))
+    assert rows_of(numbered) == rows_of(numbered.where("true"))
