@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 import rosterflow
 from rosterflow.catalog import PACKAGES, named_queries
 from rosterflow.jobs import journal, publishing
-from rosterflow.jobs.database_model import load_database_model
+from rosterflow.jobs.database_model import create_empty_model, load_database_model
+from rosterflow.jobs.database_payroll import load_payroll_into
 from rosterflow.jobs.duplicates import merge_duplicate_employees
 from rosterflow.jobs.payroll import LOAD_MODES
 from rosterflow.jobs.staging import STAGING
@@ -23,6 +24,8 @@ from rosterflow.sources.warehouse import Warehouse
 from rosterflow.streaming.rosters import watch_inbox
 from rosterflow.streaming.sink import catch_up
 
+_NO_DATABASE = f"Set {URL_SETTING} to the JDBC address of the database"
+
 
 def main(argv: Sequence[str] | None = None) -> str | None:
     """Run one command. Returns the complaint to exit with, if there is one."""
@@ -73,7 +76,7 @@ def _publish(args: argparse.Namespace) -> str | None:
     spark = build_session()
     database = Database.from_session(spark)
     if database is None:
-        return f"Set {URL_SETTING} to the JDBC address of the database"
+        return _NO_DATABASE
     snapshot = Warehouse(spark, args.warehouse).snapshot()
     staging_table = f"{args.prefix}{publishing.DATABASE_STAGING}"
     publishing.publish_staging(database, snapshot.read(STAGING), staging_table)
@@ -84,6 +87,28 @@ def _publish(args: argparse.Namespace) -> str | None:
     return None
 
 
+def _init_database(args: argparse.Namespace) -> str | None:
+    """Create the branch list and an empty model in the database named in the Spark settings."""
+    spark = build_session()
+    database = Database.from_session(spark)
+    if database is None:
+        return _NO_DATABASE
+    create_empty_model(database, _branches(spark, args.branches), args.prefix)
+    return None
+
+
+def _load_database(args: argparse.Namespace) -> str | None:
+    """Load a folder of workbooks straight into that database, and list the files that failed."""
+    spark = build_session()
+    database = Database.from_session(spark)
+    if database is None:
+        return _NO_DATABASE
+    report = load_payroll_into(spark, database, args.inbox, args.prefix, args.profile)
+    _present(report.files.dropna(subset="error").select("source_file", "error"), args)
+    print(json.dumps({**report.counts, "rows_added": report.rows_added}))
+    return None if report.counts["lines"] else f"No pay line found in {args.inbox}"
+
+
 def _export(args: argparse.Namespace) -> None:
     """Copy staging and the model to a new folder of Parquet tables."""
     spark = build_session()
@@ -157,6 +182,8 @@ def _parser() -> argparse.ArgumentParser:
     add("merge-employees", _merge, "warehouse")
     add("watch", _watch, "inbox", "warehouse", "--every", "--profile")
     add("publish", _publish, "warehouse", "--prefix", "--insert-only", "--profile")
+    add("init-database", _init_database, "branches", "--prefix")
+    add("load-database", _load_database, "inbox", "--prefix", "--profile", "--rows", "--output")
     add("export", _export, "warehouse", "branches", "folder")
     add("query", _query, "name", "folder", "--rows", "--output")
     add("list", _list)

@@ -2,7 +2,6 @@
 
 import uuid
 from datetime import UTC, datetime
-from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +26,7 @@ from rosterflow.plans.screening import screen
 from rosterflow.profile import DEFAULT_PROFILE
 from rosterflow.sources import inbox
 from rosterflow.sources.archive import unpack, unpacked_copy
-from rosterflow.sources.database import URL_SETTING, Database
+from rosterflow.sources.database import Database
 from rosterflow.sources.listing import list_folder
 from rosterflow.sources.scratch import scratch_folder, scratch_warehouse
 from rosterflow.sources.tables import ORIGIN, read_table
@@ -40,18 +39,6 @@ def _copy_of_stored(spark: SparkSession, folder: str, *tables: str) -> Warehouse
     return warehouse
 
 
-def _trial_database(spark: SparkSession) -> Database:
-    """The database in the session's settings; without one, a local session embeds its own."""
-    database = Database.from_session(spark)
-    if database is not None:
-        return database
-    home = urlsplit(scratch_folder(spark, "database"))
-    one_process = spark.sparkContext.master.partition("[")[0] == "local"
-    if not one_process or home.scheme != "file":
-        raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach")
-    return Database(f"jdbc:derby:{home.path}/payroll;create=true")
-
-
 def _archived_inbox(spark: SparkSession, folder: str) -> str:
     return unpacked_copy(read_table(spark, folder, "workbooks"))
 
@@ -128,7 +115,7 @@ def build_staging(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_staging_to_database(spark: SparkSession, folder: str) -> DataFrame:
     """Publish staging twice, to show that it replaces, and measure what the database holds."""
-    database, lines = _trial_database(spark), read_staging(spark, folder)
+    database, lines = Database.for_trial(spark), read_staging(spark, folder)
     publishing.publish_staging(database, lines)
     return publishing.control_figures(publishing.publish_staging(database, lines))
 
@@ -150,7 +137,7 @@ def append_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_database_model(spark: SparkSession, folder: str) -> DataFrame:
     """Set up the stored model in new database tables, load staging there, and measure them."""
-    database, prefix = _trial_database(spark), f"trial_{uuid.uuid4().hex[:8]}_"
+    database, prefix = Database.for_trial(spark), f"trial_{uuid.uuid4().hex[:8]}_"
     stored = read_stored(spark, folder, *MODEL_TABLES)
     branches = read_table(spark, folder, "branches")
     database_model.create_database_model(database, stored, branches, prefix)

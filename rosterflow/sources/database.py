@@ -1,19 +1,25 @@
 """Tables in a relational database, over JDBC."""
 
 import math
-import uuid
-from collections.abc import Mapping, Sequence
-from contextlib import ExitStack, closing
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from decimal import Decimal
+from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
+
+from rosterflow.sources.scratch import scratch_folder
 
 URL_SETTING = "spark.rosterflow.jdbc.url"
 CONNECTIONS_SETTING = "spark.rosterflow.jdbc.connections"
 OPTION_PREFIX = "spark.rosterflow.jdbc.option."
 
+EVERY_ROW = "1 = 1"
+NO_ROW = "1 = 0"
+
 _ROWS_PER_TRIP = "1000"
 _WRITE_ATTEMPTS = 3
 
@@ -22,6 +28,36 @@ _SMALLEST_SLICE = 1000
 _LARGEST_SLICE = 5_000_000
 
 
+class Statements:
+    """Runs SQL within one transaction."""
+
+    def __init__(self, runner) -> None:
+        self._runner = runner
+
+    def run(self, statement: str) -> int:
+        """Run a statement, and return how many rows it changed."""
+        return self._runner.executeLargeUpdate(statement)
+
+    def figures(self, query: str) -> list[Decimal]:
+        """The numbers in the only row of a query, with 0 for null."""
+        with closing(self._runner.executeQuery(query)) as result:
+            result.next()
+            places = range(1, result.getMetaData().getColumnCount() + 1)
+            return [Decimal(result.getString(place) or 0) for place in places]
+
+    def number(self, query: str) -> int:
+        """The only one of a query's `figures`, as a whole number."""
+        (figure,) = self.figures(query)
+        return int(figure)
+
+    def columns(self, table: str) -> dict[str, bool]:
+        """A table's columns, each with whether the database numbers it by itself."""
+        with closing(self._runner.executeQuery(f"SELECT * FROM {table} WHERE {NO_ROW}")) as result:
+            described = result.getMetaData()
+            places = range(1, described.getColumnCount() + 1)
+            return {described.getColumnLabel(at): described.isAutoIncrement(at) for at in places}
+
+
 @dataclass(frozen=True)
 class Database:
     """Connection settings.
@@ -49,10 +85,38 @@ class Database:
         }
         return cls(url, options, int(spark.conf.get(CONNECTIONS_SETTING, str(cls.connections))))
 
+    @classmethod
+    def for_trial(cls, spark: SparkSession) -> "Database":
+        """The database in the session's settings; without one, a local session embeds its own."""
+        database = cls.from_session(spark)
+        if database is not None:
+            return database
+        home = urlsplit(scratch_folder(spark, "database"))
+        one_process = spark.sparkContext.master.partition("[")[0] == "local"
+        if not one_process or home.scheme != "file":
+            raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach")
+        return cls(f"jdbc:derby:{home.path}/payroll;create=true")
+
     def quote(self, spark: SparkSession, column: str) -> str:
         """A column name as this database's SQL must spell it to keep its case."""
         return self._dialect(spark).quoteIdentifier(column)
 
+    def type_name(self, spark: SparkSession, kind: DataType) -> str:
+        """What this database's SQL calls one of Spark's types."""
+        parsed = spark._jsparkSession.parseDataType(kind.json())
+        found = _jdbc(spark).JdbcUtils.getJdbcType(parsed, self._dialect(spark))
+        return found.databaseTypeDefinition()
+
+    def columns(self, spark: SparkSession, table: str) -> dict[str, str]:
+        """How SQL must spell each of a table's columns, by its name in lower case."""
+        with self.transaction(spark) as statements:
+            return {name.lower(): self.quote(spark, name) for name in statements.columns(table)}
+
+    def generated_columns(self, spark: SparkSession, table: str) -> set[str]:
+        """The names, in lower case, of a table's serial and identity columns."""
+        with self.transaction(spark) as statements:
+            return {name.lower() for name, own in statements.columns(table).items() if own}
+
     def slice_count(self, rows: int) -> int:
         """Over how many tasks to spread the reading of so many rows."""
         worthwhile = min(self.connections, rows // _SMALLEST_SLICE)
@@ -67,47 +131,58 @@ class Database:
         predicates = list(slices) or None
         return spark.read.jdbc(self.url, table, predicates=predicates, properties=properties)
 
-    def read_by_range(self, spark: SparkSession, table: str, column: str) -> DataFrame:
+    def read_by_range(
+        self, spark: SparkSession, table: str, column: str, condition: str = EVERY_ROW
+    ) -> DataFrame:
         """Read a table in slices of about equal size, by the values of a non-null id column.
 
         Ids may have gaps of any width, so the database is asked to count, and a range that holds
-        too many rows is halved.
+        too many rows is halved. Rows that fail the SQL `condition` never leave the database.
         """
-        key = self._columns(spark, table)[column]
+        key = self.columns(spark, table)[column]
 
-        def extent(condition: str) -> list[int]:
-            figures = [f"MIN({key})", f"MAX({key})", "COUNT(*)"]
-            return [int(value or 0) for value in self._select(spark, table, figures, condition)]
+        def within(low: int, high: int) -> str:
+            return f"({condition}) AND {key} BETWEEN {low} AND {high}"
 
-        pending, slices = [extent("1 = 1")], []
+        def extent(part: str) -> list[int]:
+            figures = self.figures(spark, table, [f"MIN({key})", f"MAX({key})", "COUNT(*)"], part)
+            return [int(figure) for figure in figures]
+
+        pending, slices = [extent(condition)], []
         share = 1.5 * pending[0][2] / self.slice_count(pending[0][2])
         while pending:
             low, high, rows = pending.pop()
             if rows > share and low < high:
                 middle = (low + high) // 2
-                halves = ((low, middle), (middle + 1, high))
-                pending += [extent(f"{key} BETWEEN {first} AND {last}") for first, last in halves]
+                pending += [extent(within(low, middle)), extent(within(middle + 1, high))]
             else:
-                slices.append(f"{key} BETWEEN {low} AND {high}")
+                slices.append(within(low, high))
         return self.read(spark, table, slices)
 
+    def figures(
+        self, spark: SparkSession, table: str, aggregates: Sequence[str], condition: str = EVERY_ROW
+    ) -> list[Decimal]:
+        """Have the database compute SQL aggregates over a table. Null comes back as 0."""
+        query = f"SELECT {', '.join(aggregates)} FROM {table} WHERE {condition}"
+        with self.transaction(spark) as statements:
+            return statements.figures(query)
+
     def count(self, spark: SparkSession, table: str) -> int:
         """Have the database count a table's rows."""
-        return int(self._select(spark, table, ["COUNT(*)"])[0])
+        return int(self.figures(spark, table, ["COUNT(*)"])[0])
 
     def total(self, spark: SparkSession, table: str, column: str) -> Decimal:
         """Have the database add up a column of money; 0 if there are no rows."""
-        amount = f"CAST({self._columns(spark, table)[column]} AS DECIMAL(28, 2))"
-        (found,) = self._select(spark, table, [f"CAST(SUM({amount}) AS DECIMAL(28, 2))"])
-        return found or Decimal()
+        amount = f"CAST({self.columns(spark, table)[column]} AS DECIMAL(28, 2))"
+        return self.figures(spark, table, [f"CAST(SUM({amount}) AS DECIMAL(28, 2))"])[0]
 
-    def replace(self, table: str, rows: DataFrame) -> None:
-        """Create or replace a table.
+    def replace(self, table: str, rows: DataFrame, count: int | None = None) -> None:
+        """Create or replace a table. The `count` of the rows may be given if it is known.
 
         Each task commits by itself, so one whose executor is lost just after its commit is run
         again and doubles its rows. The table is therefore counted, and rewritten if it is off.
         """
-        expected = rows.count()
+        expected = rows.count() if count is None else count
         for _ in range(_WRITE_ATTEMPTS):
             self._write(table, rows, "overwrite")
             found = self.count(rows.sparkSession, table)
@@ -115,8 +190,11 @@ class Database:
                 return
         raise RuntimeError(f"Table {table} holds {found} rows instead of {expected}")
 
-    def create(self, table: str, rows: DataFrame, primary_key: Sequence[str]) -> None:
-        """Create a new table. Its key makes a repeated task fail instead of doubling rows."""
+    def create(self, table: str, rows: DataFrame, primary_key: Sequence[str] = ()) -> None:
+        """Create a new table. A key makes a repeated task fail instead of doubling rows."""
+        if not primary_key:
+            self._write(table, rows, "error")
+            return
         spark = rows.sparkSession
         # Spark declares a column NOT NULL only if its expression cannot be null.
         required = {column: F.coalesce(column, F.lit(0)) for column in primary_key}
@@ -125,37 +203,23 @@ class Database:
         self.execute(spark, f"ALTER TABLE {table} ADD PRIMARY KEY ({key})")
         self._write(table, rows, "append")
 
-    def insert_together(self, tables: Mapping[str, DataFrame]) -> None:
-        """Add rows to existing tables, in the given order and all or none.
-
-        Tasks cannot share a transaction. They fill a new table beside each target, and the database
-        then moves all rows in one transaction of its own.
-        """
-        with ExitStack() as cleanup:
-            inserts = []
-            for table, rows in tables.items():
-                spark, holding = rows.sparkSession, f"{table}_{uuid.uuid4().hex[:8]}"
-                self._write(holding, rows.limit(0), "error")
-                cleanup.callback(self.execute, spark, f"DROP TABLE {holding}")
-                self.replace(holding, rows)
-                targets = ", ".join(map(self._columns(spark, table).__getitem__, rows.columns))
-                sources = ", ".join(self.quote(spark, column) for column in rows.columns)
-                inserts.append(f"INSERT INTO {table} ({targets}) SELECT {sources} FROM {holding}")
-            if inserts:
-                self.execute(spark, *inserts)
-
     def execute(self, spark: SparkSession, *statements: str) -> None:
         """Run SQL statements in one transaction."""
+        with self.transaction(spark) as runner:
+            for statement in statements:
+                runner.run(statement)
+
+    @contextmanager
+    def transaction(self, spark: SparkSession) -> Iterator[Statements]:
+        """Commit all statements of the block when it ends, or none of them if it raises."""
         settings = spark._jvm.PythonUtils.toScalaMap(dict(self.options))
-        jdbc = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
-        options = jdbc.JDBCOptions(self.url, "unused", settings)
+        options = _jdbc(spark).JDBCOptions(self.url, "unused", settings)
         connect = self._dialect(spark).createConnectionFactory(options)
         with closing(connect.apply(-1)) as connection:
             connection.setAutoCommit(False)
             try:
                 with closing(connection.createStatement()) as runner:
-                    for statement in statements:
-                        runner.executeUpdate(statement)
+                    yield Statements(runner)
             except BaseException:
                 connection.rollback()
                 raise
@@ -164,16 +228,10 @@ class Database:
     def _dialect(self, spark: SparkSession):
         return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
 
-    def _columns(self, spark: SparkSession, table: str) -> dict[str, str]:
-        """How SQL must spell each of a table's columns, by its name in lower case."""
-        return {name.lower(): self.quote(spark, name) for name in self.read(spark, table).columns}
-
-    def _select(
-        self, spark: SparkSession, table: str, aggregates: Sequence[str], condition: str = "1 = 1"
-    ) -> Row:
-        named = ", ".join(f"{figure} AS a{number}" for number, figure in enumerate(aggregates))
-        return self.read(spark, f"(SELECT {named} FROM {table} WHERE {condition}) figures").first()
-
     def _write(self, table: str, rows: DataFrame, mode: str) -> None:
         limits = {"batchsize": _ROWS_PER_TRIP, "numPartitions": str(self.connections)}
         rows.write.jdbc(self.url, table, mode, limits | dict(self.options))
+
+
+def _jdbc(spark: SparkSession):
+    return spark._jvm.org.apache.spark.sql.execution.datasources.jdbc

@@ -37,6 +37,19 @@ def test_load_publish_export_and_query(spark, tmp_path, capsys):
     assert spark.read.parquet(f"{report}-pay").count() == 7
 
 
+def test_load_straight_into_a_new_database(spark, tmp_path, capsys):
+    # The damaged file is made up for the test.
+    inbox = deliver(tmp_path / "inbox", {**THREE_MONTHS, "MAYO": b"damaged"})
+    (tmp_path / "branches.csv").write_text("id,name\n1,NORTE\n2,SUR\n")
+    assert URL_SETTING in main(["load-database", inbox])
+    with settings(spark, {URL_SETTING: "jdbc:derby:memory:straight;create=true"}):
+        assert main(["init-database", str(tmp_path / "branches.csv"), "--prefix", "pay."]) is None
+        assert main(["load-database", inbox, "--prefix", "pay."]) is None
+    *failures, counts = capsys.readouterr().out.strip().splitlines()
+    assert "MAYO.xlsx|BadZipFile" in "".join(failures)
+    assert json.loads(counts)["rows_added"]["payroll_detail"] == 5
+
+
 def test_the_report_says_why_nothing_was_loaded(spark, tmp_path, capsys):
     # The damaged file is made up for the test.
     inbox = deliver(tmp_path / "inbox", {"MAYO": b"damaged"})

@@ -6,10 +6,11 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from rosterflow.jobs.database_model import load_database_model
+from rosterflow.jobs.database_model import StoredModel, load_database_model
 from rosterflow.jobs.publishing import publish_staging
+from rosterflow.plans.model import DETAIL, HISTORY
 from rosterflow.sources.database import Database
-from tests.support import frame, line, rows_of
+from tests.support import frame, line, month_end, rows_of, settings
 
 # The owner's tables, with narrower types than ours and constraints of their own.
 OWNED = {
@@ -42,12 +43,16 @@ def database():
     return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
 
 
+def create_owned_tables(spark, database, id_type="BIGINT"):
+    keyed = [f"CREATE TABLE {name} (id BIGINT PRIMARY KEY, {rest})" for name, rest in OWNED.items()]
+    typed = (statement.replace("BIGINT", id_type) for statement in [*keyed, DETAILS])
+    database.execute(spark, *typed, "INSERT INTO branch VALUES (1, 'NORTE')")
+
+
 def test_a_load_only_inserts_and_does_so_everywhere_or_nowhere(spark, database):
+    create_owned_tables(spark, database)
     database.execute(
         spark,
-        *(f"CREATE TABLE {table} (id BIGINT PRIMARY KEY, {rest})" for table, rest in OWNED.items()),
-        DETAILS,
-        "INSERT INTO branch VALUES (1, 'NORTE')",
         "INSERT INTO division VALUES (40, 'CREDITO')",
         "INSERT INTO employee VALUES (7, 'ANA PEREZ', 'F', NULL, NULL, FALSE, NULL, 'gold')",
     )
@@ -72,6 +77,48 @@ def test_a_load_only_inserts_and_does_so_everywhere_or_nowhere(spark, database):
     assert contents() == after
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_load_in_several_partitions_fits_ids_of_32_bits(spark, database):
+    create_owned_tables(spark, database, "INTEGER")
+    database.execute(spark, "INSERT INTO employee (id, name) VALUES (5, 'ANA PEREZ')")
+    staging = frame(spark, "staging_lines", [line(f"P{number} X", 1) for number in range(200)])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        load_database_model(database, staging)
+    assert sorted(row.ID for row in database.read(spark, "employee").collect()) == [*range(5, 206)]
+
+
+def test_the_payments_and_intervals_of_other_months_stay_in_the_database(
+    spark, database, monkeypatch
+):
+    def recording_read(self, spark, table, slices=()):
+        fetched[table] = rows_of(read(self, spark, table, slices))
+        return read(self, spark, table, slices)
+
+    create_owned_tables(spark, database)
+    career = [line("ANA PEREZ", month, month, posicion=f"GRADO {month}") for month in range(1, 7)]
+    load_database_model(database, frame(spark, "staging_lines", career))
+    read, fetched = Database.read, {}
+    monkeypatch.setattr(Database, "read", recording_read)
+    march = frame(spark, "staging_lines", [line("ANA PEREZ", 3, 99), line("EVA DIAZ", 3, 50)])
+    added = load_database_model(database, march)
+    assert (added[HISTORY], added[DETAIL]) == (1, 1)
+    assert [row[3] for row in fetched[DETAIL]] == [3]
+    assert [row[3] for row in fetched[HISTORY]] == [month_end(3)]
+    assert database.total(spark, DETAIL, "salary") == 21 + 50
+
+
+def test_amounts_are_never_read_so_they_may_be_of_any_type(spark, database):
+    create_owned_tables(spark, database)
+    database.execute(
+        spark,
+        "ALTER TABLE department_position DROP COLUMN base_salary",
+        "ALTER TABLE department_position ADD COLUMN base_salary VARCHAR(20)",
+        "INSERT INTO department_position VALUES (4, NULL, NULL, '$20,000.00')",
+    )
+    posts = StoredModel(spark, database).excerpt([month_end(1)])["department_position"]
+    assert rows_of(posts) == [(4, None, None, None)]
+
+
 def largest_task(rows):
     return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 

@@ -2,6 +2,8 @@
 
 from dataclasses import replace
 from datetime import UTC, date, datetime
+from itertools import chain
+from zipfile import ZipFile
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -9,15 +11,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterflow.definitions import definition
-from rosterflow.jobs import journal, queries
+from rosterflow.jobs import intake, journal, queries
 from rosterflow.jobs.model import model_summary, read_model
 from rosterflow.jobs.payroll import load_payroll
 from rosterflow.jobs.staging import STAGING
 from rosterflow.plans.model import named_details, named_history
 from rosterflow.profile import DEFAULT_PROFILE
+from rosterflow.sources.listing import list_folder
 from rosterflow.sources.warehouse import Warehouse
 from tests.support import BRANCHES, assert_rows, assert_same_table, frame, rows_of, run_sql
-from tests.workbooks import THREE_MONTHS, deliver, plain_stages
+from tests.workbooks import (
+    THREE_MONTHS,
+    deliver,
+    large_workbook,
+    plain_stages,
+    roster_name,
+    row_xml,
+)
 
 JANUARY, JULY, MARCH = date(2025, 1, 31), date(2025, 7, 31), date(2026, 3, 31)
 
@@ -92,6 +102,58 @@ def test_three_months_worked_out_by_hand(warehouse, load):
     )
 
 
+@pytest.fixture(scope="module")
+def difficult_inbox(spark, tmp_path_factory):
+    """January, July as a sheet of over 1 GiB with 20,000 more people, and a March that vanishes."""
+    formulas = f"<c><f>{'A1+' * 2700}1</f></c>" * 7
+    lines = (f"1|P{number}|X|2|CREDITO|COBROS|AUXILIAR|100|FIJO|" for number in range(20_000))
+    padded = (row_xml(text).replace("</row>", f"{formulas}</row>") for text in lines)
+    july = large_workbook(chain(map(row_xml, THREE_MONTHS["JULIO-2025"]), padded), 50)
+    folder = tmp_path_factory.mktemp("difficult")
+    deliver(folder, THREE_MONTHS | {"JULIO-2025": july})
+    parts = ZipFile(folder / roster_name("JULIO-2025")).infolist()
+    assert max(part.file_size for part in parts) > 2**30
+    listing = list_folder(spark, str(folder), DEFAULT_PROFILE.file_pattern)
+    (folder / roster_name("MARZO-2026")).unlink()
+    return listing
+
+
+def test_a_huge_file_gives_its_lines_and_a_vanished_one_is_listed(warehouse, difficult_inbox):
+    intake.extract_folder(warehouse, difficult_inbox)
+    lines = warehouse.read(intake.ROSTER).groupBy("source_file").count()
+    assert_rows(lines, [(roster_name("ENERO-2025"), 3), (roster_name("JULIO-2025"), 20_002)])
+    gone = [(roster_name("MARZO-2026"), "ReadFailure: the file is gone")]
+    assert_rows(warehouse.read(intake.QUARANTINED_FILES), gone)
+
+
+def test_a_load_with_a_huge_and_a_vanished_file_counts_both_and_fills_all_tables(
+    spark, warehouse, difficult_inbox
+):
+    report = load_payroll(warehouse, difficult_inbox, frame(spark, "branches", BRANCHES))
+    assert report.counts == {
+        "files_found": 3,
+        "files_quarantined": 1,
+        "files_empty": 0,
+        "lines": 20_005,
+        "known_genders": 0,
+        "known_hire_dates": 2,
+    }
+    assert_rows(
+        model_summary(read_model(warehouse.snapshot())),
+        [
+            ("division", 2, None),
+            ("type_employee", 2, None),
+            ("department", 2, None),
+            ("position", 3, None),
+            ("department_position", 3, 20_000 + 30_000 + 100),
+            ("employee", 20_002, None),
+            ("employee_position_history", 20_003, 69_000 + 2_000_000),
+            ("payroll", 2, None),
+            ("payroll_detail", 20_004, 87_000 + 2_000_000),
+        ],
+    )
+
+
 def test_appending_leaves_stale_rows_that_refresh_and_rebuild_put_right(warehouse, load):
     load({"ENERO-2025": THREE_MONTHS["ENERO-2025"]})
     load(THREE_MONTHS)
