@@ -25,6 +25,11 @@ def read_labels(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/labels.parquet")
 
 
+def read_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The table `pages.parquet`, with `page_id`, `url` and `html`."""
+    return spark.read.parquet(f"{folder}/pages.parquet")
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in `folder`, by default the one named by `TOKENIZER_DIR`."""
     folder = folder or os.environ.get("TOKENIZER_DIR")

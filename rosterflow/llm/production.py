@@ -9,6 +9,7 @@ from rosterflow.llm.language_id import LanguageTagger, fit_language_tagger
 from rosterflow.llm.packing import pack_documents
 from rosterflow.llm.quality import fit_quality_model
 from rosterflow.llm.toxicity import ToxicityModel, fit_toxicity_model
+from rosterflow.llm.url_filter import ALLOW, BLOCK
 
 # The fold that each model does not learn from, and the number of folds.
 TOXICITY_FOLD = (1, 3)
@@ -21,6 +22,15 @@ TOXIC_FROM = 0.7
 GOOD_FROM = 0.3
 ONE_LANGUAGE_FROM = 0.5
 
+# The hosts and paths whose verdict is settled without the model.
+URL_RULES = {
+    "org/": ALLOW,
+    "example.org/es/": BLOCK,
+    "example.org/en/1": BLOCK,
+    "com/fr/": ALLOW,
+    "com/de/": BLOCK,
+}
+
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1

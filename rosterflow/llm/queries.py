@@ -1,4 +1,4 @@
-"""The corpus operators with their production settings, on a folder with `documents` and `labels`.
+"""The corpus operators with their production settings, on a folder of corpus tables.
 
 Each model learns outside one fold of the ids and marks that fold as `held_out`.
 """
@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.llm import byte_bpe, production
-from rosterflow.llm.corpus import in_fold, read_documents, tokenizer_file
+from rosterflow.llm.corpus import in_fold, read_documents, read_pages, tokenizer_file
+from rosterflow.llm.divergence import audit_sources
 from rosterflow.llm.exact_copies import exact_copy_groups, lower_ascii
 from rosterflow.llm.language_id import identify_languages
 from rosterflow.llm.language_model import fit_language_model, score_likelihood
@@ -16,6 +17,9 @@ from rosterflow.llm.licenses import scan_licenses
 from rosterflow.llm.near_copies import near_copy_groups
 from rosterflow.llm.quality import score_quality
 from rosterflow.llm.toxicity import score_toxicity
+from rosterflow.llm.url_filter import filter_urls
+from rosterflow.llm.url_labels import starter_labels
+from rosterflow.llm.url_model import fit_url_model
 
 
 def _classified(scored: DataFrame, fold: tuple[int, int], threshold: float) -> DataFrame:
@@ -107,3 +111,14 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source is from the others of its language, and the terms that set it apart."""
+    return audit_sources(read_documents(spark, folder))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by a rule or else by the look of its address."""
+    model = fit_url_model(starter_labels(spark))
+    return filter_urls(read_pages(spark, folder), model, production.URL_RULES)
