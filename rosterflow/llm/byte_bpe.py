@@ -9,6 +9,7 @@ Bytes are held as Latin-1 characters, since the Aho-Corasick automaton searches
 import base64
 import math
 import struct
+import unicodedata
 from collections.abc import Callable, Hashable, Iterator, Sequence
 from functools import partial
 from pathlib import Path
@@ -32,6 +33,18 @@ from rosterflow.llm.texts import (
 # The pieces within which the public byte-level vocabularies merge.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The pattern is meant as of Unicode 16.0. Python 3.13 has the tables of 15.1, and these are the
+# letters and then the numbers that were added in between.
+_ADDED_IN_UNICODE_16 = regex.compile(
+    r"[\u1C89\u1C8A\uA7CB-\uA7CD\uA7DA-\uA7DC\U000105C0-\U000105F3\U00010D4A-\U00010D65"
+    r"\U00010D6F-\U00010D85\U00010EC2-\U00010EC4\U00011380-\U00011389\U0001138B\U0001138E"
+    r"\U00011390-\U000113B5\U000113B7\U000113D1\U000113D3\U00011BC0-\U00011BE0"
+    r"\U00013460-\U000143FA\U00016100-\U0001611D\U00016D40-\U00016D6C\U00018CFF"
+    r"\U0001E5D0-\U0001E5ED\U0001E5F0"
+    r"\U00010D40-\U00010D49\U000116D0-\U000116E3\U00011BF0-\U00011BF9\U00016130-\U00016139"
+    r"\U00016D70-\U00016D79\U0001CCF0-\U0001CCF9\U0001E5F1-\U0001E5FA]"
+)
+
 # Whether a byte cannot begin a white-space character in UTF-8.
 _STARTS_WORD = ~np.isin(np.arange(256), [*range(33), 0xC2, 0xE1, 0xE2, 0xE3])
 
@@ -60,6 +73,12 @@ class _Memo(dict):
         return result
 
 
+def _stand_in(character: str) -> str:
+    """A character newer than the pattern splits like a symbol, whatever `regex` knows of it."""
+    known = unicodedata.category(character) != "Cn" or _ADDED_IN_UNICODE_16.match(character)
+    return character if known else "\N{REPLACEMENT CHARACTER}"
+
+
 class BacktrackingEncoder:
     """Encodes texts as little-endian unsigned 32-bit ids."""
 
@@ -75,10 +94,11 @@ class BacktrackingEncoder:
         self._pieces = _Memo(self._encode_piece)
         self._compatible = _Memo(self._stay_apart)
         self._shorter = _Memo(self._longest_proper_prefix)
+        self._stand_ins = _Memo(_stand_in)
 
     def encode(self, text: str) -> bytes:
         """The ids of each match of the split pattern, one after another."""
-        return b"".join(map(self._pieces.__getitem__, self._pattern.findall(text)))
+        return b"".join(map(self._pieces.__getitem__, self._split(text)))
 
     def encode_all(self, texts: pa.Array) -> pa.Array:
         """`encode` for many texts.
@@ -97,6 +117,12 @@ class BacktrackingEncoder:
         bounds, ids = raw_bytes(encoded.take(stretches.indices))
         return from_raw_bytes(bounds[np.searchsorted(cuts, offsets)], ids, pa.binary())
 
+    def _split(self, text: str) -> list[str]:
+        if text.isascii() or text.isprintable():
+            return self._pattern.findall(text)
+        matches = self._pattern.finditer("".join(map(self._stand_ins.__getitem__, text)))
+        return [text[slice(*match.span())] for match in matches]
+
     def _encode_piece(self, piece: str) -> bytes:
         data = piece.encode().decode("latin-1")
         tokens = [data] if data in self._ranks else self._backtrack(data)
@@ -171,7 +197,8 @@ def encode_texts(
     With `round_trip`, the ids are also `decoded` again in the same pass.
 
     There are no special tokens. A null or empty text has no ids. Repeated rows stay repeated, a
-    null `doc_id` stays null, and an empty table gives no rows. Nothing is shuffled.
+    null `doc_id` stays null, and an empty table gives no rows. Nothing is shuffled, and a very long
+    text costs time and memory in proportion to its length.
     """
     encoder = once_per_worker(docs.sparkSession, partial(BacktrackingEncoder, ranks, pattern))
     decoder = Decoder(ranks)

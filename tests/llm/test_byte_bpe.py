@@ -80,3 +80,15 @@ def test_the_query_on_the_sample(spark, sample):
         digests = (hashlib.sha256(data).hexdigest() for data in (ids, text.encode()))
         expected.append((doc_id, len(ids) // 4, *digests))
     assert_rows(queries.byte_bpe_round_trip(spark, sample), expected)
+
+
+def test_every_code_point_splits_as_in_the_library_beside_a_letter_a_digit_and_an_ending():
+    # Each neighbour merges with any byte, so the ids show whether it shares a piece with it.
+    merges = [start + byte for byte in BYTES for start in (b"a", b"1")]
+    merges += [byte + b"'" for byte in BYTES]
+    ranks = {token: rank for rank, token in enumerate(dict.fromkeys([*BYTES, *merges]))}
+    encoder, expected = byte_bpe.BacktrackingEncoder(ranks), library_encoder(ranks)
+    # No version of Unicode has a letter, a number or a space beyond its fourth plane.
+    codes = [*range(0xD800), *range(0xE000, 0x40000), *range(0x40000, 0x110000, 101)]
+    texts = (f"a{character}\n1{character}\n{character}'s" for character in map(chr, codes))
+    assert [text for text in texts if encoder.encode(text) != expected(text)] == []
