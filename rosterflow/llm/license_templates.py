@@ -3,6 +3,8 @@
 In a template, `[[...]]` is an optional region and `<<name:n>>` stands for 1 to n words of any kind.
 """
 
+from importlib.resources import files
+
 # Bare names of license families.
 MENTIONS = (
     ("gpl", "GNU General Public License"),
@@ -18,14 +20,22 @@ without restriction, including without limitation the rights to use, copy, modif
 distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
 Software is furnished to do so, subject to the following conditions: The above copyright notice and
 this permission notice [[(including the next paragraph)]] shall be included in all copies or
-substantial portions of the Software.
-[[THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND]]
+substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY
+KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS
+FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL <<holder:12>> BE LIABLE FOR ANY
+CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING
+FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
 """
 
 _ISC = """
 Permission to use, copy, modify, and [[/or]] distribute this software for any purpose with or
 without fee is hereby granted, provided that the above copyright notice and this permission notice
-appear in all copies.
+appear in all copies. THE SOFTWARE IS PROVIDED "AS IS" AND <<holder:12>> DISCLAIMS ALL WARRANTIES
+WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO
+EVENT SHALL <<holder:12>> BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR
+ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF
+CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
+PERFORMANCE OF THIS SOFTWARE.
 """
 
 _BSD = """
@@ -34,7 +44,14 @@ provided that the following conditions are met: [[<<bullet:1>>]] Redistributions
 retain the above copyright notice, this list of conditions and the following disclaimer.
 [[<<bullet:1>>]] Redistributions in binary form must reproduce the above copyright notice, this list
 of conditions and the following disclaimer in the documentation and/or other materials provided with
-the distribution. {endorsement} THIS SOFTWARE IS PROVIDED BY <<holder:12>> "AS IS"
+the distribution. {endorsement} THIS SOFTWARE IS PROVIDED BY <<holder:12>> "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND
+FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL <<holder:12>> BE LIABLE FOR ANY
+DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT
+LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS
+INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY,
+OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN
+IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
 """
 
 _NO_ENDORSEMENT = """
@@ -85,7 +102,7 @@ NOTICES = (
         """This Source Code Form is subject to the terms of the Mozilla Public License,
         [[v.]] [[version]] 2.0""",
     ),
-    ("unlicense", "This is free and unencumbered software released into the public domain"),
+    ("unlicense-notice", "This is free and unencumbered software released into the public domain"),
     ("cc0-1.0", "CC0 1.0 [[Universal]]"),
     ("all-rights-reserved", "[[Copyright <<holder:12>>]] All rights reserved"),
     *((label, _GNU_NOTICE.format(kind=kind, version=version)) for label, kind, version in _GNU),
@@ -99,3 +116,11 @@ NOTICES = (
         for name in (f"CC {short}", f"Creative Commons {long}")
     ),
 )
+
+# The long licenses, from their title to the end of their terms. Each is a file named by its label.
+FULL_TEXTS = tuple(
+    sorted(
+        (file.name.replace(".txt", "-text"), file.read_text(encoding="utf-8"))
+        for file in files(__package__).joinpath("license_texts").iterdir()
+    )
+)

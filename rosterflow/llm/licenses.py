@@ -14,8 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.llm.license_templates import MENTIONS, NOTICES
-from rosterflow.llm.texts import from_raw_bytes, lists_by_owner, map_texts, raw_bytes
+from rosterflow.llm.license_templates import FULL_TEXTS, MENTIONS, NOTICES
+from rosterflow.llm.texts import (
+    from_raw_bytes,
+    lists_by_owner,
+    map_texts,
+    once_per_worker,
+    raw_bytes,
+)
 from rosterflow.llm.words import Words, find
 
 # Lower-cases A to Z and turns all other ASCII but letters and digits into spaces.
@@ -130,7 +136,7 @@ def _split(texts: pa.Array) -> Words:
 
 def scan_licenses(
     docs: DataFrame,
-    templates: Sequence[tuple[str, str]] = MENTIONS + NOTICES,
+    templates: Sequence[tuple[str, str]] = MENTIONS + NOTICES + FULL_TEXTS,
     keep: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """Match labelled templates against every whole text. Nothing is shuffled.
@@ -140,17 +146,21 @@ def scan_licenses(
     are runs of ASCII letters, digits and any characters beyond ASCII.
 
     A null or empty text has no words, no matches and score 0. Repeated rows stay repeated, null ids
-    stay null, and an empty table gives no rows.
+    stay null, and an empty table gives no rows. A very long text costs in proportion to its length.
     """
     labels = pa.array([label for label, _ in templates], pa.string())
-    automata = [Automaton(template) for _, template in templates]
+
+    def compiled() -> list[Automaton]:
+        return [Automaton(template) for _, template in templates]
+
+    automata, in_tasks = compiled(), once_per_worker(docs.sparkSession, compiled)
     mandatory = np.array([len(automaton.mandatory) for automaton in automata])
     wording = sorted(set().union(*(automaton.wording for automaton in automata)))
 
     def scan(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
         words = _split(texts)
         codes = dict(zip(wording, find(pa.array(wording), words.vocabulary)))
-        found = [automaton.search(words, codes) for automaton in automata]
+        found = [automaton.search(words, codes) for automaton in in_tasks()]
         kinds = np.repeat(np.arange(len(found)), [len(starts) for starts, _ in found])
         spans = np.vstack([np.hstack(found), kinds])
         starts, stops, kinds = spans[:, np.argsort(spans[0], kind="stable")]

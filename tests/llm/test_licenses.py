@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from rosterflow.llm import queries
-from rosterflow.llm.license_templates import MENTIONS, NOTICES
+from rosterflow.llm.license_templates import FULL_TEXTS, MENTIONS, NOTICES
 from rosterflow.llm.licenses import Automaton, scan_licenses
 from rosterflow.llm.words import Words, find
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, lower_ascii, stored
@@ -67,6 +67,20 @@ def test_every_notice_matches_in_full_but_not_with_a_mandatory_word_changed(spar
     assert all(label in whole - damaged for (label, _), whole, damaged in found)
 
 
+def test_a_license_is_refused_if_a_restriction_is_added_anywhere_or_its_end_is_missing(spark):
+    whole = [(label, text) for label, text in NOTICES + FULL_TEXTS if len(text.split()) > 100]
+    assert {"mit-text", "isc", "bsd-3-clause", "lgpl-3.0-text"} < {label for label, _ in whole}
+    restriction, texts = "The Software shall not be used commercially.", []
+    for _, template in whole:
+        words = re.sub(r"\[\[.*?\]\]", " ", template, flags=re.DOTALL).split()
+        places = (len(words) // 4, len(words) - 25, len(words) - 1)
+        altered = [[*words[:place], restriction, *words[place:]] for place in places]
+        texts += [filled_in(" ".join(variant)) for variant in (words, words[:-1], *altered)]
+    found = iter(labels_found(spark, texts))
+    for label, _ in whole:
+        assert [label in next(found) for _ in range(5)] == [True, *[False] * 4], label
+
+
 @pytest.mark.parametrize(
     ("text", "starts"),
     [("it “as is” the “work”", [1]), ("as is the work", [0]), ("“as was” the “work”", [])],
