@@ -83,25 +83,24 @@ class SumOfSquaresPacker:
             else:
                 self._put(level + piece.length, window)
 
-    def close(self, top_up: bool) -> Iterator[list[Piece]]:
-        """Yield all open windows. With `top_up`, the emptiest are cut up to fill the fullest."""
-        levels = np.repeat(np.arange(self.capacity + 1), self.levels).tolist()
-        windows = [self._take(level) for level in levels]
-        spare: list[Piece] = []
-        emptiest = 0
-        while emptiest < len(windows):
-            window, room = windows.pop(), self.capacity - levels.pop()
-            while top_up and room and (spare or emptiest < len(windows)):
-                if not spare:
-                    spare, emptiest = windows[emptiest], emptiest + 1
-                piece = spare.pop()
-                if piece.length > room:
-                    spare.append(piece.part(room, piece.length))
+    def close(self, top_up: bool, leaving: int = 0) -> Iterator[list[Piece]]:
+        """Yield the fullest windows until only `leaving` are open.
+
+        With `top_up`, each is first filled with what is cut from the end of the emptiest.
+        """
+        while self.open_windows > leaving:
+            fullest = int(np.flatnonzero(self.levels)[-1])
+            window, room = self._take(fullest), self.capacity - fullest
+            while top_up and room and self.open_windows:
+                emptiest = int(np.flatnonzero(self.levels)[0])
+                *rest, piece = self._take(emptiest)
                 window.append(piece.part(0, room))
+                if piece.length > room:
+                    rest.append(piece.part(room, piece.length))
+                if rest:
+                    self._put(emptiest - window[-1].length, rest)
                 room -= window[-1].length
             yield window
-        if spare:
-            yield spare
 
     def _take(self, level: int) -> list[Piece]:
         self.levels[level] -= 1
@@ -189,12 +188,13 @@ def pack_documents(
     Returns one row per piece: `doc_id`, its `start` and `length` among the document's `doc_tokens`
     ids, its `sequence_id` and `offset` there, and the `ids` as little-endian 32-bit integers.
 
-    Windows that are still open at the end of a task's stream, or when `max_open_windows` are, get
-    closed. With `top_up` all but one of them are filled first, at the price of one cut each;
-    without it, no document that fits a window is ever cut.
+    The fullest window is closed whenever more than `max_open_windows` are open, and all are at the
+    end of a task's stream. With `top_up` all but the very last are filled first, at the price of
+    one cut each; without it, no document that fits a window is ever cut.
 
     A null or empty text is `end_id` alone, and the names of special tokens are ordinary text. Every
-    row is packed, also a repeated one or one without an id. An empty table gives no pieces.
+    row is packed, also a repeated one or one without an id. An empty table gives no pieces. A very
+    long text is tokenised whole by one task, and fills as many windows as it needs.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     shared_encoder = once_per_worker(docs.sparkSession, partial(_Encoder, definition))
@@ -212,8 +212,7 @@ def pack_documents(
             closed: list[list[Piece]] = []
             for doc_id, (start, stop) in zip(batch["doc_id"].to_pylist(), bounds):
                 closed += packer.add(Piece(doc_id, stop - start, 0, ids[start:stop].tobytes()))
-                if packer.open_windows >= max_open_windows:
-                    closed += packer.close(top_up)
+                closed += packer.close(top_up, leaving=max_open_windows)
             yield _rows(closed, numbers)
         yield _rows(list(packer.close(top_up)), numbers)
 

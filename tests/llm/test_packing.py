@@ -114,3 +114,13 @@ def test_the_query_on_the_sample(spark, sample):
     assert done == {doc_id: len(data) for doc_id, data in ids.items()}
     levels = fill_levels(pieces, 2048)
     assert sum(levels) >= 0.99 * 2048 * len(levels)
+
+
+@pytest.mark.parametrize(("top_up", "size", "levels"), [(False, 8, [6, 7]), (True, 10, [4, 7])])
+def test_at_the_limit_only_the_fullest_window_is_closed(top_up, size, levels):
+    packer = SumOfSquaresPacker(10)
+    for length in (7, 8, 6):
+        assert not list(packer.add(Piece(length, length, 0, bytes(4 * length))))
+    [window] = packer.close(top_up, leaving=2)
+    assert sum(piece.length for piece in window) == size
+    assert packer.levels.nonzero()[0].tolist() == levels
