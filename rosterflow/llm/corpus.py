@@ -61,6 +61,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
 
 
+def one_per_id(rows: DataFrame) -> DataFrame:
+    """For each `doc_id`, the least of its rows, so that a tie does not depend on their order."""
+    return rows.groupBy("doc_id").agg(F.min(F.struct(*rows.columns)).alias("row")).select("row.*")
+
+
 def kept_documents(docs: DataFrame, groups: Callable[..., DataFrame]) -> DataFrame:
     """`DOCUMENT_COLUMNS` of the rows that the operator `groups` marks as `kept`.
 

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from rosterflow.llm.additive import AdditiveModel, fit_additive_model
-from rosterflow.llm.corpus import labelled_sample
+from rosterflow.llm.corpus import labelled_sample, one_per_id
 from rosterflow.llm.texts import map_texts, raw_bytes, segment_sums
 from rosterflow.llm.words import Words
 
@@ -79,13 +79,13 @@ def fit_quality_model(
 ) -> AdditiveModel:
     """Learn from the whole texts of at most `max_rows` documents that `labels` marks 0 or 1.
 
-    Executors compute the features, and only those are collected. Null marks are ignored, and
-    repeated rows count once. Without any mark, all texts score one half.
+    Executors compute the features, and only those are collected. Null marks are ignored. Of rows
+    with one id, that with the least features counts. Without any mark, all texts score one half.
     """
     sample = labelled_sample(docs, labels, label, max_rows)
     schema = ", ".join(f"{name} double" for name in FEATURES)
     rows = map_texts(sample, lambda texts: text_features(texts).T, schema, ["doc_id", "label"])
-    table = rows.dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")
+    table = one_per_id(rows).toArrow().sort_by("doc_id")
     features = np.column_stack([table[name].to_numpy() for name in FEATURES])
     return fit_additive_model(features, table["label"].to_numpy())
 
@@ -96,7 +96,8 @@ def score_quality(
     """For each row, the columns `keep` and as `score` the probability that its text is good.
 
     A null text scores as an empty one, whose features are all 0. Repeated rows stay repeated, null
-    ids stay null, and an empty table gives no rows. Nothing is shuffled.
+    ids stay null, and an empty table gives no rows. Nothing is shuffled. A very long text is read
+    whole, in memory that grows with its length.
     """
     return map_texts(
         docs, lambda texts: [model.probability(text_features(texts))], "score double", keep

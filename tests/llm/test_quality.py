@@ -1,5 +1,7 @@
 """The text features against plain counting, and the additive model on held-out rows."""
 
+from itertools import combinations, product
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -73,3 +75,52 @@ def test_the_sample_is_bounded_and_ignores_partitioning(spark):
     drawn = rows_of(labelled_sample(docs, labels, "quality", 10))
     assert len(drawn) == 10
     assert drawn == rows_of(labelled_sample(docs.repartition(5), labels, "quality", 10))
+
+
+def plain_boosting(features, labels, cycles, rate=0.1):
+    """Boosted trees over sets of rows, with every cut tried: no bins, histograms or tables."""
+    odds = np.full(len(labels), np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
+    cuts = [[column <= value for value in np.unique(column)[:-1]] for column in features.T]
+
+    def sums(rows):
+        chances = 1 / (1 + np.exp(-odds[rows]))
+        return (labels[rows] - chances).sum(), (chances * (1 - chances)).sum() + 1
+
+    def gain(leaves):
+        return round(sum(residual**2 / weight for residual, weight in map(sums, leaves)), 10)
+
+    def tree(rows, lows, depth):
+        best = max([[rows], *([rows & low, rows & ~low] for low in lows if depth)], key=gain)
+        return best if len(best) == 1 else [r for half in best for r in tree(half, lows, depth - 1)]
+
+    def quadrants(pair):
+        return max(([a & b, a & ~b, ~a & b, ~a & ~b] for a, b in product(*pair)), key=gain)
+
+    def step(leaves):
+        for rows in leaves:
+            odds[rows] += rate * np.divide(*sums(rows))
+
+    varying = list(filter(None, cuts))
+    for lows in varying * cycles:
+        step(tree(np.ones(len(labels), bool), lows, 2))
+    best_pair = max(combinations(varying, 2), key=lambda pair: gain(quadrants(pair)))
+    for _ in range(cycles):
+        step(quadrants(best_pair))
+    return 1 / (1 + np.exp(-odds))
+
+
+def test_scores_from_text_equal_those_of_plain_boosted_trees(spark):
+    texts = [prose(n, 3 + n % 11) + " 7" * (n % 3) + " go" * (n % 5) for n in range(40)]
+    labels = np.array([(n % 3 > 0) != (n % 5 > 2) or n % 7 == 0 for n in range(40)], int)
+    features = text_features(pa.array(texts))
+    model = fit_additive_model(features, labels, pairs=1, cycles=4)
+    scored = score_quality(documents(spark, enumerate(texts)), model).collect()
+    assert [row.score for row in scored] == pytest.approx(plain_boosting(features, labels, 4))
+
+
+def test_the_order_of_rows_with_one_id_does_not_change_the_model(spark):
+    rows = [(n // 2, prose(n, 5 + n % 2 * n)) for n in range(40)]
+    labels = marks(spark, [(n, n % 2) for n in range(20)])
+    one, other = (fit_quality_model(documents(spark, r), labels) for r in (rows, rows[::-1]))
+    features = text_features(pa.array([text for _, text in rows]))
+    assert (one.probability(features) == other.probability(features)).all()
