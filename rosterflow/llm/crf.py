@@ -1,10 +1,19 @@
 """Forward-backward for a linear-chain conditional random field, on many chains at once."""
 
+from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
 
-from rosterflow.llm.texts import offsets_of, ranges
+from rosterflow.llm.texts import offsets_of, ranges, segment_sums
+
+BLOCK_PLACES = 2048
+
+# The most places times labels that are worked on at once.
+CELLS = 2**22
+
+# A message whose logarithms move by less than this has reached the precision of the scores.
+_SETTLED = 1e-4
 
 
 def forward_backward(
@@ -52,3 +61,61 @@ def forward_backward(
     rows = np.empty_like(places)
     rows[places] = np.arange(len(places))
     return forward.take(rows, axis=0), expected * moves
+
+
+def label_chains(
+    score: Callable[[np.ndarray], np.ndarray],
+    codes: np.ndarray,
+    offsets: np.ndarray,
+    transitions: np.ndarray,
+    block_places: int = BLOCK_PLACES,
+    cells: int = CELLS,
+) -> tuple[np.ndarray, np.ndarray]:
+    """The likeliest label at each place, and each chain's summed marginals, in bounded memory.
+
+    `score` gives the log potentials of some distinct codes. Chains are cut into blocks that run
+    side by side. Neighbouring blocks pass each other their forward and backward messages, and a
+    block runs again if one that it receives has changed. That ends with the marginals of the whole
+    chain, usually after the second pass.
+    """
+    counts = -(-np.diff(offsets) // block_places)
+    within = ranges(np.zeros_like(counts), counts)
+    starts = np.repeat(offsets[:-1], counts) + block_places * within
+    sizes = np.diff(starts, append=offsets[-1])
+    labels, sums = np.zeros(len(codes), np.int32), np.zeros((len(starts), len(transitions)))
+    moves = np.exp(np.maximum(transitions - transitions.max(), -30), dtype=float)
+
+    # Along the first axis: what concerns a block's first place, and what concerns its last.
+    received, beliefs = np.zeros((2, *sums.shape)), np.ones((2, *sums.shape))
+    waiting, later = np.arange(len(starts)), np.flatnonzero(within)
+    while len(waiting):
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes[waiting]) * len(transitions) // cells)) + 1
+        for blocks in np.split(waiting, cuts):
+            places, bounds = ranges(starts[blocks], sizes[blocks]), offsets_of(sizes[blocks])
+            ends = np.stack([bounds[:-1], bounds[1:] - 1])
+            scores, rows = _scores_with_messages(score, codes[places], ends, received[:, blocks])
+            marginals, _ = forward_backward(scores, rows, bounds, transitions)
+            labels[places], sums[blocks] = marginals.argmax(1), segment_sums(marginals, bounds)
+            beliefs[:, blocks] = marginals[ends] / np.exp(received[:, blocks])
+        sent = np.log([beliefs[1, later - 1] @ moves, beliefs[0, later] @ moves.T])
+        sent -= sent.max(2, keepdims=True)
+        receivers, sides = np.stack([later, later - 1]), [[0], [1]]
+        changed = np.abs(sent - received[sides, receivers]).max(2) > _SETTLED
+        received[sides, receivers], waiting = sent, np.unique(receivers[changed])
+    return labels, segment_sums(sums, offsets_of(counts))
+
+
+def _scores_with_messages(
+    score: Callable[[np.ndarray], np.ndarray],
+    codes: np.ndarray,
+    ends: np.ndarray,
+    messages: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray]:
+    """A table of scores and each place's row in it. Places that get a message have their own."""
+    present = np.bincount(codes) > 0
+    scores, rows = score(np.flatnonzero(present)), (np.cumsum(present) - 1)[codes]
+    for places, logs in zip(ends, messages):
+        informed = scores[rows[places]] + logs.astype(scores.dtype)
+        rows[places] = len(scores) + np.arange(len(places))
+        scores = np.vstack([scores, informed])
+    return scores, rows

@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterflow.llm.averaging import Adam, train_and_average
-from rosterflow.llm.crf import forward_backward
+from rosterflow.llm.crf import forward_backward, label_chains
 from rosterflow.llm.texts import (
-    SLICE_BYTES,
     lists_by_owner,
     map_texts,
     ranges,
@@ -41,7 +40,6 @@ _SHARD_ROWS = 1000
 _CHAIN_WORDS = 32
 _MEAN_STRETCH_WORDS = 16
 _STRETCHES_PER_UPDATE = 192
-_LEAST_UPDATES = 40
 
 _SPANS = "array<struct<lang string, first_word long, words long>>"
 
@@ -112,13 +110,16 @@ class LanguageTagger(NamedTuple):
     def tag(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, pa.Array]:
         """Per text: the main language, its expected share of the words, and the spans of each."""
         words, (transitions, emissions) = split_words(texts), self.parts()
-        scores = _Features(words.vocabulary, find(words.vocabulary, self.lexicon)).scores(emissions)
-        marginals, _ = forward_backward(scores, words.codes, words.offsets, transitions)
-        shares = segment_sums(marginals, words.offsets) / np.maximum(words.lengths, 1)[:, None]
+        entries = find(words.vocabulary, self.lexicon)
+
+        def score(codes: np.ndarray) -> np.ndarray:
+            return _Features(words.vocabulary.take(codes), entries[codes]).scores(emissions)
+
+        labels, sums = label_chains(score, words.codes, words.offsets, transitions)
+        shares = sums / np.maximum(words.lengths, 1)[:, None]
         names = pa.array([*self.languages, UNDETERMINED])
         main = np.where(words.lengths > 0, shares.argmax(1), len(self.languages))
 
-        labels = marginals.argmax(1)
         bounds = words.bounds(np.flatnonzero(np.diff(labels)) + 1)
         owners = words.owners_at(bounds[:-1])
         spans = lists_by_owner(
@@ -134,19 +135,25 @@ class LanguageTagger(NamedTuple):
 def fit_language_tagger(
     docs: DataFrame,
     max_rows_per_language: int = 1000,
-    lexicon_words: int = 20_000,
+    lexicon_words: int | None = 20_000,
     rates: tuple[float, ...] = (0.02, 0.005),
+    least_updates: int = 40,
 ) -> LanguageTagger:
     """Learn from `text` and `lang` of at most `max_rows_per_language` rows of each language.
 
     Rows are drawn by a hash of their id, or of their text if they have none. Those with a null
     language or no letter are passed over. Without any row, the only language is `und`.
+
+    The `lexicon_words` commonest words that the sample has twice, or all of them if it is `None`,
+    get a feature of their own; all words have affixes and n-grams. For each of the `rates`, a shard
+    of the sample trains on about as many words as it has, but makes `least_updates` in any case.
     """
     sample = _balanced_sample(docs, max_rows_per_language)
     rows = dict(sample.groupBy("lang").count().collect())
     languages = sorted(rows) or [UNDETERMINED]
     common = count_words(sample, split_words).where(F.col("count") > 1)
-    lexicon = common.orderBy(F.desc("count"), "word").limit(lexicon_words).toArrow()["word"]
+    ranked = common.orderBy(F.desc("count"), "word")
+    lexicon = (ranked if lexicon_words is None else ranked.limit(lexicon_words)).toArrow()["word"]
     columns = len(languages) + 2**_HASH_BITS + len(lexicon) + 1
     weights = np.zeros(len(languages) * columns, np.float32)
     untrained = LanguageTagger(languages, lexicon.combine_chunks().cast(pa.string()), weights[:0])
@@ -155,7 +162,8 @@ def fit_language_tagger(
     shards = sample.repartition(sum(rows.values()) // _SHARD_ROWS + 1)
     shards = shards.sortWithinPartitions(F.xxhash64("lot"), "lang")
     for rate in rates:
-        weights = train_and_average(shards, weights, partial(_train, tagger=untrained, rate=rate))
+        train = partial(_train, tagger=untrained, rate=rate, least_updates=least_updates)
+        weights = train_and_average(shards, weights, train)
     return untrained._replace(weights=weights)
 
 
@@ -175,7 +183,11 @@ def _balanced_sample(docs: DataFrame, max_rows: int) -> DataFrame:
 
 
 def _train(
-    weights: np.ndarray, batches: Iterator[pa.RecordBatch], tagger: LanguageTagger, rate: float
+    weights: np.ndarray,
+    batches: Iterator[pa.RecordBatch],
+    tagger: LanguageTagger,
+    rate: float,
+    least_updates: int,
 ) -> int:
     """Raise the conditional likelihood of spliced chains, about as many words as each slice has."""
     transitions, emissions = tagger._replace(weights=weights).parts()
@@ -188,7 +200,7 @@ def _train(
         languages = find(batch["lang"].cast(pa.string()), pa.array(tagger.languages))
         random = np.random.default_rng([len(words.codes), int(1 / rate)])
         updates = len(words.codes) // (_STRETCHES_PER_UPDATE * _MEAN_STRETCH_WORDS)
-        for _ in range(max(updates, 1 if seen else _LEAST_UPDATES)):
+        for _ in range(max(updates, 1 if seen else least_updates)):
             texts = random.choice(usable, _STRETCHES_PER_UPDATE)
             wanted = random.geometric(1 / _MEAN_STRETCH_WORDS, len(texts))
             lengths = np.minimum(wanted, words.lengths[texts])
@@ -217,7 +229,8 @@ def identify_languages(
 
     A text that is null or has no letter is `und`, with score 0 and no spans. A tie goes to the
     language that sorts first. Repeated rows stay repeated, null ids stay null, and an empty table
-    gives no rows. Nothing is shuffled.
+    gives no rows. Nothing is shuffled. A very long text is one chain, labelled in blocks: it takes
+    about twice as long as the same words in short texts, and no more memory with more languages.
     """
     schema = f"lang_pred string, score double, spans {_SPANS}"
-    return map_texts(docs, tagger.tag, schema, keep, 2 * SLICE_BYTES)
+    return map_texts(docs, tagger.tag, schema, keep)

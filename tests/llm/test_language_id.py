@@ -1,14 +1,16 @@
 """Forward-backward against enumeration, and the tagger on held-out and spliced texts."""
 
+import tracemalloc
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rosterflow.llm import production, queries
-from rosterflow.llm.crf import forward_backward
-from rosterflow.llm.language_id import fit_language_tagger, identify_languages
-from tests.llm.corpora import ODD_ROWS, documents, fold_of, stored
+from rosterflow.llm.crf import forward_backward, label_chains
+from rosterflow.llm.language_id import LanguageTagger, fit_language_tagger, identify_languages
+from tests.llm.corpora import ODD_ROWS, documents, fold_of, prose, stored
 from tests.support import rows_of
 
 
@@ -34,6 +36,64 @@ def test_marginals_and_expected_transitions_are_those_of_enumeration():
     assert found[0] == pytest.approx(marginals) and found[1] == pytest.approx(moves)
 
 
+@pytest.mark.parametrize(("block_places", "stickiness"), [(1, 0), (4, 0), (4, 9), (50, 3)])
+def test_chains_labelled_in_blocks_equal_whole_ones(block_places, stickiness):
+    chance = np.random.default_rng(2)
+    scores = chance.normal(0, 0.5, (30, 3))
+    transitions = chance.normal(0, 1, (3, 3)) + stickiness * np.eye(3)
+    offsets = np.cumsum([0, 0, 201, 1, 0, 8, 50, 0])
+    codes = chance.integers(0, 30, offsets[-1])
+    whole, _ = forward_backward(scores, codes, offsets, transitions)
+    labels, sums = label_chains(scores.__getitem__, codes, offsets, transitions, block_places, 200)
+    assert (labels == whole.argmax(1)).all()
+    assert sums == pytest.approx(np.array([whole[a:b].sum(0) for a, b in pairwise(offsets)]), 1e-3)
+
+
+def random_tagger(count, lexicon):
+    size = count * (count + 2**16 + len(lexicon) + 1)
+    weights = np.random.default_rng(3).normal(0, 0.3, size).astype(np.float32)
+    return LanguageTagger([f"l{number:03}" for number in range(count)], pa.array(lexicon), weights)
+
+
+def plain_columns(word, lexicon):
+    def column(kind, part):
+        return (int.from_bytes(part, "little") | kind << 56) * 0x9E3779B97F4A7C15 % 2**64 >> 48
+
+    data = word.encode()
+    return [
+        2**16 + [*lexicon, word].index(word),
+        *(column(size, data[at : at + size]) for size in (2, 3, 4) for at in range(len(data))),
+        *(column(8 + size, data[:size]) for size in range(1, 6)),
+        *(column(16 + size, data[-size:]) for size in range(1, 6)),
+    ]
+
+
+def test_results_from_text_equal_those_of_plain_features_and_enumeration(spark):
+    lexicon, texts = ["the", "été"], ["The Été, 42 longword's x the", "one", "語 b c"]
+    tagger = random_tagger(3, lexicon)
+    transitions, emissions = tagger.parts()
+    for row in identify_languages(documents(spark, enumerate(texts)), tagger).collect():
+        words = ["".join(filter(str.isalpha, word)) for word in texts[row.doc_id].lower().split()]
+        scores = np.array([emissions[:, plain_columns(w, lexicon)].sum(1) for w in words if w])
+        paths = np.array(list(product(range(3), repeat=len(scores))))
+        logs = scores[np.arange(len(scores)), paths].sum(1)
+        chances = np.exp(logs + transitions[paths[:, :-1], paths[:, 1:]].sum(1))
+        marginals = np.array([chances @ (paths == label) for label in range(3)]) / chances.sum()
+        assert row.lang_pred == tagger.languages[marginals.mean(1).argmax()]
+        assert row.score == pytest.approx(marginals.mean(1).max(), abs=1e-5)
+        labelled = [span.lang for span in row.spans for _ in range(span.words)]
+        assert labelled == [tagger.languages[label] for label in marginals.argmax(0)]
+
+
+def test_a_very_long_text_in_a_hundred_languages_takes_little_memory():
+    tagger, texts = random_tagger(100, ["the"]), pa.array([f"{prose(1, 3000)} " * 150])
+    tracemalloc.start()
+    _, _, [spans] = tagger.tag(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert spans.values.field("words").sum().as_py() == 450_000 and peak < 150 * 2**20
+
+
 def test_the_query_on_held_out_documents(spark, sample):
     languages = stored(sample, "documents", "lang")
     rows = queries.document_languages(spark, sample).collect()
