@@ -37,15 +37,17 @@ _PARITY_WORDS = 16
 # The hashes of a slice are read once per permutation, so they should fit a processor's cache.
 _SLICE_BYTES = 2**21
 
-_VERDICT = ("doc_id", "n_shingles", "component_id", "kept")
+# From so many meetings with strangers in its buckets, a group's shingles are worth counting.
+_CROWDED_FROM = 512
 
+# The one component under which the groups that cannot link with each other are passed over.
+_ALOOF = -1
 
-def sign_texts(texts: pa.Array, shingle_words: int, symbols: int) -> tuple[np.ndarray, list, list]:
-    """Per text: the size of its shingle set, a digest of that set and its MinHash signature.
+_VERDICT = ("doc_id", "n_shingles", "component_id", "kept")
 
-    A symbol is 16 bits of the least shingle hash under one permutation. The set's size and parity
-    bits follow the symbols. An empty set has neither digest nor signature.
-    """
+
+def _shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingle hashes of each text in ascending order, end to end, and their number."""
     words = Words.split(pc.ascii_lower(texts))
     lengths = words.lengths
     hashes = np.zeros(len(words.codes) + shingle_words * (len(texts) + 1), np.uint64)
@@ -59,18 +61,27 @@ def sign_texts(texts: pa.Array, shingle_words: int, symbols: int) -> tuple[np.nd
     counts = np.maximum(lengths - shingle_words + 1, np.minimum(lengths, 1))
     shingles, offsets = shingles[ranges(starts, counts)], offsets_of(counts)
 
-    filled, short = np.flatnonzero(counts), shingles.astype(np.uint32)
+    for start, stop in pairwise(offsets.tolist()):
+        shingles[start:stop].sort()
+    is_new = np.append(True, shingles[1:] != shingles[:-1])[: len(shingles)]
+    is_new[offsets[np.flatnonzero(counts)]] = True
+    return shingles[is_new], segment_sums(is_new, offsets, np.int64)
+
+
+def sign_texts(texts: pa.Array, shingle_words: int, symbols: int) -> tuple[np.ndarray, list, list]:
+    """Per text: the size of its shingle set, a digest of that set and its MinHash signature.
+
+    A symbol is 16 bits of the least shingle hash under one permutation. The set's size and parity
+    bits follow the symbols. An empty set has neither digest nor signature.
+    """
+    shingles, sizes = _shingle_sets(texts, shingle_words)
+    offsets = offsets_of(sizes)
+    filled, short = np.flatnonzero(sizes), shingles.astype(np.uint32)
     factors = mix(np.arange(1, symbols + 1, dtype=np.uint64)).astype(np.uint32) | 1
     minima = [np.minimum.reduceat(short * factor, offsets[filled]) for factor in factors]
     low_bits = mix(np.column_stack(minima).astype(np.uint64)).astype("<u2")
 
-    for start, stop in pairwise(offsets.tolist()):
-        shingles[start:stop].sort()
-    is_new = np.append(True, shingles[1:] != shingles[:-1])[: len(shingles)]
-    is_new[offsets[filled]] = True
-    sizes = segment_sums(is_new, offsets, np.int64)
-    sets = np.split(shingles[is_new], offsets_of(sizes)[1:-1])
-    sketches = _parity_sketches(shingles[is_new], sizes)[filled]
+    sets, sketches = np.split(shingles, offsets[1:-1]), _parity_sketches(shingles, sizes)[filled]
     digests, signatures = [None] * len(texts), [None] * len(texts)
     for text, signature in zip(filled, np.hstack([low_bits, sketches.view("<u2")])):
         digests[text], signatures[text] = hashlib.sha256(sets[text]).digest(), signature.tobytes()
@@ -121,7 +132,7 @@ def near_copy_groups(
 
     A null or blank text has no shingles and is linked with nothing. Rows are judged by their own
     text even if ids repeat, and a row without an id is kept only if its whole group has none. An
-    empty table gives no rows.
+    empty table gives no rows. A very long text is shingled whole, in memory that grows with it.
     """
     carried = [name for name in keep if name not in _VERDICT]
     rows = docs.select("doc_id", whole_text(), F.struct("doc_id", *carried).alias("carried"))
@@ -139,7 +150,8 @@ def near_copy_groups(
         screen = partial(may_be_similar, percent=percent)
         confirm = partial(_confirm, texts=texts, percent=percent, shingle_words=shingle_words)
         united = connected_components(confirm(leader_pairs(members, index, screen)))
-        remaining = remaining_pairs(members, united, index, screen, block_size)
+        settled = _with_aloof_groups(members, united, texts, percent, shingle_words)
+        remaining = remaining_pairs(members, settled, index, screen, block_size)
         missed = materialize(confirm(remaining), "links")
         if not missed.isEmpty():
             united = connected_components(united.toDF("a", "b").unionByName(missed))
@@ -163,13 +175,65 @@ def _distinct_sets(signed: DataFrame) -> DataFrame:
         .agg(
             F.min("doc_id").alias("doc_id"),
             F.count("*").alias("copies"),
-            F.min(F.struct(*_ROW, "signature")).alias("first"),
+            F.min(F.struct(*_ROW, "n_shingles", "signature")).alias("first"),
         )
         .select("digest", "doc_id", "copies", "first.*")
         .withColumn("node", F.monotonically_increasing_id())
     )
 
 
+def _with_aloof_groups(
+    members: DataFrame, united: DataFrame, texts: DataFrame, percent: int, shingle_words: int
+) -> DataFrame:
+    """Each `node` with its `component`, in which all aloof groups count as one.
+
+    Pages of one template crowd the same buckets although no two of them are similar. Of a similar
+    pair, the smaller has at most (100 - percent) / (100 + percent) of its shingles to itself. A
+    crowded group is aloof if each member has more than that to which no other crowded group has a
+    claim. This prefix filter on the rarest shingles is exact, so aloof groups need never meet.
+    """
+    nodes = members.join(united, "node", "left").select(
+        "node",
+        F.coalesce("component", "node").alias("component"),
+        "n_shingles",
+        "company",
+        F.size("keys").alias("buckets"),
+    )
+    nodes = materialize(nodes, "nodes")
+    groups = nodes.groupBy("component").agg(
+        F.count("*").alias("members"),
+        F.max("n_shingles").alias("largest"),
+        (F.avg("company") - F.sum("buckets")).alias("meetings"),
+    )
+    crowded = materialize(groups.where(F.col("meetings") >= _CROWDED_FROM), "crowded")
+    if crowded.isEmpty():
+        return united
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, _SLICE_BYTES):
+            shingles, sizes = _shingle_sets(batch["text"].cast(pa.string()), shingle_words)
+            holders = np.repeat(batch["component"].to_numpy(), sizes)
+            yield pa.record_batch({"shingle": shingles.view(np.int64), "component": holders})
+
+    counted = materialize(lookup(nodes, crowded, ["component"], "left_semi", ["node"]), "counted")
+    own = (
+        texts.join(counted.select("node", "component"), "node")
+        .mapInArrow(spread, "shingle long, component long")
+        .groupBy("shingle")
+        .agg(F.min("component"), F.max("component"), F.count("*"))
+        .toDF("shingle", "component", "other", "members")
+        .where(F.col("component") == F.col("other"))
+        .groupBy("component", "members")
+        .count()
+    )
+    enough = (100 + percent) * F.col("count") > (100 - percent) * F.col("largest")
+    aloof = own.join(crowded, ["component", "members"]).where(enough)
+    aloof = materialize(aloof.select("component", F.lit(_ALOOF).alias("merged")), "aloof")
+    marked = lookup(nodes, aloof, ["component"], "left", ["node"])
+    settled = marked.select("node", F.coalesce("merged", "component").alias("component"))
+    return materialize(settled, "settled")
+
+
 def _confirm(pairs: DataFrame, texts: DataFrame, percent: int, shingle_words: int) -> DataFrame:
     """The pairs of nodes `a`, `b` whose full shingle sets are similar enough."""
 

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from rosterflow.llm import queries
+from rosterflow.llm import near_copies, queries
 from rosterflow.llm.hamming import ChunkIndex, bucket_members, leader_pairs, remaining_pairs
 from rosterflow.llm.near_copies import may_be_similar, near_copy_groups, sign_texts
 from tests import brute_force
@@ -108,6 +108,36 @@ def test_chains_loose_groups_shared_passages_and_the_exact_threshold(spark):
     assert_rows(near_copy_groups(documents(spark, rows), block_size=16), grouped(rows))
 
 
+def templated(page, shared_words, own_words):
+    """A passage that all pages have, followed by words of this page's own."""
+    return " ".join([*map("s{}".format, range(shared_words)), *(f"{page}.{n}" for n in own_words)])
+
+
+@pytest.mark.parametrize(("pages", "words"), [(600, 1000), (200, 5000)])
+def test_pages_of_one_template_give_candidates_in_proportion(spark, monkeypatch, pages, words):
+    def counting(pairs, **options):
+        candidates.append(pairs.count())
+        return confirm(pairs, **options)
+
+    confirm, candidates, own = near_copies._confirm, [], words * 183 // 1000
+    monkeypatch.setattr(near_copies, "_confirm", counting)
+    rows = [(page, templated(page, words - own, range(own))) for page in range(pages)]
+    twins = [(pages + page, f"{text} edited") for page, text in rows[: pages // 4]]
+    found = near_copy_groups(documents(spark, rows + twins)).select("doc_id", "component_id")
+    assert_rows(found, [(doc_id, doc_id % pages) for doc_id, _ in rows + twins])
+    assert sum(candidates) < 15 * pages
+
+
+def test_a_crowd_of_templated_pages_hides_no_link_at_the_threshold(spark):
+    texts = [templated(page, 604, range(140)) for page in range(60)]
+    texts += [templated(f"x{page}", 604, range(own)) for page, own in enumerate([100, 100, 101])]
+    texts += [templated(0, 604, range(105, 245)), templated(1, 604, range(101, 241))]
+    rows = list(enumerate(texts))
+    expected = list(grouped(rows))
+    assert [doc_id for doc_id, _, _, kept in expected if not kept] == [61, 64]
+    assert_rows(near_copy_groups(documents(spark, rows)), expected)
+
+
 def test_the_query_on_the_sample(spark, sample):
     rows = list(stored(sample, "documents", "text").items())
     assert_rows(queries.near_copies(spark, sample), grouped(rows))
