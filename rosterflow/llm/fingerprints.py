@@ -138,5 +138,6 @@ def with_fingerprints(docs: DataFrame, method: Fingerprinter = Fingerprinter())
     """Add each text's `fingerprint`, replacing any column of that name. Nothing is shuffled.
 
     Equal texts have equal fingerprints, and a null text has that of an empty one. All rows stay.
+    A very long text is read whole, and costs one sort of its shingle hashes.
     """
     return docs.withColumn("fingerprint", method.fingerprint(F.col("text")))

@@ -2,45 +2,70 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from rosterflow.session import shuffle_partitions
+from rosterflow.sources.scratch import materialize
 
-_RANGES_PER_PARTITION = 16
+RANGE_BYTES = 32 * 2**20
 
+# So many keys are drawn per range, which evens their sizes out, but no more than a million in all.
+_DRAWS_PER_RANGE = 200
+_MAX_DRAWS = 10**6
 
-def with_next(docs: DataFrame, columns: Sequence[str]) -> DataFrame:
+# What a row weighs beside its text.
+_ROW_BYTES = 200
+
+_KEY = "struct<known boolean, doc_id long, tie long>"
+
+
+def with_next(docs: DataFrame, columns: Sequence[str], range_bytes: int = RANGE_BYTES) -> DataFrame:
     """`doc_id`, `columns`, and as the struct `next` those columns of the next row by descending id.
 
     The first row follows the last, so a single row follows itself. Rows with equal ids are ordered
-    by a hash of `columns`, and rows without an id come last.
+    by a hash of their `text`, and rows without an id come last. An empty table gives no rows.
 
-    Randomly drawn ids cut the order into ranges, a fixed number per shuffle partition. The row at
-    the top of a range is also sent to the end of the range above it, so one shuffle is enough.
+    Drawn rows cut the order into ranges of at most about `range_bytes` of text, each for one task,
+    also in the middle of one id. The row at the top of a range is also sent to the end of the range
+    above it, so one shuffle is enough.
     """
-    ids = docs.select(F.col("doc_id").cast("long")).dropna()
-    wanted = _RANGES_PER_PARTITION * shuffle_partitions(docs.sparkSession)
-    total, highest = ids.agg(F.count("*"), F.max("doc_id")).first()
-    drawn = ids.where(F.pmod(F.xxhash64("doc_id"), F.lit(total // wanted + 1)) == 0).distinct()
-    tops = sorted({highest or 0, *(row.doc_id for row in drawn.collect())})
-    cuts = F.split(F.lit(",".join(map(str, tops))), ",").cast("array<long>")
-
-    own, guest = F.col("range"), F.col("guest")
-    is_top = F.get(cuts, own) == F.col("doc_id")
+    doc_id = F.col("doc_id").cast("long")
+    key = F.struct(doc_id.isNotNull(), F.coalesce(doc_id, F.lit(0)), F.xxhash64("text")).cast(_KEY)
+    tops = _range_tops(docs, key, range_bytes)
+    fields = (",".join(str(int(top[field])) for top in tops) or "0" for field in range(3))
+    cuts = F.arrays_zip(*(F.split(F.lit(listed), ",") for listed in fields)).cast(f"array<{_KEY}>")
+
+    own, guest, count = F.col("range"), F.col("guest"), max(len(tops), 1)
+    is_top = F.get(cuts, own) == F.col("key")
     placed = (
-        docs.select("doc_id", F.struct(*columns).alias("row"))
-        .withColumn("range", _count_below(cuts, len(tops), F.col("doc_id")))
+        docs.select("doc_id", F.struct(*columns).alias("row"), key.alias("key"))
+        .withColumn("range", _count_below(cuts, count, F.col("key")))
         .withColumn("guest", F.explode(F.when(is_top, F.lit([0, 1])).otherwise(F.lit([0]))))
-        .withColumn("range", (own + guest) % len(tops))
+        .withColumn("range", (own + guest) % count)
+        .repartitionById(count, "range")
     )
-    order = Window.partitionBy("range").orderBy("guest", F.desc("doc_id"), F.xxhash64("row"))
+    order = Window.partitionBy("range").orderBy("guest", F.desc("key"))
     paired = placed.withColumn("next", F.lead("row").over(order))
     return paired.where(guest == 0).select("doc_id", "row.*", "next")
 
 
+def _range_tops(docs: DataFrame, key: Column, range_bytes: int) -> list[Row]:
+    """The greatest key of each range, ascending. A row's chance to be drawn follows its size."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
+    sized = materialize(docs.select(key.alias("key"), size.alias("size")), "sizes")
+    total, highest = sized.agg(F.sum("size"), F.max("key")).first()
+    if total is None:
+        return []
+    ranges = max(shuffle_partitions(docs.sparkSession), total // range_bytes)
+    draws = max(min(_DRAWS_PER_RANGE, _MAX_DRAWS // ranges), 1)
+    lucky = F.pmod(F.xxhash64("key"), F.lit(total // (ranges * draws) + 1)) < F.col("size")
+    drawn = sorted(row.key for row in sized.where(lucky).select("key").distinct().collect())
+    return sorted({highest, *(drawn[len(drawn) * n // ranges] for n in range(1, ranges) if drawn)})
+
+
 def _count_below(ascending: Column, size: int, value: Column) -> Column:
-    """How many elements are less than the value, by binary search; 0 for null."""
+    """How many elements are less than the value, by binary search."""
     strides = F.lit([2**power for power in reversed(range(size.bit_length()))])
 
     def advance(below: Column, stride: Column) -> Column:

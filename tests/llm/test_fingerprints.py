@@ -1,9 +1,11 @@
 """Fingerprints against the true similarity of made-up texts, and pairing rows with their next."""
 
 import random
+import struct
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from rosterflow.llm.fingerprints import Fingerprinter, with_fingerprints
@@ -27,6 +29,37 @@ def test_likeness_is_unbiased_whether_few_or_all_bins_are_filled(spark, method):
     assert found.std(1).max() < 0.08
 
 
+def plain_fingerprint(text, probes):
+    """128 bins of 4 bits. `probes` has the bins that each bin asks first when it is empty."""
+
+    def hashed(*parts):
+        seed = 42
+        for part in parts:
+            seed = xxhash.xxh64_intdigest(part, seed)
+        return seed - (seed >> 63 << 64)
+
+    words, bins, digits = (text or "").lower().encode().split(), {}, ""
+    as_int, as_long = struct.Struct("<i").pack, struct.Struct("<q").pack
+    for value in sorted(hashed(*words[at : at + 5]) for at in range(max(len(words) - 4, 1))):
+        bins.setdefault(value % 2**64 >> 57, value)
+    for number in range(128):
+        ranked = sorted(bins, key=lambda other: hashed(as_int(number), as_int(other)))
+        donor = next(other for other in [number, *probes[number], *ranked] if other in bins)
+        digits += f"{hashed(as_long(bins[donor]), as_int(number)) & 15:x}"
+    return digits
+
+
+def test_fingerprints_and_likenesses_equal_a_plain_version(spark):
+    asked = [F.pmod(F.hash(F.col("id").cast("int"), F.lit(n)), F.lit(128)) for n in range(6)]
+    probes, method = spark.range(128).select(*asked).collect(), Fingerprinter()
+    texts = [None, "", " A\tb ", "é 語 \U0001f600", *(prose(1, words) for words in (5, 9, 60, 3000))]
+    expected = [plain_fingerprint(text, probes) for text in texts]
+    agreeing = [np.mean([a == b for a, b in zip(own, expected[-2])]) for own in expected]
+    likeness = method.likeness(F.col("fingerprint"), F.lit(expected[-2]))
+    found = with_fingerprints(documents(spark, enumerate(texts))).select("fingerprint", likeness)
+    assert_rows(found, zip(expected, (max(0.0, float(16 * share - 1) / 15) for share in agreeing)))
+
+
 def test_unrelated_texts_of_one_shingle_are_never_alike(spark):
     pairs = [(f"left {n}", f"right {n}") for n in range(200)]
     assert likenesses(spark, Fingerprinter(), pairs).max() < 0.15
@@ -66,3 +99,11 @@ def test_rows_with_one_id_still_form_a_single_ring(spark):
     for _ in range(12):
         visited.append(text := following[text])
     assert sorted(map(int, visited)) == list(range(12))
+
+
+def test_tasks_are_sized_by_bytes_even_if_most_rows_share_an_id_or_have_none(spark):
+    docs = documents(spark, [([None, 7, n][n % 3], f"{n:0800}") for n in range(3000)])
+    paired = with_next(docs, ["text"], range_bytes=100_000)
+    sizes = [rows for _, rows in paired.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3000 and max(sizes) <= 150
+    assert paired.select("next.text").distinct().count() == 3000
