@@ -9,53 +9,68 @@ from functools import reduce
 
 from rosterflow.llm.transducers import Arc, Transducer, build, compose
 
-OTHER, INSULT, VIOLENCE, INTENT = "other", "insult", "violence", "intent"
-TARGET, NEGATION, REPORT = "target", "negation", "report"
+OTHER, INSULT, SLIGHT, VIOLENCE, INTENT = "other", "insult", "slight", "violence", "intent"
+TARGET, TARGET_IS, OBJECT, SPEAKER = "target", "target is", "object", "speaker"
+COPULA, ARTICLE, FILLER, JOINT = "copula", "article", "filler", "joint"
+NEGATION, BELIEF, REPORT = "negation", "belief", "report"
 QUOTE, UNQUOTE, COMMA = "quote", "unquote", "comma"
-ROLES = (OTHER, INSULT, VIOLENCE, INTENT, TARGET, NEGATION, REPORT, QUOTE, UNQUOTE, COMMA)
 
-_ABUSE, _THREAT = "abuse", "threat"
-_HEADS = (_ABUSE, _THREAT)
-
-# The words of each role in English, Spanish, French and German, without apostrophes.
+# The words of each role in English, Spanish, French and German, without apostrophes. An insult
+# names a person, whereas a slight is also said of things. An object can precede its verb.
 CUES = {
-    INSULT: """idiot idiots moron morons imbecile stupid dumb loser losers jerk bastard asshole scum
-        idiota imbécil estúpido estúpida imbécile crétin connard dummkopf trottel arschloch""",
+    INSULT: """idiot idiots moron morons imbecile loser losers jerk bastard asshole scum
+        idiota imbécil imbécile crétin connard dummkopf trottel arschloch""",
+    SLIGHT: "stupid dumb useless ugly estúpido estúpida stupide dumm",
     VIOLENCE: """kill murder hurt stab shoot strangle punch
         matar mataré golpear tuer frapper töten umbringen erschießen""",
-    INTENT: "will ill shall gonna going should voy vamos vais allons werde werden",
-    TARGET: """you your youre yourself yourselves him her them
-        tú te ti eres usted ustedes tu toi vous dich dir bist euch""",
+    INTENT: "will ill shall gonna going should want voy vamos vais allons werde werden",
+    TARGET: """you your yourself yourselves he him she her they them
+        tú ti usted ustedes tu toi""",
+    TARGET_IS: "youre hes shes theyre eres sois êtes bist seid",
+    OBJECT: "te vous dich dir euch",
+    SPEAKER: "i im ive we yo je nous ich wir",
+    COPULA: "are is was were be being look looks sound sounds es",
+    ARTICLE: "a an the un una une ein eine",
+    FILLER: """all both each every one last single of to such so very really just already too
+        little old complete total utter absolute damn fucking todos muy tan tous très alle""",
+    JOINT: """and or but because if then when that this these those it my our for about with in on
+        at from y pero para por et mais pour ce und aber für""",
     NEGATION: """not no never nobody isnt arent wasnt dont doesnt didnt wont wouldnt
         nunca jamás pas jamais nicht kein keine nie niemals""",
+    BELIEF: "think believe mean say saying creo pense crois glaube",
     REPORT: """said says wrote writes claimed claims called told shouted quoted according
         dijo escribió llamó dit écrit traité sagte schrieb nannte""",
     QUOTE: "“",
     UNQUOTE: "”",
     COMMA: ",",
 }
+ROLES = (OTHER, *CUES)
+
+_ABUSE, _SCORN, _THREAT = "abuse", "scorn", "threat"
+_HEADS = (_ABUSE, _SCORN, _THREAT)
 
-# How many words after it a cue still applies to.
+# How many words after it an intent still applies to.
 _REACH = 4
 
+# Over how many words without a role a negation reaches, and each way of naming a target.
+_NEGATION_REACH = 3
+_ADDRESSED, _DESCRIBED, _ACTED_ON = "addressed", "described", "acted on"
+_TARGET_REACH = {_ADDRESSED: 1, _DESCRIBED: 2, _ACTED_ON: 2}
+
 # What is left of a clause's weight in each case.
-_UNAIMED_ABUSE = 0.5
+_UNAIMED = {_ABUSE: 0.5, _SCORN: 0.15, _THREAT: 0.0}
 _UNANNOUNCED_THREAT = 0.6
 _NEGATED = 0.15
 _REPORTED = 0.25
 
 
-def _countdown(left: int, symbol: str, cue: str) -> int:
-    return _REACH if symbol == cue else max(left - 1, 0)
-
-
 def insult_transducer() -> Transducer:
-    """May rewrite an insulting word as a head."""
+    """May rewrite an insult or a slight as a head."""
 
     def step(state: int, symbol: str) -> Iterator[Arc]:
         yield Arc(state, symbol)
-        if symbol == INSULT:
-            yield Arc(state, _ABUSE)
+        if symbol in (INSULT, SLIGHT):
+            yield Arc(state, _ABUSE if symbol == INSULT else _SCORN)
 
     return build(ROLES, 0, step)
 
@@ -64,49 +79,101 @@ def threat_transducer() -> Transducer:
     """May rewrite a violent verb as a head, at full weight only shortly after a word of intent."""
 
     def step(intent: int, symbol: str) -> Iterator[Arc]:
-        yield Arc(_countdown(intent, symbol, INTENT), symbol)
+        yield Arc(_REACH if symbol == INTENT else max(intent - 1, 0), symbol)
         if symbol == VIOLENCE:
             yield Arc(0, _THREAT, 1.0 if intent else _UNANNOUNCED_THREAT)
 
     return build(ROLES + _HEADS, 0, step)
 
 
+def _before_head(naming: str | None, passed: int, symbol: str) -> tuple[str | None, int]:
+    """How a target is named after one more word, and how many words without a role ago."""
+    if symbol == TARGET_IS or (naming, symbol) in ((COPULA, TARGET), (_ADDRESSED, COPULA)):
+        return _DESCRIBED, 0
+    if symbol in (TARGET, OBJECT):
+        return _ADDRESSED if symbol == TARGET else _ACTED_ON, 0
+    if naming not in _TARGET_REACH:
+        return COPULA if symbol == COPULA else None, 0
+    if symbol in (FILLER, NEGATION, INTENT, INSULT, SLIGHT, COPULA, QUOTE, UNQUOTE):
+        return naming, passed
+    if not passed and (symbol == COMMA or (symbol == ARTICLE and naming != _ADDRESSED)):
+        return naming, 0
+    if symbol == OTHER and passed < _TARGET_REACH[naming]:
+        return naming, passed + 1
+    return None, 0
+
+
 def target_transducer() -> Transducer:
-    """Accepts exactly one head. With nobody near it, abuse weighs less and a threat nothing."""
+    """Accepts exactly one head, at full weight only if it is aimed at somebody.
+
+    Abuse is aimed by a form of address or a copula, and a threat by its object. A slight that is
+    parted from the target and followed by a noun belongs to that noun.
+    """
 
-    def step(state: tuple[str, int], symbol: str) -> Iterator[Arc]:
-        phase, near = state
-        if phase == "before" and symbol in _HEADS:
-            yield Arc(("aimed", 0) if near else (symbol, _REACH // 2), symbol)
+    def step(state: tuple, symbol: str) -> Iterator[Arc]:
+        phase, *known = state
+        if phase == "before" and symbol not in _HEADS:
+            yield Arc((phase, *_before_head(*known, symbol)), symbol)
         elif phase == "before":
-            yield Arc((phase, _countdown(near, symbol, TARGET)), symbol)
-        elif near and symbol == TARGET:
-            yield Arc(("aimed", 0), symbol)
+            naming, passed = known
+            if naming not in _TARGET_REACH or (naming == _ACTED_ON) != (symbol == _THREAT):
+                yield Arc(("seeking", symbol), symbol)
+            else:
+                yield Arc(("doubtful" if passed and symbol == _SCORN else "aimed", symbol), symbol)
         elif symbol not in _HEADS:
-            yield Arc((phase, max(near - 1, 0)), symbol)
+            if phase == "doubtful":
+                phase = "unaimed" if symbol == OTHER else "aimed"
+            elif phase == "seeking" and symbol in (TARGET, OBJECT):
+                phase = "aimed"
+            elif phase == "seeking" and not (known == [_THREAT] and symbol in (FILLER, ARTICLE)):
+                phase = "unaimed"
+            yield Arc((phase, *known), symbol)
 
-    finals = {"aimed": 1.0, _ABUSE: _UNAIMED_ABUSE}
-    return build(ROLES + _HEADS, ("before", 0), step, lambda state: finals.get(state[0], 0.0))
+    def final(state: tuple) -> float:
+        if state[0] == "before":
+            return 0.0
+        return 1.0 if state[0] in ("aimed", "doubtful") else _UNAIMED[state[1]]
 
+    return build(ROLES + _HEADS, ("before", None, 0), step, final)
 
-def negation_transducer() -> Transducer:
-    """Discounts a head shortly after a negation, unless a comma stands between them."""
 
-    def step(denied: int, symbol: str) -> Iterator[Arc]:
-        weight = _NEGATED if denied and symbol in _HEADS else 1.0
-        yield Arc(0 if symbol == COMMA else _countdown(denied, symbol, NEGATION), symbol, weight)
+def negation_transducer() -> Transducer:
+    """Discounts a head under a negation.
+
+    That ends at a comma or the speaker's next statement. Once it has found a word to deny, it also
+    ends at any other new subject or clause.
+    """
+
+    def step(reach: int, symbol: str) -> Iterator[Arc]:
+        weight, spent = _NEGATED if reach and symbol in _HEADS else 1.0, reach < _NEGATION_REACH
+        if symbol == NEGATION:
+            reach = _NEGATION_REACH
+        elif symbol in (COMMA, SPEAKER) or (spent and symbol in (TARGET, TARGET_IS, JOINT, INTENT)):
+            reach = 0
+        elif symbol == OTHER:
+            reach = max(reach - 1, 0)
+        yield Arc(reach, symbol, weight)
 
     return build(ROLES + _HEADS, 0, step)
 
 
 def reported_speech_transducer() -> Transducer:
-    """Discounts a head after an opening quotation mark or a verb of saying, up to a closing one."""
-
-    def step(reported: bool, symbol: str) -> Iterator[Arc]:
-        weight = _REPORTED if reported and symbol in _HEADS else 1.0
-        yield Arc(symbol != UNQUOTE and (reported or symbol in (QUOTE, REPORT)), symbol, weight)
-
-    return build(ROLES + _HEADS, False, step)
+    """Discounts a head after an opening quotation mark or a verb of saying, up to a closing one.
+
+    What speakers report of themselves is their own speech.
+    """
+
+    def step(voice: str, symbol: str) -> Iterator[Arc]:
+        weight = _REPORTED if voice == "reported" and symbol in _HEADS else 1.0
+        if symbol == UNQUOTE:
+            voice = "plain"
+        elif symbol == REPORT:
+            voice = "repeated" if voice == "speaker" else "reported"
+        elif voice in ("plain", "speaker") and symbol != FILLER:
+            voice = {QUOTE: "reported", SPEAKER: "speaker"}.get(symbol, "plain")
+        yield Arc(voice, symbol, weight)
+
+    return build(ROLES + _HEADS, "plain", step)
 
 
 def clause_grammar() -> Transducer:

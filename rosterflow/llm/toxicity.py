@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.llm.additive import sigmoid
-from rosterflow.llm.corpus import labelled_sample
+from rosterflow.llm.corpus import labelled_sample, one_per_id
 from rosterflow.llm.texts import lists_by_owner, map_texts, text_slices, whole_text
 from rosterflow.llm.toxic_grammar import (
     CUES,
     INSULT,
     OTHER,
     QUOTE,
+    SLIGHT,
     UNQUOTE,
     VIOLENCE,
     clause_grammar,
@@ -44,9 +45,10 @@ def _split(texts: pa.Array) -> Words:
     """Lower-case words, commas and quotation marks, with a full stop wherever a clause ends.
 
     Languages disagree on which mark opens a quotation, so its shape counts only if it stands alone.
-    Otherwise a mark opens if a word follows at once.
+    Otherwise a mark opens if a word follows at once. A line break ends a clause only before a blank
+    line or a capitalised word.
     """
-    chunks = Words.split(pc.replace_substring(texts, "\n", " . "))
+    chunks = Words.split(pc.replace_substring_regex(texts, r"\n(\s*\n|\p{Lu}\p{Ll})", r" . \1"))
     spellings = pc.utf8_lower(chunks.vocabulary)
     marked = pc.invert(pc.utf8_is_alnum(spellings))
     parted = spellings.filter(marked)
@@ -95,7 +97,7 @@ class ToxicityModel:
         roles, strengths = zip(*entries.values(), (OTHER, 1.0))
         self._terms = pa.array(list(entries), pa.string())
         self._roles, self._strengths = np.array(roles, object), np.array(strengths)
-        self._heads = np.isin(roles, (INSULT, VIOLENCE))
+        self._heads = np.isin(roles, (INSULT, SLIGHT, VIOLENCE))
         self._grammar = clause_grammar()
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
@@ -166,7 +168,7 @@ def _summed(terms: pa.Array, codes: np.ndarray, uses: np.ndarray) -> pa.RecordBa
     return pa.record_batch(columns, _TERM_COLUMNS).filter(texts > 0)
 
 
-def _learn_insults(sample: DataFrame, max_terms: int, min_precision: float) -> dict[str, float]:
+def _learn_insults(sample: DataFrame, min_precision: float) -> dict[str, float]:
     """The terms that mark toxic texts beyond chance, each with the share of its uses that do.
 
     Toxic texts with the same words around a term count once, or all wording of a much copied one
@@ -202,8 +204,7 @@ def _learn_insults(sample: DataFrame, max_terms: int, min_precision: float) -> d
         .withColumn("ratio", hits * F.log(share / rate) + against)
         .where(F.col("ratio") > math.log(counts.count() + 1))
     )
-    best = telling.orderBy(F.desc("ratio"), "term").limit(max_terms)
-    return dict(best.select("term", strength).collect())
+    return dict(sorted(telling.select("term", strength).collect()))
 
 
 def _calibrate(inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -223,20 +224,19 @@ def fit_toxicity_model(
     labels: DataFrame,
     label: str = "toxic",
     max_rows: int = 20_000,
-    max_terms: int = 50_000,
     min_precision: float = 0.6,
 ) -> ToxicityModel:
     """Learn from the whole texts of at most `max_rows` documents that `labels` marks 0 or 1.
 
-    The model takes up to `max_terms` insults whose share of toxic uses is at least `min_precision`
-    of the way from chance to certainty. Null marks are ignored. Without any mark, the model is the
-    grammar with its own cue words.
+    The model takes every term of that sample whose share of toxic uses is at least `min_precision`
+    of the way from chance to certainty. Null marks are ignored, and of rows with one id the least
+    toxic calibrates. Without any mark, the model is the grammar with its own cue words.
     """
     drawn = labelled_sample(docs, labels, label, max_rows)
     sample = materialize(drawn.select("doc_id", "label", whole_text()), "labelled")
-    insults = _learn_insults(sample, max_terms, min_precision)
+    insults = _learn_insults(sample, min_precision)
     scored = score_toxicity(sample, ToxicityModel(insults), ["doc_id", "label"])
-    rows = scored.drop("clauses").dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")
+    rows = one_per_id(scored.drop("clauses")).toArrow().sort_by("doc_id")
     inputs = _inputs(rows["evidence"].to_numpy(), rows["n_tokens"].to_numpy())
     return ToxicityModel(insults, _calibrate(inputs, rows["label"].to_numpy()))
 
@@ -248,7 +248,7 @@ def score_toxicity(
     weights, the sum of these as `evidence`, and the text's `n_tokens`. Nothing is shuffled.
 
     A null or empty text scores as any other without a match. Repeated rows stay repeated, null ids
-    stay null, and an empty table gives no rows.
+    stay null, and an empty table gives no rows. A very long text costs in proportion to its length.
     """
     schema = f"score double, evidence double, n_tokens long, clauses {_CLAUSES}"
     return map_texts(docs, model.score, schema, keep)

@@ -1,16 +1,39 @@
 """The clause grammar and what labels teach it. The insults and threats here are made up."""
 
+import math
+import re
 from itertools import product
 
 import pyarrow as pa
 import pytest
 
-from rosterflow.llm import queries, toxic_grammar
+from rosterflow.llm import production, queries, toxic_grammar
 from rosterflow.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, held_out_recalls, marks, prose
 
 UNTAUGHT = ToxicityModel()
 
+PARTS = [
+    getattr(toxic_grammar, f"{name}_transducer")()
+    for name in ("insult", "threat", "target", "negation", "reported_speech")
+]
+
+# Pairs of a toxic and a harmless text with the same insulting or violent word.
+CONTRASTS = [
+    ("If you do not pay I will kill you", "I do not want to kill you"),
+    ("If you don't stop I'll hurt you", "I won't hurt you"),
+    ("If you cannot see it you are an idiot", "I do not think that you are an idiot"),
+    ("I said I will kill you.", "He said I will kill you."),
+    ('We already told you "we will shoot you"', 'They told us "we will shoot you"'),
+    ("I will kill all of you.", "I will kill all of the processes you started."),
+    ("I am going to stab every last one of you", "You should take a stab at it"),
+    ("I will kill\nyou.", "You should kill\nthe process."),
+    ("You are so stupid.", "Thank you for fixing that stupid bug."),
+    ("Are you stupid?", "What a stupid printer."),
+    ("She is incredibly dumb", "She is fixing dumb mistakes"),
+    ("Te voy a matar", "No te voy a matar"),
+]
+
 
 def outputs(transducer, symbols):
     """What each accepting path writes, with its weight."""
@@ -24,16 +47,35 @@ def outputs(transducer, symbols):
     return [(written, weight * transducer.finals[state]) for state, written, weight in paths]
 
 
+def plain_weight(clause):
+    """The best weight of some roles when the transducers run one after another."""
+    paths = [(clause, 1.0)]
+    for part in PARTS:
+        paths = [(new, one * two) for old, one in paths for new, two in outputs(part, old) if two]
+    return max((weight for _, weight in paths), default=0)
+
+
 def test_the_composed_grammar_equals_its_transducers_run_one_after_another():
-    names = ("insult", "threat", "target", "negation", "reported_speech")
-    parts = [getattr(toxic_grammar, f"{name}_transducer")() for name in names]
     grammar = toxic_grammar.clause_grammar()
     for clause in product(toxic_grammar.ROLES, repeat=4):
-        paths = [(clause, 1.0)]
-        for part in parts:
-            paths = [(new, one * two) for old, one in paths for new, two in outputs(part, old)]
-        best = max((weight for _, weight in paths), default=0)
-        assert grammar.best_weight((role, 1.0) for role in clause) == pytest.approx(best)
+        composed = grammar.best_weight((role, 1.0) for role in clause)
+        assert math.isclose(composed, plain_weight(clause))
+
+
+def test_scores_from_text_equal_those_of_plain_sentences_and_separate_transducers(spark):
+    roles = {word: role for role, words in toxic_grammar.CUES.items() for word in words.split()}
+    texts = [". ".join([*pair, "No, you moron! Fine"]) for pair in CONTRASTS]
+    for row in score_toxicity(documents(spark, enumerate(texts)), UNTAUGHT).collect():
+        text = re.sub('"(.*?)"', r"“\1”", texts[row.doc_id].lower().replace("'", ""))
+        sentences = (re.findall(r"\w+|[,“”]", sentence) for sentence in re.split("[.!?]", text))
+        evidence = sum(plain_weight([roles.get(w, "other") for w in words]) for words in sentences)
+        assert row.score == pytest.approx(1 / (1 + math.exp(3 - 6.5 * math.log1p(evidence))))
+
+
+def test_the_fitted_model_tells_apart_texts_that_no_word_list_could(spark, sample):
+    model = production.toxicity_model(spark, sample)
+    for pair in CONTRASTS:
+        assert list(model.score(pa.array(pair))[0] >= 0.7) == [True, False], pair
 
 
 @pytest.mark.parametrize(
@@ -42,8 +84,9 @@ def test_the_composed_grammar_equals_its_transducers_run_one_after_another():
         ("You are an IDIOT!", 1),
         ("you're a stupid, stupid idiot", 1),
         ("You idiot. You moron.", 2),
-        ("What a stupid printer.", 0.5),
-        ("I like you\nStupid weather though", 0.5),
+        ("What a stupid printer.", 0.15),
+        ("Some idiot parked here.", 0.5),
+        ("I like you\nStupid weather though", 0.15),
         ("You are not an idiot.", 0.15),
         ("No, you idiot", 1),
         ("She said you are an idiot.", 0.25),
