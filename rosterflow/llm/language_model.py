@@ -98,6 +98,10 @@ def fit_language_model(
     backpropagation, and their weights are averaged before the next. `head_words` changes no result:
     it only bounds the counts that are looked up without a join.
 
+    The commonest words get three quarters of the `shape`'s units, and the others share the rest. A
+    task trains on its rows in their order, so the weights depend on how the table is cut into files
+    and partitions. The counts do not.
+
     A null text is empty, and repeated rows count again. Without rows the network stays untrained.
     """
     with short_lived_shuffles(docs.sparkSession):
@@ -167,7 +171,8 @@ def score_likelihood(docs: DataFrame, model: LanguageModel) -> DataFrame:
     log10 probability under the model (`score`) and under add-one word counts (`base_score`).
 
     A null or empty text is its end token alone. Every row is scored by its own text, also if ids
-    are null or repeated. An empty table gives no rows.
+    are null or repeated. An empty table gives no rows. The state is carried through a very long
+    text one token after another, which is far slower than many short texts side by side.
     """
     head, weights, log_mass = model.head, model.weights, np.log10(model.unit_mass)
 
