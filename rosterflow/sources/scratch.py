@@ -57,15 +57,3 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     path = f"{scratch_folder(rows.sparkSession, label)}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows on the executors during the block; what they lose is computed again.
-
-    This suits a micro-batch, where `materialize` would pile up folders while the stream lives.
-    """
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

@@ -10,15 +10,17 @@ from pyspark.sql.streaming import DataStreamWriter
 from rosterflow.functions.dates import utc_date
 from rosterflow.functions.numbers import total
 from rosterflow.functions.periods import GRACE_DAYS, delay_days
-from rosterflow.sources.scratch import cached
 from rosterflow.sources.tables import ORIGIN
 from rosterflow.sources.warehouse import Transaction, Warehouse
-from rosterflow.streaming.buckets import Buckets
-from rosterflow.streaming.redelivery import first_deliveries
+from rosterflow.streaming.changes import ChangeLog
 from rosterflow.streaming.sink import commit_batches
 
-PERIOD_TOTALS = "period_totals"
-TOTALLED_LINES = "totalled_lines"
+PERIOD_TOTALS = ChangeLog(
+    "period_totals",
+    "fecha date, sucursal string, line_count bigint, total_salary decimal(28,2), "
+    "zero_salaries bigint, last_received timestamp",
+    ("fecha", "sucursal"),
+)
 ARRIVAL_WINDOWS = "arrival_windows"
 
 
@@ -33,27 +35,13 @@ def period_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def _added_up(totals: DataFrame) -> DataFrame:
-    return totals.groupBy("fecha", "sucursal").agg(
-        F.sum("line_count").alias("line_count"),
-        total(F.col("total_salary")).alias("total_salary"),
-        F.sum("zero_salaries").alias("zero_salaries"),
-        F.max("last_received").alias("last_received"),
-    )
-
-
 def track_period_totals(warehouse: Warehouse, staging: DataFrame) -> DataStreamWriter:
-    """Keep `PERIOD_TOTALS` current, counting each line once however often it is delivered."""
+    """Keep `PERIOD_TOTALS` current, counting each line once however often it is delivered.
 
-    def write(transaction: Transaction, batch: DataFrame) -> None:
-        with cached(batch), first_deliveries(transaction, TOTALLED_LINES, batch) as lines:
-            by_period, added = Buckets(transaction, ["fecha"]), period_totals(lines)
-            touched = by_period.touched_by(lines)
-            stored = by_period.read(PERIOD_TOTALS, added.schema, touched)
-            by_period.write(PERIOD_TOTALS, _added_up(stored.unionByName(added)), touched)
-
-    needed = staging.select(*ORIGIN, "fecha", "sucursal", "sueldo_nominal", "received_at")
-    return commit_batches(needed, warehouse, PERIOD_TOTALS, write)
+    The origins seen and the running totals lie in Spark's state store, so a batch reads no table.
+    """
+    totals = period_totals(staging.dropDuplicates(list(ORIGIN)))
+    return commit_batches(totals, warehouse, PERIOD_TOTALS.table, PERIOD_TOTALS.append, "update")
 
 
 def daily_arrivals(staging: DataFrame) -> DataFrame:

@@ -1,28 +1,30 @@
 """Person records and post history over a stream of staging lines, in any order of arrival."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rosterflow.functions.people import full_name
-from rosterflow.operators.joins import lookup
 from rosterflow.operators.snapshots import latest
 from rosterflow.plans import careers
 from rosterflow.plans.dimensions import place_lines
 from rosterflow.plans.staging import LINE_ORDER
-from rosterflow.sources.scratch import cached
-from rosterflow.sources.warehouse import Transaction, Warehouse
-from rosterflow.streaming.buckets import Buckets
+from rosterflow.sources.warehouse import Snapshot, Transaction, Warehouse
+from rosterflow.streaming.changes import ChangeLog, append_to_log, rows_of_keys
 from rosterflow.streaming.sink import commit_batches
 
-PERSON_RECORDS = "person_records"
+PERSON_RECORDS = ChangeLog(
+    "person_records",
+    "name string, first_period date, last_period date, sucursal string, posicion string, "
+    "salary decimal(18,2), category string, gender string, hire_date date",
+    ("name",),
+)
 POST_MONTHS = "post_months"
-POST_HISTORY = "post_history"
-POST_HISTORY_SCHEMA = (
-    "name string, start_date date, branch_id bigint, division string, department string, "
-    "title string, end_date date, salary decimal(18,2)"
+POST_HISTORY = ChangeLog(
+    "post_history",
+    "name string, intervals array<struct<start_date date, branch_id bigint, division string, "
+    "department string, title string, end_date date, salary decimal(18,2)>>",
+    ("name",),
 )
 
 
@@ -42,14 +44,9 @@ def person_records(staging: DataFrame) -> DataFrame:
 
 
 def track_people(warehouse: Warehouse, staging: DataFrame) -> DataStreamWriter:
-    """Keep `PERSON_RECORDS` current. A batch rewrites only the buckets of its own people."""
-
-    def write(transaction: Transaction, changed: DataFrame) -> None:
-        with cached(changed):
-            by_name = Buckets(transaction, ["name"])
-            by_name.upsert(PERSON_RECORDS, changed, ["name"], by_name.touched_by(changed))
-
-    return commit_batches(person_records(staging), warehouse, PERSON_RECORDS, write, "update")
+    """Keep `PERSON_RECORDS` current. They lie in Spark's state store, so a batch reads no table."""
+    records = person_records(staging)
+    return commit_batches(records, warehouse, PERSON_RECORDS.table, PERSON_RECORDS.append, "update")
 
 
 def track_post_history(
@@ -58,20 +55,20 @@ def track_post_history(
     """Keep `POST_HISTORY` current for everyone who has a placed line.
 
     A late month can split, shift or fuse intervals, so they are not patched. The evidence for each
-    month is kept in `POST_MONTHS`, and the people in a batch get their whole history anew from it.
-    Both tables are read and written only in the buckets of those people.
+    month is added to `POST_MONTHS`, and the people in a batch get their whole history anew from it.
     """
 
     def write(transaction: Transaction, batch: DataFrame) -> None:
-        placed = place_lines(batch, branches).where(F.col("post").isNotNull())
-        with cached(careers.post_months(placed)) as arrived:
-            by_name = Buckets(transaction, ["name"])
-            touched = by_name.touched_by(arrived)
-            evidence = partial(by_name.read, POST_MONTHS, arrived.schema, touched)
-            merged = careers.merge_post_months(evidence().unionByName(arrived))
-            by_name.write(POST_MONTHS, merged, touched)
-            concerned = lookup(evidence(), arrived.select("name").distinct(), ["name"], "left_semi")
-            history = careers.post_runs(concerned).select(*careers.HISTORY_COLUMNS)
-            by_name.upsert(POST_HISTORY, history, ["name"], touched)
+        months = careers.post_months(place_lines(batch, branches).dropna(subset="post"))
+        arrived = append_to_log(transaction, POST_MONTHS, months, careers.merge_post_months)
+        evidence = rows_of_keys(transaction.read(POST_MONTHS), arrived, ["name"])
+        runs = careers.post_runs(careers.merge_post_months(evidence))
+        intervals = F.collect_list(F.struct(*careers.HISTORY_COLUMNS[1:])).alias("intervals")
+        POST_HISTORY.append(transaction, runs.groupBy("name").agg(intervals))
+
+    return commit_batches(staging, warehouse, POST_HISTORY.table, write)
+
 
-    return commit_batches(staging, warehouse, POST_HISTORY, write)
+def read_post_history(snapshot: Snapshot) -> DataFrame:
+    """The current `POST_HISTORY`, with a row for each interval."""
+    return POST_HISTORY.read(snapshot).select("name", F.inline("intervals"))

@@ -24,14 +24,14 @@ def stream_gender_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the roster lines, and return the gender that each pay line ends up with."""
     warehouse, roster = scratch_warehouse(spark), read_table(spark, folder, "roster_lines")
     replay_table(roster, partial(rosters.track_genders, warehouse))
-    return warehouse.read(rosters.LINE_GENDERS, rosters.LINE_GENDERS_SCHEMA).drop(*LOOKUP_KEY)
+    return rosters.LINE_GENDERS.read(warehouse.snapshot()).drop(*LOOKUP_KEY)
 
 
 def stream_period_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the staging lines, and return the totals per period and branch."""
     warehouse, staging = scratch_warehouse(spark), read_staging(spark, folder)
     replay_table(staging, partial(monitors.track_period_totals, warehouse))
-    return warehouse.read(monitors.PERIOD_TOTALS, monitors.period_totals(staging).schema)
+    return monitors.PERIOD_TOTALS.read(warehouse.snapshot())
 
 
 def stream_arrival_windows(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +46,7 @@ def stream_employee_records(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the staging lines, and return each person's current record."""
     warehouse, staging = scratch_warehouse(spark), read_staging(spark, folder)
     replay_table(staging, partial(people.track_people, warehouse))
-    return warehouse.read(people.PERSON_RECORDS, people.person_records(staging).schema)
+    return people.PERSON_RECORDS.read(warehouse.snapshot())
 
 
 def stream_position_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,4 +54,4 @@ def stream_position_history(spark: SparkSession, folder: str) -> DataFrame:
     warehouse, branches = scratch_warehouse(spark), read_table(spark, folder, "branches")
     job = partial(people.track_post_history, warehouse, branches=branches)
     replay_table(read_staging(spark, folder), job)
-    return warehouse.read(people.POST_HISTORY, people.POST_HISTORY_SCHEMA)
+    return people.read_post_history(warehouse.snapshot())

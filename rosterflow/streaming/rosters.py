@@ -16,19 +16,18 @@ from rosterflow.session import together
 from rosterflow.sources import inbox
 from rosterflow.sources.files import Folder
 from rosterflow.sources.listing import Listing, list_folder
-from rosterflow.sources.scratch import cached, scratch_scope
+from rosterflow.sources.scratch import materialize, scratch_scope
 from rosterflow.sources.tables import ARRIVAL, ORIGIN
 from rosterflow.sources.warehouse import Transaction, Warehouse
-from rosterflow.streaming.buckets import Buckets
-from rosterflow.streaming.redelivery import first_deliveries
+from rosterflow.streaming.changes import VERSION, ChangeLog, append_to_log, rows_of_keys
 from rosterflow.streaming.sink import commit_batches
 
 GENDER_MASTER = "gender_master"
-FILLED_LINES = "filled_lines"
-LINE_GENDERS = "line_genders"
-LINE_GENDERS_SCHEMA = (
+LINE_GENDERS = ChangeLog(
+    "line_genders",
     "source_file string, source_row bigint, given_names string, surnames string, "
-    "genero string, origin string"
+    "genero string, origin string",
+    ORIGIN,
 )
 
 
@@ -80,45 +79,40 @@ def track_genders(
 ) -> DataStreamWriter:
     """Keep the backfilled gender of every pay line in `LINE_GENDERS`.
 
-    A line is written at once with what `GENDER_MASTER` knows. When a more recent trusted entry
-    arrives, those of the person's earlier lines that it changes are written again. Only the
-    buckets of such people are rewritten; other lines are just added to theirs.
+    A line is written at once with what `GENDER_MASTER` knows, and so is one that comes again. When
+    a more recent trusted entry arrives, those of the person's earlier lines that it changes are
+    written again. Only such a batch reads earlier lines.
     """
 
     def write(transaction: Transaction, batch: DataFrame) -> None:
-        with cached(batch), first_deliveries(transaction, FILLED_LINES, batch) as lines:
-            by_person = Buckets(transaction, LOOKUP_KEY)
-            with cached(build_master(lines, [GENDER], profile)) as offered:
-                _take_entries(by_person, offered)
-            people = by_person.touched_by(with_lookup_key(lines))
-            master = by_person.read(GENDER_MASTER, offered.schema, people)
+        with scratch_scope():
+            lines = materialize(with_lookup_key(batch), "lines")
+            offered = build_master(lines, [GENDER], profile)
+            stored = transaction.read(GENDER_MASTER, offered.schema)
+            stored = rows_of_keys(stored, lines, LOOKUP_KEY).withColumn("before", F.col(GENDER))
+            offered = append_to_log(transaction, GENDER_MASTER, offered, _most_recent)
+            both = stored.unionByName(offered, allowMissingColumns=True)
+            master = materialize(_most_recent(both), "master")
             arrived = backfill(lines, master, profile).select(
                 *ORIGIN, *LOOKUP_KEY, "genero", F.col("genero_origin").alias("origin")
             )
-            by_person.write(LINE_GENDERS, arrived)
-
-    return commit_batches(kept_lines(roster, profile), warehouse, LINE_GENDERS, write)
-
-
-def _take_entries(by_person: Buckets, offered: DataFrame) -> None:
-    """Merge entries into the master, and correct the written lines of those whose value changes."""
-    touched = by_person.touched_by(offered)
-    if not touched:
-        return
-    stored = by_person.read(GENDER_MASTER, offered.schema, touched)
-    merged = stored.unionByName(offered).groupBy(*LOOKUP_KEY).agg(F.max(GENDER).alias(GENDER))
-    by_person.write(GENDER_MASTER, merged, touched)
-
-    new, old = F.col(GENDER), F.col("stored")
-    compared = offered.join(stored.withColumnRenamed(GENDER, "stored"), list(LOOKUP_KEY), "left")
-    changed = compared.where(old.isNull() | ((new > old) & (new["value"] != old["value"])))
-    with cached(changed.select(*LOOKUP_KEY, new["value"].alias("value"))) as news:
-        stale = by_person.touched_by(news)
-        written = by_person.read(LINE_GENDERS, LINE_GENDERS_SCHEMA, stale)
-        follows = F.col("value").isNotNull() & (F.col("origin") != "own")
-        corrections = {
-            "genero": F.when(follows, F.col("value")).otherwise(F.col("genero")),
-            "origin": F.when(follows, "master").otherwise(F.col("origin")),
-        }
-        corrected = lookup(written, news, LOOKUP_KEY).withColumns(corrections)
-        by_person.write(LINE_GENDERS, corrected.select(*written.columns), stale)
+            LINE_GENDERS.append(transaction, arrived.unionByName(_corrected(transaction, master)))
+
+    needed = kept_lines(roster, profile).select(*ORIGIN, "nombres", "apellidos", "genero")
+    return commit_batches(needed, warehouse, LINE_GENDERS.table, write)
+
+
+def _most_recent(entries: DataFrame) -> DataFrame:
+    fields = entries.drop(*LOOKUP_KEY).columns
+    return entries.groupBy(*LOOKUP_KEY).agg(*(F.max(field).alias(field) for field in fields))
+
+
+def _corrected(transaction: Transaction, master: DataFrame) -> DataFrame:
+    """The written lines that follow an entry whose value differs from the one `before`."""
+    value = F.col(GENDER)["value"]
+    changed = master.where(~value.eqNullSafe(F.col("before.value")))
+    news = materialize(changed.select(*LOOKUP_KEY, value.alias("genero")), "news")
+    written = LINE_GENDERS.changes(transaction).where(F.lit(not news.isEmpty()))
+    following = written.where(F.col("origin") != "own").drop("genero", "origin", VERSION)
+    corrected = lookup(following, news, LOOKUP_KEY, "inner").distinct()
+    return corrected.withColumn("origin", F.lit("master"))

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from rosterflow.jobs.intake import QUARANTINED_FILES, ROSTER
 from rosterflow.sources.files import Folder
 from rosterflow.sources.tables import SCHEMAS
-from rosterflow.sources.warehouse import Snapshot, Warehouse
+from rosterflow.sources.warehouse import Warehouse
 from rosterflow.streaming import monitors, people, rosters
+from rosterflow.streaming.changes import COMPACTION_SETTING
 from rosterflow.streaming.replay import watch_table
 from rosterflow.streaming.sink import catch_up
-from tests.support import BRANCHES, assert_rows, frame, line, rows_of
+from tests.support import BRANCHES, assert_rows, frame, line, rows_of, settings
 from tests.workbooks import THREE_MONTHS, deliver
 
 
@@ -33,6 +34,12 @@ def send(spark, tmp_path, warehouse):
     return send_and_catch_up
 
 
+@pytest.fixture(params=["1", "200"])
+def compaction(spark, request):
+    with settings(spark, {COMPACTION_SETTING: request.param}):
+        yield
+
+
 @pytest.fixture
 def fail_once(monkeypatch):
     """Make the next commit raise, either instead of being published or just after."""
@@ -57,7 +64,7 @@ def test_totals_survive_a_failure_and_redelivery(warehouse, send, fail_once, aft
     with pytest.raises(StreamingQueryException, match="storage is away"):
         send(monitors.track_period_totals, [first, first])
     send(monitors.track_period_totals, [first, second])
-    totals = warehouse.read(monitors.PERIOD_TOTALS)
+    totals = monitors.PERIOD_TOTALS.read(warehouse.snapshot())
     assert rows_of(totals, "line_count", "total_salary", "zero_salaries") == [(2, 100, 1)]
 
 
@@ -77,11 +84,12 @@ def test_each_workbook_is_taken_in_once(tmp_path, warehouse, fail_once, after_pu
     assert warehouse.read(QUARANTINED_FILES).count() == 2
 
 
+@pytest.mark.usefixtures("compaction")
 def test_late_months_split_and_fuse_intervals(spark, warehouse, send):
     job = partial(people.track_post_history, branches=frame(spark, "branches", BRANCHES))
 
     def intervals():
-        history = warehouse.read(people.POST_HISTORY).where(F.col("name") == "ANA PEREZ")
+        history = people.read_post_history(warehouse.snapshot()).where("name = 'ANA PEREZ'")
         return history.select(F.month("start_date"), "title", "salary")
 
     send(job, [line("ANA PEREZ", 2, 10), line("ANA PEREZ", 4, 30), line("EVA DIAZ", 2)])
@@ -90,17 +98,14 @@ def test_late_months_split_and_fuse_intervals(spark, warehouse, send):
     assert_rows(intervals(), [(2, "AUXILIAR", 10), (3, "GERENTE", 50), (4, "AUXILIAR", 30)])
     send(job, [line("ANA PEREZ", month, 20, source_file="resent") for month in (1, 3, 4)])
     assert_rows(intervals(), [(1, "AUXILIAR", 30)])
-    assert warehouse.read(people.POST_HISTORY).count() == 2
+    assert people.read_post_history(warehouse.snapshot()).count() == 2
 
 
-@pytest.mark.parametrize(
-    ("job", "batches"),
-    [("totals", 3), ("records", 20), ("history", 3), ("genders", 3)],
-)
-def test_a_small_batch_touches_one_bucket_of_a_large_state(
-    spark, tmp_path, warehouse, monkeypatch, job, batches
+@pytest.mark.parametrize("job", ["totals", "records", "history", "genders"])
+def test_a_thousand_keys_against_a_hundred_thousand_write_in_proportion_to_the_batch(
+    spark, tmp_path, warehouse, job
 ):
-    table = "roster_lines" if job == "genders" else "staging_lines"
+    table, feed = "roster_lines" if job == "genders" else "staging_lines", str(tmp_path / "feed")
     track = {
         "totals": monitors.track_period_totals,
         "records": people.track_people,
@@ -108,54 +113,46 @@ def test_a_small_batch_touches_one_bucket_of_a_large_state(
         "genders": rosters.track_genders,
     }[job]
 
-    def feed(numbers, gender):
+    def rows_written_for(count, **changes):
         as_text = {"cantidad": "1", "sueldo_nominal": "5"} if job == "genders" else {}
-        changes = {"genero": gender, **as_text}
-        rows = [
-            line(f"P{n} X", n % 50 + 1, source_file=f"ABRIL-2026-{gender}{n}", **changes)
-            for n in numbers
-        ]
-        frame(spark, table, rows).coalesce(1).write.mode("append").parquet(str(tmp_path / "feed"))
-
-    def recording_scan(snapshot, name, folders):
-        scanned.update(folders)
-        return scan(snapshot, name, folders)
-
-    scan, scanned = Snapshot._scan, set()
-    monkeypatch.setattr(Snapshot, "_scan", recording_scan)
-    feed(range(2000), "F")
-    stream = track(warehouse, watch_table(spark, str(tmp_path / "feed"), SCHEMAS[table])).start()
-    try:
-        stream.processAllAvailable()
-        for number in range(batches):
-            before = warehouse.snapshot()
-            scanned.clear()
-            feed([number], "M")
-            stream.processAllAvailable()
-            changed = before.folders() ^ warehouse.snapshot().folders()
-            buckets = {tuple(folder.split("/")[::2]) for folder in scanned | changed}
-            assert len(before.folders()) >= 8 * len(before.tables)
-            assert sorted(name for name, _ in buckets) == before.tables
-    finally:
-        stream.stop()
+        model = frame(spark, table, [line("P X", 1, **changes, **as_text)])
+        rows = model.withColumn("source_row", F.explode(F.sequence(F.lit(1), F.lit(count))))
+        named = {"source_row": F.col("source_row").cast("long"), "nombres": F.hex("source_row")}
+        rows.withColumns(named).write.mode("append").parquet(feed)
+        before = warehouse.snapshot().folders()
+        catch_up(track(warehouse, watch_table(spark, feed, SCHEMAS[table])))
+        after = warehouse.snapshot().folders()
+        assert before < after
+        return sum(spark.read.parquet(f"{warehouse.root}/{new}").count() for new in after - before)
+
+    rows_written_for(100_000)
+    assert 0 < rows_written_for(1000, source_file="ABRIL-2026", genero="F") <= 3000
+
+
+def test_compaction_leaves_one_row_per_key_and_the_newest_changes(spark, warehouse, send):
+    with settings(spark, {COMPACTION_SETTING: "2"}):
+        for month in (1, 2, 3):
+            send(people.track_people, [line("ANA PEREZ", month, month)])
+    assert rows_of(people.PERSON_RECORDS.changes(warehouse.snapshot()), "salary") == [(2,), (3,)]
 
 
 def test_a_late_file_for_an_old_month_does_not_replace_newer_values(warehouse, send):
     send(people.track_people, [line("ANA PEREZ", 5, 300, posicion=None, estatus="")])
     send(people.track_people, [line("ANA PEREZ", 1, 100, genero="fem.")])
-    record = warehouse.read(people.PERSON_RECORDS)
+    record = people.PERSON_RECORDS.read(warehouse.snapshot())
     assert rows_of(record, "posicion", "salary", "category", "gender") == [(None, 300, "FIJO", "F")]
 
 
+@pytest.mark.usefixtures("compaction")
 def test_written_lines_follow_the_most_recent_trusted_entry(warehouse, send):
     def january_after(file, gender):
         row = {"source_file": file, "nombres": "ANA", "apellidos": "PEREZ", "genero": gender}
         send(rosters.track_genders, [row], "roster_lines")
-        written = warehouse.read(rosters.LINE_GENDERS)
+        written = rosters.LINE_GENDERS.read(warehouse.snapshot())
         return rows_of(written.where(F.col("source_file") == "ENERO-2025"), "genero", "origin")
 
     assert january_after("ENERO-2025", None) == [(None, "none")]
     assert january_after("ABRIL-2026", " F ") == [(" F ", "master")]
     assert january_after("MARZO-2026", "M") == [(" F ", "master")]
-    own = warehouse.read(rosters.LINE_GENDERS).where(F.col("origin") == "own")
+    own = rosters.LINE_GENDERS.read(warehouse.snapshot()).where(F.col("origin") == "own")
     assert rows_of(own, "genero") == [("F",), ("M",)]
