@@ -13,7 +13,7 @@ OTHER, INSULT, SLIGHT, VIOLENCE, INTENT = "other", "insult", "slight", "violence
 TARGET, TARGET_IS, OBJECT, SPEAKER = "target", "target is", "object", "speaker"
 COPULA, ARTICLE, FILLER, JOINT = "copula", "article", "filler", "joint"
 NEGATION, BELIEF, REPORT = "negation", "belief", "report"
-QUOTE, UNQUOTE, COMMA = "quote", "unquote", "comma"
+QUOTE, UNQUOTE, PAUSE = "quote", "unquote", "pause"
 
 # The words of each role in English, Spanish, French and German, without apostrophes. An insult
 # names a person, whereas a slight is also said of things. An object can precede its verb.
@@ -42,7 +42,7 @@ CUES = {
         dijo escribió llamó dit écrit traité sagte schrieb nannte""",
     QUOTE: "“",
     UNQUOTE: "”",
-    COMMA: ",",
+    PAUSE: ", .",
 }
 ROLES = (OTHER, *CUES)
 
@@ -96,7 +96,7 @@ def _before_head(naming: str | None, passed: int, symbol: str) -> tuple[str | No
         return COPULA if symbol == COPULA else None, 0
     if symbol in (FILLER, NEGATION, INTENT, INSULT, SLIGHT, COPULA, QUOTE, UNQUOTE):
         return naming, passed
-    if not passed and (symbol == COMMA or (symbol == ARTICLE and naming != _ADDRESSED)):
+    if not passed and (symbol == PAUSE or (symbol == ARTICLE and naming != _ADDRESSED)):
         return naming, 0
     if symbol == OTHER and passed < _TARGET_REACH[naming]:
         return naming, passed + 1
@@ -148,7 +148,7 @@ def negation_transducer() -> Transducer:
         weight, spent = _NEGATED if reach and symbol in _HEADS else 1.0, reach < _NEGATION_REACH
         if symbol == NEGATION:
             reach = _NEGATION_REACH
-        elif symbol in (COMMA, SPEAKER) or (spent and symbol in (TARGET, TARGET_IS, JOINT, INTENT)):
+        elif symbol in (PAUSE, SPEAKER) or (spent and symbol in (TARGET, TARGET_IS, JOINT, INTENT)):
             reach = 0
         elif symbol == OTHER:
             reach = max(reach - 1, 0)
