@@ -1,8 +1,9 @@
 """A catalogue of job titles and categories, so that a respelling is not taken for a move.
 
-Different jobs can be spelled much alike, so titles are never compared as a whole. Typing errors are
-mended word by word, never in short words or numbers, which is where grades and fields differ. A
-word must also be far rarer than its correction, the more so if people keep it month after month.
+Different jobs can be spelled much alike, so likeness alone joins no titles. Typing errors are
+mended word by word, but not in short words or numbers, which is where grades and fields differ. A
+word must be far rarer than its correction, and the people who have it must have the correction too.
+What is left is compared only within one person's career, where going back shows a slip.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +22,7 @@ CATALOGUED = {"title": "posicion", "category": "estatus"}
 _OPTIONAL_WORDS = ("DE", "DEL", "LA", "LAS", "LOS", "EL", "AL", "EN", "Y")
 _FEMININE_ENDING = r" ?\(A\)|\(A\b|(?<=\p{L}R)A\)|/A\b"
 
-# A closing remark in brackets: several words, or one in lower case.
+# A closing bracket that may be a mere note: several words, or one in lower case.
 _NOTE = r"\s\((?:[^()]*\s[^()]*|\p{Ll}{4,})\)\s*$"
 
 # The lengths from which a word may hold one typing error, and two.
@@ -33,32 +34,35 @@ _STEADY_PERIODS = 3
 
 
 def title_words(text: Column) -> Column:
-    """A title's words without case, accents, notes and punctuation. Shortened ones end in `.`."""
-    folded = F.regexp_replace(fold_name(F.regexp_replace(text, _NOTE, "")), _FEMININE_ENDING, "")
+    """A title's words without case, accents and punctuation. Shortened ones end in `.`."""
+    folded = F.regexp_replace(fold_name(text), _FEMININE_ENDING, "")
     return F.regexp_extract_all(folded, F.lit(r"\p{L}{2,}\.|[\p{L}\p{N}+#]+"), 0)
 
 
 def title_catalogue(staging: DataFrame, rarity: int = 10) -> DataFrame:
     """Each `spelling` of a title or category with its `standard` form and the `rule` that gave it.
 
-    - `respelled`: it differs only in case, accents, punctuation, notes or function words.
-    - `mistyped`: a word is a typing error away from one that is `rarity` times as common, or
-      `rarity` squared if it is in steady use.
+    - `respelled`: it differs only in case, accents, punctuation, notes or function words. A bracket
+      is no note if it has capitals or stays for months, as a field of work does.
+    - `mistyped`: a word is a typing error away from one that the same people have and that is
+      `rarity` times as common, or the whole title is one away from what they held around it. A
+      word that they keep from then on is no slip, unless it merely has a letter too many or few.
     - `abbreviated`: its shortened words fit just one title. If several, it is `ambiguous`.
     - `blank`: it has no word, and no standard form.
     """
-    spellings = materialize(_spellings(staging), "spellings")
-    mended = _with_words_mended(spellings, rarity)
+    holders = materialize(_holders(staging), "holders")
+    spellings = materialize(_spellings(holders), "spellings")
+    mended = _with_words_mended(spellings, holders, rarity)
     mended = materialize(mended.withColumn("text", _wording(F.col("mended"))), "mended")
     mended = lookup(mended, _function_word_slips(mended, rarity), ["kind", "mended"])
     mended = materialize(mended.withColumn("text", F.coalesce("meant", "text")), "mended")
 
     mistyped = F.col("text") != _wording(F.col("words"))
-    commonest = F.min_by("spelling", F.struct(mistyped, -F.col("use.rows"), "spelling"))
+    commonest = F.min_by("bare", F.struct(mistyped, -F.col("use.rows"), "spelling"))
     wordings = (
         mended.where(F.col("text") != "")
         .groupBy("kind", "text")
-        .agg(squeeze(F.regexp_replace(commonest, _NOTE, "")).alias("usual"), _total_use())
+        .agg(squeeze(commonest).alias("usual"), _total_use())
     )
     wordings = materialize(wordings, "wordings")
     entries = wordings.drop("use").join(_expansions(wordings, rarity), ["kind", "text"], "left")
@@ -72,11 +76,18 @@ def title_catalogue(staging: DataFrame, rarity: int = 10) -> DataFrame:
         ],
         "standard",
     )
-    return (
+    draft = (
         lookup(mended, materialize(entries, "entries"), ["kind", "text"])
         .withColumn("standard", F.coalesce("full.usual", "usual"))
-        .withColumns({"rule": rule, "row_count": F.col("use.rows")})
-        .select("kind", "spelling", "standard", "rule", "row_count")
+        .select("kind", "spelling", "standard", rule.alias("rule"), "use")
+    )
+    draft = materialize(draft, "draft")
+    return lookup(draft, _slips_in_careers(draft, holders, rarity), ["kind", "standard"]).select(
+        "kind",
+        "spelling",
+        F.coalesce("meant", "standard").alias("standard"),
+        F.when(F.col("meant").isNull(), F.col("rule")).otherwise("mistyped").alias("rule"),
+        F.col("use.rows").alias("row_count"),
     )
 
 
@@ -106,23 +117,31 @@ def _wording(words: Column) -> Column:
     return F.array_join(F.filter(words, counts), " ")
 
 
-def _spellings(staging: DataFrame) -> DataFrame:
-    """Each spelling's `words` and its `use`: on how many rows, by how many people, for how long."""
+def _holders(staging: DataFrame) -> DataFrame:
+    """For each spelling and each person who has it: the `months`, and their own `use` of it."""
     columns = [F.col(column).alias(kind) for kind, column in CATALOGUED.items()]
-    own_use = F.struct(
-        F.count("*").alias("rows"),
-        F.lit(1).alias("people"),
-        F.size(F.collect_set("fecha")).alias("periods"),
-    )
+    months = F.collect_set("fecha")
+    counts = F.count("*").alias("rows"), F.lit(1).alias("people"), F.size(months).alias("periods")
     return (
         staging.select(full_name(), "fecha", *columns)
         .unpivot(["name", "fecha"], list(CATALOGUED), "kind", "spelling")
         .dropna()
         .groupBy("kind", "spelling", "name")
-        .agg(own_use.alias("use"))
-        .groupBy("kind", "spelling")
-        .agg(_total_use())
-        .withColumn("words", title_words(F.col("spelling")))
+        .agg(F.struct(*counts).alias("use"), months.alias("months"))
+    )
+
+
+def _spellings(holders: DataFrame) -> DataFrame:
+    """Each spelling `bare` of notes, its `words`, and its `use` in rows, people and periods."""
+    bracket = F.regexp_extract("spelling", _NOTE, 0)
+    spellings = holders.groupBy("kind", "spelling").agg(_total_use())
+    spellings = materialize(spellings.withColumn("bracket", fold_name(bracket)), "spellings")
+    belongs = _is_steady(_total_use(), periods=2) | F.bool_or(bracket.rlike(r"\p{Lu}"))
+    brackets = spellings.groupBy("kind", "bracket").agg(belongs.alias("belongs"))
+    without_note = F.regexp_replace("spelling", _NOTE, "")
+    bare = F.when(F.col("belongs"), F.col("spelling")).otherwise(without_note)
+    return lookup(spellings, materialize(brackets, "brackets"), ["kind", "bracket"]).select(
+        "kind", "spelling", "use", bare.alias("bare"), title_words(bare).alias("words")
     )
 
 
@@ -131,9 +150,12 @@ def _total_use() -> Column:
     return F.struct(*sums).alias("use")
 
 
+def _is_steady(use: Column, periods: int = _STEADY_PERIODS) -> Column:
+    return use["periods"] >= periods * use["people"]
+
+
 def _gives_way(rare: Column, common: Column, rarity: int) -> Column:
-    steady = rare["periods"] >= _STEADY_PERIODS * rare["people"]
-    return common["rows"] >= rare["rows"] * F.when(steady, rarity**2).otherwise(rarity)
+    return common["rows"] >= rare["rows"] * F.when(_is_steady(rare), rarity**2).otherwise(rarity)
 
 
 def _typos(written: Column, meant: Column) -> Column:
@@ -142,7 +164,7 @@ def _typos(written: Column, meant: Column) -> Column:
     return F.levenshtein(written, meant) - (reordered & (written != meant)).cast("int")
 
 
-def _with_words_mended(spellings: DataFrame, rarity: int) -> DataFrame:
+def _with_words_mended(spellings: DataFrame, holders: DataFrame, rarity: int) -> DataFrame:
     """Add `mended`: the words, each replaced by the sound word that it is a slip for, if any."""
     words = spellings.select("*", F.posexplode_outer("words").alias("place", "text"))
     vocabulary = words.where(F.col("text").rlike(r"^\p{L}+$")).groupBy("kind", "text")
@@ -157,6 +179,7 @@ def _with_words_mended(spellings: DataFrame, rarity: int) -> DataFrame:
     glued = written.contains(meant) & F.replace(written, meant).isin(*_OPTIONAL_WORDS)
     slips = pairs.where(_gives_way(F.col("rare"), F.col("common"), rarity))
     slips = materialize(slips.where((_typos(written, meant) <= allowed) | glued), "slips")
+    slips = materialize(_borne_out(slips, spellings, holders, rarity), "slips")
 
     unsound = slips.select("kind", written.alias("right_text")).distinct()
     nearest = F.min_by(meant, F.struct(_typos(written, meant), -F.col("common.rows"), meant))
@@ -173,6 +196,85 @@ def _with_words_mended(spellings: DataFrame, rarity: int) -> DataFrame:
     )
 
 
+def _borne_out(
+    slips: DataFrame, spellings: DataFrame, holders: DataFrame, rarity: int
+) -> DataFrame:
+    """The slips whose holders have the correction too, and go back to it more often than not.
+
+    A name that is listed in a single month can tell nothing. A word that only such names have must
+    be `rarity` squared times rarer than its correction.
+    """
+    pair = ["kind", "left_text", "right_text"]
+    spans = (
+        lookup(holders, spellings.select("kind", "spelling", "words"), ["kind", "spelling"])
+        .select("kind", "name", "months", F.explode("words").alias("word"))
+        .groupBy("kind", "name", "word")
+        .agg(F.min(F.array_min("months")), F.max(F.array_max("months")))
+        .toDF("kind", "name", "word", "first", "last")
+    )
+    spans = materialize(spans, "spans")
+    written = spans.withColumnRenamed("word", "left_text")
+    meant = spans.drop("first").toDF("kind", "name", "right_text", "last_meant")
+    careers = spans.groupBy("kind", "name").agg((F.min("first") < F.max("last")).alias("can_tell"))
+    cases = materialize(lookup(written, slips, ["kind", "left_text"], "inner"), "cases")
+    cases = lookup(cases, careers, ["kind", "name"])
+    goes_back = (F.col("last_meant") >= F.col("last")).eqNullSafe(True)
+    one_key_off = F.abs(F.length("left_text") - F.length("right_text")) == 1
+    one_key_off &= F.levenshtein("left_text", "right_text") == 1
+    stay = F.count_if(~goes_back & ~one_key_off & (F.col("first") < F.col("last")))
+    stray = ~F.col("can_tell") & (F.col("common.rows") >= rarity**2 * F.col("rare.rows"))
+    plausible = (F.count("last_meant") > 0) | F.bool_and(stray)
+    plausible &= (stay == 0) | (stay < F.count_if(goes_back))
+    verdicts = lookup(cases, meant, ["kind", "name", "right_text"]).groupBy(*pair)
+    return slips.join(verdicts.agg(plausible.alias("plausible")).where("plausible"), pair, "semi")
+
+
+def _slips_in_careers(draft: DataFrame, holders: DataFrame, rarity: int) -> DataFrame:
+    """The title `meant` by a passing `standard` that most of its holders had beside a like one.
+
+    They must have had the other before and after. For a single month of a far rarer title, after
+    is enough, and so is before unless its end could be a new grade or field.
+    Only months in which a person has one title count, so the calendar bounds what is compared.
+    """
+    standards = draft.select("kind", "spelling", "standard").dropna()
+    careers = (
+        lookup(holders, standards, ["kind", "spelling"], "inner")
+        .select("kind", "name", "standard", F.explode("months").alias("month"))
+        .groupBy("kind", "name", "month")
+        .agg(F.when(F.min("standard") == F.max("standard"), F.min("standard")).alias("title"))
+        .groupBy("kind", "name", "title")
+        .agg(F.min("month").alias("first"), F.max("month").alias("last"))
+        .withColumn("text", fold_name(F.regexp_replace("title", _NOTE, "")))
+        .groupBy("kind", "name")
+        .agg(F.collect_list(F.struct("title", "text", "first", "last")).alias("career"))
+    )
+    own, other = F.col("own"), F.col("other")
+    before, after = other["first"] < own["first"], other["last"] > own["last"]
+    same_end = own["text"].endswith(F.right(other["text"], F.lit(_ONE_TYPO_FROM)))
+    ungraded = other["text"].rlike(rf"\p{{L}}{{{_ONE_TYPO_FROM}}}$")
+    extended = own["text"].startswith(F.concat(other["text"], F.lit(" ")))
+    same_grade = (same_end | ungraded) & ~extended & ~own["title"].rlike(_NOTE)
+    fleeting = (own["first"] == own["last"]) & (after | same_grade)
+    witnessed = (
+        careers.withColumn("own", F.explode("career"))
+        .withColumn("other", F.explode("career"))
+        .where((own != other) & (_typos(own["text"], fold_name(other["title"])) <= 2))
+        .groupBy("kind", own["title"].alias("standard"), other["title"].alias("meant"))
+        .agg(F.count_if(before & after).alias("enclosed"), F.count_if(fleeting).alias("fleeting"))
+    )
+    witnessed = materialize(witnessed, "witnessed")
+    totals = materialize(draft.groupBy("kind", "standard").agg(_total_use()), "standards")
+    for side, use in (("standard", "rare"), ("meant", "common")):
+        witnessed = lookup(witnessed, totals.toDF("kind", side, use), ["kind", side])
+    rare, common = F.col("rare"), F.col("common")
+    witnesses = F.greatest("enclosed", F.when(_gives_way(rare, common, rarity), F.col("fleeting")))
+    passing = ~_is_steady(rare) & (rare["rows"] < common["rows"])
+    slips = materialize(witnessed.where(passing & (2 * witnesses >= rare["people"])), "slips")
+    unsound = slips.select("kind", F.col("standard").alias("meant")).distinct()
+    sound = lookup(slips, unsound, ["kind", "meant"], "left_anti").groupBy("kind", "standard")
+    return materialize(sound.agg(F.max(F.struct(common, "meant"))["meant"].alias("meant")), "slips")
+
+
 def _function_word_slips(mended: DataFrame, rarity: int) -> DataFrame:
     """The wording `meant` by words that differ from a far commoner title only in where the spaces
     fall, or in one mistyped function word.

@@ -170,6 +170,35 @@ def test_a_promotion_survives_and_a_person_settles_their_own_abbreviation(spark,
     )
 
 
+def test_fields_in_brackets_and_recent_moves_survive_while_slips_in_a_career_do_not(spark):
+    sales, rents, clerk = "JEFE DE VENTAS", "JEFE DE RENTAS", "AUXILIAR DE COBROS"
+    careers = [
+        ["GERENTE (RECURSOS HUMANOS)", "Gerente (recursos humanos)"],
+        ["GERENTE", "GERENTE (BANCA DIGITAL)"],
+        ["GERENTE (zona norte)"] * 3,
+        ["GERENTE", "GERENTE (HASTA NUEVO AVISO)", "GERENTE"],
+        [sales, sales, rents, rents],
+        [clerk, "CONTRALOR"],
+        ["CONTADOR", "CONTAADOR", "CONTAADOR", "CONTADOR"],
+        [clerk, "AUXILIAR DEBCOBROS"],
+        ["CHOFER RUTA 1040", "CHOFER RUTA 104O", "CHOFER RUTA 1040", "CHOFER RUTA 1070"],
+        *[[title] * 4 for title in ("GERENTE", sales, clerk, "CONTADOR")] * 100,
+    ]
+    rows = [
+        line(f"P{person} X", month, posicion=title)
+        for person, career in enumerate(careers)
+        for month, title in enumerate(career, start=1)
+    ]
+    catalogue = titles.title_catalogue(frame(spark, "staging_lines", rows))
+    assert dict(rows_of(catalogue.where("spelling != standard"), "spelling", "standard")) == {
+        "Gerente (recursos humanos)": "GERENTE (RECURSOS HUMANOS)",
+        "GERENTE (HASTA NUEVO AVISO)": "GERENTE",
+        "CONTAADOR": "CONTADOR",
+        "AUXILIAR DEBCOBROS": clerk,
+        "CHOFER RUTA 104O": "CHOFER RUTA 1040",
+    }
+
+
 def test_freely_typed_titles_lose_their_slips_but_no_steady_job(spark, sample):
     steady = f"""
         SELECT posicion FROM (
@@ -179,7 +208,9 @@ def test_freely_typed_titles_lose_their_slips_but_no_steady_job(spark, sample):
     jobs = [title for (title,) in rows_of(run_sql(sample, steady))]
     catalogue = queries.standardize_retyped_titles(spark, sample).where("kind = 'title'").toPandas()
     assert list(catalogue.set_index("spelling").standard[jobs]) == jobs != []
-    assert catalogue.standard.nunique() < 0.45 * len(catalogue)
+    assert catalogue.standard.nunique() < 0.26 * len(catalogue)
+    rows_by_standard = catalogue[catalogue.rule != "ambiguous"].groupby("standard").row_count.sum()
+    assert (rows_by_standard <= 3).sum() < 0.05 * len(catalogue)
 
 
 def test_a_respelling_no_longer_opens_an_interval(spark, tmp_path):
