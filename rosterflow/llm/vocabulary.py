@@ -11,6 +11,9 @@ from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,18 +34,22 @@ from rosterflow.operators.keys import number_rows
 from rosterflow.session import shuffle_partitions
 from rosterflow.sources.scratch import materialize
 
-SHARD_TERMS = 2**17
+SHARD_TERMS = 2**13
 
 # Transducers of up to this size in all are sent to the texts. Beyond it the terms go to them.
 BROADCAST_BYTES = 32 * 2**20
 
 _SHARD_BYTES = 2**21
 
+# A source's counts are shuffled as one row for each block of so many ordinals.
+_BLOCK_ORDINALS = 2**13
+
 # Lower-cases A to Z and turns all other ASCII into spaces.
 _FOLD = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256)).lower()
 
 _SHARDS = "lang string, first_term binary, first_ordinal long, terms long, transducer binary"
 _ADDRESSED = "lang string, source string, term binary, count long, shard long"
+_PACKED = "lang string, source string, block long, places binary, counts binary"
 _COUNTS = "lang string, source string, ordinal long, count long"
 
 
@@ -60,6 +67,14 @@ class Vocabulary:
     shards: DataFrame
 
 
+class _Shard(NamedTuple):
+    """A shard within a task. `lead` is the first two bytes of its first term, as a number."""
+
+    lead: int
+    first_ordinal: int
+    transducer: TermTransducer
+
+
 def build_vocabulary(
     texts: DataFrame, min_documents: int, shard_terms: int = SHARD_TERMS
 ) -> Vocabulary:
@@ -85,8 +100,7 @@ def recount(
     texts, shards = texts.select("lang", "source", "text"), vocabulary.shards
     size = shards.agg(F.sum(F.length("transducer"))).first()[0] or 0
     count = _count_at_the_texts if size <= broadcast_bytes else _count_at_the_shards
-    counts = count(texts, shards).groupBy("lang", "source", "ordinal")
-    return counts.agg(F.sum("count").alias("count"))
+    return count(texts, shards)
 
 
 def _count_at_the_texts(texts: DataFrame, shards: DataFrame) -> DataFrame:
@@ -94,28 +108,69 @@ def _count_at_the_texts(texts: DataFrame, shards: DataFrame) -> DataFrame:
     spark = texts.sparkSession
     packed = spark.sparkContext.broadcast(shards.collect())
 
-    def unpack() -> dict[str, list[tuple[int, TermTransducer]]]:
+    def unpack() -> dict[str, list[_Shard]]:
         by_language = defaultdict(list)
-        for shard in packed.value:
-            transducer = TermTransducer.from_bytes(shard.transducer)
-            by_language[shard.lang].append((shard.first_ordinal, transducer))
+        for row in sorted(packed.value, key=lambda row: row.first_ordinal):
+            lead = int.from_bytes(row.first_term.ljust(2)[:2])
+            transducer = TermTransducer.from_bytes(row.transducer)
+            by_language[row.lang].append(_Shard(lead, row.first_ordinal, transducer))
         return by_language
 
-    transducers = once_per_worker(spark, unpack)
+    unpacked = once_per_worker(spark, unpack)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, rows in _by_language(batches):
             data, starts, stops, owners = _term_spans(rows["text"])
-            ordinals, waiting = np.full(len(starts), UNKNOWN), np.arange(len(starts))
-            for first, transducer in transducers().get(lang, ()):
-                found = transducer.ordinals(data, starts[waiting], stops[waiting])
-                known = found != UNKNOWN
-                ordinals[waiting[known]], waiting = first + found[known], waiting[~known]
+            ordinals = _ordinals(unpacked().get(lang, []), data, starts, stops)
             sources, kept = rows["source"].dictionary_encode(), ordinals != UNKNOWN
-            code, ordinal, counts = _tally(sources.indices.to_numpy()[owners[kept]], ordinals[kept])
-            yield _batch(lang, source=sources.dictionary.take(code), ordinal=ordinal, count=counts)
+            tally = _tally(sources.indices.to_numpy()[owners[kept]], ordinals[kept])
+            yield _pack(lang, sources.dictionary, *tally)
+
+    key = ["lang", "source", "block"]
+    blocks = texts.mapInArrow(count, _PACKED).repartition(*key).sortWithinPartitions(*key)
+    return blocks.mapInArrow(_add_up, _COUNTS)
+
+
+def _pack(
+    lang: str, sources: pa.Array, codes: np.ndarray, ordinals: np.ndarray, counts: np.ndarray
+) -> pa.RecordBatch:
+    blocks, places = np.divmod(ordinals, _BLOCK_ORDINALS)
+    firsts = np.flatnonzero(np.diff(codes, prepend=-1) | np.diff(blocks, prepend=-1))
+    offsets = np.append(firsts, len(codes))
+    return _batch(
+        lang,
+        source=sources.take(codes[firsts]),
+        block=blocks[firsts],
+        places=from_raw_bytes(2 * offsets, places.astype("<u2"), pa.binary()),
+        counts=from_raw_bytes(4 * offsets, counts.astype("<u4"), pa.binary()),
+    )
+
 
-    return texts.mapInArrow(count, _COUNTS)
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum sorted rows of `_pack` as they stream by, so that only one block's totals are held."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for (lang, source, block), parts in groupby(rows, itemgetter("lang", "source", "block")):
+        totals = np.zeros(_BLOCK_ORDINALS, np.int64)
+        for part in parts:
+            totals[np.frombuffer(part["places"], "<u2")] += np.frombuffer(part["counts"], "<u4")
+        used = np.flatnonzero(totals)
+        sources, ordinals = pa.repeat(source, len(used)), block * _BLOCK_ORDINALS + used
+        yield _batch(lang, source=sources, ordinal=ordinals, count=totals[used])
+
+
+def _ordinals(
+    shards: list[_Shard], data: np.ndarray, starts: np.ndarray, stops: np.ndarray
+) -> np.ndarray:
+    """Each term is read only by the shards whose range its first two bytes can lie in."""
+    leads = data[starts].astype(np.uint16) << 8 | data[starts + 1]
+    order, ordinals = np.argsort(leads, kind="stable"), np.full(len(starts), UNKNOWN)
+    ascending, bounds = leads[order], np.uint16([*(shard.lead for shard in shards), 2**16 - 1])
+    firsts, lasts = ascending.searchsorted(bounds), ascending.searchsorted(bounds[1:], "right")
+    for shard, first, last in zip(shards, firsts, lasts):
+        terms = order[first:last]
+        found = shard.transducer.ordinals(data, starts[terms], stops[terms])
+        ordinals[terms[found != UNKNOWN]] = shard.first_ordinal + found[found != UNKNOWN]
+    return ordinals
 
 
 def _count_at_the_shards(texts: DataFrame, shards: DataFrame) -> DataFrame:
@@ -156,6 +211,8 @@ def _count_at_the_shards(texts: DataFrame, shards: DataFrame) -> DataFrame:
         .repartition(tasks, "shard", "copy")
         .sortWithinPartitions("shard", F.col("transducer").isNull())
         .mapInArrow(_read_terms, _COUNTS)
+        .groupBy("lang", "source", "ordinal")
+        .agg(F.sum("count").alias("count"))
     )
 
 
