@@ -1,3 +1,3 @@
 """Monthly payroll spreadsheets in, a dimensional model with history out, on Apache Spark."""
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

@@ -26,6 +26,16 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def reads_little(rows: DataFrame) -> bool:
+    """Whether all tables behind the rows would together pass the size check for a broadcast.
+
+    The planner multiplies the sizes of joined tables, which is far too much for mere lookups.
+    """
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (leaves.apply(place).stats().sizeInBytes() for place in range(leaves.size()))
+    return sum(sizes) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
