@@ -79,7 +79,8 @@ def test_odd_rows_equal_the_plain_search(spark):
     rows = [row for row in ODD_ROWS if LONG_TEXT not in (row[1] or "")]
     rows += enumerate(looping, start=100)
     expected = [(doc_id, plain_result(text)) for doc_id, text in rows]
-    assert sorted(results(detect_runs(documents(spark, rows))), key=str) == sorted(expected, key=str)
+    found = results(detect_runs(documents(spark, rows)))
+    assert sorted(found, key=str) == sorted(expected, key=str)
 
 
 def test_very_long_texts_and_periods_are_read_whole(spark):
