@@ -76,7 +76,7 @@ def label_chains(
     `score` gives the log potentials of some distinct codes. Chains are cut into blocks that run
     side by side. Neighbouring blocks pass each other their forward and backward messages, and a
     block runs again if one that it receives has changed. That ends with the marginals of the whole
-    chain, usually after the second pass.
+    chain, usually after the second pass, and at the latest after one for each of its blocks.
     """
     counts = -(-np.diff(offsets) // block_places)
     within = ranges(np.zeros_like(counts), counts)
@@ -88,7 +88,7 @@ def label_chains(
     # Along the first axis: what concerns a block's first place, and what concerns its last.
     received, beliefs = np.zeros((2, *sums.shape)), np.ones((2, *sums.shape))
     waiting, later = np.arange(len(starts)), np.flatnonzero(within)
-    while len(waiting):
+    for _ in range(counts.max(initial=0)):
         cuts = np.flatnonzero(np.diff(np.cumsum(sizes[waiting]) * len(transitions) // cells)) + 1
         for blocks in np.split(waiting, cuts):
             places, bounds = ranges(starts[blocks], sizes[blocks]), offsets_of(sizes[blocks])
@@ -102,6 +102,8 @@ def label_chains(
         receivers, sides = np.stack([later, later - 1]), [[0], [1]]
         changed = np.abs(sent - received[sides, receivers]).max(2) > _SETTLED
         received[sides, receivers], waiting = sent, np.unique(receivers[changed])
+        if not len(waiting):
+            break
     return labels, segment_sums(sums, offsets_of(counts))
 
 
