@@ -68,7 +68,7 @@ class Vocabulary:
 
 
 class _Shard(NamedTuple):
-    """A shard within a task. `lead` is the first two bytes of its first term, as a number."""
+    """A shard within a task. `lead` is the first eight bytes of its first term, as a number."""
 
     lead: int
     first_ordinal: int
@@ -111,7 +111,7 @@ def _count_at_the_texts(texts: DataFrame, shards: DataFrame) -> DataFrame:
     def unpack() -> dict[str, list[_Shard]]:
         by_language = defaultdict(list)
         for row in sorted(packed.value, key=lambda row: row.first_ordinal):
-            lead = int.from_bytes(row.first_term.ljust(2)[:2])
+            lead = int.from_bytes(row.first_term.ljust(8, b"\0")[:8])
             transducer = TermTransducer.from_bytes(row.transducer)
             by_language[row.lang].append(_Shard(lead, row.first_ordinal, transducer))
         return by_language
@@ -161,10 +161,14 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _ordinals(
     shards: list[_Shard], data: np.ndarray, starts: np.ndarray, stops: np.ndarray
 ) -> np.ndarray:
-    """Each term is read only by the shards whose range its first two bytes can lie in."""
-    leads = data[starts].astype(np.uint16) << 8 | data[starts + 1]
-    order, ordinals = np.argsort(leads, kind="stable"), np.full(len(starts), UNKNOWN)
-    ascending, bounds = leads[order], np.uint16([*(shard.lead for shard in shards), 2**16 - 1])
+    """Each term is read only by the shards whose range the eight bytes at its start allow.
+
+    A shorter term is followed by a space, which sorts before all letters, as its end does.
+    """
+    ahead = np.ndarray(len(data), ">u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
+    leads = ahead[starts].astype(np.uint64)
+    order, ordinals = np.argsort(leads), np.full(len(starts), UNKNOWN)
+    ascending, bounds = leads[order], np.uint64([*(shard.lead for shard in shards), 2**64 - 1])
     firsts, lasts = ascending.searchsorted(bounds), ascending.searchsorted(bounds[1:], "right")
     for shard, first, last in zip(shards, firsts, lasts):
         terms = order[first:last]
