@@ -1,7 +1,7 @@
 """Intermediate results on shared storage, where the loss of an executor cannot reach them."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -28,12 +28,16 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new, empty shared folder that lasts as long as the `scratch_scope` or application."""
+def _new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
     folder = TemporaryFolder(spark, _shared_root(spark), label)
     if (scope := _scope.get()) is not None:
         scope.callback(folder.remove)
-    return folder.path
+    return folder
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Make a new, empty shared folder that lasts as long as the `scratch_scope` or application."""
+    return _new_folder(spark, label).path
 
 
 @contextmanager
@@ -54,6 +58,29 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     Later readers can prune columns, and the planner sees the true size when it picks a join.
     """
-    path = f"{scratch_folder(rows.sparkSession, label)}/rows"
+    return _written(rows, scratch_folder(rows.sparkSession, label))
+
+
+def in_steps(
+    rows: DataFrame, steps: Iterable[tuple[str, Callable[[DataFrame], DataFrame]]]
+) -> DataFrame:
+    """Pass the rows through labelled steps, and materialize what each one returns.
+
+    Once a result is written, the step's own scratch folders and the result before it are freed, so
+    storage holds two results at most. What `rows` itself reads is left alone.
+    """
+    previous = None
+    for label, step in steps:
+        folder = _new_folder(rows.sparkSession, label)
+        with scratch_scope():
+            rows = _written(step(rows), folder.path)
+        if previous is not None:
+            previous.remove()
+        previous = folder
+    return rows
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -82,3 +82,20 @@ def test_a_scope_frees_only_the_scratch_that_was_made_in_it(spark):
         inside = [new_folder(), *together(spark, new_folder)]
         assert all(folder.is_dir() for folder in inside)
     assert outside.is_dir() and not any(folder.exists() for folder in inside)
+
+
+def test_steps_free_all_but_their_input_and_the_last_result(spark, tmp_path, monkeypatch):
+    given, held = scratch.materialize(spark.range(3), "given"), []
+
+    def labels():
+        return sorted(folder.name.partition("-")[0] for folder in tmp_path.iterdir())
+
+    def double(rows):
+        held.append(labels())
+        return scratch.materialize(rows, "helper").withColumn("id", F.col("id") * 2)
+
+    monkeypatch.setattr(scratch, "_shared_root", lambda _: str(tmp_path))
+    result = scratch.in_steps(given, [(label, double) for label in "abc"])
+    assert [*held, labels()] == [["a"], ["a", "b"], ["b", "c"], ["c"]]
+    assert_rows(result, [(0,), (8,), (16,)])
+    assert given.count() == 3
