@@ -4,13 +4,14 @@
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterflow.llm import stages
 from rosterflow.llm.corpus import read_documents
 from rosterflow.session import build_session, short_lived_shuffles
-from rosterflow.sources.scratch import materialize
+from rosterflow.sources.scratch import in_steps
 
 STAGES = [
     ("language_id", stages.keep_known_languages),
@@ -25,13 +26,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pass a folder's `documents` through all stages and return the pieces of the sequences.
 
     Each stage's result is written as Parquet to the shared scratch folder and read by the next, so
-    a lost executor costs at most a part of one stage.
+    a lost executor costs at most a part of one stage. It is freed once the next is written.
     """
-    docs = read_documents(spark, sf_dir)
+    steps = [(name, partial(stage, spark, folder=sf_dir)) for name, stage in STAGES]
     with short_lived_shuffles(spark):
-        for name, stage in STAGES:
-            docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+        return in_steps(read_documents(spark, sf_dir), steps)
 
 
 def main() -> None:
