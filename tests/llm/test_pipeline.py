@@ -1,10 +1,13 @@
 """Each stage's decisions take effect, and the whole pipeline packs what they keep."""
 
+import os
+
 import pytest
 
 import corpus_pipeline
 from rosterflow.llm import stages
 from rosterflow.llm.corpus import DOCUMENT_COLUMNS, read_documents
+from rosterflow.sources.scratch import CHECKPOINT_SETTING
 from tests.llm.corpora import ODD_ROWS, documents, lower_ascii, stored
 from tests.support import rows_of
 
@@ -84,7 +87,10 @@ def test_an_empty_table_stays_empty(spark, sample, name):
 
 def test_the_whole_pipeline_on_the_sample(spark, sample):
     texts, labels = stored(sample, "documents", "text"), stored(sample, "labels", "quality")
+    shared = spark.conf.get(CHECKPOINT_SETTING)
+    before = set(os.listdir(shared))
     pieces = corpus_pipeline.run(spark, sample).toPandas()
+    assert [name.partition("-")[0] for name in set(os.listdir(shared)) - before] == ["packing"]
     packed = pieces.groupby("doc_id").agg({"length": "sum", "doc_tokens": "max"})
     assert (packed.length == packed.doc_tokens).all()
     wordings = {lower_ascii(texts[doc_id]) for doc_id in packed.index}
