@@ -53,7 +53,7 @@ def split_words(texts: pa.Array) -> Words:
     return words.respell(pc.replace_with_mask(spellings, marked, letters))
 
 
-class _Features:
+class WordFeatures:
     """The weight columns that are active for each of some distinct words."""
 
     def __init__(self, words: pa.Array, entries: np.ndarray) -> None:
@@ -107,13 +107,25 @@ class LanguageTagger(NamedTuple):
         transitions, emissions = np.split(self.weights, [count * count])
         return transitions.reshape(count, count), emissions.reshape(count, -1)
 
+    def slopes(
+        self, features: WordFeatures, codes: np.ndarray, chains: np.ndarray, labels: np.ndarray
+    ) -> np.ndarray:
+        """The slope at each weight of the negative log-likelihood of some labelled chains."""
+        transitions, emissions = self.parts()
+        errors, moves = forward_backward(features.scores(emissions), codes, chains, transitions)
+        errors[np.arange(len(labels)), labels] -= 1
+        followers = np.delete(np.arange(len(labels)), chains[:-1])
+        np.subtract.at(moves, (labels[followers - 1], labels[followers]), 1)
+        by_word = np.stack([np.bincount(codes, of_language) for of_language in errors.T])
+        return np.append(moves, features.gradient(by_word, emissions.shape[1]))
+
     def tag(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, pa.Array]:
         """Per text: the main language, its expected share of the words, and the spans of each."""
         words, (transitions, emissions) = split_words(texts), self.parts()
         entries = find(words.vocabulary, self.lexicon)
 
         def score(codes: np.ndarray) -> np.ndarray:
-            return _Features(words.vocabulary.take(codes), entries[codes]).scores(emissions)
+            return WordFeatures(words.vocabulary.take(codes), entries[codes]).scores(emissions)
 
         labels, sums = label_chains(score, words.codes, words.offsets, transitions)
         shares = sums / np.maximum(words.lengths, 1)[:, None]
@@ -190,8 +202,7 @@ def _train(
     least_updates: int,
 ) -> int:
     """Raise the conditional likelihood of spliced chains, about as many words as each slice has."""
-    transitions, emissions = tagger._replace(weights=weights).parts()
-    optimiser, seen, count = Adam(weights, rate), 0, len(tagger.languages)
+    tagger, optimiser, seen = tagger._replace(weights=weights), Adam(weights, rate), 0
     for batch in text_slices(batches):
         words = split_words(batch["text"].cast(pa.string()))
         if not len(usable := np.flatnonzero(words.lengths)):
@@ -209,13 +220,8 @@ def _train(
             labels = np.repeat(languages[texts], lengths)
             chains = np.append(np.arange(0, len(codes), _CHAIN_WORDS), len(codes))
 
-            features = _Features(words.vocabulary.take(present), entries[present])
-            errors, moves = forward_backward(features.scores(emissions), codes, chains, transitions)
-            errors[np.arange(len(labels)), labels] -= 1
-            followers = np.delete(np.arange(len(labels)), chains[:-1])
-            np.subtract.at(moves, (labels[followers - 1], labels[followers]), 1)
-            by_word = np.stack([np.bincount(codes, errors[:, label]) for label in range(count)])
-            slopes = np.append(moves, features.gradient(by_word, emissions.shape[1]))
+            features = WordFeatures(words.vocabulary.take(present), entries[present])
+            slopes = tagger.slopes(features, codes, chains, labels)
             optimiser.descend((slopes / len(labels)).astype(np.float32))
         seen += len(usable)
     return seen

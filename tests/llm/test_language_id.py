@@ -9,7 +9,12 @@ import pytest
 
 from rosterflow.llm import production, queries
 from rosterflow.llm.crf import forward_backward, label_chains
-from rosterflow.llm.language_id import LanguageTagger, fit_language_tagger, identify_languages
+from rosterflow.llm.language_id import (
+    LanguageTagger,
+    WordFeatures,
+    fit_language_tagger,
+    identify_languages,
+)
 from tests.llm.corpora import ODD_ROWS, documents, fold_of, prose, stored
 from tests.support import rows_of
 
@@ -143,3 +148,27 @@ def test_rows_without_language_or_letters_teach_nothing(spark):
     untaught = fit_language_tagger(documents(spark, useless))
     tagged = identify_languages(documents(spark, useless), untaught)
     assert rows_of(tagged, "lang_pred") == [("und",)] * 3
+
+
+def test_the_training_slopes_are_those_of_the_enumerated_likelihood():
+    chance, lexicon = np.random.default_rng(3), pa.array(["the", "und"])
+    features = WordFeatures(pa.array(["und", "the", "mañana", "a"]), np.array([1, 0, 2, 2]))
+    chains = np.array([0, 4, 5, 8])
+    codes, labels = np.array([0, 1, 2, 3, 2, 1, 1, 0]), chance.integers(0, 3, chains[-1])
+    weights = chance.normal(0, 0.2, 3 * (3 + 2**16 + len(lexicon) + 1))
+    tagger = LanguageTagger(["de", "en", "es"], lexicon, weights)
+
+    def loss(moved):
+        transitions, emissions = tagger._replace(weights=moved).parts()
+        scores, total = features.scores(emissions), 0.0
+        for start, stop in pairwise(chains):
+            paths = np.array([labels[start:stop], *product(range(3), repeat=stop - start)])
+            logs = scores[codes[start:stop], paths].sum(1)
+            logs += transitions[paths[:, :-1], paths[:, 1:]].sum(1)
+            total += np.logaddexp.reduce(logs[1:]) - logs[0]
+        return total
+
+    slopes = tagger.slopes(features, codes, chains, labels)
+    for step in chance.normal(0, 1e-6, (10, len(weights))):
+        change = (loss(weights + step) - loss(weights - step)) / 2
+        assert slopes @ step == pytest.approx(change, rel=1e-5)
