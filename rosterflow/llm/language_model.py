@@ -29,11 +29,34 @@ from rosterflow.sources.scratch import materialize
 END_TOKEN = "\n"
 
 _SLICE_BYTES = 12 * 2**20
-_TRUNCATION = 16
-_MAX_LANES = 512
 
-# Few lanes are used on little text, so that it still gives about this many updates.
-_UPDATES_PER_SLICE = 128
+
+class Schedule(NamedTuple):
+    """How a task cuts its text into training updates. Every schedule covers every token.
+
+    Attributes:
+        truncation: The steps through which one update propagates back.
+        slice_bytes: How much text is laid out at once, in lanes that run side by side.
+        updates_per_slice: A slice gets as many lanes as leave it about this many updates.
+        max_lanes: The most lanes, beyond which a slice gives more updates instead.
+    """
+
+    truncation: int = 16
+    slice_bytes: int = _SLICE_BYTES
+    updates_per_slice: int = 128
+    max_lanes: int = 512
+
+    def lanes(self, tokens: int) -> int:
+        """The lanes for a slice of so many tokens."""
+        return min(tokens // (self.truncation * self.updates_per_slice) + 1, self.max_lanes)
+
+    def windows(self, units: np.ndarray) -> Iterator[np.ndarray]:
+        """Each update's targets by step and lane, after one step with the units before them."""
+        lanes = self.lanes(len(units))
+        steps = -(-len(units) // lanes)
+        for first in range(0, steps, self.truncation):
+            reach = np.arange(first - 1, min(first + self.truncation, steps))
+            yield units.take(steps * np.arange(lanes) + reach[:, None], mode="wrap")
 
 
 def split_tokens(texts: pa.Array) -> Words:
@@ -91,6 +114,7 @@ def fit_language_model(
     shape: Shape = Shape(),
     rates: tuple[float, ...] = (0.01, 0.006, 0.003),
     head_words: int = 2**18,
+    schedule: Schedule = Schedule(),
 ) -> LanguageModel:
     """Count all tokens and train the network for one epoch over all of them.
 
@@ -99,8 +123,8 @@ def fit_language_model(
     it only bounds the counts that are looked up without a join.
 
     The commonest words get three quarters of the `shape`'s units, and the others share the rest. A
-    task trains on its rows in their order, so the weights depend on how the table is cut into files
-    and partitions. The counts do not.
+    task trains on its rows in their order, by the `schedule`, so the weights depend on how the
+    table is cut into files and partitions. The counts do not.
 
     A null text is empty, and repeated rows count again. Without rows the network stays untrained.
     """
@@ -115,7 +139,8 @@ def fit_language_model(
     share = F.pmod(F.xxhash64("doc_id"), F.lit(len(rates)))
     for number, rate in enumerate(rates):
         texts = docs.where(share == number).select(whole_text())
-        weights = train_and_average(texts, weights, partial(_train, head=short_head, rate=rate))
+        train = partial(_train, head=short_head, rate=rate, schedule=schedule)
+        weights = train_and_average(texts, weights, train)
     return LanguageModel(counts, tokens, distinct, head, unit_mass, weights)
 
 
@@ -148,18 +173,20 @@ def _unit_mass(counts: DataFrame, head: Head) -> np.ndarray:
     return np.maximum(mass, 1)
 
 
-def _train(weights: np.ndarray, batches: Iterator[pa.RecordBatch], head: Head, rate: float) -> int:
+def _train(
+    weights: np.ndarray,
+    batches: Iterator[pa.RecordBatch],
+    head: Head,
+    rate: float,
+    schedule: Schedule,
+) -> int:
     """Cut each slice's stream of units into lanes, and carry their states across the windows."""
     network, optimiser, seen = Network(head.shape, weights), Adam(weights, rate), 0
-    for batch in text_slices(batches, _SLICE_BYTES):
+    for batch in text_slices(batches, schedule.slice_bytes):
         words = split_tokens(batch["text"])
         units = head.units(words.vocabulary)[words.codes]
-        lanes = min(len(units) // (_TRUNCATION * _UPDATES_PER_SLICE) + 1, _MAX_LANES)
-        steps = -(-len(units) // lanes)
-        starts, state = steps * np.arange(lanes), network.blank_state(lanes)
-        for first in range(0, steps, _TRUNCATION):
-            places = starts + np.arange(first - 1, min(first + _TRUNCATION, steps))[:, None]
-            window = units.take(places, mode="wrap")
+        state = network.blank_state(schedule.lanes(len(units)))
+        for window in schedule.windows(units):
             gradient, state = network.gradient(window[:-1], window[1:], state)
             optimiser.descend(gradient / max(1.0, float(np.linalg.norm(gradient))))
         seen += len(units)

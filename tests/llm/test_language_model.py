@@ -10,7 +10,7 @@ import pytest
 
 from rosterflow.llm import queries
 from rosterflow.llm.gru import END, Network, Shape, initial_weights
-from rosterflow.llm.language_model import Head, fit_language_model, score_likelihood
+from rosterflow.llm.language_model import Head, Schedule, fit_language_model, score_likelihood
 from tests.llm.corpora import ODD_ROWS, documents, fold_of, plain_words, stored
 from tests.support import assert_rows, rows_of
 
@@ -121,3 +121,16 @@ def test_the_query_beats_word_counts_on_held_out_documents(spark, sample):
     assert set(scored.train_tokens) == {scored.n_tokens[~scored.held_out].sum()}
     held_out = scored[scored.held_out].sum()
     assert held_out.score - held_out.base_score > 0.25 * held_out.n_tokens
+
+
+@pytest.mark.parametrize("tokens", [1, 17, 5003])
+@pytest.mark.parametrize(
+    "schedule", [Schedule(), Schedule(truncation=3, updates_per_slice=2, max_lanes=7)]
+)
+def test_every_schedule_trains_on_each_token_after_its_predecessor(schedule, tokens):
+    windows = list(schedule.windows(np.arange(tokens)))
+    assert all(len(window) <= schedule.truncation + 1 for window in windows)
+    assert all(((window[:-1] + 1) % tokens == window[1:]).all() for window in windows)
+    targets = np.concatenate([window[1:] for window in windows])
+    assert targets.shape[1] <= schedule.max_lanes
+    assert list(targets.T.flat[:tokens]) == list(range(tokens))
