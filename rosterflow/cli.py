@@ -21,6 +21,7 @@ from rosterflow.session import build_session
 from rosterflow.sources.database import URL_SETTING, Database
 from rosterflow.sources.tables import SCHEMAS
 from rosterflow.sources.warehouse import Warehouse
+from rosterflow.streaming.deliveries import sweep_inbox
 from rosterflow.streaming.rosters import watch_inbox
 from rosterflow.streaming.sink import catch_up
 
@@ -71,6 +72,12 @@ def _watch(args: argparse.Namespace) -> None:
         writer.trigger(processingTime=args.every).start().awaitTermination()
 
 
+def _sweep(args: argparse.Namespace) -> None:
+    """Append the pay lines of new and mended workbooks to the roster table, from any inbox."""
+    warehouse = Warehouse(build_session(), args.warehouse)
+    print(json.dumps(sweep_inbox(warehouse, args.inbox, args.profile)))
+
+
 def _publish(args: argparse.Namespace) -> str | None:
     """Copy staging and the model to the database named in the Spark settings."""
     spark = build_session()
@@ -181,6 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     add("report", _report, "warehouse", "--run", "--rows", "--output")
     add("merge-employees", _merge, "warehouse")
     add("watch", _watch, "inbox", "warehouse", "--every", "--profile")
+    add("sweep", _sweep, "inbox", "warehouse", "--profile")
     add("publish", _publish, "warehouse", "--prefix", "--insert-only", "--profile")
     add("init-database", _init_database, "branches", "--prefix")
     add("load-database", _load_database, "inbox", "--prefix", "--profile", "--rows", "--output")

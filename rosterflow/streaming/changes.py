@@ -33,7 +33,7 @@ def append_to_log(
     every = int(transaction.spark.conf.get(COMPACTION_SETTING, str(_BATCHES_PER_COMPACTION)))
     counter = f"appends.{table}"
     if transaction.settings.setdefault(counter, 0) >= max(every, 1):
-        transaction.replace(table, reduced(transaction.read(table)))
+        transaction.replace(table, reduced(transaction.read(table, rows.schema)))
         transaction.settings[counter] = 0
     transaction.settings[counter] += 1
     return transaction.append(table, rows)

@@ -6,20 +6,19 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rosterflow.functions.numbers import to_amount, total
 from rosterflow.functions.periods import file_period
-from rosterflow.jobs.intake import QUARANTINED_FILES, ROSTER
+from rosterflow.jobs.intake import ROSTER
 from rosterflow.operators.joins import lookup
-from rosterflow.operators.keys import absent_rows
 from rosterflow.plans.backfill import GENDER, LOOKUP_KEY, backfill, build_master, with_lookup_key
-from rosterflow.plans.screening import extract_rosters, kept_lines
+from rosterflow.plans.screening import kept_lines
 from rosterflow.profile import DEFAULT_PROFILE, Profile
-from rosterflow.session import together
 from rosterflow.sources import inbox
 from rosterflow.sources.files import Folder
 from rosterflow.sources.listing import Listing, list_folder
 from rosterflow.sources.scratch import materialize, scratch_scope
-from rosterflow.sources.tables import ARRIVAL, ORIGIN
+from rosterflow.sources.tables import ORIGIN
 from rosterflow.sources.warehouse import Transaction, Warehouse
 from rosterflow.streaming.changes import VERSION, ChangeLog, append_to_log, rows_of_keys
+from rosterflow.streaming.deliveries import is_storage_fault, quarantined_files, take_in_due
 from rosterflow.streaming.sink import commit_batches
 
 GENDER_MASTER = "gender_master"
@@ -39,26 +38,23 @@ def watch_inbox(
 ) -> DataStreamWriter:
     """Append each new workbook's pay lines to `ROSTER`, or its fault to `QUARANTINED_FILES`.
 
-    The stream never delivers a file of zero bytes. Those are looked for once after each start.
+    Each batch also tries the files again that storage failed to deliver. The first after a start
+    looks for broken files that have changed, and for those of zero bytes, which no stream delivers.
     """
     spark, just_started = warehouse.spark, True
 
     def write(transaction: Transaction, batch: DataFrame) -> None:
         nonlocal just_started
         with scratch_scope():
-            sheets = inbox.decode_listed(Listing(Folder(spark, folder).for_tasks(), batch))
-            lines = extract_rosters(sheets.rows.drop(ARRIVAL), profile)
-            faults = sheets.unreadable_files()
+            others = quarantined_files(transaction)
             if just_started:
                 empty = inbox.zero_byte_files(list_folder(spark, folder, profile.file_pattern))
-                known = transaction.read(QUARANTINED_FILES, empty.schema)
-                faults = faults.unionByName(absent_rows(empty, known, ["source_file"], unique=True))
-                just_started = False
-            together(
-                spark,
-                lambda: transaction.append(ROSTER, lines),
-                lambda: transaction.append(QUARANTINED_FILES, faults),
-            )
+                others, just_started = others.unionByName(empty), False
+            else:
+                others = others.where(is_storage_fault(F.col("error")))
+            entries = batch.union(others.select("source_file", F.lit(True))).distinct()
+            listing = Listing(Folder(spark, folder).for_tasks(), materialize(entries, "entries"))
+            take_in_due(transaction, listing, profile)
 
     files = inbox.watch_files(spark, folder, profile.file_pattern, files_per_batch)
     return commit_batches(files, warehouse, ROSTER, write)
