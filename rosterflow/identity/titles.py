@@ -6,7 +6,7 @@ word must be far rarer than its correction, and the people who have it must have
 What is left is compared only within one person's career, where going back shows a slip.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterflow.functions.people import full_name
@@ -32,6 +32,12 @@ _TWO_TYPOS_FROM = 8
 # What its users keep for this many periods on average is no passing slip.
 _STEADY_PERIODS = 3
 
+# A name with more titles than this in one month stands for no single career.
+_TITLES_PER_MONTH = 3
+
+# Two typing errors are at most this many edits, since a swap counts as two.
+_MOST_EDITS = 4
+
 
 def title_words(text: Column) -> Column:
     """A title's words without case, accents and punctuation. Shortened ones end in `.`."""
@@ -45,8 +51,9 @@ def title_catalogue(staging: DataFrame, rarity: int = 10) -> DataFrame:
     - `respelled`: it differs only in case, accents, punctuation, notes or function words. A bracket
       is no note if it has capitals or stays for months, as a field of work does.
     - `mistyped`: a word is a typing error away from one that the same people have and that is
-      `rarity` times as common, or the whole title is one away from what they held around it. A
-      word that they keep from then on is no slip, unless it merely has a letter too many or few.
+      `rarity` times as common, or the whole title is within two of what they held around it, in
+      full or with a word shortened. A word that they keep from then on is no slip, unless it merely
+      has a letter too many or few.
     - `abbreviated`: its shortened words fit just one title. If several, it is `ambiguous`.
     - `blank`: it has no word, and no standard form.
     """
@@ -159,9 +166,38 @@ def _gives_way(rare: Column, common: Column, rarity: int) -> Column:
 
 
 def _typos(written: Column, meant: Column) -> Column:
-    """The edit distance, but 1 where two letters have merely changed places."""
+    """The edit distance, but 1 where two letters have merely changed places. Null if it is far."""
+    edits = F.levenshtein(written, meant, _MOST_EDITS)
     reordered = F.sort_array(F.split(written, "")) == F.sort_array(F.split(meant, ""))
-    return F.levenshtein(written, meant) - (reordered & (written != meant)).cast("int")
+    return F.when(edits >= 0, edits - (reordered & (written != meant)).cast("int"))
+
+
+def _places(text: Column) -> Column:
+    return F.sequence(F.lit(1), F.length(text))
+
+
+def _within_two_typos(written: Column, meant: Column) -> Column:
+    """Whether at most two characters were lost, added, mistaken or swapped with a neighbour."""
+
+    def one_left_after_swap(place: Column) -> Column:
+        swapped = F.overlay(written, F.reverse(F.substring(written, place, 2)), place, 2)
+        return _typos(swapped, meant) <= 1
+
+    typos = _typos(written, meant)
+    return typos.isNotNull() & ((typos <= 2) | F.exists(_places(written), one_left_after_swap))
+
+
+def _mistypes(written: Column, title: Column) -> Column:
+    """Whether it is within two typos of the title, or of the title with one word cut short."""
+
+    def when_cut_at(place: Column) -> Column:
+        head, tail = F.left(title, place), F.substr(title, place + 1)
+        shortened = F.concat(head, F.regexp_replace(tail, r"^\S+", "."))
+        inside_word = head.rlike(r"\p{L}{3}$") & tail.rlike(r"^\p{L}")
+        return inside_word & _within_two_typos(written, shortened)
+
+    as_abbreviation = written.contains(".") & F.exists(_places(title), when_cut_at)
+    return _within_two_typos(written, title) | as_abbreviation
 
 
 def _with_words_mended(spellings: DataFrame, holders: DataFrame, rarity: int) -> DataFrame:
@@ -229,38 +265,53 @@ def _borne_out(
     return slips.join(verdicts.agg(plausible.alias("plausible")).where("plausible"), pair, "semi")
 
 
-def _slips_in_careers(draft: DataFrame, holders: DataFrame, rarity: int) -> DataFrame:
-    """The title `meant` by a passing `standard` that most of its holders had beside a like one.
+def _careers(draft: DataFrame, holders: DataFrame) -> DataFrame:
+    """Each name's `career`: its standard titles, with the `first` and `last` month of each.
 
-    They must have had the other before and after. For a single month of a far rarer title, after
-    is enough, and so is before unless its end could be a new grade or field.
-    Only months in which a person has one title count, so the calendar bounds what is compared.
+    A month may hold a second post or a namesake, but one with many titles tells nothing. The
+    calendar thus bounds a career, also that of a placeholder.
     """
-    standards = draft.select("kind", "spelling", "standard").dropna()
-    careers = (
-        lookup(holders, standards, ["kind", "spelling"], "inner")
+    standards = draft.where(F.col("rule") != "ambiguous").select("kind", "spelling", "standard")
+    month = ["kind", "name", "month"]
+    return (
+        lookup(holders, standards.dropna(), ["kind", "spelling"], "inner")
         .select("kind", "name", "standard", F.explode("months").alias("month"))
-        .groupBy("kind", "name", "month")
-        .agg(F.when(F.min("standard") == F.max("standard"), F.min("standard")).alias("title"))
+        .distinct()
+        .withColumn("number", F.row_number().over(Window.partitionBy(*month).orderBy("standard")))
+        .where(F.col("number") <= _TITLES_PER_MONTH + 1)
+        .groupBy(*month)
+        .agg(F.collect_list("standard").alias("titles"))
+        .where(F.size("titles") <= _TITLES_PER_MONTH)
+        .withColumn("title", F.explode("titles"))
         .groupBy("kind", "name", "title")
         .agg(F.min("month").alias("first"), F.max("month").alias("last"))
         .withColumn("text", fold_name(F.regexp_replace("title", _NOTE, "")))
         .groupBy("kind", "name")
         .agg(F.collect_list(F.struct("title", "text", "first", "last")).alias("career"))
     )
+
+
+def _slips_in_careers(draft: DataFrame, holders: DataFrame, rarity: int) -> DataFrame:
+    """The title `meant` by a passing `standard` that most of its holders had beside a like one.
+
+    They must have had the other before and after. For a single month of a far rarer title, after
+    is enough, and so is before unless its end could be a new grade or field.
+    """
     own, other = F.col("own"), F.col("other")
     before, after = other["first"] < own["first"], other["last"] > own["last"]
     same_end = own["text"].endswith(F.right(other["text"], F.lit(_ONE_TYPO_FROM)))
     ungraded = other["text"].rlike(rf"\p{{L}}{{{_ONE_TYPO_FROM}}}$")
     extended = own["text"].startswith(F.concat(other["text"], F.lit(" ")))
     same_grade = (same_end | ungraded) & ~extended & ~own["title"].rlike(_NOTE)
-    fleeting = (own["first"] == own["last"]) & (after | same_grade)
+    fleeting = (own["first"] == own["last"]) & (after | (before & same_grade))
     witnessed = (
-        careers.withColumn("own", F.explode("career"))
+        _careers(draft, holders)
+        .withColumn("own", F.explode("career"))
         .withColumn("other", F.explode("career"))
-        .where((own != other) & (_typos(own["text"], fold_name(other["title"])) <= 2))
-        .groupBy("kind", own["title"].alias("standard"), other["title"].alias("meant"))
+        .where((before & after) | fleeting)
+        .groupBy("kind", own["title"].alias("standard"), other["title"].alias("meant"), "own.text")
         .agg(F.count_if(before & after).alias("enclosed"), F.count_if(fleeting).alias("fleeting"))
+        .withColumn("right_text", fold_name(F.col("meant")))
     )
     witnessed = materialize(witnessed, "witnessed")
     totals = materialize(draft.groupBy("kind", "standard").agg(_total_use()), "standards")
@@ -269,7 +320,8 @@ def _slips_in_careers(draft: DataFrame, holders: DataFrame, rarity: int) -> Data
     rare, common = F.col("rare"), F.col("common")
     witnesses = F.greatest("enclosed", F.when(_gives_way(rare, common, rarity), F.col("fleeting")))
     passing = ~_is_steady(rare) & (rare["rows"] < common["rows"])
-    slips = materialize(witnessed.where(passing & (2 * witnesses >= rare["people"])), "slips")
+    suspects = materialize(witnessed.where(passing & (2 * witnesses >= rare["people"])), "suspects")
+    slips = materialize(suspects.where(_mistypes(F.col("text"), F.col("right_text"))), "slips")
     unsound = slips.select("kind", F.col("standard").alias("meant")).distinct()
     sound = lookup(slips, unsound, ["kind", "meant"], "left_anti").groupBy("kind", "standard")
     return materialize(sound.agg(F.max(F.struct(common, "meant"))["meant"].alias("meant")), "slips")
@@ -319,7 +371,8 @@ def _fits(short: Column, full: Column) -> Column:
 def _expansions(wordings: DataFrame, rarity: int) -> DataFrame:
     """For each wording with a shortened word: the `full` title it fits, or that it is `ambiguous`.
 
-    Fitting titles that would give way to the commonest as slips do not count.
+    Fitting titles that would give way to the commonest as slips do not count. One that merely lacks
+    the full stop comes first, unless it is rarer than the wording and passing: then it lost it.
     """
     keyed, shortened = wordings.select("*", _initials(F.col("text"))), F.col("text").contains(".")
     fulls = keyed.where(~shortened).select(
@@ -328,6 +381,7 @@ def _expansions(wordings: DataFrame, rarity: int) -> DataFrame:
     fitting = join_many(keyed.where(shortened), fulls, ["kind", "initials"])
     fitting = materialize(fitting.where(_fits(F.col("text"), F.col("full.text"))), "fitting")
     only_a_stop = F.col("full.text") == F.replace("text", F.lit("."))
+    only_a_stop &= (F.col("full.use.rows") >= F.col("use.rows")) | _is_steady(F.col("full.use"))
     likeliest = F.max(F.struct(only_a_stop.alias("whole"), "full")).alias("best")
     rival = (F.col("full") != F.col("best.full")) & ~F.col("best.whole")
     rival &= ~_gives_way(F.col("full.use"), F.col("best.full.use"), rarity)

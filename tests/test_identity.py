@@ -199,6 +199,33 @@ def test_fields_in_brackets_and_recent_moves_survive_while_slips_in_a_career_do_
     }
 
 
+def test_double_slips_and_mistyped_abbreviations_are_mended_also_beside_a_second_post(spark):
+    clerk, costs = "AUXILIAR DE COBROS", "AUXILIAR DE COSTOS"
+    slips = ["UANILIAR DE COBROS", "AXUILIAR DE COBRSO", "AXUILIARSDE COBROS", "UAX. DE COBROS"]
+    slips += ["AUXIL .DE COBROS", "AUXILIAR DENCOB."]
+    second_months = [
+        *([slip] for slip in slips),
+        *[["AUXIL. DE COBROS"]] * 12,
+        ["AUXILIARLDE COBROS", clerk, "CHOFER"],
+        ["AUXILIAR DE ARCHIVO"],
+        [costs, clerk, "CHOFER", "GERENTE"],
+    ]
+    rows = [
+        line(f"P{person} X", month, posicion=title)
+        for person, second in enumerate(second_months)
+        for month, held in enumerate([[clerk], second, [clerk]], start=1)
+        for title in held
+    ]
+    catalogue = titles.title_catalogue(frame(spark, "staging_lines", rows))
+    assert_rows(
+        catalogue.where("spelling != standard").select("spelling", "standard", "rule"),
+        [
+            *((slip, clerk, "mistyped") for slip in [*slips, "AUXILIARLDE COBROS"]),
+            ("AUXIL. DE COBROS", clerk, "abbreviated"),
+        ],
+    )
+
+
 def test_freely_typed_titles_lose_their_slips_but_no_steady_job(spark, sample):
     steady = f"""
         SELECT posicion FROM (
@@ -208,9 +235,9 @@ def test_freely_typed_titles_lose_their_slips_but_no_steady_job(spark, sample):
     jobs = [title for (title,) in rows_of(run_sql(sample, steady))]
     catalogue = queries.standardize_retyped_titles(spark, sample).where("kind = 'title'").toPandas()
     assert list(catalogue.set_index("spelling").standard[jobs]) == jobs != []
-    assert catalogue.standard.nunique() < 0.26 * len(catalogue)
+    assert catalogue.standard.nunique() < 0.24 * len(catalogue)
     rows_by_standard = catalogue[catalogue.rule != "ambiguous"].groupby("standard").row_count.sum()
-    assert (rows_by_standard <= 3).sum() < 0.05 * len(catalogue)
+    assert (rows_by_standard <= 3).sum() < 0.03 * len(catalogue)
 
 
 def test_a_respelling_no_longer_opens_an_interval(spark, tmp_path):
