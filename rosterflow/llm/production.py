@@ -9,7 +9,7 @@ from rosterflow.llm.language_id import LanguageTagger, fit_language_tagger
 from rosterflow.llm.packing import pack_documents
 from rosterflow.llm.quality import fit_quality_model
 from rosterflow.llm.toxicity import ToxicityModel, fit_toxicity_model
-from rosterflow.llm.url_filter import ALLOW, BLOCK
+from rosterflow.llm.url_rules import ALLOW, BLOCK
 
 # The fold that each model does not learn from, and the number of folds.
 TOXICITY_FOLD = (1, 3)

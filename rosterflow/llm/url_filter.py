@@ -2,12 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.llm.url_model import UrlModel, host_of, path_of
-
-ALLOW, BLOCK = "allow", "block"
+from rosterflow.llm.url_rules import ALLOW, BLOCK, with_rulings
 
 _FINDINGS = ("host", "path", "rule", "verdict", "score")
 
@@ -15,14 +14,18 @@ _FINDINGS = ("host", "path", "rule", "verdict", "score")
 def filter_urls(
     pages: DataFrame,
     model: UrlModel,
-    rules: Mapping[str, str] | None = None,
+    rules: Mapping[str, str] | DataFrame | None = None,
     block_above: float = 0.5,
     keep: Sequence[str] = ("page_id",),
 ) -> DataFrame:
-    """Judge the `url` of every row, in one pass that shuffles nothing and runs no Python.
+    """Judge the `url` of every row. No task runs Python.
 
     `rules` maps a host and the start of a path, such as `example.org/shop`, to `ALLOW` or `BLOCK`.
-    A rule fits its host and all subdomains. Of several the longest wins, then the longer host.
+    A rule fits its host and all subdomains. Of several the longest wins, then the longer host. With
+    such a mapping, the pages are read once and nothing is shuffled.
+
+    Give more than a few hundred rules as a table of `rule` and `verdict`, which may be of any size.
+    Its rows without a host or with another verdict are ignored, and a rule with both blocks.
 
     Returns for each row the columns `keep`, its `host` and `path`, the winning `rule` or null, the
     `verdict`, and the model's `score`. Without a rule, a score over `block_above` blocks.
@@ -34,23 +37,10 @@ def filter_urls(
     kept = [name for name in keep if name.lower() not in _FINDINGS]
     url, host, path = F.col("url").cast("string"), F.col("host"), F.col("path")
     learned = F.when(F.col("score") > block_above, BLOCK).otherwise(ALLOW)
-    ruled = _ruling(host, path, rules or {})
+    addressed = pages.select(*kept, host_of(url).alias("host"), path_of(url).alias("path"))
     return (
-        pages.select(*kept, host_of(url).alias("host"), path_of(url).alias("path"))
+        with_rulings(addressed, {} if rules is None else rules)
         .withColumn("score", model.score(host, path))
-        .withColumns({"rule": ruled[0], "verdict": F.coalesce(ruled[1], learned)})
+        .withColumn("verdict", F.coalesce("verdict", learned))
         .select(*kept, *_FINDINGS)
     )
-
-
-def _ruling(host: Column, path: Column, rules: Mapping[str, str]) -> Column:
-    """The winning rule and its verdict as an array of two texts, or null."""
-    ruling = F.when(F.lit(False), F.lit(None).cast("array<string>"))
-    for rule in sorted(rules, key=lambda rule: (-len(rule), -len(rule.partition("/")[0]), rule)):
-        site, slash, start = rule.partition("/")
-        if not site or rules[rule] not in (ALLOW, BLOCK):
-            raise ValueError(f"The rule {rule!r} needs a host, and must {ALLOW} or {BLOCK}")
-        site = site.encode().lower().decode()
-        fits = ((host == site) | host.endswith(f".{site}")) & path.startswith(slash + start)
-        ruling = ruling.when(fits, F.lit([rule, rules[rule]]))
-    return ruling

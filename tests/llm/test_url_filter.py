@@ -1,5 +1,6 @@
 """URL rules and the learned model, against plain versions. All addresses are made up."""
 
+import random
 import re
 import string
 
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 
 from rosterflow.llm import queries
 from rosterflow.llm.production import URL_RULES
-from rosterflow.llm.url_filter import ALLOW, BLOCK, filter_urls
+from rosterflow.llm.url_filter import filter_urls
 from rosterflow.llm.url_labels import starter_labels
 from rosterflow.llm.url_model import Ngrams, UrlModel, fit_url_model
+from rosterflow.llm.url_rules import ALLOW, BLOCK
 from tests.llm.corpora import lower_ascii
 from tests.support import assert_rows, rows_of
 
@@ -36,19 +38,23 @@ def pages(spark, urls):
     return spark.createDataFrame(rows, "page_id long, url string").coalesce(2).withColumns(extras)
 
 
+def rule_table(spark, rules):
+    return spark.createDataFrame(list(rules), "rule string, verdict string").coalesce(2)
+
+
 def plain_parts(url):
     rest = re.split("[?#]", (url or "").partition("://")[2])[0]
     host, slash, path = rest.partition("/")
     return lower_ascii(host), slash + path
 
 
-def plain_ruling(url):
+def plain_ruling(url, rules=URL_RULES):
     host, path = plain_parts(url)
     labels = host.split(".")
     addresses = [".".join(labels[skipped:]) + path for skipped in range(len(labels))]
-    fitting = [rule for rule in URL_RULES if any(a.startswith(rule) for a in addresses)]
-    rule = max(fitting, key=len, default=None)
-    return host, path, rule, URL_RULES.get(rule)
+    fitting = [rule for rule in rules if any(a.startswith(rule) for a in addresses)]
+    rule = max(fitting, key=lambda rule: (len(rule), rule.index("/")), default=None)
+    return host, path, rule, rules.get(rule)
 
 
 def plain_matrix(spark, urls, ngrams):
@@ -72,11 +78,40 @@ def model(spark):
     return fit_url_model(starter_labels(spark))
 
 
-def test_odd_urls_equal_the_plain_rules(spark):
+@pytest.mark.parametrize("as_table", [False, True])
+def test_odd_urls_equal_the_plain_rules(spark, as_table):
     table = pages(spark, ODD_URLS)
+    rules = rule_table(spark, URL_RULES.items()) if as_table else URL_RULES
     rulings = [(row.page_id, *plain_ruling(row.url)) for row in table.collect()]
     expected = [(*found, verdict or ALLOW, 0.5) for *found, verdict in rulings]
-    assert_rows(filter_urls(table, UNTRAINED, URL_RULES), expected)
+    assert_rows(filter_urls(table, UNTRAINED, rules), expected)
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_block_list_with_a_busy_host_equals_the_plain_rules(spark):
+    chance = random.Random(12)
+
+    def address(steps):
+        labels = chance.choices(["a", "ab", "b", "é", "c", "d"], k=chance.randint(1, 4))
+        host = "busy" if chance.random() < 1 / 3 else ".".join(labels)
+        return f"{host}.test/{''.join(chance.choices('xyé/', k=chance.randint(*steps)))}"
+
+    rules = {address((2, 6)): chance.choice([ALLOW, BLOCK]) for _ in range(900)}
+    table = pages(spark, [f"http://{address((0, 8))}" for _ in range(900)])
+    rulings = [(row.page_id, *plain_ruling(row.url, rules)) for row in table.collect()]
+    assert 200 < sum(rule is not None for *_, rule, _ in rulings) < 700
+    expected = [(*found, verdict or ALLOW, 0.5) for *found, verdict in rulings]
+    assert_rows(filter_urls(table, UNTRAINED, rule_table(spark, rules.items())), expected)
+
+
+def test_a_table_of_rules_may_be_empty_or_hold_unusable_and_conflicting_rows(spark):
+    unusable = [(None, BLOCK), ("", BLOCK), ("/a", BLOCK), ("b.test/", None), ("b.test", "maybe")]
+    rules = rule_table(spark, [*unusable, ("A.test", ALLOW), ("a.test", BLOCK), ("a.test", BLOCK)])
+    table = pages(spark, [f"http://{'x.' * 20_000}a.test", "http://b.test/a", None])
+    found = filter_urls(table.dropna(subset="page_id"), UNTRAINED, rules)
+    expected = [(0, "a.test", BLOCK), (1, None, ALLOW), (2, None, ALLOW)]
+    assert rows_of(found, "page_id", "rule", "verdict") == expected
+    assert rows_of(filter_urls(table, UNTRAINED, rules.limit(0)), "rule") == [(None,)] * 5
 
 
 def test_of_equally_long_rules_the_one_with_the_longer_host_wins(spark):
