@@ -5,6 +5,7 @@ those of zero bytes. Here the folder's cursor is read a page at a time and each
 once. Only names are listed; sizes and times are asked for by the many tasks that get the names.
 """
 
+import math
 import os
 import sys
 from collections.abc import Callable, Iterator
@@ -26,7 +27,10 @@ from rosterflow.sources.storage import TaskFolder
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+FILES_SETTING = "spark.rosterflow.read.filesPerTask"
+
 NAMES_PER_PAGE = 50_000
+FILES_PER_TASK = 1000
 
 _NAMES = "source_file string"
 _DESCRIBED = pa.schema(
@@ -41,10 +45,16 @@ _DESCRIBED = pa.schema(
 
 @dataclass(frozen=True)
 class Listing:
-    """What a `folder` held at one time: `entries` has each `source_file` and if it is `wanted`."""
+    """What a `folder` held at one time.
+
+    Attributes:
+        entries: Each `source_file`, and whether it is `wanted`.
+        size: About how many entries there are. Tasks grow in number with it, not in length.
+    """
 
     folder: TaskFolder
     entries: DataFrame
+    size: int = 0
 
     def __str__(self) -> str:
         return self.folder.path
@@ -58,7 +68,8 @@ class Listing:
         that opens the file or raises a `ReadFailure`.
         """
         spark, folder = self.entries.sparkSession, self.folder
-        tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+        needed = math.ceil(self.size / int(spark.conf.get(FILES_SETTING, str(FILES_PER_TASK))))
+        tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark), needed)
         return self.entries.repartition(tasks, "source_file").mapInArrow(
             lambda batches: function(_files(folder, batches)), from_arrow_schema(schema)
         )
@@ -94,7 +105,7 @@ def list_folder(
             table.coalesce(1).write.mode("append").parquet(written)
         names = spark.read.schema(_NAMES).parquet(written)
     wanted = F.col("source_file").rlike(place.glob_as_regex(pattern))
-    return Listing(reachable, names.withColumn("wanted", wanted))
+    return Listing(reachable, names.withColumn("wanted", wanted), names.count())
 
 
 def mounted_pages(path: str, page_size: int) -> Iterator[pa.RecordBatch]:

@@ -56,7 +56,7 @@ def take_in_due(
     if not opened:
         return {"taken": 0, "quarantined": 0, "retried": 0}
 
-    intake = take_in(transaction.spark, replace(listing, entries=due), profile)
+    intake = take_in(transaction.spark, replace(listing, entries=due, size=opened), profile)
     verdicts = intake.files.select("source_file", "error")
     faults = verdicts.dropna(subset="error")
     entries = due.select("source_file", "size_bytes", ARRIVAL).join(verdicts, "source_file")
