@@ -81,6 +81,26 @@ def in_force(
     return spans.withColumn("_dates", dates).select(key, held.alias("held"))
 
 
+def changed_dates(before: DataFrame, after: DataFrame, key: str, dates: Column) -> DataFrame:
+    """Each `date` of the array `dates` that some interval holds in only one of two versions.
+
+    On all other dates, `in_force` finds the same ids in both. Intervals are told apart by `id`, key
+    and start. Those that are alike in both versions cancel out before any date is looked at.
+    """
+    interval = ["id", key, "start_date"]
+
+    def signed(version: DataFrame, sign: int) -> DataFrame:
+        return version.select(*interval, "end_date", F.lit(sign).alias("sign"))
+
+    def unbalanced(rows: DataFrame, column: str) -> DataFrame:
+        return rows.groupBy(*interval, column).agg(F.sum("sign").alias("sign")).where("sign != 0")
+
+    altered = unbalanced(signed(before, -1).union(signed(after, 1)), "end_date")
+    held = F.explode(F.filter("_dates", covers))
+    days = altered.withColumn("_dates", dates).withColumn("date", held)
+    return unbalanced(days, "date").select("date").distinct()
+
+
 def months_in_force(intervals: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Cut each key's intervals into stretches that do not overlap, as seen at the month ends.
 

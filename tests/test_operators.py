@@ -221,3 +221,19 @@ def test_ids_stay_with_their_rows_though_computing_those_again_gives_others(spar
     drawn = F.java_method(F.lit("java.util.UUID"), F.lit("randomUUID")).alias("drawn")
     numbered, _ = keys.number_rows(spark.range(50).select(drawn).repartition(5, "drawn"))
     assert rows_of(numbered) == rows_of(numbered.where("true"))
+
+
+def test_changed_dates_are_those_that_an_interval_gains_or_loses(spark):
+    def version(*spans):
+        rows = [
+            (number, key, date(2025, 1, start), end and date(2025, 1, end))
+            for number, key, start, end in spans
+        ]
+        return spark.createDataFrame(rows, "id long, key long, start_date date, end_date date")
+
+    alike = [(1, 1, 1, None), (2, None, 1, 31)]
+    before = version(*alike, (3, 2, 2, None), (4, 3, 4, 5), (5, 4, 9, 10), (6, 5, 20, 18))
+    after = version(*alike, (3, 2, 2, 28), (4, 3, 4, 7), (6, 5, 20, 19), (7, 6, 15, 15))
+    calendar = F.array(*(F.lit(date(2025, 1, day)) for day in range(1, 31)))
+    changed = intervals.changed_dates(before, after, "key", calendar)
+    assert sorted(row.date.day for row in changed.collect()) == [6, 7, 9, 10, 15, 29, 30]
