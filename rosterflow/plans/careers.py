@@ -6,6 +6,8 @@ Whether someone is an employee and which interval covers a month are both settle
 windows, so employees, history and facts are never joined to each other.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -13,9 +15,11 @@ from rosterflow.functions.numbers import to_money
 from rosterflow.functions.people import gender_code
 from rosterflow.functions.text import has_text
 from rosterflow.operators.intervals import close_intervals, collapse_runs, mark_runs
+from rosterflow.operators.joins import fits_broadcast, gather
 from rosterflow.operators.snapshots import latest
 from rosterflow.plans.staging import LINE_ORDER
 from rosterflow.profile import DEFAULT_PROFILE, Profile
+from rosterflow.sources.scratch import materialize
 from rosterflow.sources.tables import ORIGIN
 
 EMPLOYEE_COLUMNS = ("name", "gender", "category", "post.*", "active", "hire_date")
@@ -78,10 +82,15 @@ def _as_last_line() -> Column:
     return F.struct(*ORIGIN, "complete", "sueldo_nominal")
 
 
+def post_evidence(lines: DataFrame) -> DataFrame:
+    """The `post_months` of each line by itself, which takes no shuffle."""
+    single = {"last_line": _as_last_line(), "top_salary": F.col("sueldo_nominal")}
+    return lines.withColumns(single).select("name", "fecha", "post", *single)
+
+
 def post_months(lines: DataFrame) -> DataFrame:
     """For each person, period and post: the `last_line` and the `top_salary`."""
-    single = {"last_line": _as_last_line(), "top_salary": F.col("sueldo_nominal")}
-    return merge_post_months(lines.withColumns(single))
+    return merge_post_months(post_evidence(lines))
 
 
 def merge_post_months(parts: DataFrame) -> DataFrame:
@@ -91,6 +100,54 @@ def merge_post_months(parts: DataFrame) -> DataFrame:
     )
 
 
+def gather_post_months(parts: DataFrame) -> DataFrame:
+    """As `merge_post_months`, in a shuffle by person that also serves `post_runs`."""
+    # Shuffled rows compress better if what neighbours share comes first.
+    parts = parts.select("fecha", "post", "last_line", "top_salary", "name")
+    return merge_post_months(_by_person(parts, F.col("last_line"), F.col("top_salary")))
+
+
+def _by_person(rows: DataFrame, last_line: Column, salary: Column, *ranks: Column) -> DataFrame:
+    """The rows gathered by `name`. Of a hot name's, only the few that decide a month are left.
+
+    These are the last and the best paid one in the month's post, the last one without a post, and
+    the greatest by each of `ranks`.
+    """
+
+    def deciding(hot: DataFrame) -> DataFrame:
+        best = (F.max_by(F.struct(*hot.columns), rank) for rank in (last_line, salary, *ranks))
+        tops = [F.struct(F.max(last_line), F.max(salary), "post"), *map(F.max, ranks)]
+        names = [f"top_{number}" for number in range(len(tops))]
+        posts = hot.groupBy("name", "fecha", "post").agg(
+            F.array_distinct(F.array_compact(F.array(*best))).alias("rows"),
+            *(top.alias(name) for top, name in zip(tops, names, strict=True)),
+        )
+        chosen = F.flatten(F.array_compact(F.array(*(F.max_by("rows", name) for name in names))))
+        months = posts.groupBy("name", "fecha", F.col("post").isNull()).agg(chosen.alias("rows"))
+        return months.select(F.inline(F.array_distinct("rows")))
+
+    return gather(rows, "name", deciding)
+
+
+def on_numbered_posts(
+    rows: DataFrame, step: Callable[[DataFrame], DataFrame], columns: Sequence[str] = ("post",)
+) -> DataFrame:
+    """Run a step that only compares posts on numbers that sort alike and cost less to shuffle.
+
+    The `columns` of its result get their posts back. Posts too many to broadcast are not numbered.
+    """
+    posts = rows.select("post").dropna().distinct().orderBy("post")
+    posts = materialize(posts.withColumn("_number", F.monotonically_increasing_id()), "posts")
+    if not fits_broadcast(posts):
+        return step(rows)
+    numbered = rows.join(posts, "post", "left").withColumn("post", F.col("_number"))
+    named = result = step(numbered.select(*rows.columns))
+    for column in columns:
+        named = named.withColumnRenamed(column, "_number")
+        named = named.join(posts.toDF(column, "_number"), "_number", "left").drop("_number")
+    return named.select(*result.columns)
+
+
 def _months(rows: DataFrame, of_placed: list[str], *measures: Column) -> DataFrame:
     """Per person and period: what its `last_line` says, and `of_placed` of its last placed row."""
     placed = F.col("post").isNotNull()

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rosterflow.functions.people import full_name
+from rosterflow.operators.joins import fits_broadcast
 from rosterflow.operators.snapshots import latest
 from rosterflow.plans import careers
 from rosterflow.plans.dimensions import place_lines
 from rosterflow.plans.staging import LINE_ORDER
+from rosterflow.sources.scratch import scratch_scope
 from rosterflow.sources.warehouse import Snapshot, Transaction, Warehouse
-from rosterflow.streaming.changes import ChangeLog, append_to_log, rows_of_keys
+from rosterflow.streaming.changes import ChangeLog, append_to_log
 from rosterflow.streaming.sink import commit_batches
 
 PERSON_RECORDS = ChangeLog(
@@ -59,16 +61,31 @@ def track_post_history(
     """
 
     def write(transaction: Transaction, batch: DataFrame) -> None:
-        months = careers.post_months(place_lines(batch, branches).dropna(subset="post"))
+        months = careers.post_evidence(place_lines(batch, branches).dropna(subset="post"))
         arrived = append_to_log(transaction, POST_MONTHS, months, careers.merge_post_months)
-        evidence = rows_of_keys(transaction.read(POST_MONTHS), arrived, ["name"])
-        runs = careers.post_runs(careers.merge_post_months(evidence))
         intervals = F.collect_list(F.struct(*careers.HISTORY_COLUMNS[1:])).alias("intervals")
-        POST_HISTORY.append(transaction, runs.groupBy("name").agg(intervals))
+        with scratch_scope():
+            runs = _runs_of_people(transaction.read(POST_MONTHS), arrived)
+            POST_HISTORY.append(transaction, runs.groupBy("name").agg(intervals))
 
     return commit_batches(staging, warehouse, POST_HISTORY.table, write)
 
 
+def _runs_of_people(log: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The `post_runs` of the people in a batch, from one shuffle of their evidence.
+
+    Few names are picked out while the log is scanned. Many are joined in that same shuffle.
+    """
+    names = arrived.select("name").distinct()
+    if fits_broadcast(names):
+        return careers.post_runs(careers.gather_post_months(log.join(names, "name", "semi")))
+
+    def runs(evidence: DataFrame) -> DataFrame:
+        return careers.post_runs(careers.gather_post_months(evidence).join(names, "name", "semi"))
+
+    return careers.on_numbered_posts(log, runs)
+
+
 def read_post_history(snapshot: Snapshot) -> DataFrame:
     """The current `POST_HISTORY`, with a row for each interval."""
     return POST_HISTORY.read(snapshot).select("name", F.inline("intervals"))
