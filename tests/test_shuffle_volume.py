@@ -6,14 +6,17 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from rosterflow.jobs.model import load_model
 from rosterflow.plans import careers
 from rosterflow.plans.inputs import read_placed, read_staging
+from rosterflow.plans.model import DETAIL
+from rosterflow.profile import Profile
 from rosterflow.sources.scratch import scratch_warehouse
 from rosterflow.sources.tables import read_table
 from rosterflow.streaming import people
 from rosterflow.streaming.queries import stream_position_history
 from rosterflow.streaming.replay import replay_table
-from tests.support import BRANCHES, assert_rows, line, rows_of, write_tables
+from tests.support import BRANCHES, assert_rows, line, month_end, rows_of, settings, write_tables
 from tests.test_plan_shapes import explained
 
 BY_PERSON_AND_MONTH = r"hashpartitioning\(.*name#\d+, (fecha|month)#"
@@ -52,6 +55,7 @@ def skewed(tmp_path):
             posicion=f"T{chance.randrange(30 if number % 2 else 2)}",
             estatus=chance.choice(["FIJO", "TEMPORAL", "", *[None] * 20]),
             genero=chance.choice(["Masculino", "fem.", "m", "", *[None] * 20]),
+            fecha_contratacion=chance.choice([month_end(-chance.randrange(1500)), None]),
         )
         for number in range(3000)
     ]
@@ -79,3 +83,21 @@ def test_batches_too_large_to_broadcast_give_the_plain_history(spark, skewed, mo
 def test_a_hot_name_reaches_its_task_with_two_rows_a_month(spark, skewed):
     months = careers.gather_post_months(careers.post_evidence(read_placed(spark, skewed)))
     assert months.where("name = 'PLAZA 1'").count() == 2 * 4
+
+
+def test_a_model_load_shuffles_its_lines_once(spark, even, plans):
+    staging, branches = read_staging(spark, even), read_table(spark, even, "branches")
+    assert load_model(scratch_warehouse(spark), staging, branches)[DETAIL].count() == 600
+    over_lines = "".join(plan for plan in plans if "source_row" in plan)
+    assert over_lines.count("Arguments: hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_one_shuffle_gives_the_plain_runs_and_people(spark, skewed, threshold):
+    lines, profile = read_placed(spark, skewed), Profile(fall_back_on_category=True)
+    plain = careers.post_runs(careers.post_months(lines))
+    columns = [*plain.drop("payments").columns, "sort_array(payments)"]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        runs = careers.stated_runs(lines)
+        assert_rows(runs.selectExpr(*columns), rows_of(plain.selectExpr(*columns)))
+        assert_rows(careers.people_of_runs(runs, profile), rows_of(careers.people(lines, profile)))
