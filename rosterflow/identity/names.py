@@ -78,7 +78,7 @@ def match_new_names(staging: DataFrame, employees: DataFrame, max_distance: int
     )
     unmatched = materialize(unmatched, "unmatched")
     vanished = unmatched.where(stored)
-    pairs = near_pairs(unmatched.where(staged), vanished, max_distance)
+    pairs = materialize(near_pairs(unmatched.where(staged), vanished, max_distance), "pairs")
     pairs = lookup(pairs, vanished.withColumnRenamed("text", "right_text"), ["right_text"])
     nearest = F.struct("distance", "stored_id", F.col("right_text").alias("stored_name"))
     return (

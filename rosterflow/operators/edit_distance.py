@@ -8,12 +8,17 @@ through their deletion variants instead: two texts within k edits become equal w
 characters are deleted from each. Long texts have too many variants. From them the shared piece is
 cut out, which keeps a matching pair within k edits, and the first rule is applied again to the
 stretch in which the remainders differ, until the blocks are small. No pair is lost or capped.
+
+From two edits on, a name has hundreds of variants, and ever more names lie in crowded blocks as a
+table grows. So a stricter rule goes first: of k + 3 pieces, three stay untouched. Few texts share
+that much, and only those in blocks that are crowded even then are left to the rules above.
 """
 
 import math
 from bisect import bisect_right
 from collections.abc import Sequence
 from functools import reduce
+from itertools import combinations, combinations_with_replacement, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +30,11 @@ from rosterflow.sources.scratch import materialize
 CROWDED_BLOCK = 64
 MAX_VARIANTS = 500
 
+_KEPT_PIECES = 3
+
+# With fewer edits a text has few variants, and with more the pieces can lie in too many ways.
+_SIFTED_DISTANCES = (2, 3)
+
 
 def near_pairs(
     left: DataFrame,
@@ -38,9 +48,93 @@ def near_pairs(
 
     Both inputs have the column `text`. A pair must agree in the non-null columns `within`, which
     are returned with it. An edit inserts, deletes or replaces one code point. Blocks with more
-    than `crowded_block` texts of `right` are split further, and a text with up to
+    than `crowded_block` texts of one side are split further, and a text with up to
     `max_variants` deletion variants is short. Both settings affect only the speed.
     """
+    candidates, sides = [], [left, right]
+    if max_distance in _SIFTED_DISTANCES:
+        found, sides = _sharing_several_pieces(left, right, max_distance, within, crowded_block)
+        candidates.append(found)
+    if sides:
+        candidates += _sharing_a_piece(*sides, max_distance, within, crowded_block, max_variants)
+    return _verified(candidates, max_distance)
+
+
+def _sharing_several_pieces(
+    left: DataFrame, right: DataFrame, edits: int, within: Sequence[str], crowded_block: int
+) -> tuple[DataFrame, list[DataFrame]]:
+    """The close pairs in roomy blocks, and the texts of both sides that meet in crowded ones."""
+    block = [*within, "_block"]
+    sides = {"left_text": left, "right_text": right}
+    # A probe tries every way in which the pieces can have moved, so the smaller side probes.
+    few, many = sorted(sides, key=lambda name: sides[name].count())
+    probes = _blocks(sides[few], within, edits, _moved_pieces(edits))
+    indexed = _blocks(sides[many], within, edits, _unmoved_pieces(edits))
+    crowded = indexed.groupBy(*block).count().where(F.col("count") > crowded_block)
+    crowded = materialize(crowded.drop("count"), "crowded")
+    remaining = {}
+    if not crowded.isEmpty():
+        met = materialize(lookup(probes, crowded, block, "left_semi"), "met")
+        members = lookup(indexed, crowded, block, "left_semi")
+        members = lookup(members, met.select(*block).distinct(), block, "left_semi")
+        for name, texts in ((few, met), (many, members)):
+            remaining[name] = materialize(texts.drop("_block").distinct(), "remaining")
+        indexed = lookup(indexed, crowded, block, "left_anti")
+    # Both sides are many times the size that Spark infers, so neither may be broadcast.
+    indexed = indexed.withColumnRenamed("text", many).hint("merge")
+    pairs = lookup(probes.withColumnRenamed("text", few), indexed, block, "inner")
+    close = pairs.where(F.levenshtein(*sides, edits) >= 0).select(*within, *sides)
+    return close, [remaining[name] for name in sides if remaining]
+
+
+def _unmoved_pieces(edits: int) -> list[tuple[int, ...]]:
+    choices = combinations(range(edits + _KEPT_PIECES), _KEPT_PIECES)
+    return [(0, *kept, *[0] * _KEPT_PIECES) for kept in choices]
+
+
+def _moved_pieces(edits: int) -> list[tuple[int, ...]]:
+    """A placement for each way of dealing out the edits, which lengthen a piece by -1, 0 or 1."""
+    pieces, placements = range(edits + _KEPT_PIECES), set()
+    for changes in combinations_with_replacement(product(pieces, (-1, 0, 1)), edits):
+        by_distance = sorted(pieces, key=lambda piece: min(abs(piece - at) for at, _ in changes))
+        kept = sorted(by_distance[edits:])
+        shifts = (sum(growth for at, growth in changes if at < piece) for piece in kept)
+        placements.add((sum(growth for _, growth in changes), *kept, *shifts))
+    return sorted(placements)
+
+
+def _blocks(
+    texts: DataFrame, within: Sequence[str], edits: int, placements: list[tuple[int, ...]]
+) -> DataFrame:
+    """Each `text` with a `_block` per placement: a growth, the kept pieces, and their shifts.
+
+    The pieces are measured on a text shorter by the growth, and taken that shift further right.
+    """
+    listed = ", ".join(f"array{placement}" for placement in placements)
+    place = F.col("_place")
+    length = F.col("_length") - place[0]
+    parts = [length]
+    for number in range(1, _KEPT_PIECES + 1):
+        piece, shift = place[number], place[number + _KEPT_PIECES]
+        start, end = ((length * n / (edits + _KEPT_PIECES)).cast("int") for n in (piece, piece + 1))
+        parts += [piece, F.substring("text", start + shift + 1, end - start)]
+    return (
+        texts.select(*within, "text", F.length("text").alias("_length"))
+        .withColumn("_place", F.explode(F.expr(f"array({listed})")))
+        .where(length >= 0)
+        .select(*within, "text", F.xxhash64(*parts).alias("_block"))
+    )
+
+
+def _sharing_a_piece(
+    left: DataFrame,
+    right: DataFrame,
+    max_distance: int,
+    within: Sequence[str],
+    crowded_block: int,
+    max_variants: int,
+) -> list[DataFrame]:
+    """Tables of candidates that hold every near pair, however crowded the blocks are."""
     block = [*within, "_block"]
     whole = dict.fromkeys(("_block", "_head", "_tail"), F.lit(0))
     probes, indexed = (
@@ -53,7 +147,7 @@ def near_pairs(
         crowded = materialize(_crowds(indexed, block, crowded_block, max_distance), "crowded")
         if crowded.isEmpty():
             candidates.append(_candidates(probes, indexed, block, max_distance))
-            return _verified(candidates, max_distance)
+            return candidates
         roomy = lookup(indexed, crowded, block, "left_anti")
         candidates.append(_candidates(probes, roomy, block, max_distance))
         probes = lookup(probes, crowded, block, "inner")
@@ -68,7 +162,7 @@ def near_pairs(
             unsettled = lookup(indexed, crowded, block, "left_semi").select(*block).distinct()
             unsettled = materialize(unsettled, "unsettled")
             if unsettled.isEmpty():
-                return _verified(candidates, max_distance)
+                return candidates
             probes = lookup(probes, unsettled, block, "left_semi")
         probes = materialize(probes.distinct(), "probes")
         probed = probes.select(*crowded.columns).distinct()

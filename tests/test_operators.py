@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rosterflow.operators import graphs, intervals, keys, ranks
+from rosterflow.operators import edit_distance, graphs, intervals, keys, ranks
 from rosterflow.operators.edit_distance import near_pairs
 from rosterflow.operators.joins import join_many, lookup
 from rosterflow.operators.set_similarity import similar_sets
@@ -96,6 +96,29 @@ def test_near_pairs_among_serial_numbers_inside_one_long_text(spark):
     assert_rows(near_pairs(*sides, 2, crowded_block=8), [d for d in distances if d[2] <= 2])
 
 
+@pytest.mark.parametrize(("limit", "swapped"), [(2, False), (2, True), (3, False)])
+def test_a_popular_given_name_needs_no_deletion_variants(spark, monkeypatch, limit, swapped):
+    # The names and their typing errors are made up for the test.
+    chance, letters = random.Random(limit), "ABCDEFGHIJKLMÑ \U0001f600"
+
+    def mistyped(name):
+        for _ in range(chance.randint(1, limit + 1)):
+            at, typed = chance.randint(0, len(name)), chance.choice(letters)
+            written, lost = chance.choice([(typed, 0), (typed, 1), ("", 1)])
+            name = name[:at] + written + name[at + lost :]
+        return name
+
+    stored = ["MARÍA JOSÉ " + "".join(chance.choices(letters, k=16 + n % 2)) for n in range(140)]
+    typed = sorted({mistyped(name) for name in stored * 2})
+    left, right = (stored, typed) if swapped else (typed, stored)
+    sides = [spark.createDataFrame(side, "string").toDF("text") for side in (left, right)]
+    pairs = sides[0].coalesce(1).crossJoin(sides[1].coalesce(1)).toDF("a", "b")
+    expected = rows_of(pairs.withColumn("d", F.levenshtein("a", "b")).where(F.col("d") <= limit))
+    assert len(expected) > 100
+    monkeypatch.delattr(edit_distance, "_sharing_a_variant")
+    assert_rows(near_pairs(*sides, limit), expected)
+
+
 def test_connected_components_follow_long_chains_and_large_stars(spark):
     chance = random.Random(3)
     chain = list(pairwise(chance.sample(range(60), 60)))
