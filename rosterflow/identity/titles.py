@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rosterflow.functions.people import full_name
 from rosterflow.functions.text import first_label, fold_name, squeeze
 from rosterflow.operators.edit_distance import near_pairs
-from rosterflow.operators.joins import join_many, lookup
+from rosterflow.operators.joins import gather, join_many, lookup
 from rosterflow.sources.scratch import materialize
 
 # The staging column behind each `kind` of catalogue entry.
@@ -273,12 +273,23 @@ def _careers(draft: DataFrame, holders: DataFrame) -> DataFrame:
     """
     standards = draft.where(F.col("rule") != "ambiguous").select("kind", "spelling", "standard")
     month = ["kind", "name", "month"]
+    number = F.row_number().over(Window.partitionBy(*month).orderBy("standard"))
+
+    def by_month(held: DataFrame) -> DataFrame:
+        return (
+            held.select("kind", "name", "standard", F.explode("months").alias("month"))
+            .distinct()
+            .withColumn("number", number)
+            .where(F.col("number") <= _TITLES_PER_MONTH + 1)
+        )
+
+    def condense(held: DataFrame) -> DataFrame:
+        return by_month(held).withColumn("months", F.array("month")).select(*held.columns)
+
+    held = lookup(holders, standards.dropna(), ["kind", "spelling"], "inner")
+    # The months stay in their lists until each person's titles have met in one task.
     return (
-        lookup(holders, standards.dropna(), ["kind", "spelling"], "inner")
-        .select("kind", "name", "standard", F.explode("months").alias("month"))
-        .distinct()
-        .withColumn("number", F.row_number().over(Window.partitionBy(*month).orderBy("standard")))
-        .where(F.col("number") <= _TITLES_PER_MONTH + 1)
+        by_month(gather(held.select("kind", "standard", "months", "name"), "name", condense))
         .groupBy(*month)
         .agg(F.collect_list("standard").alias("titles"))
         .where(F.size("titles") <= _TITLES_PER_MONTH)

@@ -257,7 +257,7 @@ def post_history(runs: DataFrame) -> DataFrame:
 def position_history(lines: DataFrame) -> DataFrame:
     """The `post_history` of the employees."""
     admitted = F.last("complete").over(_whole_career("start_date"))
-    runs = post_runs(post_months(lines)).withColumn("admitted", admitted)
+    runs = line_runs(lines).withColumn("admitted", admitted)
     return post_history(runs.where("admitted"))
 
 

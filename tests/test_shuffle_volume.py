@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from rosterflow.identity.queries import standardized_position_history
 from rosterflow.jobs.model import load_model
 from rosterflow.plans import careers
 from rosterflow.plans.inputs import read_placed, read_staging
@@ -101,3 +102,10 @@ def test_one_shuffle_gives_the_plain_runs_and_people(spark, skewed, threshold):
         runs = careers.stated_runs(lines)
         assert_rows(runs.selectExpr(*columns), rows_of(plain.selectExpr(*columns)))
         assert_rows(careers.people_of_runs(runs, profile), rows_of(careers.people(lines, profile)))
+
+
+def test_standardized_history_shuffles_no_row_per_person_and_month(spark, even, plans):
+    history = standardized_position_history(spark, even)
+    assert not re.search(BY_PERSON_AND_MONTH, "".join([*plans, explained(history)]))
+    expected = rows_of(plain_history(read_placed(spark, even)), *careers.HISTORY_COLUMNS)
+    assert_rows(history, expected)
